@@ -1,0 +1,64 @@
+"""Invented candidates in the layout of a delivery, for developing and load-testing without personal data.
+
+Scores are drawn independently of income and school, so every gap in this data is noise.
+"""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoregap.codes import INCOME_LETTERS, STATES
+from scoregap.functions.exact import round_half_even
+from scoregap.functions.hashing import even_draw, normal_draw, weighted_draw
+from scoregap.functions.parsing import registration_id
+from scoregap.functions.scores import clip
+from scoregap.functions.text import literal
+from scoregap.operators.frames import derive, project
+from scoregap.schema import EXAM_COLUMNS
+from scoregap.sources.lake import rows_per_year
+from scoregap.sources.tables import read_table
+
+# Shares of the school codes and essay statuses, and each score's mean and standard deviation.
+SCHOOL_SHARES = {1: 0.15, 2: 0.75, 3: 0.10}
+STATUS_SHARES = {1: 0.90, 2: 0.05, 3: 0.03, 4: 0.02}
+SCORE_CURVES = {
+    "nu_nota_cn": (520, 90),
+    "nu_nota_ch": (540, 85),
+    "nu_nota_lc": (530, 80),
+    "nu_nota_mt": (510, 100),
+    "nu_nota_redacao": (600, 150),
+}
+
+_ROWS_PER_TASK = 2_000_000
+
+
+def generate(spark: SparkSession, sizes: Mapping[int, int], seed: int = 42) -> DataFrame:
+    """Typed raw rows, `sizes[year]` for each batch year. A cell depends only on seed, year, position and column."""
+    batches, first_row = [], 0
+    for year, size in sizes.items() or [(0, 0)]:
+        tasks = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_TASK)
+        positions = spark.range(0, size, numPartitions=tasks)
+        batches.append(project(positions, "id", row_id=f"id + {first_row}L", batch_year=f"{year}L"))
+        first_row += size
+
+    def cell(column: str) -> tuple[str, ...]:
+        return f"{seed}L", "batch_year", "id", literal(column)
+
+    drawn = derive(
+        reduce(DataFrame.union, batches),
+        nu_inscricao=registration_id("batch_year", "id"),
+        nu_ano="batch_year",
+        sg_uf_prova=even_draw(STATES, *cell("sg_uf_prova")),
+        tp_escola=f"bigint({weighted_draw(SCHOOL_SHARES, *cell('tp_escola'))})",
+        q006=even_draw(INCOME_LETTERS, *cell("q006")),
+        tp_status_redacao=f"bigint({weighted_draw(STATUS_SHARES, *cell('tp_status_redacao'))})",
+        **{score: normal_draw(*curve, *cell(score)) for score, curve in SCORE_CURVES.items()},
+    )
+    on_scale = derive(drawn, **{score: round_half_even(clip(score)) for score in SCORE_CURVES})
+    return on_scale.select("row_id", "batch_year", *EXAM_COLUMNS)
+
+
+def synthetic_candidates(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A stand-in for a delivery that can be shared freely: as many invented rows per batch as it has real ones."""
+    return generate(spark, rows_per_year(read_table(spark, data_dir, "candidates")), seed)

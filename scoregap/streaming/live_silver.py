@@ -1,0 +1,87 @@
+"""Silver that takes increments without being rewritten.
+
+An increment stores only what it changes: the rows it adds and the earlier rows that those replace. So writing
+costs as much as the increment is large, and the same signed rows bring Gold up to date.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoregap.functions.text import ddl
+from scoregap.operators.frames import conform, derive, local_table, project
+from scoregap.schema import FULL_SILVER_TYPES, REGISTRATION
+from scoregap.sources.files import Files
+from scoregap.sources.lake import Lake
+
+_TYPES = FULL_SILVER_TYPES | {"merge_action": "string"}
+
+# `sign` is 1 for an added row and -1 for a replaced one; `added_in` is the increment that added the row.
+_CHANGE_TYPES = _TYPES | {"added_in": "bigint", "sign": "int"}
+_BATCH_LOADED = -1
+
+_FINISHED = "_finished_"
+
+
+def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which a null registration id matches a null one."""
+    wanted = project(others, **{f"other_{key}": key for key in keys})
+    same = (f"{key} {'<=>' if key == 'numero_inscricao' else '='} other_{key}" for key in keys)
+    return rows.join(wanted, F.expr(" AND ".join(same)), how)
+
+
+class LiveSilver:
+    """A lake's batch-loaded Silver, if it has any, with a stream's increments on top.
+
+    The increments lie in `<lake>/streams/<name>/silver`. Batch jobs must leave Silver alone while they are in use.
+    """
+
+    def __init__(self, lake: Lake, name: str):
+        self.lake = lake
+        self.folder = f"{lake.base}/streams/{name}/silver"
+        self._files = Files(lake.spark, self.folder)
+
+    def increments(self) -> list[int]:
+        """The increments that have been stored completely."""
+        notes = (name.removeprefix(_FINISHED) for name in self._files.names() if name.startswith(_FINISHED))
+        return sorted(int(number) for number in notes if number.isdigit())
+
+    def changes(self, increments: Sequence[int]) -> DataFrame:
+        """The rows that the given increments added and replaced."""
+        if not increments:
+            return local_table(self.lake.spark, [], _CHANGE_TYPES)
+        reader = self.lake.spark.read.schema(ddl(_CHANGE_TYPES)).option("basePath", self.folder)
+        return reader.parquet(*(f"{self.folder}/increment={number}" for number in increments)).select(*_CHANGE_TYPES)
+
+    def _versions(self, changes: DataFrame) -> DataFrame:
+        """Every row that has stood for a registration, whether or not it still does."""
+        loaded = conform(self.lake.silver.read(), _TYPES)
+        marked = derive(loaded, merge_action="coalesce(merge_action, 'kept')", added_in=f"{_BATCH_LOADED}L")
+        return marked.unionByName(changes.where("sign = 1").drop("sign"))
+
+    def read(self) -> DataFrame:
+        """Silver as it stands: one row per registration."""
+        changes = self.changes(self.increments())
+        standing = _match(self._versions(changes), changes.where("sign = -1"), [*REGISTRATION, "added_in"], "left_anti")
+        return standing.select(*FULL_SILVER_TYPES)
+
+    def apply(self, increment: int, arrivals: DataFrame, precedence: Sequence[str]) -> DataFrame:
+        """Store the changes that `arrivals`, one Silver row per registration, make, and return them.
+
+        An arrival stands if it comes before the stored row by `precedence`; a tie leaves the stored row. Applying
+        a finished increment again changes nothing.
+        """
+        finished = self.increments()
+        if increment not in finished:
+            fresh = derive(conform(arrivals, _TYPES), added_in=f"{increment}L")
+            # Each stored version beat those before it, so the best of them is the one that stands.
+            rivals = _match(self._versions(self.changes(finished)), fresh, REGISTRATION, "left_semi")
+            contest = f"OVER (PARTITION BY {', '.join(REGISTRATION)} ORDER BY {', '.join(precedence)}, added_in)"
+            sign = f"""
+                CASE WHEN first_value(added_in) {contest} = {increment}
+                     THEN CASE row_number() {contest} WHEN 1 THEN 1 WHEN 2 THEN -1 END END"""
+            changes = derive(rivals.unionByName(fresh), sign=sign).where("sign IS NOT NULL")
+            changes.write.parquet(f"{self.folder}/increment={increment}", "overwrite", ["sign", "batch_year"])
+            self._files.write_note(f"{_FINISHED}{increment}", "")
+        return self.changes([increment])
