@@ -38,8 +38,10 @@ def state_trends(silver: DataFrame) -> DataFrame:
 def rank_municipalities(silver: DataFrame) -> DataFrame:
     """The private-public gap of every municipality with both school types, ranked nationally and in its state."""
     placed = silver.where(f"regiao IS NOT NULL AND {is_digits('co_municipio_prova', MUNICIPALITY_DIGITS)}")
-    compared = gold.school_type_gaps(placed, ["uf", "co_municipio_prova"]).drop("nota_media_nao_informado")
-    gaps = stage(compared.where("public_rows > 0 AND private_rows > 0")).frame
+    place = ["uf", "co_municipio_prova"]
+    figures = ["public_rows", "private_rows", "nota_media_publica", "nota_media_privada", "gap_privada_publica"]
+    compared = gold.school_type_gaps(placed, place).where("public_rows > 0 AND private_rows > 0")
+    gaps = stage(compared.select(*place, *figures)).frame
     return attach(
         gaps,
         rank_lookup(gaps, [], "gap_privada_publica", "national_rank"),

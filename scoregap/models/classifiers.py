@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoregap.codes import HIGHEST_SCORE, NOT_STATED
 from scoregap.functions.labels import COHORTS
@@ -42,7 +42,14 @@ def _predict(
         weightCol="weight", regParam=shrinkage / (seen.yes + seen.no), standardization=False, tol=1e-4
     )
     model = learner.fit(hasher.transform(derive(examples, label="double(label)")))
-    return model.transform(hasher.transform(rows)).withColumn("probability", vector_to_array("probability")[1])
+
+    # Scored with plain expressions: `model.transform` would ship the model's training summary to the executors,
+    # and with it the session, which can't be serialised once it has observed a write.
+    coefficients = f"CAST(split('{','.join(map(str, model.coefficients.toArray()))}', ',') AS ARRAY<DOUBLE>)"
+    terms = f"zip_with(features.indices, features.values, (slot, value) -> {coefficients}[slot] * value)"
+    margin = f"aggregate({terms}, {literal(model.intercept)}, (total, term) -> total + term)"
+    hashed = hasher.transform(rows).withColumn("features", F.unwrap_udt("features"))
+    return derive(hashed, probability=f"1 / (1 + exp(-{margin}))")
 
 
 def predict_absence(raw: DataFrame) -> DataFrame:
