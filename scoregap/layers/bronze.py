@@ -45,3 +45,8 @@ def with_audit(
         _ingested_at=literal(ingestion_time(ingested_at)),
         _file_hash=f"string({mapped('batch_year', hashes)})",
     )
+
+
+def accepted(stored: DataFrame) -> DataFrame:
+    """Bronze without the rows of CSV files that were refused for lacking exam columns."""
+    return stored.where("_refused IS NOT TRUE").drop("_refused") if "_refused" in stored.columns else stored

@@ -11,6 +11,14 @@ from scoregap.schema import REGISTRATION
 # the highest message number. The order of arrival plays no part.
 PRECEDENCE = ("merge_action = 'kept'", "released_at DESC NULLS LAST", "row_id DESC")
 
+_SAME_REGISTRATION = f"PARTITION BY {', '.join(REGISTRATION)}"
+
+# The winner's `merge_action`, given all rows that compete for its registration.
+OUTCOME = f"""
+    CASE WHEN every(merge_action = 'kept') OVER ({_SAME_REGISTRATION}) THEN 'kept'
+         WHEN every(merge_action = 'inserted') OVER ({_SAME_REGISTRATION}) THEN 'inserted'
+         ELSE 'updated' END"""
+
 
 def unusable_results(late_raw: DataFrame) -> DataFrame:
     """The late rows that can change nothing, with their `reject_reason`."""
@@ -38,11 +46,6 @@ def merge(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """
     key, stored = list(REGISTRATION), with_merge_action(stored)
     contest = stored.join(latest, key, "left_semi").unionByName(latest, allowMissingColumns=True)
-    registration = f"PARTITION BY {', '.join(key)}"
-    judged = derive(
-        contest,
-        _place=f"row_number() OVER ({registration} ORDER BY {', '.join(PRECEDENCE)})",
-        merge_action=f"if(every(merge_action = 'inserted') OVER ({registration}), 'inserted', 'updated')",
-    )
-    winners = judged.where("_place = 1").drop("_place")
+    place = f"row_number() OVER ({_SAME_REGISTRATION} ORDER BY {', '.join(PRECEDENCE)})"
+    winners = derive(contest, _place=place, merge_action=OUTCOME).where("_place = 1").drop("_place")
     return stored.join(latest, key, "left_anti").unionByName(winners, allowMissingColumns=True)

@@ -8,13 +8,14 @@ from scoregap.operators.frames import conform
 from scoregap.plans import steps
 from scoregap.plans.runs import report_retention
 from scoregap.schema import BRONZE_TYPES, CSV_EXTRAS, FULL_SILVER_TYPES, SILVER_TYPES, text_types
+from scoregap.sources import synthetic
 from scoregap.sources.delimited import read_archive
 from scoregap.sources.lake import Lake
 from scoregap.sources.tables import read_states, read_table
 
 
 def bronze_ingest(
-    spark: SparkSession, data_dir: str, base: str | None = None, source: str = "sintetico_dev"
+    spark: SparkSession, data_dir: str, base: str | None = None, source: str = synthetic.SOURCE
 ) -> DataFrame:
     """Store `typed_candidates` as audited text, and return the rows as stored."""
     lake = Lake(spark, base)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -49,13 +49,13 @@ class Retention:
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run stored: each year's retention, those years' Silver, and the Gold tables by name."""
+    """What a run stored and what it held back: years that failed the gate, and CSV files that lack columns."""
 
     retention: dict[int, Retention]
     silver: DataFrame
     gold: dict[str, DataFrame]
     blocked_years: list[int]
-    refused_files: dict[str, list[str]]
+    refused_files: dict[str, list[str]] = field(default_factory=dict)
 
 
 def report_retention(counts: Mapping[int, tuple[int, int]]) -> dict[int, Retention]:
@@ -83,10 +83,11 @@ def run_layers(
     return _run_from_bronze(lake, years, rules or Rules())
 
 
-def run_csv_files(lake: Lake, files: Sequence[CsvFile], rules: Rules | None = None) -> RunResult:
+def run_csv_files(lake: Lake, files: Sequence[CsvFile], rules: Rules | None = None, resume: bool = False) -> RunResult:
     """Like `run_layers`, for CSV files in their order of delivery. A year's files together replace that year."""
-    years = steps.load_csv_bronze(lake, read_files(lake.spark, files))
-    return _run_from_bronze(lake, years, rules or Rules())
+    delivery = read_files(lake.spark, files)
+    years = steps.load_csv_bronze(lake, delivery, resume=resume)
+    return replace(_run_from_bronze(lake, years, rules or Rules()), refused_files=delivery.incomplete_files)
 
 
 def load_years(lake: Lake, raw: DataFrame, source: str, states: DataFrame | None = None) -> list[int]:
@@ -102,10 +103,9 @@ def _run_from_bronze(lake: Lake, years: list[int], rules: Rules) -> RunResult:
 
     bronze, silver = lake.bronze.receipts(years), lake.silver.receipts(years)
     retention = report_retention({year: (bronze[year].rows, silver[year].rows) for year in years})
-    refused = {file["name"]: file["missing"] for year in years for file in bronze[year].facts.get("refused_files", ())}
 
     stored, blocked = lake.silver.read(years), []
     if rules.max_failed_percent is not None:
         blocked = check_silver(lake, stored, rules.max_failed_percent).blocked_years
     gold = steps.refresh_gold(lake, [year for year in years if year not in blocked], rules.gold_tables)
-    return RunResult(retention, stored, gold, blocked, refused)
+    return RunResult(retention, stored, gold, blocked)

@@ -17,7 +17,7 @@ from scoregap.operators.frames import collect_at_most, derive, require_columns
 from scoregap.operators.staging import run_each, stage
 from scoregap.schema import AUDIT_COLUMNS
 from scoregap.sources.delimited import LINE_ORDER, Delivery, columns_of
-from scoregap.sources.lake import MAX_YEARS, Lake, Receipt, YearTable, rows_per_year
+from scoregap.sources.lake import MAX_YEARS, Lake, Receipt, UnfinishedYearsError, YearTable, rows_per_year
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +25,6 @@ MALFORMED_LINES = "malformed_lines"
 UNUSABLE_LATE_RESULTS = "late_results"
 
 
-class UnfinishedYearsError(RuntimeError):
-    """A step needs years that the step before it has not finished."""
-
-
 def load_bronze(
     lake: Lake,
     raw: DataFrame,
@@ -52,38 +48,45 @@ def load_bronze(
     years = sorted(hashes) if years is None else years
 
     facts = {year: {"source": source, "fingerprint": hashes.get(year), "order": ["row_id"]} for year in years}
-    stored = {year: receipt.facts for year, receipt in lake.bronze.receipts(years).items()} if resume else {}
-    pending = {year: facts[year] for year in years if stored.get(year) != facts[year]}
-    lake.bronze.replace(bronze.with_audit(rows, source, hashes, ingested_at), pending)
+    lake.bronze.replace(bronze.with_audit(rows, source, hashes, ingested_at), _to_load(lake, facts, resume))
     return years
 
 
-def load_csv_bronze(lake: Lake, delivery: Delivery, ingested_at: datetime | None = None) -> list[int]:
+def load_csv_bronze(
+    lake: Lake, delivery: Delivery, ingested_at: datetime | None = None, resume: bool = False
+) -> list[int]:
     """Store the records of CSV files as Bronze and their malformed lines in a quarantine; return their years.
 
-    A file that lacks exam columns is stored too, but reported, and marked so that it won't reach Silver.
+    A file that lacks exam columns is stored too, but reported, and marked `_refused` so that it won't reach Silver.
     """
-    facts: dict[int, dict[str, Any]] = {}
-    for year in sorted({layout.batch_year for layout in delivery.layouts}):
-        files = {number: layout for number, layout in enumerate(delivery.layouts) if layout.batch_year == year}
-        usable = [layout for layout in files.values() if not layout.missing_columns]
-        refused = [
-            {"number": number, "name": layout.name, "missing": layout.missing_columns}
-            for number, layout in files.items()
-            if layout.missing_columns
-        ]
-        for file in refused:
-            log.warning("%s is kept out of Silver: it lacks %s", file["name"], ", ".join(file["missing"]))
-        columns = ["batch_year", *LINE_ORDER, *columns_of(usable), *AUDIT_COLUMNS]
-        facts[year] = {"order": list(LINE_ORDER), "columns": columns, "refused_files": refused}
-
+    for name, missing in delivery.incomplete_files.items():
+        log.warning("%s is kept out of Silver: it lacks %s", name, ", ".join(missing))
+    hashes = delivery.fingerprints()
     records = derive(
         delivery.records(),
         _ingested_at=literal(bronze.ingestion_time(ingested_at)),
-        _file_hash=delivery.per_file(delivery.fingerprints(), "string"),
+        _file_hash=delivery.per_file(hashes, "string"),
+        _refused=delivery.per_file((bool(layout.missing_columns) for layout in delivery.layouts), "boolean"),
     )
-    lake.quarantine(MALFORMED_LINES).replace(delivery.malformed_lines(), {year: {} for year in facts})
-    return list(lake.bronze.replace(records, facts))
+
+    facts = {}
+    for year in sorted({layout.batch_year for layout in delivery.layouts}):
+        files = [file for file in zip(delivery.layouts, hashes, strict=True) if file[0].batch_year == year]
+        own_columns = columns_of(layout for layout, _ in files if not layout.missing_columns)
+        facts[year] = {
+            "files": [[layout.name, layout.separator, content_hash] for layout, content_hash in files],
+            "columns": ["batch_year", *LINE_ORDER, *own_columns, *AUDIT_COLUMNS],
+            "order": list(LINE_ORDER),
+        }
+    pending = _to_load(lake, facts, resume)
+    lake.quarantine(MALFORMED_LINES).replace(delivery.malformed_lines(), {year: {} for year in pending})
+    lake.bronze.replace(records, pending)
+    return list(facts)
+
+
+def _to_load(lake: Lake, facts: dict[int, dict[str, Any]], resume: bool) -> dict[int, dict[str, Any]]:
+    stored = {year: receipt.facts for year, receipt in lake.bronze.receipts(facts).items()} if resume else {}
+    return {year: facts[year] for year in facts if stored.get(year) != facts[year]}
 
 
 def outdated_years(upstream: YearTable, table: YearTable, years: Iterable[int] | None = None) -> dict[int, Receipt]:
@@ -104,12 +107,10 @@ def build_silver(
     Each year is a Spark job of its own that reads only its folder and keeps only its own columns. The jobs run
     side by side, and a year that fails doesn't undo the others.
     """
-    sources = _finished(lake.bronze, years)
+    sources = lake.bronze.finished(years)
 
     def build(year: int) -> None:
-        source, rows = sources[year], lake.bronze.read([year])
-        if refused := [file["number"] for file in source.facts.get("refused_files", ())]:
-            rows = rows.where(f"NOT {one_of('_file_number', refused)}")
+        source, rows = sources[year], bronze.accepted(lake.bronze.read([year]))
         if "columns" in source.facts:
             rows = rows.selectExpr(*map(quoted, source.facts["columns"]))
         cleaned = silver.clean(rows, states, school_types, source.facts["order"])
@@ -146,7 +147,7 @@ def merge_late_results(lake: Lake, late_raw: DataFrame, states: DataFrame | None
 def refresh_totals(lake: Lake, years: Collection[int] | None = None) -> DataFrame:
     """The totals of the given Silver years, or of all. Only years that changed since the last call are read."""
     _require_current_silver(lake, years)
-    years = list(lake.silver.receipts(years))
+    years = list(lake.silver.finished(years))
     changed = outdated_years(lake.silver, lake.totals, years)
     if changed:
         facts = {year: {"built_from": receipt.version} for year, receipt in changed.items()}
@@ -169,13 +170,6 @@ def refresh_gold(
     return publish_gold(lake, refresh_totals(lake, years), tables)
 
 
-def _finished(table: YearTable, years: Collection[int]) -> dict[int, Receipt]:
-    receipts = table.receipts(years)
-    if missing := sorted(set(years) - set(receipts)):
-        raise UnfinishedYearsError(f"{table.folder} has no finished batch for {missing}")
-    return receipts
-
-
 def _require_current_silver(lake: Lake, years: Collection[int] | None) -> None:
     if behind := list(outdated_years(lake.bronze, lake.silver, years)):
         raise UnfinishedYearsError(f"Silver has not been built from the stored Bronze of {behind}")

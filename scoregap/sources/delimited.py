@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -24,9 +25,13 @@ from scoregap.sources.files import Files, escape_glob
 
 MAX_FILES = 10_000
 
-# A line's place in the delivery: its file, then two numbers that rise through the file.
-LINE_ORDER = ("_file_number", "_block", "_line")
-_LINE_TYPES = {"_file_number": "int", "_block": "bigint", "_line": "bigint", "line_text": "string"}
+# A line's place in the delivery: its file, then a unique number that rises through the file.
+LINE_ORDER = ("_file_number", "row_id")
+_LINE_TYPES = {"_file_number": "int", "row_id": "bigint", "line_text": "string"}
+
+# A `row_id` is a block's number followed by the row counter of the task that reads it, from front to back.
+_COUNTER_BITS = 33
+_BLOCK_NUMBERS = 2**29
 
 # Python's name of each supported charset, and how a line's bytes are decoded.
 _DECODERS = {"utf-8": "make_valid_utf8(value)", "iso8859-1": "decode(binary(value), 'ISO-8859-1')"}
@@ -96,6 +101,11 @@ class Delivery:
     lines: DataFrame
     line_hashes: Mapping[int, str] | None = None
 
+    @property
+    def incomplete_files(self) -> dict[str, list[str]]:
+        """The names of the files that lack exam columns, with those columns."""
+        return {layout.name: layout.missing_columns for layout in self.layouts if layout.missing_columns}
+
     def per_file(self, values: Iterable[Scalar], kind: str) -> str:
         """An expression that gives each line its file's entry in `values`."""
         return f"CAST(get(array({', '.join(map(literal, values))}), _file_number) AS {kind})"
@@ -183,32 +193,38 @@ def _unquoted(field: str) -> str:
 
 def read_files(spark: SparkSession, files: Sequence[CsvFile]) -> Delivery:
     """Open CSV files, given in their order of delivery. Only their header lines are read outside the cluster."""
-    layouts, paths, pieces = [], [], []
+    layouts, pieces = [], []
     for number, file in enumerate(files):
-        location, offset = Files(spark, file.path), 0
+        location = Files(spark, file.path)
         parts = [part for part in location.data_files() if part.size]
-        first_line = location.first_line(parts[0]).removeprefix(codecs.BOM_UTF8) if parts else b""
-        name = file.name or location.root.rpartition("/")[2]
-        layouts.append(Layout(name, file.batch_year, file.separator, first_line.decode(file.charset)))
-        for part in parts:
-            paths.append(escape_glob(part.path))
-            pieces.append((part.uri, number, offset, codecs.lookup(file.charset).name, layouts[-1].header))
-            offset += part.size
+        header = location.first_line(parts[0]).removeprefix(codecs.BOM_UTF8).decode(file.charset) if parts else ""
+        layouts.append(Layout(file.name or location.root.rpartition("/")[2], file.batch_year, file.separator, header))
+        charset = codecs.lookup(file.charset).name
+        pieces += [(part, number, charset, header if part is parts[0] else None) for part in parts]
     if not pieces:
         return Delivery(layouts, local_table(spark, [], _LINE_TYPES))
 
-    types = {"uri": "string", "_file_number": "int", "offset": "bigint", "charset": "string", "header": "string"}
-    # A task reads a block from front to back, so its row counter orders the lines within the block.
+    # Blocks are numbered by where they start, in steps that are far smaller than any block.
+    step = sum(part.size for part, *_ in pieces) // _BLOCK_NUMBERS + 1
+    first_blocks = accumulate((part.size // step + 1 for part, *_ in pieces[:-1]), initial=0)
+    known = local_table(
+        spark,
+        [(part.uri, first, *about) for (part, *about), first in zip(pieces, first_blocks, strict=True)],
+        {"uri": "string", "first_block": "bigint", "_file_number": "int", "charset": "string", "header": "string"},
+    )
     scanned = project(
-        spark.read.text(list(dict.fromkeys(paths))),
+        spark.read.text(sorted({escape_glob(part.path) for part, *_ in pieces})),
         "value",
         uri="_metadata.file_path",
         start="_metadata.file_block_start",
-        _line="monotonically_increasing_id()",
+        counter=f"monotonically_increasing_id() & {2**_COUNTER_BITS - 1}",
     )
     decoders = " ".join(f"WHEN {literal(charset)} THEN {decoder}" for charset, decoder in _DECODERS.items())
-    placed = scanned.join(local_table(spark, pieces, types), "uri")
-    lines = derive(placed, _block="offset + start", line_text=f"CASE charset {decoders} END")
+    lines = derive(
+        scanned.join(known, "uri"),
+        row_id=f"shiftleft(first_block + start DIV {step}, {_COUNTER_BITS}) + counter",
+        line_text=f"CASE charset {decoders} END",
+    )
     return _without_headers(layouts, lines)
 
 
@@ -217,11 +233,11 @@ def _without_headers(layouts: Sequence[Layout], lines: DataFrame) -> Delivery:
 
     Such repeats take an extra scan, so the pass that fingerprints the files also finds out if there are any.
     """
-    like_header = "_block = 0 AND line_text = header"
+    like_header = "start = 0 AND line_text <=> header"
     summary = _per_file_summary(lines, like_header=f"count_if({like_header})")
     body = lines.where(f"NOT ({like_header})").select(*_LINE_TYPES)
     if any(file.like_header > 1 for file in summary):
-        alike = derive(lines.where(like_header), place="row_number() OVER (PARTITION BY _file_number ORDER BY _line)")
+        alike = derive(lines.where(like_header), place="row_number() OVER (PARTITION BY _file_number ORDER BY row_id)")
         body = body.unionByName(alike.where("place > 1").select(*_LINE_TYPES))
     return Delivery(layouts, body, {file[0]: file.line_hash for file in summary})
 
@@ -236,5 +252,5 @@ def read_archive(file_table: DataFrame, line_table: DataFrame) -> Delivery:
     files = sorted(collect_at_most(listed, MAX_FILES, "files in a delivery"))
     numbers = [(file.file_id, number) for number, file in enumerate(files)]
     known = local_table(file_table.sparkSession, numbers, {"file_id": "bigint", "_file_number": "int"})
-    lines = project(line_table.join(known, "file_id"), "_file_number", "line_text", _block="0L", _line="line_id")
+    lines = project(line_table.join(known, "file_id"), "_file_number", "line_text", row_id="line_id")
     return Delivery([Layout(*file[1:]) for file in files], lines)

@@ -31,6 +31,10 @@ _RECEIPT = "_receipt.json"
 _YEAR_PREFIX = "batch_year="
 
 
+class UnfinishedYearsError(RuntimeError):
+    """A job needs years that an earlier job has not finished."""
+
+
 def rows_per_year(frame: DataFrame) -> dict[int, int]:
     """The batch years that occur in a table, in order, with their row counts."""
     counts = aggregate(frame, ["batch_year"], rows="count(*)")
@@ -50,8 +54,8 @@ class Receipt:
 class YearTable:
     """A table with one folder per batch year, each replaced as a whole.
 
-    A year's receipt is written after its rows and goes when they are replaced. Readers see only years that
-    have one, so a job that dies midway never leaves a half-written year that passes for finished.
+    A year's receipt is written after its rows and goes when they are replaced. A folder without one can't be
+    read, so a job that dies midway never leaves a half-written year that passes for finished.
     """
 
     def __init__(self, spark: SparkSession, folder: str, types: Mapping[str, str] | None = None):
@@ -64,17 +68,26 @@ class YearTable:
         """Where a year's rows are stored."""
         return f"{self.folder}/{_YEAR_PREFIX}{year}"
 
+    def _stored(self, years: Iterable[int] | None) -> dict[int, Receipt | None]:
+        present = {int(name[len(_YEAR_PREFIX) :]) for name in self._files.names() if name.startswith(_YEAR_PREFIX)}
+        wanted = sorted(present if years is None else present.intersection(years))
+        notes = {year: self._files.read_note(f"{_YEAR_PREFIX}{year}/{_RECEIPT}") for year in wanted}
+        return {year: Receipt(**json.loads(note)) if note else None for year, note in notes.items()}
+
     def receipts(self, years: Iterable[int] | None = None) -> dict[int, Receipt]:
         """The receipts of the finished years among `years`, or of all finished years."""
-        if years is None:
-            names = self._files.names()
-            years = [int(name.removeprefix(_YEAR_PREFIX)) for name in names if name.startswith(_YEAR_PREFIX)]
-        notes = {year: self._files.read_note(f"{_YEAR_PREFIX}{year}/{_RECEIPT}") for year in sorted(years)}
-        return {year: Receipt(**json.loads(note)) for year, note in notes.items() if note}
+        return {year: receipt for year, receipt in self._stored(years).items() if receipt}
+
+    def finished(self, years: Iterable[int] | None = None) -> dict[int, Receipt]:
+        """Like `receipts`, but a half-written year is an error."""
+        receipts = self._stored(years)
+        if unfinished := [year for year, receipt in receipts.items() if not receipt]:
+            raise UnfinishedYearsError(f"{self.folder} holds half-written batches for {unfinished}")
+        return receipts
 
     def read(self, years: Iterable[int] | None = None) -> DataFrame:
-        """The finished years as one table, aligned by column name; a column is null in years that lack it."""
-        receipts = self.receipts(years)
+        """The stored years among `years`, or all, as one table. A column is null in the years that lack it."""
+        receipts = self.finished(years)
         columns: dict[str, tuple[str, str]] = {}
         for types in (*(receipt.types for receipt in receipts.values()), self.types):
             for name, kind in types.items():

@@ -19,6 +19,9 @@ from scoregap.schema import EXAM_COLUMNS
 from scoregap.sources.lake import rows_per_year
 from scoregap.sources.tables import read_table
 
+# What Bronze records as the source of invented rows.
+SOURCE = "sintetico_dev"
+
 # Shares of the school codes and essay statuses, and each score's mean and standard deviation.
 SCHOOL_SHARES = {1: 0.15, 2: 0.75, 3: 0.10}
 STATUS_SHARES = {1: 0.90, 2: 0.05, 3: 0.03, 4: 0.02}

@@ -4,6 +4,7 @@ A job keeps its checkpoint and its state in `<lake>/streams/<name>`.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,11 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from scoregap.functions.text import ddl, literal
 from scoregap.layers import late_results, silver, totals
 from scoregap.operators.frames import aggregate, derive, in_report_order
-from scoregap.plans.steps import publish_gold
+from scoregap.plans.steps import publish_gold, refresh_totals
 from scoregap.schema import RAW_TYPES, TOTALS_TYPES, text_types
-from scoregap.sources.lake import Lake
+from scoregap.sources.lake import Lake, NamedTables
 from scoregap.streaming.live_silver import LiveSilver
 
+BRONZE_STREAM = "bronze"
 CANDIDATES_STREAM = "candidates"
 LATE_RESULTS_STREAM = "late_results"
 DAILY_INTAKE = "daily_intake"
@@ -32,14 +34,14 @@ def _writer(stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
 
 
 def _bronze_folder(lake: Lake) -> str:
-    return f"{lake.base}/streams/bronze/rows"
+    return f"{lake.base}/streams/{BRONZE_STREAM}/rows"
 
 
 def append_bronze(raw_stream: DataFrame, lake: Lake, source: str) -> DataStreamWriter:
     """Append every arriving row, exactly once, with its source and the time of its increment."""
     taken_in = """date_format(localtimestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
     audited = derive(raw_stream, _source=literal(source), _ingested_at=taken_in)
-    writer = _writer(audited, lake, "bronze").format("parquet").partitionBy("batch_year")
+    writer = _writer(audited, lake, BRONZE_STREAM).format("parquet").partitionBy("batch_year")
     return writer.option("path", _bronze_folder(lake))
 
 
@@ -57,27 +59,26 @@ def _keep_current(
     precedence: Sequence[str],
     gold_tables: Sequence[str],
 ) -> DataStreamWriter:
-    """Apply each increment to `LiveSilver`, add its changes to the running totals, and publish Gold from them.
+    """Apply each increment to `LiveSilver`, and publish Gold from the lake's totals plus the running change to them.
 
     Everything an increment writes depends only on the increments before it, so repeating one does no harm.
     """
     live = LiveSilver(lake, name)
+    running = NamedTables(lake.spark, f"{lake.base}/streams/{name}/totals")
 
-    def totals_after(increment: int) -> str:
-        return f"{lake.base}/streams/{name}/totals/after_{increment}"
-
-    def read_totals(increment: int) -> DataFrame:
-        if increment < 0:
-            return totals.as_totals(lake.silver.read())
-        return lake.spark.read.schema(ddl(TOTALS_TYPES)).parquet(totals_after(increment))
+    def summed(*parts: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, (part.selectExpr(*TOTALS_TYPES) for part in parts))
 
     def take_in(raw: DataFrame, increment: int) -> None:
-        changes = live.apply(increment, clean(raw), precedence)
-        if gold_tables:
-            before, change = read_totals(increment - 1), totals.as_totals(changes, sign="sign")
-            summed = totals.roll_up(before.select(*TOTALS_TYPES).union(change.select(*TOTALS_TYPES)))
-            summed.write.parquet(totals_after(increment), "overwrite")
-            publish_gold(lake, read_totals(increment), gold_tables)
+        live.apply(increment, clean(raw), precedence)
+        if not gold_tables:
+            return
+        unfolded = live.increments()
+        change = totals.as_totals(live.changes([increment] if increment in unfolded else []), sign="sign")
+        if increment - 1 in unfolded:
+            change = summed(change, running.read(f"after_{increment - 1}"))
+        so_far = running.replace(f"after_{increment}", totals.roll_up(change))
+        publish_gold(lake, summed(refresh_totals(lake), so_far), gold_tables)
 
     return _writer(stream, lake, name).foreachBatch(take_in)
 

@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoregap.functions.text import ddl
+from scoregap.layers.late_results import OUTCOME, with_merge_action
 from scoregap.operators.frames import conform, derive, local_table, project
 from scoregap.schema import FULL_SILVER_TYPES, REGISTRATION
 from scoregap.sources.files import Files
 from scoregap.sources.lake import Lake
 
-_TYPES = FULL_SILVER_TYPES | {"merge_action": "string"}
-
 # `sign` is 1 for an added row and -1 for a replaced one; `added_in` is the increment that added the row.
-_CHANGE_TYPES = _TYPES | {"added_in": "bigint", "sign": "int"}
-_BATCH_LOADED = -1
+_CHANGE_TYPES = FULL_SILVER_TYPES | {"merge_action": "string", "added_in": "bigint", "sign": "int"}
+_IN_LAKE = -1
 
 _FINISHED = "_finished_"
+_FOLDED = "_folded_"
 
 
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -32,56 +32,78 @@ def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) ->
 
 
 class LiveSilver:
-    """A lake's batch-loaded Silver, if it has any, with a stream's increments on top.
+    """A lake's Silver, if it has any, with a stream's increments on top.
 
-    The increments lie in `<lake>/streams/<name>/silver`. Batch jobs must leave Silver alone while they are in use.
+    The increments lie in `<lake>/streams/<name>/silver`. Before a batch job reads or changes the lake's Silver,
+    stop the stream and `fold` them in.
     """
 
     def __init__(self, lake: Lake, name: str):
         self.lake = lake
         self.folder = f"{lake.base}/streams/{name}/silver"
         self._files = Files(lake.spark, self.folder)
+        self._folded_fact = f"folded_{name}"
+
+    def _marked(self, prefix: str) -> list[int]:
+        numbers = (name.removeprefix(prefix) for name in self._files.names() if name.startswith(prefix))
+        return sorted(int(number) for number in numbers if number.isdigit())
 
     def increments(self) -> list[int]:
-        """The increments that have been stored completely."""
-        notes = (name.removeprefix(_FINISHED) for name in self._files.names() if name.startswith(_FINISHED))
-        return sorted(int(number) for number in notes if number.isdigit())
+        """The increments that have been stored completely and not yet folded into the lake."""
+        on_receipts = (receipt.facts.get(self._folded_fact, -1) for receipt in self.lake.silver.receipts().values())
+        folded = max([-1, *self._marked(_FOLDED), *on_receipts])
+        return [number for number in self._marked(_FINISHED) if number > folded]
 
     def changes(self, increments: Sequence[int]) -> DataFrame:
         """The rows that the given increments added and replaced."""
         if not increments:
             return local_table(self.lake.spark, [], _CHANGE_TYPES)
         reader = self.lake.spark.read.schema(ddl(_CHANGE_TYPES)).option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/increment={number}" for number in increments)).select(*_CHANGE_TYPES)
+        return reader.parquet(*(f"{self.folder}/increment={number}" for number in increments)).drop("increment")
 
     def _versions(self, changes: DataFrame) -> DataFrame:
         """Every row that has stood for a registration, whether or not it still does."""
-        loaded = conform(self.lake.silver.read(), _TYPES)
-        marked = derive(loaded, merge_action="coalesce(merge_action, 'kept')", added_in=f"{_BATCH_LOADED}L")
-        return marked.unionByName(changes.where("sign = 1").drop("sign"))
+        in_lake = derive(with_merge_action(self.lake.silver.read()), added_in=f"{_IN_LAKE}L")
+        return changes.where("sign = 1").drop("sign").unionByName(in_lake, allowMissingColumns=True)
 
     def read(self) -> DataFrame:
         """Silver as it stands: one row per registration."""
         changes = self.changes(self.increments())
         standing = _match(self._versions(changes), changes.where("sign = -1"), [*REGISTRATION, "added_in"], "left_anti")
-        return standing.select(*FULL_SILVER_TYPES)
+        return standing.drop("added_in")
 
-    def apply(self, increment: int, arrivals: DataFrame, precedence: Sequence[str]) -> DataFrame:
-        """Store the changes that `arrivals`, one Silver row per registration, make, and return them.
+    def apply(self, increment: int, arrivals: DataFrame, precedence: Sequence[str]) -> None:
+        """Store the changes that `arrivals`, one Silver row per registration, make.
 
         An arrival stands if it comes before the stored row by `precedence`; a tie leaves the stored row. Applying
         a finished increment again changes nothing.
         """
-        finished = self.increments()
-        if increment not in finished:
-            fresh = derive(conform(arrivals, _TYPES), added_in=f"{increment}L")
-            # Each stored version beat those before it, so the best of them is the one that stands.
-            rivals = _match(self._versions(self.changes(finished)), fresh, REGISTRATION, "left_semi")
-            contest = f"OVER (PARTITION BY {', '.join(REGISTRATION)} ORDER BY {', '.join(precedence)}, added_in)"
-            sign = f"""
-                CASE WHEN first_value(added_in) {contest} = {increment}
-                     THEN CASE row_number() {contest} WHEN 1 THEN 1 WHEN 2 THEN -1 END END"""
-            changes = derive(rivals.unionByName(fresh), sign=sign).where("sign IS NOT NULL")
-            changes.write.parquet(f"{self.folder}/increment={increment}", "overwrite", ["sign", "batch_year"])
-            self._files.write_note(f"{_FINISHED}{increment}", "")
-        return self.changes([increment])
+        if increment in self._marked(_FINISHED):
+            return
+        fresh = derive(with_merge_action(arrivals), added_in=f"{increment}L")
+        # Each stored version beat those before it, so the best of them is the one that stands.
+        rivals = _match(self._versions(self.changes(self.increments())), fresh, REGISTRATION, "left_semi")
+        contest = f"OVER (PARTITION BY {', '.join(REGISTRATION)} ORDER BY {', '.join(precedence)}, added_in)"
+        sign = f"""
+            CASE WHEN first_value(added_in) {contest} = {increment}
+                 THEN CASE row_number() {contest} WHEN 1 THEN 1 WHEN 2 THEN -1 END END"""
+        judged = derive(rivals.unionByName(fresh, allowMissingColumns=True), sign=sign, merge_action=OUTCOME)
+        changes = conform(judged.where("sign IS NOT NULL"), _CHANGE_TYPES)
+        changes.write.parquet(f"{self.folder}/increment={increment}", "overwrite", ["sign", "batch_year"])
+        self._files.write_note(f"{_FINISHED}{increment}", "")
+
+    def fold(self) -> list[int]:
+        """Rewrite the lake's Silver years that the increments touch, so that readers no longer need those.
+
+        Returns the years. The stream must be stopped meanwhile, and can go on afterwards.
+        """
+        increments = self.increments()
+        if not increments:
+            return []
+        years = rows_per_year(self.changes(increments))
+        earlier = {year: receipt.facts for year, receipt in self.lake.silver.receipts(years).items()}
+        facts = {year: earlier.get(year, {}) | {self._folded_fact: increments[-1]} for year in years}
+        self.lake.silver.replace(self.read(), facts)
+        # The receipts tell at once what has been folded; the note still tells after those years are reloaded.
+        self._files.write_note(f"{_FOLDED}{increments[-1]}", "")
+        return list(years)
