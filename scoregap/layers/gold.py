@@ -31,7 +31,8 @@ def subject_means(rows: DataFrame, groups: Sequence[str], subjects: Sequence[str
     """Per group: the number of non-null registration ids, each subject's mean, and the mean of those means."""
     means = {subject.replace("nota_", "nota_media_"): rounded_mean(subject, "row_count") for subject in subjects}
     overall = rounded_mean(add_totals(*subjects), f"{len(subjects)} * row_count")
-    return project(roll_up(rows, groups), *groups, qtd_participantes="id_count", **means, nota_media_geral=overall)
+    present = roll_up(rows, groups).where("row_count > 0")
+    return project(present, *groups, qtd_participantes="id_count", **means, nota_media_geral=overall)
 
 
 def income_scores(rows: DataFrame) -> DataFrame:
@@ -52,12 +53,12 @@ def state_school_scores(rows: DataFrame) -> DataFrame:
 
 
 def _cohort_sums(totals: DataFrame, groups: Sequence[str], total: str, cohorts: dict[str, str]) -> DataFrame:
-    """Pivot in one pass: per group, `<cohort>_total` and `<cohort>_rows`, both null for an empty cohort."""
-    measures = {}
+    """Pivot in one pass: per group, `all_rows`, and each cohort's `<cohort>_total` and `<cohort>_rows`."""
+    measures = {"all_rows": "sum(row_count)"}
     for name, member in cohorts.items():
         measures[f"{name}_total"] = sum_totals(total, where=member)
         measures[f"{name}_rows"] = f"sum(row_count) FILTER (WHERE {member})"
-    return aggregate(totals, groups, **measures)
+    return aggregate(totals, groups, **measures).where("all_rows > 0")
 
 
 def school_type_gaps(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -92,7 +93,7 @@ def cohort_gaps(totals: DataFrame, groups: Sequence[str], total: str = MATHS, sc
 
     `total` adds up `scores_per_row` scores of each candidate.
     """
-    sums = _cohort_sums(totals, groups, total, {"all": "true", **COHORTS})
+    sums = _cohort_sums(totals, groups, total, COHORTS)
     public, private, low, high = ((f"{name}_total", f"{scores_per_row} * {name}_rows") for name in COHORTS)
     return project(
         sums,

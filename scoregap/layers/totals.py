@@ -1,7 +1,8 @@
 """Totals: counts and exact score sums of Silver, from which every Gold table follows.
 
 Totals add up. So Gold can be refreshed from the stored totals of untouched years without reading their
-candidates, and a stream can take a replaced row back by adding it with the opposite sign.
+candidates, and a stream can take a replaced row back by adding it with the opposite sign. A group whose rows
+have all been taken back counts zero rows, and Gold leaves it out.
 """
 
 from collections.abc import Sequence
@@ -28,7 +29,6 @@ def as_totals(rows: DataFrame, sign: str = "1") -> DataFrame:
 
 
 def roll_up(rows: DataFrame, groups: Sequence[str] = TOTALS_GROUPS) -> DataFrame:
-    """Add Silver rows or totals up to one row per group. A group whose rows were all taken back is left out."""
+    """Add Silver rows or totals up to one row per group."""
     sums = {score: sum_totals(score) for score in SCORES}
-    added = aggregate(as_totals(rows), groups, row_count="sum(row_count)", id_count="sum(id_count)", **sums)
-    return added.where("row_count <> 0")
+    return aggregate(as_totals(rows), groups, row_count="sum(row_count)", id_count="sum(id_count)", **sums)

@@ -29,6 +29,10 @@ def sorted_rows(frame, *columns: str) -> list[tuple]:
     return sorted(rows_of(frame, *columns), key=lambda row: [(cell is None, cell) for cell in row])
 
 
+def to_pandas(frame):
+    return frame.toArrow().to_pandas()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by rounding noise only."""
     assert actual.column_names == expected.column_names

@@ -1,11 +1,14 @@
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from scoregap.definitions import definition
 from scoregap.session import build_session
 from scoregap.sources.lake import Lake
 from tests import samples
+from tests.comparing import run_sql
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +54,9 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def cleaned(folders) -> dict[str, pd.DataFrame]:
+    """Each delivery's Silver by its SQL definition, for checks by brute force."""
+    return {name: run_sql(definition("cleaned_candidates"), folder).to_pandas() for name, folder in folders.items()}

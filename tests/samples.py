@@ -1,5 +1,7 @@
 """Input for the tests. All candidates, ids, schools and garbled values here are made up."""
 
+import csv
+import io
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -63,6 +65,13 @@ def silver_of(spark, rows: list[dict]):
     return silver.clean(frame(spark, rows))
 
 
+def as_csv(rows: list[dict], names=EXAM_COLUMNS, separator: str = ";") -> str:
+    text = io.StringIO()
+    writer = csv.writer(text, delimiter=separator)
+    writer.writerows([map(str.upper, names), *([row.get(name) for name in names] for row in rows)])
+    return text.getvalue()
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a folder of delivered tables. Those not given are empty, but for the states."""
     states = [{"uf": state, "regiao": region} for region, members in REGIONS.items() for state in members]
