@@ -48,7 +48,7 @@ def deviations(silver: DataFrame) -> DataFrame:
     spread = "if(min(overall_score) < max(overall_score), stddev_pop(overall_score), NULL)"
 
     def per(*keys: str, **measures: str) -> Lookup:
-        return Lookup(aggregate(rows, keys, **measures), keys)
+        return Lookup(aggregate(rows, keys, members="count(*)", **measures), keys, count_column="members")
 
     compared = attach(
         rows,

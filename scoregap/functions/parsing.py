@@ -1,5 +1,7 @@
 """Conversions between delivered text and numbers. No value makes them fail; unreadable text becomes null."""
 
+from collections.abc import Sequence
+
 from scoregap.functions.text import literal
 
 # A plain ASCII decimal. Spark's cast alone would also accept 'NaN', 'inf', '5d' and hexadecimal.
@@ -17,6 +19,17 @@ def is_number(text: str) -> str:
     return f"({text} RLIKE {_DECIMAL} AND {is_finite(f'try_cast({text} AS DOUBLE)')})"
 
 
+def all_numbers(texts: Sequence[str]) -> str:
+    """Whether `is_number` accepts every one of the texts.
+
+    Nearly all rows spell each number with one decimal, and a single match over the joined texts settles those.
+    """
+    usual = r"\A" + ";".join([r"[0-9]{1,4}+\.[0-9]"] * len(texts)) + r"\z"
+    joined = " || ';' || ".join(texts)
+    present = " AND ".join(f"{text} IS NOT NULL" for text in texts)
+    return f"({present} AND ({joined} RLIKE {literal(usual)} OR {' AND '.join(map(is_number, texts))}))"
+
+
 def parse_number(text: str) -> str:
     """The text as a double if `is_number` accepts it."""
     return f"CASE WHEN {is_number(text)} THEN try_cast({text} AS DOUBLE) END"
@@ -31,6 +44,11 @@ def parse_whole(text: str) -> str:
     )
 
 
+def equals_whole(text: str, number: int) -> str:
+    """Whether `parse_whole` gives the number. Its two usual spellings are recognised without parsing."""
+    return f"({text} IN ('{number}', '{number}.0') OR {parse_whole(text)} = {number})"
+
+
 def is_digits(text: str, length: int) -> str:
     """Whether the text is exactly `length` ASCII digits."""
     pattern = rf"\A[0-9]{{{length}}}\z"

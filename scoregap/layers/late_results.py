@@ -1,22 +1,24 @@
 """Regraded exams and late registrations, which replace or add single rows of Silver."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoregap.layers import silver
-from scoregap.operators.dedup import keep_first
+from scoregap.operators.dedup import per_key
 from scoregap.operators.frames import derive
+from scoregap.operators.staging import Staged
 from scoregap.schema import REGISTRATION
 
 # Which row stands for a registration: any late result before the first delivery, then the latest release, then
 # the highest message number. The order of arrival plays no part.
 PRECEDENCE = ("merge_action = 'kept'", "released_at DESC NULLS LAST", "row_id DESC")
 
-_SAME_REGISTRATION = f"PARTITION BY {', '.join(REGISTRATION)}"
+SAME_REGISTRATION = per_key(REGISTRATION)
 
 # The winner's `merge_action`, given all rows that compete for its registration.
 OUTCOME = f"""
-    CASE WHEN every(merge_action = 'kept') OVER ({_SAME_REGISTRATION}) THEN 'kept'
-         WHEN every(merge_action = 'inserted') OVER ({_SAME_REGISTRATION}) THEN 'inserted'
+    CASE WHEN every(merge_action = 'kept') OVER ({SAME_REGISTRATION}) THEN 'kept'
+         WHEN every(merge_action = 'inserted') OVER ({SAME_REGISTRATION}) THEN 'inserted'
          ELSE 'updated' END"""
 
 
@@ -38,14 +40,22 @@ def with_merge_action(stored: DataFrame) -> DataFrame:
     return derive(stored, merge_action=f"coalesce({earlier}, 'kept')")
 
 
-def merge(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Silver after applying `latest_results`; `merge_action` tells how each row relates to the first delivery.
+def _settle(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each registration's winner. Both sides have one row per registration, so no group has more than two."""
+    place = f"row_number() OVER ({SAME_REGISTRATION} ORDER BY {', '.join(PRECEDENCE)})"
+    contest = stored.unionByName(latest, allowMissingColumns=True)
+    return derive(contest, _place=place, merge_action=OUTCOME).where("_place = 1").drop("_place")
 
-    Only contested registrations are sorted. Both sides have one row per registration, so no join is skewed.
-    Merging the same or older results again changes nothing.
+
+def merge(stored: DataFrame, latest: Staged) -> DataFrame:
+    """Silver after applying staged `latest_results`; `merge_action` tells how a row relates to the first delivery.
+
+    Few results are broadcast, and the rows they don't touch pass through unshuffled. Many results meet Silver in
+    a single shuffle. Merging the same or older results again changes nothing.
     """
     key, stored = list(REGISTRATION), with_merge_action(stored)
-    contest = stored.join(latest, key, "left_semi").unionByName(latest, allowMissingColumns=True)
-    place = f"row_number() OVER ({_SAME_REGISTRATION} ORDER BY {', '.join(PRECEDENCE)})"
-    winners = derive(contest, _place=place, merge_action=OUTCOME).where("_place = 1").drop("_place")
-    return stored.join(latest, key, "left_anti").unionByName(winners, allowMissingColumns=True)
+    if not latest.fits_broadcast():
+        return _settle(stored, latest.frame)
+    contested = F.broadcast(latest.frame.select(*key))
+    winners = _settle(stored.join(contested, key, "left_semi"), latest.frame)
+    return stored.join(contested, key, "left_anti").unionByName(winners, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoregap.codes import SCHOOL_TYPES, VALID_ESSAY_STATUS
 from scoregap.functions import labels
-from scoregap.functions.parsing import is_number, parse_number, parse_whole
+from scoregap.functions.parsing import all_numbers, equals_whole, parse_number, parse_whole
 from scoregap.functions.scores import overall_score, plain_mean
 from scoregap.functions.text import quoted
 from scoregap.operators.dedup import keep_first
@@ -15,9 +15,9 @@ from scoregap.schema import EXAM_COLUMNS, RAW_CODES, RAW_SCORES, REGISTRATION, S
 from scoregap.sources.tables import read_states, read_table
 
 # Conditions on raw rows. Like any SQL condition they can be null, which counts as not met.
-HAS_ALL_SCORES = "(" + " AND ".join(map(is_number, RAW_SCORES)) + ")"
-HAS_VALID_STATUS = f"({parse_whole('tp_status_redacao')} = {VALID_ESSAY_STATUS})"
-IS_USABLE = f"({HAS_ALL_SCORES} AND {HAS_VALID_STATUS})"
+HAS_ALL_SCORES = all_numbers(RAW_SCORES)
+HAS_VALID_STATUS = equals_whole("tp_status_redacao", VALID_ESSAY_STATUS)
+IS_USABLE = f"({HAS_VALID_STATUS} AND {HAS_ALL_SCORES})"
 
 # Why a raw row is unusable, or null if it is usable.
 FLAW = (

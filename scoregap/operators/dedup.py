@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame
 from scoregap.operators.frames import derive
 
 
+def per_key(keys: Sequence[str]) -> str:
+    """The PARTITION BY clause for a window with very many small groups.
+
+    It leads with a hash of the key because Spark's sort is quick only while the first eight bytes of its first
+    column differ, and neither years nor the start of registration ids do.
+    """
+    key = ", ".join(keys)
+    return f"PARTITION BY xxhash64({key}), {key}"
+
+
 def first_rows(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, position: str = "sort_position"
 ) -> DataFrame:
@@ -14,12 +24,8 @@ def first_rows(
 
     Spark applies the limit in every task before the shuffle, so a key that holds a third of the table sends
     only `count` rows per task. That holds up to `spark.sql.optimizer.windowGroupLimitThreshold`, 1,000 rows.
-
-    The window leads with a hash of the key because Spark's sort is quick only while the first eight bytes of
-    its first column differ, and neither years nor the start of registration ids do.
     """
-    key = ", ".join(keys)
-    window = f"PARTITION BY xxhash64({key}), {key} ORDER BY {', '.join(order)}"
+    window = f"{per_key(keys)} ORDER BY {', '.join(order)}"
     numbered = derive(frame, **{position: f"row_number() OVER ({window})"}).where(f"{position} <= {count}")
     return derive(numbered, **{position: f"bigint({position})"})
 

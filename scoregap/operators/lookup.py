@@ -3,17 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoregap.operators.frames import aggregate, derive
-from scoregap.operators.staging import Staged, run_each, stage
-
-# Session settings, with their defaults.
-BROADCAST_ROWS = "scoregap.lookup.maxBroadcastRows"
-BROADCAST_BYTES = "scoregap.lookup.maxBroadcastBytes"
-ROWS_PER_SALT = "scoregap.lookup.rowsPerSalt"
-_DEFAULTS = {BROADCAST_ROWS: 2_000_000, BROADCAST_BYTES: 32 * 2**20, ROWS_PER_SALT: 1_000_000}
+from scoregap import limits
+from scoregap.operators.frames import aggregate, derive, project
+from scoregap.operators.staging import run_each, stage
 
 # Only this many of the commonest keys are salted. Any other holds a tiny share and is joined as it is.
 _MAX_SALTED_KEYS = 100_000
@@ -21,36 +16,35 @@ _MAX_SALTED_KEYS = 100_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table, the columns it shares with the rows, and a further SQL condition for a match."""
+    """A table, the columns it shares with the rows, and a further SQL condition for a match.
+
+    If the table was aggregated from the rows, `count_column` names its count of each key's rows. That saves
+    counting them again to find the frequent keys.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     condition: str = "true"
+    count_column: str | None = None
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Add the columns of each lookup table to the rows. A null key matches nothing.
+    """Add the columns of each lookup table, but its count, to the rows. A null key matches nothing.
 
     Each table is staged and measured. A small one is broadcast, so the rows aren't shuffled at all. A large one
     is joined by shuffle, with frequent keys salted. Rows are spread by their content, so they should differ in
     some column, such as a row id.
     """
-    spark = rows.sparkSession
-    tables = run_each(spark, stage, [lookup.table for lookup in lookups])
+    tables = run_each(rows.sparkSession, stage, [lookup.table for lookup in lookups])
+    joined = rows
     for lookup, table in zip(lookups, tables, strict=True):
-        if _fits_broadcast(spark, table):
-            rows = _left_join(rows, F.broadcast(table.frame), lookup.keys, lookup.condition)
+        if table.fits_broadcast():
+            joined = _left_join(joined, F.broadcast(table.frame), lookup.keys, lookup.condition)
         else:
-            rows = _salted_join(stage(rows).frame, table.frame, lookup.keys, lookup.condition)
-    return rows
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
-def _fits_broadcast(spark: SparkSession, table: Staged) -> bool:
-    return table.rows <= _setting(spark, BROADCAST_ROWS) and table.stored_bytes() <= _setting(spark, BROADCAST_BYTES)
+            joined = _salted_join(joined, table.frame, _frequent_keys(rows, table.frame, lookup), lookup)
+        if lookup.count_column:
+            joined = joined.drop(lookup.count_column)
+    return joined
 
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: str = "true") -> DataFrame:
@@ -59,15 +53,26 @@ def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], condition
     return rows.join(table.withColumnsRenamed(renamed), F.expr(match), "left").drop(*renamed.values())
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
-    """Split each frequent key over as many salts as its rows need, and repeat its table rows for each."""
-    complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    rows_per_salt = _setting(rows.sparkSession, ROWS_PER_SALT)
-    needs = aggregate(rows.where(complete), keys, _salts=f"ceil(count(*) / {rows_per_salt})").where("_salts > 1")
-    frequent = F.broadcast(stage(needs.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS)).frame)
+def _has_key(lookup: Lookup) -> str:
+    return " AND ".join(f"{key} IS NOT NULL" for key in lookup.keys)
+
+
+def _frequent_keys(rows: DataFrame, table: DataFrame, lookup: Lookup) -> DataFrame:
+    """The keys whose rows are too many for one task, with the number of `_salts` that each needs."""
+    if lookup.count_column:
+        counts = project(table, *lookup.keys, _rows=lookup.count_column)
+    else:
+        counts = aggregate(rows, lookup.keys, _rows="count(*)")
+    needs = project(counts, *lookup.keys, _salts=f"ceil(_rows / {limits.ROWS_PER_TASK.get(rows.sparkSession)})")
+    commonest = needs.where(f"_salts > 1 AND {_has_key(lookup)}").orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS)
+    return F.broadcast(stage(commonest).frame)
+
 
+def _salted_join(rows: DataFrame, table: DataFrame, frequent: DataFrame, lookup: Lookup) -> DataFrame:
+    """Split the rows of each frequent key over its salts, and repeat its table rows for each of them."""
+    hashed = _left_join(derive(rows, _salt="xxhash64(*)"), frequent, lookup.keys)
     # Rows with a null key would all meet in one task, though they match nothing, so they are scattered.
-    spread = _left_join(derive(rows, _salt="xxhash64(*)"), frequent, keys)
-    salted = derive(spread, _salt=f"if({complete}, pmod(_salt, coalesce(_salts, 1)), _salt)").drop("_salts")
-    repeated = derive(_left_join(table, frequent, keys), _salt="explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return _left_join(salted, repeated.drop("_salts"), [*keys, "_salt"], condition).drop("_salt")
+    salted = derive(hashed, _salt=f"if({_has_key(lookup)}, pmod(_salt, coalesce(_salts, 1)), _salt)").drop("_salts")
+    every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
+    repeated = derive(_left_join(table, frequent, lookup.keys), _salt=every_salt).drop("_salts")
+    return _left_join(salted, repeated, [*lookup.keys, "_salt"], lookup.condition).drop("_salt")

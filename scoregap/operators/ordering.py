@@ -9,16 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from scoregap import limits
 from scoregap.operators.frames import aggregate, derive, project
 from scoregap.operators.lookup import Lookup
 
-# The session setting for how many rows one task sorts in `number_at_random`, and its default.
-ROWS_PER_BLOCK = "scoregap.ordering.rowsPerBlock"
-_ROWS_PER_BLOCK = 500_000
-
-# On a `distribution`: the value's rank from the highest. Ties share a rank and leave a hole.
-RANK_FROM_HIGHEST = "group_rows - rows_below - row_count + 1"
-
 
 def _running_count(
     frame: DataFrame, keys: Sequence[str], order: str, weight: str, blocks: Sequence[str], limit: str | None = None
@@ -57,10 +51,11 @@ def distribution(frame: DataFrame, keys: Sequence[str], value: str, **measures:
 def rank_lookup(frame: DataFrame, keys: Sequence[str], value: str, name: str, **more: str) -> Lookup:
     """A lookup for `attach` that gives each row its rank by `value` in its group, from the highest.
 
-    `more` names further expressions over the columns of `distribution`.
+    Ties share a rank and leave a hole. `more` names further expressions over the columns of `distribution`.
     """
-    ranks = project(distribution(frame, keys, value), *keys, value, **{name: RANK_FROM_HIGHEST}, **more)
-    return Lookup(ranks, [*keys, value])
+    rank = "group_rows - rows_below - row_count + 1"
+    ranks = project(distribution(frame, keys, value), *keys, value, _tied="row_count", **{name: rank}, **more)
+    return Lookup(ranks, [*keys, value], count_column="_tied")
 
 
 def percentiles(frame: DataFrame, keys: Sequence[str], value: str, levels: Sequence[int]) -> DataFrame:
@@ -99,8 +94,7 @@ def number_at_random(
     `max_group_rows` is an upper bound on a group's size, and sets the number of blocks. `limit`, an expression
     that may use `group_rows`, keeps only that many rows of each group.
     """
-    rows_per_block = int(frame.sparkSession.conf.get(ROWS_PER_BLOCK, str(_ROWS_PER_BLOCK)))
-    bits = (max_group_rows // rows_per_block).bit_length()
+    bits = (max_group_rows // limits.ROWS_PER_TASK.get(frame.sparkSession)).bit_length()
     # On a single 64-bit input this hash is one-to-one, so distinct ids never tie.
     lot = f"xxhash64({seed}L, bigint({row_id}))"
     blocks = {"_block": f"shiftright({lot}, {64 - bits})"} if bits else {}

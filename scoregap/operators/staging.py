@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from scoregap import limits
 from scoregap.sources.files import Files
 
 Item = TypeVar("Item")
@@ -42,9 +43,12 @@ class Staged:
     rows: int
     folder: str
 
-    def stored_bytes(self) -> int:
-        """The size of the table's files."""
-        return Files(self.frame.sparkSession, self.folder).total_bytes()
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough, in rows and in bytes, to be sent to every executor."""
+        spark = self.frame.sparkSession
+        if self.rows > limits.BROADCAST_ROWS.get(spark):
+            return False
+        return Files(spark, self.folder).total_bytes() <= limits.BROADCAST_BYTES.get(spark)
 
 
 def stage(frame: DataFrame) -> Staged:

@@ -135,9 +135,8 @@ def merge_late_results(lake: Lake, late_raw: DataFrame, states: DataFrame | None
     unusable = late_results.unusable_results(late_raw)
     lake.quarantine(UNUSABLE_LATE_RESULTS).replace(unusable, {year: {} for year in rows_per_year(late_raw)})
 
-    # Staged, the results have a known size. Spark broadcasts them if that is small, and Silver isn't shuffled.
-    latest = stage(late_results.latest_results(late_raw, states)).frame
-    years = list(rows_per_year(latest))
+    latest = stage(late_results.latest_results(late_raw, states))
+    years = list(rows_per_year(latest.frame))
     _require_current_silver(lake, years)
     stored = lake.silver.receipts(years)
     facts = {year: stored[year].facts if year in stored else {} for year in years}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoregap import codes
 from scoregap.functions.parsing import parse_whole
 from scoregap.functions.text import one_of, quoted
-from scoregap.operators.frames import aggregate, derive, local_table, project
+from scoregap.operators.frames import aggregate, local_table, project
 from scoregap.operators.lookup import Lookup, attach
 from scoregap.operators.staging import stage
 from scoregap.schema import EXAM_COLUMNS, text_types
@@ -20,8 +20,8 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     """Every registration id with several rows: how many, in how many batches and in how many distinct versions."""
     # Few ids repeat. They are found from the id column alone, so only their rows are compared in full.
     rows = raw.where("nu_inscricao IS NOT NULL").select("row_id", "batch_year", *EXAM_COLUMNS)
-    repeated = aggregate(rows, ["nu_inscricao"], id_rows="count(*)").where("id_rows > 1")
-    suspects = attach(rows, Lookup(repeated, ["nu_inscricao"])).where("id_rows IS NOT NULL")
+    repeated = aggregate(rows, ["nu_inscricao"], id_rows="count(*)", repeats="count(*) > 1").where("repeats")
+    suspects = attach(rows, Lookup(repeated, ["nu_inscricao"], count_column="id_rows")).where("repeats")
     version = ", ".join(name for name in EXAM_COLUMNS if name != "nu_inscricao")
     return aggregate(
         suspects,

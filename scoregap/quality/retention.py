@@ -43,15 +43,15 @@ def group_retention(raw: DataFrame, states: DataFrame | None = None) -> DataFram
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that don't reach Silver, with `reject_reason` and, for a duplicate, the `kept_row_id`."""
-    # The struct lets a null id be looked up like any other.
-    judged = derive(raw, reject_reason=silver.FLAW, _registration="struct(batch_year, nu_inscricao)")
-    usable = judged.where("reject_reason IS NULL")
-    groups = aggregate(usable, ["batch_year", "nu_inscricao"], kept_row_id="min(row_id)", rows="count(*)")
-    repeated = project(groups.where("rows > 1"), "kept_row_id", _registration="struct(batch_year, nu_inscricao)")
-
-    matched = attach(judged, Lookup(repeated, ["_registration"], "reject_reason IS NULL AND row_id <> kept_row_id"))
-    dropped = matched.where("reject_reason IS NOT NULL OR kept_row_id IS NOT NULL").drop("_registration")
-    return derive(dropped, reject_reason="coalesce(reject_reason, 'duplicate')")
+    flawed = derive(raw.where(f"{silver.IS_USABLE} IS NOT TRUE"), reject_reason=silver.FLAW, kept_row_id="bigint(NULL)")
+
+    # Spelled this way, a null id can be looked up like any other.
+    key = {"_id": "coalesce(nu_inscricao, '')", "_no_id": "nu_inscricao IS NULL"}
+    usable, registration = derive(raw.where(silver.IS_USABLE), **key), [*key, "batch_year"]
+    repeated = aggregate(usable, registration, kept_row_id="min(row_id)", _copies="count(*)").where("_copies > 1")
+    matched = attach(usable, Lookup(repeated, registration, count_column="_copies"))
+    duplicates = derive(matched.where("row_id <> kept_row_id").drop(*key), reject_reason="'duplicate'")
+    return flawed.unionByName(duplicates)
 
 
 def retention_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def _bronze_folder(lake: Lake) -> str:
 
 def append_bronze(raw_stream: DataFrame, lake: Lake, source: str) -> DataStreamWriter:
     """Append every arriving row, exactly once, with its source and the time of its increment."""
-    taken_in = """date_format(localtimestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
+    taken_in = """date_format(convert_timezone('UTC', localtimestamp()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
     audited = derive(raw_stream, _source=literal(source), _ingested_at=taken_in)
     writer = _writer(audited, lake, BRONZE_STREAM).format("parquet").partitionBy("batch_year")
     return writer.option("path", _bronze_folder(lake))
@@ -70,7 +70,7 @@ def _keep_current(
         return reduce(DataFrame.union, (part.selectExpr(*TOTALS_TYPES) for part in parts))
 
     def take_in(raw: DataFrame, increment: int) -> None:
-        live.apply(increment, clean(raw), precedence)
+        live.apply(increment, raw, clean, precedence)
         if not gold_tables:
             return
         unfolded = live.increments()

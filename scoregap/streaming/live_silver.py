@@ -4,33 +4,28 @@ An increment stores only what it changes: the rows it adds and the earlier rows
 costs as much as the increment is large, and the same signed rows bring Gold up to date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoregap.functions.text import ddl
-from scoregap.layers.late_results import OUTCOME, with_merge_action
+from scoregap import limits
+from scoregap.functions.text import ddl, one_of
+from scoregap.layers.late_results import OUTCOME, SAME_REGISTRATION, with_merge_action
 from scoregap.operators.frames import conform, derive, local_table, project
-from scoregap.schema import FULL_SILVER_TYPES, REGISTRATION
+from scoregap.schema import FULL_SILVER_TYPES, REGISTRATION, SCORES, TOTALS_GROUPS
 from scoregap.sources.files import Files
 from scoregap.sources.lake import Lake, rows_per_year
 
 # `sign` is 1 for an added row and -1 for a replaced one; `added_in` is the increment that added the row.
 _CHANGE_TYPES = FULL_SILVER_TYPES | {"merge_action": "string", "added_in": "bigint", "sign": "int"}
 _IN_LAKE = -1
+_RIVAL_COLUMNS = (*TOTALS_GROUPS, *SCORES, "numero_inscricao", "row_id", "released_at", "merge_action", "added_in")
 
 _FINISHED = "_finished_"
 _FOLDED = "_folded_"
 
 
-def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which a null registration id matches a null one."""
-    wanted = project(others, **{f"other_{key}": key for key in keys})
-    same = (f"{key} {'<=>' if key == 'numero_inscricao' else '='} other_{key}" for key in keys)
-    return rows.join(wanted, F.expr(" AND ".join(same)), how)
-
-
 class LiveSilver:
     """A lake's Silver, if it has any, with a stream's increments on top.
 
@@ -69,25 +64,42 @@ class LiveSilver:
     def read(self) -> DataFrame:
         """Silver as it stands: one row per registration."""
         changes = self.changes(self.increments())
-        standing = _match(self._versions(changes), changes.where("sign = -1"), [*REGISTRATION, "added_in"], "left_anti")
-        return standing.drop("added_in")
+        identity = [*REGISTRATION, "added_in"]
+        replaced = project(changes.where("sign = -1"), **{f"replaced_{name}": name for name in identity})
+        same = " AND ".join(f"{name} <=> replaced_{name}" for name in identity)
+        return self._versions(changes).join(replaced, F.expr(same), "left_anti").drop("added_in")
 
-    def apply(self, increment: int, arrivals: DataFrame, precedence: Sequence[str]) -> None:
-        """Store the changes that `arrivals`, one Silver row per registration, make.
+    def _rivals(self, raw: DataFrame) -> DataFrame:
+        """The stored versions that raw rows may compete with, in the columns that precedence and Gold need.
 
-        An arrival stands if it comes before the stored row by `precedence`; a tie leaves the stored row. Applying
+        Only the rows' own years are read. For a small increment, a broadcast of eight bytes per row picks the
+        rivals out, so Silver isn't shuffled.
+        """
+        years = rows_per_year(raw)
+        stored = self._versions(self.changes(self.increments())).where(one_of("batch_year", years))
+        rivals = stored.selectExpr(*_RIVAL_COLUMNS)
+        if sum(years.values()) > limits.BROADCAST_ROWS.get(self.lake.spark):
+            return rivals
+        wanted = F.broadcast(project(raw, wanted="xxhash64(batch_year, nu_inscricao)"))
+        return rivals.join(wanted, F.expr("wanted = xxhash64(batch_year, numero_inscricao)"), "left_semi")
+
+    def apply(
+        self, increment: int, raw: DataFrame, clean: Callable[[DataFrame], DataFrame], precedence: Sequence[str]
+    ) -> None:
+        """Store the changes that raw rows make. `clean` turns them into one Silver row per registration.
+
+        Such a row stands if it comes before the stored one by `precedence`; a tie leaves the stored one. Applying
         a finished increment again changes nothing.
         """
         if increment in self._marked(_FINISHED):
             return
-        fresh = derive(with_merge_action(arrivals), added_in=f"{increment}L")
+        fresh = derive(with_merge_action(clean(raw)), added_in=f"{increment}L")
         # Each stored version beat those before it, so the best of them is the one that stands.
-        rivals = _match(self._versions(self.changes(self.increments())), fresh, REGISTRATION, "left_semi")
-        contest = f"OVER (PARTITION BY {', '.join(REGISTRATION)} ORDER BY {', '.join(precedence)}, added_in)"
+        contest = f"OVER ({SAME_REGISTRATION} ORDER BY {', '.join(precedence)}, added_in)"
         sign = f"""
             CASE WHEN first_value(added_in) {contest} = {increment}
                  THEN CASE row_number() {contest} WHEN 1 THEN 1 WHEN 2 THEN -1 END END"""
-        judged = derive(rivals.unionByName(fresh, allowMissingColumns=True), sign=sign, merge_action=OUTCOME)
+        judged = derive(self._rivals(raw).unionByName(fresh, allowMissingColumns=True), sign=sign, merge_action=OUTCOME)
         changes = conform(judged.where("sign IS NOT NULL"), _CHANGE_TYPES)
         changes.write.parquet(f"{self.folder}/increment={increment}", "overwrite", ["sign", "batch_year"])
         self._files.write_note(f"{_FINISHED}{increment}", "")

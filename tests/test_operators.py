@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from scoregap.operators import lookup, ordering
+from scoregap import limits
+from scoregap.operators import ordering
 from scoregap.operators.asof import attach_as_of
 from scoregap.operators.dedup import first_rows, keep_first
 from scoregap.operators.frames import MissingColumnsError, collect_at_most, local_table, require_columns, select_prefixed
@@ -19,7 +20,7 @@ from tests.comparing import rows_of, sorted_rows
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request, configure):
     if request.param == "salted":
-        configure({lookup.BROADCAST_ROWS: 0, lookup.ROWS_PER_SALT: 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+        configure({limits.BROADCAST_ROWS.name: 0, limits.ROWS_PER_TASK.name: 2, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 def test_the_first_row_wins_wherever_it_is_stored(spark):
@@ -39,9 +40,9 @@ def test_lookups_keep_every_row_once(spark, either_join):
     assert sorted_rows(joined) == [(*row, values.get(row[1:]) if row[1] else None) for row in rows]
 
 
-@pytest.mark.parametrize("limit", [lookup.BROADCAST_ROWS, lookup.BROADCAST_BYTES])
+@pytest.mark.parametrize("limit", [limits.BROADCAST_ROWS.name, limits.BROADCAST_BYTES.name])
 def test_a_hot_key_and_null_keys_are_spread_when_the_table_is_too_large_to_broadcast(spark, configure, limit):
-    configure({limit: 1, lookup.ROWS_PER_SALT: 50, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({limit: 1, limits.ROWS_PER_TASK.name: 50, "spark.sql.autoBroadcastJoinThreshold": -1})
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(0, 30_000, 1, 1).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     joined = attach(rows, Lookup(spark.range(30_000).selectExpr("id AS key", "-id AS value"), ["key"]))
@@ -116,7 +117,7 @@ def test_a_random_numbering_depends_on_the_seed_alone(spark, configure):
     whole = numbered(table, 1)
     assert [row[1] for row in whole] == [*range(167), *range(166), *range(167)]
     assert numbered(table, 2) != whole
-    configure({ordering.ROWS_PER_BLOCK: 20})
+    configure({limits.ROWS_PER_TASK.name: 20})
     assert numbered(table.repartition(7), 1) == whole
     assert numbered(table, 1, limit="group_rows DIV 4") == [row for row in whole if row[1] < 41]
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scoregap.layers import gold, late_results
+from scoregap.operators.staging import stage
 from scoregap.plans import steps
 from scoregap.plans.runs import load_years
 from scoregap.schema import FULL_SILVER_TYPES, RAW_TYPES
@@ -75,7 +76,7 @@ def test_late_results_apply_on_top_of_stored_silver_and_fold_into_it(spark, lake
 
     def check_after(arrived: list[dict], so_far: list[dict]):
         take_in(lambda stream: jobs.follow_late_results(stream, lake, gold_tables=[gold.YEARLY_TABLE]), arrived)
-        merged = late_results.merge(silver_of(spark, ROWS), late_results.latest_results(frame(spark, so_far)))
+        merged = late_results.merge(silver_of(spark, ROWS), stage(late_results.latest_results(frame(spark, so_far))))
         assert sorted_rows(live.read(), *columns) == sorted_rows(merged, *columns)
         assert rows_of(lake.gold.read(gold.YEARLY_TABLE)) == rows_of(gold.yearly_gaps(merged))
         return merged
