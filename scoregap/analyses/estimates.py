@@ -11,7 +11,11 @@ from scoregap.sources.tables import read_states, read_table
 
 STRATA = ("batch_year", "faixa_renda", "tipo_escola")
 
-_COUNTED = {"distinct_ids": "nu_inscricao", "distinct_municipalities": "co_municipio_prova", "distinct_schools": "co_escola"}
+_COUNTED = {
+    "distinct_ids": "nu_inscricao",
+    "distinct_municipalities": "co_municipio_prova",
+    "distinct_schools": "co_escola",
+}
 
 # A sketch of 2**14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -22,7 +26,8 @@ def sketched_quantiles(silver: DataFrame, rank_error: float = 0.001) -> DataFram
     sketches = {score: f"percentile_approx({score}, array(0.1, 0.5, 0.9), {round(1 / rank_error)})" for score in SCORES}
     groups = aggregate(with_exam_year(silver), ["ano", "faixa_renda"], row_count="count(*)", **sketches)
     subjects = groups.unpivot(["ano", "faixa_renda", "row_count"], None, "subject", "found")
-    return project(subjects, "ano", "faixa_renda", "subject", "row_count", p10="found[0]", p50="found[1]", p90="found[2]")
+    quantiles = {"p10": "found[0]", "p50": "found[1]", "p90": "found[2]"}
+    return project(subjects, "ano", "faixa_renda", "subject", "row_count", **quantiles)
 
 
 def sketched_distinct_counts(raw: DataFrame, states: DataFrame) -> DataFrame:

@@ -50,8 +50,7 @@ def label(
 ) -> DataFrame:
     """Add income band, income range, school type and region.
 
-    Regions come from `states`, a table with one row per `uf`, or else from the built-in list. The join has no
-    hint: Spark broadcasts the table after checking its size.
+    Regions come from `states`, a table with one row per `uf`, or else from the built-in list.
     """
     labelled = derive(
         parsed,

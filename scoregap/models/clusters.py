@@ -1,25 +1,27 @@
 """Score profiles: k-means over the five scores.
 
-Every step of Lloyd's algorithm is a pass over all candidates, so a good start matters. One pass counts the
-candidates in a coarse grid of fixed size, on which several starts are tried cheaply. The best one is then refined
-on the candidates themselves. Sums are exact, so unlike with MLlib's k-means the partitioning doesn't affect the result.
+Every step of Lloyd's algorithm is a pass over all candidates, so a good start matters. Several are tried cheaply on
+a coarse grid of fixed size and compared with a plain cut by total score. The best is refined on the candidates
+themselves. Sums are exact, so unlike with MLlib's k-means the partitioning doesn't affect the result.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoregap.codes import HIGHEST_SCORE
-from scoregap.functions.exact import exact_avg
+from scoregap.functions.exact import exact_avg, mean, sum_totals, to_total
 from scoregap.functions.scores import clip
 from scoregap.functions.text import literal
-from scoregap.layers.silver import cleaned_candidates
+from scoregap.layers.silver import cleaned_candidates, with_overall_score
 from scoregap.operators.frames import aggregate, derive, project
-from scoregap.operators.staging import stage
+from scoregap.operators.ordering import distribution
+from scoregap.operators.staging import run_each, stage
 from scoregap.schema import SCORES
 
-# The grid has at most 13**5 cells, however many candidates there are.
-_CELL_WIDTH = HIGHEST_SCORE / 12.5
+# On the scale of 0 to 1000, the grid has at most 13**5 cells, however many candidates there are.
+_CELL_WIDTH = 80
 _STARTS = 6
 _GRID_STEPS = 40
 _MAX_PASSES = 300
@@ -28,34 +30,65 @@ _MAX_PASSES = 300
 _SAME_POINT = 1e-16
 
 
-def _grid_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
-    """Starting centres: the best of several k-means++ runs on the grid's cells, weighted by their candidates."""
-    cell = {f"cell_{place}": f"int({clip(score)} / {_CELL_WIDTH})" for place, score in enumerate(SCORES)}
-    means = {score: exact_avg(clip(score)) for score in SCORES}
-    grid = aggregate(derive(points, **cell), list(cell), rows="count(*)", **means).toArrow()
-    grid = grid.sort_by([(name, "ascending") for name in cell])
-    cells, rows = np.column_stack([grid[score] for score in SCORES]), grid["rows"].to_numpy()
-    if len(cells) <= clusters:
-        return cells
+@dataclass(frozen=True)
+class _Groups:
+    """Groups of candidates, known by their mean vectors and their sizes."""
+
+    means: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def collect(cls, groups: DataFrame) -> "_Groups":
+        table = groups.toArrow().sort_by([(score, "ascending") for score in SCORES])
+        return cls(np.column_stack([table[score] for score in SCORES]), table["rows"].to_numpy())
+
+    def squared_distances(self, centres: np.ndarray) -> np.ndarray:
+        return np.stack([np.square(self.means - centre).sum(axis=1) for centre in centres])
+
+    def merged_around(self, centres: np.ndarray) -> "_Groups":
+        nearest = self.squared_distances(centres).argmin(axis=0)
+        weights = self.rows * (nearest == np.unique(nearest)[:, None])
+        return _Groups(np.stack([np.average(self.means, 0, own) for own in weights]), weights.sum(axis=1))
+
+    @property
+    def separation(self) -> float:
+        """Of two groupings of the same candidates, the one with more of this has the smaller squared distances."""
+        return self.rows @ np.square(self.means).sum(axis=1)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([np.square(cells - centre).sum(axis=1) for centre in centres])
 
-    def one_run(random: np.random.Generator) -> np.ndarray:
-        centres = random.choice(cells, 1, p=rows / rows.sum())
+def _grid_start(points: DataFrame, clusters: int, seed: int) -> _Groups:
+    """The best of several k-means++ runs on the grid's cells, weighted by their candidates."""
+    cell = {f"cell_{place}": f"int({score} / {_CELL_WIDTH})" for place, score in enumerate(SCORES)}
+    means = {score: exact_avg(score) for score in SCORES}
+    grid = _Groups.collect(aggregate(derive(points, **cell), list(cell), rows="count(*)", **means))
+    if len(grid.rows) <= clusters:
+        return grid
+
+    def one_run(random: np.random.Generator) -> _Groups:
+        centres = random.choice(grid.means, 1, p=grid.rows / grid.rows.sum())
         while len(centres) < clusters:
-            appeal = rows * distances(centres).min(axis=0)
-            centres = np.vstack([centres, random.choice(cells, p=appeal / appeal.sum())])
+            appeal = grid.rows * grid.squared_distances(centres).min(axis=0)
+            centres = np.vstack([centres, random.choice(grid.means, p=appeal / appeal.sum())])
         for _ in range(_GRID_STEPS):
-            nearest = distances(centres).argmin(axis=0)
-            moved = np.stack([np.average(cells, 0, rows * (nearest == used)) for used in np.unique(nearest)])
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
+            centres = grid.merged_around(centres).means
+        return grid.merged_around(centres)
+
+    return max(map(one_run, np.random.default_rng(seed).spawn(_STARTS)), key=lambda run: run.separation)
+
+
+def _ranked_start(points: DataFrame, clusters: int) -> _Groups:
+    """Groups of about equal size, cut by total score."""
+    sums = {score: sum_totals(to_total(score)) for score in SCORES}
+    ranked = distribution(with_overall_score(points), [], "overall_score", **sums)
+    cut = derive(ranked, part=f"({clusters} * (2 * rows_below + row_count)) DIV (2 * group_rows)")
+    means = {score: mean(sum_totals(score), "sum(row_count)") for score in SCORES}
+    return _Groups.collect(aggregate(cut, ["part"], rows="sum(row_count)", **means))
+
 
-    runs = map(one_run, np.random.default_rng(seed).spawn(_STARTS))
-    return min(runs, key=lambda centres: rows @ distances(centres).min(axis=0))
+def _starting_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    on_scale = project(points, **{score: clip(score) for score in SCORES})
+    ways = [lambda: _grid_start(on_scale, clusters, seed), lambda: _ranked_start(on_scale, clusters)]
+    return max(run_each(points.sparkSession, lambda way: way(), ways), key=lambda start: start.separation).means
 
 
 def _squared_distance(centre: np.ndarray) -> str:
@@ -106,10 +139,10 @@ def cluster_profiles(silver: DataFrame, clusters: int = 5, seed: int = 42, toler
     if not staged.rows:
         return project(points, "row_id", "faixa_renda", cluster_number="1L", centre_distance="0D")
 
-    centres, means = _refine(points, _grid_centres(points, clusters, seed), clusters, tolerance)
+    centres, means = _refine(points, _starting_centres(points, clusters, seed), clusters, tolerance)
     rising = sorted(means, key=lambda index: means[index].sum())
     numbers = " ".join(f"WHEN {index} THEN {number}L" for number, index in enumerate(rising, 1))
-    distances = " ".join(f"WHEN {index} THEN {_squared_distance(mean)}" for index, mean in means.items())
+    distances = " ".join(f"WHEN {index} THEN {_squared_distance(centre)}" for index, centre in means.items())
     return project(
         _assign(points, centres, "cluster"),
         "row_id",

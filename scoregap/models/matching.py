@@ -82,3 +82,8 @@ def matched_gaps(silver: DataFrame, seed: int = 42) -> DataFrame:
 def matched_school_gap(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The yearly gap in overall score between private candidates and their public partners."""
     return matched_gaps(cleaned_candidates(spark, data_dir, use_states_table=True), seed)
+
+
+def matched_candidate_pairs(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The pairs behind `matched_school_gap`, so that the matching can be audited."""
+    return matched_pairs(cleaned_candidates(spark, data_dir, use_states_table=True), seed)

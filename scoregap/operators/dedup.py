@@ -14,7 +14,7 @@ def per_key(keys: Sequence[str]) -> str:
     column differ, and neither years nor the start of registration ids do.
     """
     key = ", ".join(keys)
-    return f"PARTITION BY xxhash64({key}), {key}"
+    return f"PARTITION BY hash({key}), {key}"
 
 
 def first_rows(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from scoregap import limits
 from scoregap.operators.frames import aggregate, derive, project
 from scoregap.operators.lookup import Lookup
+from scoregap.operators.staging import stage
 
 
 def _running_count(
@@ -43,6 +44,9 @@ def distribution(frame: DataFrame, keys: Sequence[str], value: str, **measures:
     aggregates over the rows with the value can be named in `measures`.
     """
     counts = aggregate(frame.where(f"{value} IS NOT NULL"), [*keys, value], row_count="count(*)", **measures)
+    if measures:
+        # The counts are read twice. Spark shares their shuffle only if both readers need the same aggregates.
+        counts = stage(counts).frame
     # Blocks are a thousandth of their values wide, which suits any scale and bounds how many there can be.
     blocked = derive(counts, _block=f"signum({value}) * floor(log1p(abs({value})) * 1024)")
     return _running_count(blocked, keys, value, "row_count", ["_block"]).drop("_block")
@@ -75,14 +79,13 @@ def percentiles(frame: DataFrame, keys: Sequence[str], value: str, levels: Seque
     return aggregate(rows, [*keys, "percentile_level"], **{value: between})
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: str, block_bits: Sequence[int] = (16, 40)) -> DataFrame:
+def number_rows(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add `rows_below`, the row's position in its group from 0, and `group_rows`.
 
-    `order` is a column of distinct 64-bit integers. Blocks are formed by dropping `block_bits` low bits. With
-    the default, no task sorts more than 2**16 rows or 2**24 block totals at once, be the numbers dense or sparse.
-    The frame is read twice, once for `keys` and `order` alone.
+    `order` is a column of distinct 64-bit integers. Dropping their low bits gives blocks, and blocks of blocks, of
+    at most 2**18 members, be the numbers dense or sparse. The frame is read twice, once for `keys` and `order` alone.
     """
-    blocks = {f"_block_{bits}": f"shiftright({order}, {bits})" for bits in block_bits}
+    blocks = {f"_block_{bits}": f"shiftright({order}, {bits})" for bits in (12, 30, 47)}
     return _running_count(derive(frame, **blocks), keys, order, "1L", list(blocks)).drop(*blocks)
 
 

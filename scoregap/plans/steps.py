@@ -9,9 +9,11 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from scoregap import limits
 from scoregap.codes import SCHOOL_TYPES
-from scoregap.functions.text import literal, one_of, quoted
+from scoregap.functions.text import literal, mapped, one_of, quoted
 from scoregap.layers import bronze, gold, late_results, silver, totals
 from scoregap.operators.frames import collect_at_most, derive, require_columns
 from scoregap.operators.staging import run_each, stage
@@ -35,8 +37,8 @@ def load_bronze(
 ) -> list[int]:
     """Store the requested years of `raw`, by default all it has, as Bronze, and return them.
 
-    The rows are read twice and never shuffled: once for the fingerprints, once to write them. With `resume`, a
-    year that is already stored from the same source with the same fingerprint is not written again.
+    The rows are read twice, for the fingerprints and to write them, and a large delivery is never shuffled. With
+    `resume`, a year that is already stored from the same source with the same fingerprint is not written again.
     """
     require_columns(raw, ["row_id"])
     rows = bronze.to_text(raw)
@@ -48,6 +50,10 @@ def load_bronze(
     years = sorted(hashes) if years is None else years
 
     facts = {year: {"source": source, "fingerprint": hashes.get(year), "order": ["row_id"]} for year in years}
+    if len(found) > 1 and sum(batch.row_count for batch in found) <= limits.ROWS_PER_TASK.get(lake.spark):
+        # A small delivery often comes as one block. Dealt out by year, it is written side by side, a file a year.
+        tasks = {year: number for number, year in enumerate(hashes)}
+        rows = rows.repartitionById(len(tasks), F.expr(mapped("batch_year", tasks)))
     lake.bronze.replace(bronze.with_audit(rows, source, hashes, ingested_at), _to_load(lake, facts, resume))
     return years
 

@@ -46,7 +46,7 @@ def changed_registrations(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
         for raw, side in ((replaced, "false"), (new_raw, "true"))
     )
     # The hash leads the grouping to speed up its sort, as in `operators.dedup`.
-    both = derive(old.unionByName(new), _hash=f"xxhash64({', '.join(REGISTRATION)})")
+    both = derive(old.unionByName(new), _hash=f"hash({', '.join(REGISTRATION)})")
     survivor = f"min_by(struct(row_id, {', '.join(_COMPARED)}), row_id)"
     pairs = aggregate(
         both,

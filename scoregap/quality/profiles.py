@@ -38,7 +38,7 @@ def code_frequencies(raw: DataFrame, states: DataFrame) -> DataFrame:
     values = project(raw, "batch_year", "sg_uf_prova", "q006", tp_escola=f"string({parse_whole('tp_escola')})")
     cells = values.unpivot("batch_year", None, "column_name", "code_value")
     counts = stage(aggregate(cells, ["batch_year", "column_name", "code_value"], row_count="count(*)")).frame
-    # A garbled column can have as many values as rows, so batch sizes are joined in instead of taken by a window.
+    # A garbled column can have as many values as rows, so batch sizes are looked up instead of taken by a window.
     batches = aggregate(counts.where("column_name = 'q006'"), ["batch_year"], batch_rows="sum(row_count)")
     listed_states = project(states, code_value="uf", is_state="true")
     known = (
@@ -46,7 +46,7 @@ def code_frequencies(raw: DataFrame, states: DataFrame) -> DataFrame:
         f" {one_of('code_value', codes.INCOME_LETTERS)} ELSE {one_of('code_value', map(str, codes.SCHOOL_TYPES))} END"
     )
     return project(
-        counts.join(batches, "batch_year").join(listed_states, "code_value", "left"),
+        attach(counts, Lookup(batches, ["batch_year"])).join(listed_states, "code_value", "left"),
         *counts.columns,
         pct_of_batch="100D * row_count / batch_rows",
         is_known=f"({known}) IS TRUE",

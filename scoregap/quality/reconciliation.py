@@ -32,11 +32,11 @@ def count_stored_rows(lake: Lake) -> DataFrame:
 
     The files themselves are counted, not the receipts. A stored year or table without rows counts 0.
     """
-    no_year, gold_names = "bigint(NULL)", lake.gold.names()
+    gold_names, unplaced = lake.gold.names(), dict.fromkeys(["batch_year", "ano"], "bigint(NULL)")
     stored = [
-        project(lake.bronze.read(), "batch_year", layer_name="'bronze'", ano=no_year),
+        project(lake.bronze.read(), "batch_year", layer_name="'bronze'", ano="bigint(NULL)"),
         project(lake.silver.read(), "batch_year", "ano", layer_name="'silver'"),
-        *(project(lake.gold.read(name), layer_name=literal(name), batch_year=no_year, ano=no_year) for name in gold_names),
+        *(project(lake.gold.read(name), layer_name=literal(name), **unplaced) for name in gold_names),
     ]
     counts = aggregate(reduce(DataFrame.unionByName, stored), ["layer_name", "batch_year", "ano"], rows="count(*)")
 

@@ -30,6 +30,7 @@ def _of_gold(table: str, transform: Transform) -> Report:
 
 REPORTS: dict[str, Report] = {
     "income_ranking": _of_gold(gold.INCOME_TABLE, rankings.rank_income_bands),
+    "income_gap_by_subject": _of_gold(gold.INCOME_TABLE, rankings.subject_income_gaps),
     "state_gap_ranking": _of_gold(gold.STATE_TABLE, rankings.rank_states),
     "yearly_gap_trend": _of_gold(gold.YEARLY_TABLE, rankings.gap_trend),
     "chart_income_series": _of_gold(gold.INCOME_TABLE, charts.income_series),
@@ -70,6 +71,7 @@ REPORTS: dict[str, Report] = {
     "adjusted_gap_regression": _of_silver(adjustment.regress_on_labels),
     "reweighted_yearly_gaps": _of_silver(adjustment.reweight_years),
     "matched_school_gap": _of_silver(matching.matched_gaps),
+    "matched_candidate_pairs": _of_silver(matching.matched_pairs),
     "school_value_added": _of_silver(value_added.school_effects),
     "score_principal_components": _of_silver(components.principal_components),
     "score_profile_clusters": _of_silver(clusters.cluster_profiles),

@@ -6,7 +6,7 @@ from scoregap.functions import windows
 from scoregap.functions.exact import round_half_away, tenths
 from scoregap.functions.labels import band_order
 from scoregap.layers.gold import INCOME_TABLE, STATE_TABLE, YEARLY_TABLE
-from scoregap.operators.frames import derive, in_report_order, project
+from scoregap.operators.frames import derive, in_report_order, project, select_prefixed
 from scoregap.plans import builds
 
 
@@ -66,6 +66,14 @@ def gap_trend(yearly_table: DataFrame) -> DataFrame:
     return in_report_order(trend, "ano")
 
 
+def subject_income_gaps(income_table: DataFrame) -> DataFrame:
+    """For every mean in the income table: how far each band is from the lowest one present."""
+    means = select_prefixed(income_table, "nota_media_", "faixa_renda")
+    cells = means.unpivot("faixa_renda", None, "measure_name", "nota_media")
+    distance = windows.change_from_baseline("nota_media", band_order("faixa_renda"), ["measure_name"])
+    return derive(cells, gap_vs_faixa_mais_baixa=round_half_away(distance, 2))
+
+
 def _named(stored: DataFrame, name: str) -> DataFrame:
     """Make a stored Gold table available to SQL, so that readers can put further questions to it."""
     stored.createOrReplaceTempView(name)
@@ -77,11 +85,28 @@ def income_ranking(spark: SparkSession, data_dir: str, base: str | None = None)
     return rank_income_bands(_named(builds.gold_income_scores(spark, data_dir, base), INCOME_TABLE))
 
 
+def income_ranking_by_label(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Like `income_ranking`, with the bands in alphabetical order, to reconcile with reports made that way."""
+    stored = _named(builds.gold_income_scores(spark, data_dir, base), INCOME_TABLE)
+    return rank_income_bands(stored, alphabetical=True)
+
+
+def income_gap_by_subject(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Publish the income table, and ask it through SQL in which subjects income matters most."""
+    stored = _named(builds.gold_income_scores(spark, data_dir, base), INCOME_TABLE)
+    return subject_income_gaps(spark.sql("SELECT * FROM {bands} WHERE faixa_renda IS NOT NULL", bands=stored))
+
+
 def state_gap_ranking(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Publish the state table and rank the states by their private-public gap."""
     return rank_states(_named(builds.gold_school_gap(spark, data_dir, base), STATE_TABLE))
 
 
+def state_gap_ranking_two_decimals(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Like `state_gap_ranking`, with the mean gaps to two decimals."""
+    return rank_states(_named(builds.gold_school_gap(spark, data_dir, base), STATE_TABLE), digits=2)
+
+
 def yearly_gap_trend(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Publish the yearly table and follow its gaps through the years."""
     return gap_trend(_named(builds.gold_yearly_gaps(spark, data_dir, base), YEARLY_TABLE))

@@ -16,6 +16,7 @@ from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from scoregap.functions.hashing import fingerprint
 from scoregap.functions.text import Scalar, literal
@@ -23,7 +24,9 @@ from scoregap.operators.frames import aggregate, collect_at_most, derive, local_
 from scoregap.schema import DELIVERY_TYPES, EXAM_COLUMNS, SILVER_TYPES
 from scoregap.sources.files import Files, escape_glob
 
+# The list of a delivery's files and their pieces is broadcast, so its length is limited.
 MAX_FILES = 10_000
+MAX_PIECES = 1_000_000
 
 # A line's place in the delivery: its file, then a unique number that rises through the file.
 LINE_ORDER = ("_file_number", "row_id")
@@ -201,6 +204,8 @@ def read_files(spark: SparkSession, files: Sequence[CsvFile]) -> Delivery:
         layouts.append(Layout(file.name or location.root.rpartition("/")[2], file.batch_year, file.separator, header))
         charset = codecs.lookup(file.charset).name
         pieces += [(part, number, charset, header if part is parts[0] else None) for part in parts]
+    if len(files) > MAX_FILES or len(pieces) > MAX_PIECES:
+        raise ValueError(f"load at most {MAX_FILES} files in {MAX_PIECES} pieces at a time")
     if not pieces:
         return Delivery(layouts, local_table(spark, [], _LINE_TYPES))
 
@@ -221,7 +226,7 @@ def read_files(spark: SparkSession, files: Sequence[CsvFile]) -> Delivery:
     )
     decoders = " ".join(f"WHEN {literal(charset)} THEN {decoder}" for charset, decoder in _DECODERS.items())
     lines = derive(
-        scanned.join(known, "uri"),
+        scanned.join(F.broadcast(known), "uri"),
         row_id=f"shiftleft(first_block + start DIV {step}, {_COUNTER_BITS}) + counter",
         line_text=f"CASE charset {decoders} END",
     )
@@ -252,5 +257,5 @@ def read_archive(file_table: DataFrame, line_table: DataFrame) -> Delivery:
     files = sorted(collect_at_most(listed, MAX_FILES, "files in a delivery"))
     numbers = [(file.file_id, number) for number, file in enumerate(files)]
     known = local_table(file_table.sparkSession, numbers, {"file_id": "bigint", "_file_number": "int"})
-    lines = project(line_table.join(known, "file_id"), "_file_number", "line_text", row_id="line_id")
+    lines = project(line_table.join(F.broadcast(known), "file_id"), "_file_number", "line_text", row_id="line_id")
     return Delivery([Layout(*file[1:]) for file in files], lines)

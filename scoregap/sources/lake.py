@@ -27,6 +27,12 @@ from scoregap.sources.files import Files
 # Each batch year is a folder, so a delivery with more of them than this is taken to be corrupt.
 MAX_YEARS = 1000
 
+# Nearly all values of these columns differ, so Parquet would build a dictionary for them only to throw it away.
+PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in ("row_id", "released_at", "nu_inscricao", "numero_inscricao", "tx_observacao")
+}
+
 _RECEIPT = "_receipt.json"
 _YEAR_PREFIX = "batch_year="
 
@@ -109,7 +115,8 @@ class YearTable:
         written = Observation()
         counts = (F.expr(f"count_if(batch_year = {year}) AS `{year}`") for year in years)
         rows = frame.where(one_of("batch_year", years)).observe(written, *counts)
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite", "batch_year")
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
+        writer.mode("overwrite").partitionBy("batch_year").parquet(self.folder)
 
         row_counts, types, receipts = written.get, dict(frame.dtypes), {}
         for year, facts in years.items():

@@ -1,6 +1,11 @@
 """Delivered Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoregap.sources.files import Files
+
+_SMALL_LIST_BYTES = 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -9,5 +14,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the list of states, one row each, with their regions."""
-    return spark.read.schema("uf string, regiao string").parquet(f"{data_dir}/states.parquet")
+    """Read the list of states, one row each, with their regions. It is marked for broadcast if its files are small."""
+    path = f"{data_dir}/states.parquet"
+    states = spark.read.schema("uf string, regiao string").parquet(path)
+    return F.broadcast(states) if Files(spark, path).total_bytes() <= _SMALL_LIST_BYTES else states

@@ -15,7 +15,7 @@ from scoregap.layers.late_results import OUTCOME, SAME_REGISTRATION, with_merge_
 from scoregap.operators.frames import conform, derive, local_table, project
 from scoregap.schema import FULL_SILVER_TYPES, REGISTRATION, SCORES, TOTALS_GROUPS
 from scoregap.sources.files import Files
-from scoregap.sources.lake import Lake, rows_per_year
+from scoregap.sources.lake import PARQUET_OPTIONS, Lake, rows_per_year
 
 # `sign` is 1 for an added row and -1 for a replaced one; `added_in` is the increment that added the row.
 _CHANGE_TYPES = FULL_SILVER_TYPES | {"merge_action": "string", "added_in": "bigint", "sign": "int"}
@@ -101,7 +101,8 @@ class LiveSilver:
                  THEN CASE row_number() {contest} WHEN 1 THEN 1 WHEN 2 THEN -1 END END"""
         judged = derive(self._rivals(raw).unionByName(fresh, allowMissingColumns=True), sign=sign, merge_action=OUTCOME)
         changes = conform(judged.where("sign IS NOT NULL"), _CHANGE_TYPES)
-        changes.write.parquet(f"{self.folder}/increment={increment}", "overwrite", ["sign", "batch_year"])
+        writer = changes.write.options(**PARQUET_OPTIONS).mode("overwrite").partitionBy("sign", "batch_year")
+        writer.parquet(f"{self.folder}/increment={increment}")
         self._files.write_note(f"{_FINISHED}{increment}", "")
 
     def fold(self) -> list[int]:

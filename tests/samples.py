@@ -82,7 +82,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 ODD_SCORES = [None, "", "nan", "None", "inf", "1e999", "5,5", "5d", "1_0", "５００", "0x1p3", "-", ".", "5e"]
-RARE_SCORES = ["0", "-0.0", "1000", "1000.1", "-3.5", ".5", "512.", "+5.123e2", " 512.35 ", "\t20\n", "0.125", "979.999"]
+RARE_SCORES = ["0", "-0.0", "1000", "1000.1", "-3.5", ".5", "512.", "+5.123e2", " 512.35 ", "\t20\n"]
+RARE_SCORES += ["0.125", "979.999"]
 
 
 def awkward_rows(seed: int, count: int, years: list[int]) -> list[dict]:
@@ -104,12 +105,12 @@ def awkward_rows(seed: int, count: int, years: list[int]) -> list[dict]:
                 "released_at": mostly([released], [None]),
                 "nu_inscricao": mostly([own_id], ["2021000000000001"], 1 / 3),
                 "nu_ano": mostly([str(year)], [None, "x", f"{year}.0", f"{year}.5", f"0{year}", "2019", "2.022e3"]),
-                "sg_uf_prova": mostly(["SP", "SP", "RJ", "BA", "RS", "AM", "GO"], [None, "sp", " SP", "XX", "AC", "PI"]),
+                "sg_uf_prova": mostly("SP SP RJ BA RS AM GO".split(), [None, "sp", " SP", "XX", "AC", "PI"]),
                 "tp_escola": mostly(["1", "2", "2", "3"], [None, "", "4", "2.0", "03", " 1", "1.5"]),
                 "q006": mostly(INCOME_LETTERS, [None, "", "a", "A ", "R", "AB"]),
                 "tp_status_redacao": mostly(["1", "1.0"], [None, "2", "01", "1.5", "1e0"]),
                 "co_municipio_prova": mostly(["0000001", "0000001", "0000002", "0000003"], [None, "1", "0000001\n"]),
-                "co_escola": mostly([None, None, "00000001", "00000001", "00000002", "00000003"], ["", "1", "00000009"]),
+                "co_escola": mostly([None, None, *(f"0000000{last}" for last in "1123")], ["", "1", "00000009"]),
                 "tx_observacao": mostly([None], ['line\nbreak, "quoted" 🙂', "é", "é", "None"]),
             }
             | {
@@ -160,7 +161,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             # A batch without survivors, a year of one row outside all cohorts, and a year of equal scores.
             candidate(5000, 2015, tp_status_redacao="2"),
             candidate(5001, 2016, "-1", tp_escola="1", q006="H", nu_inscricao=None),
-            *(candidate(5002 + step, 2017, "700.7", tp_escola="23"[step % 2], q006="AQH"[step % 3]) for step in range(7)),
+            *(candidate(5002 + n, 2017, "700.7", tp_escola="23"[n % 2], q006="AQH"[n % 3]) for n in range(7)),
         ],
         "candidate_reissues": [*awkward_rows(2, 500, [2021, 2024]), candidate(5000, 2019, score="nan")],
         "late_results": late + late[:40],

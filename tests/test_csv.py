@@ -32,9 +32,10 @@ def records_of(spark, files: list[CsvFile], *columns: str) -> list[tuple]:
 
 def test_any_fields_survive_a_round_trip_in_any_dialect(spark, deliver):
     draw, files, expected = random.Random(1), [], []
+    letters = ';,|\t"\\ 0ãÿ#'
     dialects = [(";", "ISO-8859-1", "abc"), (",", "UTF-8", "cab"), ("|", "UTF-8", "bca"), ("\t", "latin1", "cba")]
     for number, (separator, charset, names) in enumerate(dialects):
-        rows = [{name: "".join(draw.choices(';,|\t"\\ 0ãÿ#', k=draw.randrange(5))) for name in names} for _ in range(150)]
+        rows = [{name: "".join(draw.choices(letters, k=draw.randrange(5))) for name in names} for _ in range(150)]
         files.append(deliver(f"{number}.csv", as_csv(rows, names, separator), 2021, separator, charset))
         expected += [tuple(row[name] or None for name in "abc") for row in rows]
     assert records_of(spark, files, *"abc") == expected
@@ -42,7 +43,8 @@ def test_any_fields_survive_a_round_trip_in_any_dialect(spark, deliver):
 
 def test_a_very_long_quoted_field_is_read_whole(spark, deliver):
     remark = 'a;"b" ' * 100_000
-    assert records_of(spark, [deliver("long.csv", as_csv([{"a": remark, "b": "1"}], "ab"))], "a", "b") == [(remark, "1")]
+    file = deliver("long.csv", as_csv([{"a": remark, "b": "1"}], "ab"))
+    assert records_of(spark, [file], "a", "b") == [(remark, "1")]
 
 
 def test_every_line_is_a_record_or_set_aside(spark, deliver):
@@ -108,8 +110,10 @@ def test_a_run_of_csv_files(spark, deliver, lake):
 
     assert result.refused_files == {"incomplete.csv": ["q006"]}
     assert lake.bronze.read().count() == 7
-    assert rows_of(lake.quarantine(steps.MALFORMED_LINES).read(), "_source", "line_text") == [("z_first.csv", "too;short")]
-    extras = [{"town", "room", "desk"} & set(spark.read.parquet(lake.silver.year_folder(y)).columns) for y in (2021, 2022)]
+    set_aside = lake.quarantine(steps.MALFORMED_LINES).read()
+    assert rows_of(set_aside, "_source", "line_text") == [("z_first.csv", "too;short")]
+    years = (spark.read.parquet(lake.silver.year_folder(year)) for year in (2021, 2022))
+    extras = [{"town", "room", "desk"} & set(year.columns) for year in years]
     assert extras == [{"town"}, {"room"}]
     together = sorted_rows(result.silver, "nota_matematica", "town", "room")
     assert together == [(400, "São Luís", None), (500, None, "007"), (600, None, None)]

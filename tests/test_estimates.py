@@ -41,7 +41,8 @@ def test_sketched_distinct_counts_are_close(spark, folders, delivery):
     for state, year, count, *sketched in found:
         rows = groups[state, year]
         assert count == len(rows)
-        assert sketched == pytest.approx(list(rows[["nu_inscricao", "co_municipio_prova", "co_escola"]].nunique()), 0.03)
+        exact = rows[["nu_inscricao", "co_municipio_prova", "co_escola"]].nunique()
+        assert sketched == pytest.approx(list(exact), rel=0.03)
 
 
 @all_deliveries
@@ -49,7 +50,8 @@ def test_the_sample_takes_a_tenth_of_every_stratum(spark, folders, cleaned, deli
     def strata(rows: pd.DataFrame) -> dict:
         return dict(list(rows.fillna({"tipo_escola": "none"}).groupby(list(estimates.STRATA))))
 
-    population, sample = strata(cleaned[delivery]), strata(to_pandas(estimates.stratified_sample(spark, folders[delivery])))
+    population = strata(cleaned[delivery])
+    sample = strata(to_pandas(estimates.stratified_sample(spark, folders[delivery])))
     assert sample.keys() == population.keys()
     for key, drawn in sample.items():
         scores = population[key].set_index("row_id").nota_matematica
@@ -63,7 +65,10 @@ def test_the_sample_takes_a_tenth_of_every_stratum(spark, folders, cleaned, deli
 @all_deliveries
 def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, folders, cleaned, delivery):
     years = dict(list(cleaned[delivery].groupby("ano")))
-    cohorts = {"Gap Escola": ("tipo_escola", "Privada", "Pública"), "Gap Renda": ("faixa_renda", "Alta renda", "Baixa renda")}
+    cohorts = {
+        "Gap Escola": ("tipo_escola", "Privada", "Pública"),
+        "Gap Renda": ("faixa_renda", "Alta renda", "Baixa renda"),
+    }
     found = rows_of(uncertainty.bootstrap_gap_intervals(spark, folders[delivery]))
     assert len(found) == 2 * len(years)
     for year, series, gap, low, high in found:

@@ -36,7 +36,8 @@ def test_only_finite_ascii_decimals_are_numbers(spark, either_mode):
 
 
 def test_codes_must_be_whole_and_fit_64_bits(spark, either_mode):
-    read = {"1": 1, "1.0": 1, "01": 1, " +1. ": 1, "1\n": 1, "2.022e3": 2022, ".0": 0, "-7": -7, str(2**63 - 1): 2**63 - 1}
+    read = dict.fromkeys(["1", "1.0", "01", " +1. ", "1\n"], 1)
+    read |= {"2.022e3": 2022, ".0": 0, "-7": -7, str(2**63 - 1): 2**63 - 1}
     unread = [None, "", "x", "1.5", "1e-1", "1e19", "1e999", "nan", "1d", str(2**63)]
     assert_gives(spark, parsing.parse_whole("x"), read | dict.fromkeys(unread))
 
@@ -98,7 +99,8 @@ def test_means_and_gaps_equal_those_of_exact_fractions(spark):
     for group in range(3000):
         unit = draw.choice([10, 10, 100, 1000])
         sides = [
-            [Fraction(500 * unit + draw.randrange(-60, 60), unit) for _ in range(draw.choice([1, 2, 3, 6]))] for _ in "ab"
+            [Fraction(500 * unit + draw.randrange(-60, 60), unit) for _ in range(draw.choice([1, 2, 3, 6]))]
+            for _ in range(2)
         ]
         rows += [(group, side == 0, float(score)) for side, members in enumerate(sides) for score in members]
         upper, lower = (sum(members) / len(members) for members in sides)
@@ -107,7 +109,8 @@ def test_means_and_gaps_equal_those_of_exact_fractions(spark):
     assert halves > 200
 
     table = local_table(spark, rows, {"part": "int", "upper": "boolean", "x": "double"}).repartition(5)
-    upper, lower = ((exact.sum_totals(exact.to_total("x"), side), f"count_if({side})") for side in ("upper", "NOT upper"))
+    total = exact.to_total("x")
+    upper, lower = ((exact.sum_totals(total, side), f"count_if({side})") for side in ("upper", "NOT upper"))
     found = aggregate(table, ["part"], mean=exact.rounded_mean(*upper), gap=exact.rounded_gap(*upper, *lower))
     assert {part: (mean, gap) for part, mean, gap in found.collect()} == expected
 

@@ -69,14 +69,15 @@ def test_reweighting_equals_proportional_fitting_of_candidates(spark, folders, c
         weights = pd.Series(1.0, rows.index)
         for factor in FACTORS * 60:
             weights *= rows[factor].map(targets[factor]) / weights.groupby(rows[factor]).transform("sum")
-        members = (True, rows.tipo_escola_codigo == 3, rows.tipo_escola_codigo == 2, rows.ordem_renda == 5, rows.ordem_renda == 1)
+        school, band = rows.tipo_escola_codigo, rows.ordem_renda
+        members = (True, school == 3, school == 2, band == 5, band == 1)
         mean, private, public, high, low = (np.average(rows.nota_matematica, weights=weights * who) for who in members)
         assert found[year] == pytest.approx((len(rows), mean, private - public, high - low), abs=1e-7)
 
 
 def test_a_year_that_has_every_label_can_still_be_impossible_to_reweight(spark):
     tied_together = [candidate(1, 2021), candidate(2, 2021, tp_escola="3", q006="Q")]
-    free = [candidate(3, 2022, 400), candidate(4, 2022, 500, q006="Q"), candidate(5, 2022, 800, tp_escola="3", q006="Q")]
+    free = [candidate(3, 2022, 400), candidate(4, 2022, q006="Q"), candidate(5, 2022, 800, tp_escola="3", q006="Q")]
     impossible, possible = sorted_rows(adjustment.reweight_years(silver_of(spark, tied_together + free)))
     assert impossible == (2021, 2, None, None, None)
     assert possible == pytest.approx((2022, 3, 580, 800 - 1300 / 3, 300))
@@ -144,7 +145,8 @@ def test_clusters_are_settled_and_tighter_than_score_quintiles(spark, folders, c
     ],
 )
 def test_there_are_as_many_clusters_as_the_distinct_scores_allow(spark, scores, numbers):
-    found = clusters.cluster_profiles(silver_of(spark, [candidate(row, score=score) for row, score in enumerate(scores)]))
+    rows = [candidate(row_id, score=score) for row_id, score in enumerate(scores)]
+    found = clusters.cluster_profiles(silver_of(spark, rows))
     assert sorted_rows(found, "row_id", "cluster_number") == list(enumerate(numbers))
 
 
@@ -161,9 +163,11 @@ def test_partners_come_from_the_closest_pool_that_has_any(spark):
         return candidate(row_id, tp_escola=school, co_municipio_prova=town, **fields)
 
     rows = [person(1, "2"), person(2, "2", "0000002"), person(3, "2", None, q006="H"), person(4, "2", q006="Q")]
-    rows += [person(11, "3"), person(12, "3"), person(13, "3", None, q006="H"), person(14, "3", q006="O", sg_uf_prova="RJ")]
+    rows += [person(11, "3"), person(12, "3"), person(13, "3", None, q006="H")]
+    rows += [person(14, "3", q006="O", sg_uf_prova="RJ")]
     rows += [person(15, "3", sg_uf_prova="BA"), person(16, "3", nu_ano="2022"), person(17, "3", q006=None)]
-    assert sorted_rows(matching.matched_pairs(silver_of(spark, rows)), "private_row_id", "public_row_id", "match_level") == [
+    pairs = matching.matched_pairs(silver_of(spark, rows))
+    assert sorted_rows(pairs, "private_row_id", "public_row_id", "match_level") == [
         (11, 1, "municipality"),
         (12, 1, "municipality"),
         (13, 3, "state"),
@@ -173,6 +177,24 @@ def test_partners_come_from_the_closest_pool_that_has_any(spark):
     ]
 
 
+@both_deliveries
+def test_every_private_candidate_gets_a_partner_from_the_closest_pool(spark, folders, cleaned, delivery):
+    rows = fully_labelled(cleaned[delivery]).set_index("row_id")
+    town = rows.co_municipio_prova.where(rows.co_municipio_prova.str.fullmatch("[0-9]{7}", na=False))
+    state = rows.ano.astype(str) + rows.uf + rows.renda_codigo
+    region = rows.ano.astype(str) + rows.regiao + rows.faixa_renda
+    pools = {"municipality": state + town, "state": state, "region": region}
+    offered = {level: set(pool[rows.tipo_escola_codigo == 2].dropna()) for level, pool in pools.items()}
+
+    pairs = matching.matched_candidate_pairs(spark, folders[delivery]).collect()
+    assert sorted(pair.private_row_id for pair in pairs) == sorted(rows.index[rows.tipo_escola_codigo == 3])
+    for _, private, public, level, _, public_score in pairs:
+        assert level == next((name for name, pool in pools.items() if pool[private] in offered[name]), None)
+        if level:
+            assert pools[level][public] == pools[level][private] and rows.tipo_escola_codigo[public] == 2
+            assert public_score == pytest.approx(rows.overall_score[public])
+
+
 def test_matching_recovers_a_school_effect_that_income_hides(spark):
     random, rows = np.random.default_rng(1), []
     for row_id in range(3000):
@@ -203,7 +225,7 @@ def test_absence_probabilities_ignore_the_held_out_outcomes(spark):
     unseen = dict.fromkeys(["q006", "tp_escola"]) | {"sg_uf_prova": "??", "co_municipio_prova": "new"}
 
     def predicted(score):
-        latest = [candidate(100, 2022, score), candidate(101, 2022, score, q006="Q"), candidate(102, 2022, score, **unseen)]
+        latest = [candidate(100 + n, 2022, score, **codes) for n, codes in enumerate([{}, {"q006": "Q"}, unseen])]
         return sorted_rows(classifiers.predict_absence(frame(spark, history + latest)))
 
     present, absent = predicted("500"), predicted("nan")

@@ -11,7 +11,13 @@ from scoregap import limits
 from scoregap.operators import ordering
 from scoregap.operators.asof import attach_as_of
 from scoregap.operators.dedup import first_rows, keep_first
-from scoregap.operators.frames import MissingColumnsError, collect_at_most, local_table, require_columns, select_prefixed
+from scoregap.operators.frames import (
+    MissingColumnsError,
+    collect_at_most,
+    local_table,
+    require_columns,
+    select_prefixed,
+)
 from scoregap.operators.lookup import Lookup, attach
 from scoregap.operators.staging import run_each, scratch_folder, stage
 from tests.comparing import rows_of, sorted_rows
@@ -20,7 +26,8 @@ from tests.comparing import rows_of, sorted_rows
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request, configure):
     if request.param == "salted":
-        configure({limits.BROADCAST_ROWS.name: 0, limits.ROWS_PER_TASK.name: 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+        configure({limits.BROADCAST_ROWS.name: 0, limits.ROWS_PER_TASK.name: 2})
+        configure({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 def test_the_first_row_wins_wherever_it_is_stored(spark):
@@ -33,9 +40,10 @@ def test_the_first_row_wins_wherever_it_is_stored(spark):
 
 def test_lookups_keep_every_row_once(spark, either_join):
     draw = random.Random(1)
-    rows = [(number, draw.choice(["hot", "hot", None, "unknown", f"k{number % 40}"]), number % 2) for number in range(300)]
+    rows = [(n, draw.choice(["hot", "hot", None, "unknown", f"k{n % 40}"]), n % 2) for n in range(300)]
     values = {(key, side): f"{key}/{side}" for key in ["hot", None, *(f"k{n}" for n in range(60))] for side in (0, 1)}
-    table = local_table(spark, [(*key, value) for key, value in values.items()], {"k": "string", "s": "int", "v": "string"})
+    entries = [(*key, value) for key, value in values.items()]
+    table = local_table(spark, entries, {"k": "string", "s": "int", "v": "string"})
     joined = attach(local_table(spark, rows, {"id": "int", "k": "string", "s": "int"}), Lookup(table, ["k", "s"]))
     assert sorted_rows(joined) == [(*row, values.get(row[1:]) if row[1] else None) for row in rows]
 
@@ -70,7 +78,9 @@ def test_as_of_takes_the_latest_version_that_is_not_later(spark, either_join):
 def grouped_values() -> list[tuple]:
     draw = random.Random(3)
     odd = [-1e300, -5.0, -0.0, 0.0, 1e-12, 1e300]
-    values = (draw.choice([500.0, round(draw.gauss(500, 2), 2), draw.uniform(0, 1e4), draw.choice(odd)]) for _ in range(600))
+    values = (
+        draw.choice([500.0, round(draw.gauss(500, 2), 2), draw.uniform(0, 1e4), draw.choice(odd)]) for _ in range(600)
+    )
     return [(number, draw.choice(["x", "x", "y", None]), value) for number, value in enumerate(values)]
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from scoregap import limits
 from scoregap.layers import gold, silver
 from scoregap.operators.frames import MissingColumnsError, derive
 from scoregap.plans import steps
@@ -36,8 +37,9 @@ def rebuilt_gold(spark, rows: list[dict]) -> dict[str, list]:
     return {name: rows_of(build(silver_of(spark, rows))) for name, build in gold.MAIN_TABLES.items()}
 
 
-def test_a_second_run_stores_nothing_twice(spark, lake):
-    for _ in range(2):
+def test_a_second_run_stores_nothing_twice(spark, lake, configure):
+    for rows_per_task in (100, 1):
+        configure({limits.ROWS_PER_TASK.name: rows_per_task})
         result = run_layers(lake, frame(spark, DELIVERY), "first")
     assert result.retention == {2021: Retention(3, 2), 2022: Retention(2, 2), 2023: Retention(2, 2)}
     assert (result.retention[2021].percent, Retention(0, 0).percent) == (66.7, 0)
@@ -64,7 +66,8 @@ def test_bronze_audit_columns(spark, lake):
         return sorted_rows(lake.bronze.read().select("batch_year", "_source", "_ingested_at", "_file_hash").distinct())
 
     first = audit(DELIVERY)
-    assert [row[:3] for row in first] == [(year, "it's mine", "2024-05-01T12:00:00.000000") for year in (2021, 2022, 2023)]
+    assert [row[0] for row in first] == [2021, 2022, 2023]
+    assert {row[1:3] for row in first} == {("it's mine", "2024-05-01T12:00:00.000000")}
     assert all(re.fullmatch("[0-9a-f]{32}", row[3]) for row in first)
 
     renumbered = [row | {"row_id": 100 - row["row_id"], "co_escola": "1"} for row in reversed(DELIVERY)]
@@ -155,7 +158,10 @@ def test_the_gate_keeps_failing_years_out_of_gold(spark, lake):
     assert rows_of(lake.reports.read(gate.REPORT_TABLE).where("NOT passed")) == [(2022, "known_income", 99, 1, False)]
 
 
-def test_late_results_merge_the_same_however_often_and_in_whatever_order(spark, lake):
+@pytest.mark.parametrize("broadcast_rows", [100, 0], ids=["few results", "many results"])
+def test_late_results_merge_the_same_however_often_and_in_whatever_order(spark, lake, configure, broadcast_rows):
+    configure({limits.BROADCAST_ROWS.name: broadcast_rows})
+
     def late(message, registration, score, day, year=2022, **fields):
         released = datetime(2020, 1, day) if day else None
         return candidate(message, year, score, nu_inscricao=registration, released_at=released, **fields)

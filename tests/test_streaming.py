@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scoregap import limits
 from scoregap.layers import gold, late_results
 from scoregap.operators.staging import stage
 from scoregap.plans import steps
@@ -43,8 +44,9 @@ def test_bronze_gets_each_row_exactly_once(spark, lake, take_in):
     assert [(source, datetime.fromisoformat(time).tzinfo) for source, time in audits] == [("inbox", None)] * 2
 
 
-def test_silver_and_gold_are_current_after_every_increment(spark, lake, take_in):
-    for start, end in ((0, 150), (150, 150), (150, 300), (300, 450)):
+def test_silver_and_gold_are_current_after_every_increment(spark, lake, take_in, configure):
+    configure({limits.BROADCAST_ROWS.name: 120})
+    for start, end in ((0, 150), (150, 150), (150, 250), (250, 450)):
         take_in(lambda stream: jobs.follow_candidates(stream, lake, gold_tables=[gold.INCOME_TABLE]), ROWS[start:end])
         expected = silver_of(spark, ROWS[:end])
         stored = LiveSilver(lake, jobs.CANDIDATES_STREAM).read()
@@ -105,4 +107,5 @@ def test_daily_counts_by_hand(spark):
     midnight = datetime(2022, 1, 15, 23, 59, 59, 999999)
     rows = [candidate(1, released_at=midnight), candidate(1, released_at=midnight), candidate(2, score="")]
     rows += [candidate(3, released_at=midnight, tp_status_redacao=None), candidate(4, score="x", released_at=midnight)]
-    assert sorted_rows(jobs.daily_intake(frame(spark, rows))) == [(2021, midnight.date(), 4, 2, 50), (2021, None, 1, 0, 0)]
+    days = sorted_rows(jobs.daily_intake(frame(spark, rows)))
+    assert days == [(2021, midnight.date(), 4, 2, 50), (2021, None, 1, 0, 0)]
