@@ -8,17 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoregap.codes import LEGACY_SCHOOL_TYPES
 from scoregap.layers.gold import MAIN_TABLES
+from scoregap.operators.frames import MissingColumnsError
 from scoregap.plans import runs, steps
 from scoregap.reports.catalog import REPORTS, publish_report
 from scoregap.session import build_session
 from scoregap.sources import synthetic
 from scoregap.sources.delimited import CsvFile
-from scoregap.sources.lake import Lake
+from scoregap.sources.lake import Lake, UnfinishedYearsError
 from scoregap.streaming import jobs
 from scoregap.streaming.live_silver import LiveSilver
 
+log = logging.getLogger(__name__)
+
 _SYNTHETIC_YEARS = (2021, 2022, 2023)
 _SHOWN_ROWS = 50
+_CSV_USAGE = "YEAR PATH [SEPARATOR [CHARSET]]"
+
+
+class _AddCsvFile(argparse.Action):
+    """Collect one `CsvFile` for each use of the option."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        if not (2 <= len(values) <= 4 and values[0].isdigit()):
+            parser.error(f"{option_string} takes {_CSV_USAGE}")
+        year, path, *dialect = values
+        try:
+            file = CsvFile(path, int(year), *dialect)
+        except (LookupError, ValueError) as problem:
+            parser.error(str(problem))
+        setattr(namespace, self.dest, [*(getattr(namespace, self.dest) or []), file])
 
 
 def _states(lake: Lake, args: argparse.Namespace) -> DataFrame | None:
@@ -32,8 +50,7 @@ def _run(lake: Lake, args: argparse.Namespace) -> None:
         max_failed_percent=args.max_failed_percent,
     )
     if args.csv:
-        files = [CsvFile(path, int(year), *dialect) for year, path, *dialect in args.csv]
-        wanted = [file for file in files if not args.years or file.batch_year in args.years]
+        wanted = [file for file in args.csv if not args.years or file.batch_year in args.years]
         result = runs.run_csv_files(lake, wanted, rules, args.resume)
     elif args.table:
         result = runs.run_layers(lake, lake.spark.read.parquet(args.table), args.table, args.years, rules, args.resume)
@@ -78,7 +95,10 @@ def _report(lake: Lake, args: argparse.Namespace) -> None:
 def _sql(lake: Lake, args: argparse.Namespace) -> None:
     lake.gold.register()
     lake.reports.register()
-    lake.silver.read().createOrReplaceTempView("silver")
+    try:
+        steps.complete_silver(lake).createOrReplaceTempView("silver")
+    except UnfinishedYearsError as problem:
+        log.warning("only Gold and the reports can be queried: %s", problem)
     lake.spark.sql(args.query).show(_SHOWN_ROWS, truncate=False)
 
 
@@ -102,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "take a delivery through Bronze and Silver to Gold")
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--table", metavar="PARQUET", help="raw rows with row_id and batch_year")
-    source.add_argument("--csv", nargs="+", action="append", help="YEAR PATH [SEPARATOR [CHARSET]], once per file")
+    source.add_argument("--csv", nargs="+", action=_AddCsvFile, help=f"{_CSV_USAGE}, once per file")
     source.add_argument("--synthetic", type=int, nargs="?", const=50_000, metavar="ROWS", help="invented rows a year")
     run.add_argument("--years", type=int, nargs="+", help="the batch years to run; by default all")
     run.add_argument("--resume", action="store_true", help="build only what a stopped run left unfinished")
@@ -131,4 +151,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scoregap").setLevel(logging.INFO)
-    args.action(Lake(spark or build_session(), args.base), args)
+    try:
+        args.action(Lake(spark or build_session(), args.base), args)
+    except (FileNotFoundError, MissingColumnsError, UnfinishedYearsError) as problem:
+        raise SystemExit(f"scoregap: {problem}") from problem

@@ -175,6 +175,12 @@ def refresh_gold(
     return publish_gold(lake, refresh_totals(lake, years), tables)
 
 
+def complete_silver(lake: Lake) -> DataFrame:
+    """All stored Silver, provided that no stopped run has left it behind Bronze."""
+    _require_current_silver(lake, None)
+    return lake.silver.read()
+
+
 def _require_current_silver(lake: Lake, years: Collection[int] | None) -> None:
     if behind := list(outdated_years(lake.bronze, lake.silver, years)):
         raise UnfinishedYearsError(f"Silver has not been built from the stored Bronze of {behind}")

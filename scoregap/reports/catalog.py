@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from scoregap.analyses import distributions, estimates, gaps, places, standings, uncertainty
 from scoregap.layers import bronze, gold
 from scoregap.models import adjustment, classifiers, clusters, components, matching, value_added
+from scoregap.plans.steps import complete_silver
 from scoregap.quality import gate, profiles, reconciliation, retention
 from scoregap.reports import charts, rankings
 from scoregap.schema import SCORES
@@ -21,7 +22,7 @@ def _of_bronze(transform: Transform) -> Report:
 
 
 def _of_silver(transform: Transform) -> Report:
-    return lambda lake: transform(lake.silver.read())
+    return lambda lake: transform(complete_silver(lake))
 
 
 def _of_gold(table: str, transform: Transform) -> Report:

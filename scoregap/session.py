@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task writes to a few year folders, which is cheaper than sorting its rows by year first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Yearly jobs and stream increments repeat the same generated code; the default keeps only 100 classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # No job adds artifacts to its session, and a class loader of its own slows every compilation down.

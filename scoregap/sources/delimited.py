@@ -55,6 +55,8 @@ class CsvFile:
     def __post_init__(self):
         if codecs.lookup(self.charset).name not in _DECODERS:
             raise ValueError(f"{self.path}: the charset must be UTF-8 or ISO-8859-1, not {self.charset}")
+        if len(self.separator) != 1 or self.separator == '"':
+            raise ValueError(f"{self.path}: the separator must be one character other than the double quote")
 
 
 @dataclass(frozen=True)

@@ -44,6 +44,8 @@ class Files:
 
     def data_files(self) -> list[DataFile]:
         """The root if it is a file, or else the visible files directly in it, by name."""
+        if not self._system.exists(self._path()):
+            raise FileNotFoundError(f"{self.root} does not exist")
         found = []
         for entry in self._system.listStatus(self._path()):
             path = entry.getPath().toString()

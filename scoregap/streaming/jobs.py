@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from scoregap.functions.text import ddl, literal
+from scoregap.functions.text import count_true, ddl, literal
 from scoregap.layers import late_results, silver, totals
-from scoregap.operators.frames import aggregate, derive, in_report_order
+from scoregap.operators.frames import aggregate, derive, in_report_order, project
 from scoregap.plans.steps import publish_gold, refresh_totals
 from scoregap.schema import RAW_TYPES, TOTALS_TYPES, text_types
 from scoregap.sources.lake import Lake, NamedTables
@@ -112,18 +112,27 @@ def follow_late_results(
     )
 
 
-def daily_intake(raw: DataFrame) -> DataFrame:
-    """Per batch year and day of release: the rows, and how many are usable. Takes a stream or a table."""
-    dated = derive(raw, release_day="date(released_at)")
-    usable = f"count_if({silver.IS_USABLE})"
-    days = aggregate(dated, ["batch_year", "release_day"], row_count="count(*)", valid_rows=usable)
+def daily_intake(raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per batch year and day of release: the rows and how many are usable, added to an `earlier` such report."""
+    counted = project(
+        raw, "batch_year", release_day="date(released_at)", row_count="1L", valid_rows=count_true([silver.IS_USABLE])
+    )
+    if earlier is not None:
+        counted = counted.unionByName(earlier.drop("pct_valid"))
+    days = aggregate(counted, ["batch_year", "release_day"], row_count="sum(row_count)", valid_rows="sum(valid_rows)")
     return derive(days, pct_valid="100D * valid_rows / row_count")
 
 
 def monitor_intake(raw_stream: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Keep the report `daily_intake` current. The state is one row per day, so no day ever has to be closed."""
+    """Keep the report `daily_intake` current. The state is one row per day, so no day ever has to be closed.
+
+    It is kept as a small table, because a state store would open one partition per shuffle partition of the session.
+    """
+    running = NamedTables(lake.spark, f"{lake.base}/streams/{DAILY_INTAKE}/totals")
 
-    def publish(days: DataFrame, _increment: int) -> None:
-        lake.reports.replace(DAILY_INTAKE, in_report_order(days.repartition(1), "batch_year", "release_day"))
+    def take_in(raw: DataFrame, increment: int) -> None:
+        earlier = running.read(f"after_{increment - 1}") if increment else None
+        so_far = running.replace(f"after_{increment}", daily_intake(raw, earlier))
+        lake.reports.replace(DAILY_INTAKE, in_report_order(so_far, "batch_year", "release_day"))
 
-    return _writer(daily_intake(raw_stream), lake, DAILY_INTAKE).outputMode("complete").foreachBatch(publish)
+    return _writer(raw_stream, lake, DAILY_INTAKE).foreachBatch(take_in)

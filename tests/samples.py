@@ -111,7 +111,7 @@ def awkward_rows(seed: int, count: int, years: list[int]) -> list[dict]:
                 "tp_status_redacao": mostly(["1", "1.0"], [None, "2", "01", "1.5", "1e0"]),
                 "co_municipio_prova": mostly(["0000001", "0000001", "0000002", "0000003"], [None, "1", "0000001\n"]),
                 "co_escola": mostly([None, None, *(f"0000000{last}" for last in "1123")], ["", "1", "00000009"]),
-                "tx_observacao": mostly([None], ['line\nbreak, "quoted" 🙂', "é", "é", "None"]),
+                "tx_observacao": mostly([None], ['line\nbreak, "quoted" 🙂', "e\u0301", "é", "None"]),
             }
             | {
                 name: mostly([mostly(["400.1", "500.2", "500.3", "640.0"], RARE_SCORES, 0.06)], ODD_SCORES, 0.03)

@@ -6,9 +6,10 @@ import pytest
 from scoregap.cli import main
 from scoregap.layers.gold import YEARLY_TABLE
 from scoregap.operators.staging import run_each
+from scoregap.plans.steps import load_bronze
 from scoregap.reports.catalog import REPORTS, publish_report
 from tests.comparing import rows_of
-from tests.samples import arrow_table, as_csv, candidate
+from tests.samples import arrow_table, as_csv, candidate, frame
 
 
 @pytest.fixture
@@ -50,6 +51,23 @@ def test_corrections_reach_gold(command, lake, tmp_path):
     assert lake.silver.read().count() == 3
 
 
+@pytest.mark.parametrize("values", [["2021"], ["a.csv", "2021"], ["2021", "a.csv", ";;"], ["2021", "a.csv", ";", "x"]])
+def test_a_malformed_csv_option_is_a_usage_error(command, values):
+    with pytest.raises(SystemExit, match="^2$"):
+        command("run", "--csv", *values)
+
+
+def test_a_missing_file_is_named(command, tmp_path):
+    with pytest.raises(SystemExit, match="absent.csv does not exist"):
+        command("run", "--csv", 2021, tmp_path / "absent.csv")
+
+
+def test_no_report_is_drawn_while_silver_lags_behind_bronze(spark, command, lake):
+    load_bronze(lake, frame(spark, [candidate(1, 2021)]), "first")
+    with pytest.raises(SystemExit, match="2021"):
+        command("report", "score_gini")
+
+
 def test_every_report_can_be_drawn_from_a_stored_lake(spark, command, lake, folders):
     command("run", "--table", f"{folders['awkward']}/candidates.parquet")
     sizes = run_each(spark, lambda name: publish_report(lake, name).count(), REPORTS, at_once=4)

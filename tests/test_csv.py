@@ -72,7 +72,7 @@ def test_files_may_be_compressed_marked_in_pieces_or_empty(spark, deliver, tmp_p
         deliver(name, text)
     files = [
         deliver("packed.csv.gz", "A;B\n1;ç\n"),
-        deliver("marked.csv", "﻿A,B\r\n2,🙂\r\n", 2021, ",", "UTF-8"),
+        deliver("marked.csv", "\ufeffA,B\r\n2,🙂\r\n", 2021, ",", "UTF-8"),
         deliver("nothing.csv", ""),
         deliver("header.csv", "A;B"),
         CsvFile(str(tmp_path / "pieces"), 2021),

@@ -31,7 +31,7 @@ def either_mode(request, configure):
 def test_only_finite_ascii_decimals_are_numbers(spark, either_mode):
     read = {"512.3": 512.3, " 512.3\t": 512.3, "+5": 5.0, "512.": 512.0, ".5": 0.5, "5.123E2": 512.3, "-1": -1.0}
     unread = [None, "", " ", "nan", "NaN", "inf", "-Infinity", "1e999", "9" * 400, "5,5", "5d", "5f", "1_0", "0x1p3"]
-    unread += ["５００", ".", "-", "5e", "5 5", "\x005", " 5", "1.2.3"]
+    unread += ["５００", ".", "-", "5e", "5 5", "\x005", "\u00a05", "1.2.3"]
     assert_gives(spark, parsing.parse_number("x"), read | dict.fromkeys(unread))
 
 
