@@ -1,7 +1,5 @@
 """The exam's code lists. Codes match exactly: case and spaces matter."""
 
-from itertools import pairwise
-
 NOT_STATED = "Não informado"
 PUBLIC = "Pública"
 PRIVATE = "Privada"
@@ -18,33 +16,24 @@ INCOME_BANDS = {
 }
 INCOME_LETTERS = tuple("".join(INCOME_BANDS.values()))
 
-# Highest monthly family income, in reais, of the letters that have one.
-INCOME_CEILINGS = {
-    "B": "1.320",
-    "C": "1.980",
-    "D": "2.640",
-    "E": "3.300",
-    "F": "3.960",
-    "G": "5.280",
-    "H": "6.600",
-    "I": "7.920",
-    "J": "9.240",
-    "K": "10.560",
-    "L": "11.880",
-    "M": "13.200",
-    "N": "15.840",
-    "O": "19.800",
-    "P": "26.400",
-}
-
-# The questionnaire's wording for each income letter.
+# The questionnaire's wording of the monthly family income that each letter stands for.
 INCOME_RANGES = {
     "A": "Nenhuma renda",
     "B": "Até R$ 1.320,00",
-    **{
-        letter: f"De R$ {floor},01 até R$ {ceiling},00"
-        for (_, floor), (letter, ceiling) in pairwise(INCOME_CEILINGS.items())
-    },
+    "C": "De R$ 1.320,01 até R$ 1.980,00",
+    "D": "De R$ 1.980,01 até R$ 2.640,00",
+    "E": "De R$ 2.640,01 até R$ 3.300,00",
+    "F": "De R$ 3.300,01 até R$ 3.960,00",
+    "G": "De R$ 3.960,01 até R$ 5.280,00",
+    "H": "De R$ 5.280,01 até R$ 6.600,00",
+    "I": "De R$ 6.600,01 até R$ 7.920,00",
+    "J": "De R$ 7.920,01 até R$ 9.240,00",
+    "K": "De R$ 9.240,01 até R$ 10.560,00",
+    "L": "De R$ 10.560,01 até R$ 11.880,00",
+    "M": "De R$ 11.880,01 até R$ 13.200,00",
+    "N": "De R$ 13.200,01 até R$ 15.840,00",
+    "O": "De R$ 15.840,01 até R$ 19.800,00",
+    "P": "De R$ 19.800,01 até R$ 26.400,00",
     "Q": "Mais de R$ 26.400,00",
 }
 

@@ -29,6 +29,9 @@ _MAX_PASSES = 300
 # Points nearer than this, in squared score points, count as the same point.
 _SAME_POINT = 1e-16
 
+# Scores have no range check. Beyond this size they count as this size, or their squares would overflow.
+_FARTHEST = 1e150
+
 
 @dataclass(frozen=True)
 class _Groups:
@@ -134,7 +137,8 @@ def cluster_profiles(silver: DataFrame, clusters: int = 5, seed: int = 42, toler
     At most a `tolerance` share of the candidates is nearer to another cluster's mean. There are fewer clusters
     only if there are fewer distinct score vectors.
     """
-    staged = stage(silver.select("row_id", "faixa_renda", *SCORES))
+    squarable = {score: f"greatest(least({score}, {_FARTHEST}), -{_FARTHEST})" for score in SCORES}
+    staged = stage(project(silver, "row_id", "faixa_renda", **squarable))
     points = staged.frame
     if not staged.rows:
         return project(points, "row_id", "faixa_renda", cluster_number="1L", centre_distance="0D")

@@ -15,11 +15,12 @@ from scoregap import limits
 from scoregap.codes import SCHOOL_TYPES
 from scoregap.functions.text import literal, mapped, one_of, quoted
 from scoregap.layers import bronze, gold, late_results, silver, totals
-from scoregap.operators.frames import collect_at_most, derive, require_columns
+from scoregap.operators.dedup import keep_first
+from scoregap.operators.frames import derive, require_columns
 from scoregap.operators.staging import run_each, stage
 from scoregap.schema import AUDIT_COLUMNS
 from scoregap.sources.delimited import LINE_ORDER, Delivery, columns_of
-from scoregap.sources.lake import MAX_YEARS, Lake, Receipt, UnfinishedYearsError, YearTable, rows_per_year
+from scoregap.sources.lake import Lake, Receipt, UnfinishedYearsError, YearTable, collect_years, rows_per_year
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ def load_bronze(
     if years is not None:
         years = sorted(set(years))
         rows = rows.where(one_of("batch_year", years))
-    found = collect_at_most(bronze.fingerprints(rows), MAX_YEARS, "batch years")
+    found = collect_years(bronze.fingerprints(rows))
     hashes = {batch.batch_year: batch.content_hash for batch in found}
     years = sorted(hashes) if years is None else years
 
@@ -54,7 +55,7 @@ def load_bronze(
         # A small delivery often comes as one block. Dealt out by year, it is written side by side, a file a year.
         tasks = {year: number for number, year in enumerate(hashes)}
         rows = rows.repartitionById(len(tasks), F.expr(mapped("batch_year", tasks)))
-    lake.bronze.replace(bronze.with_audit(rows, source, hashes, ingested_at), _to_load(lake, facts, resume))
+    lake.bronze.replace(bronze.with_audit(rows, source, hashes, ingested_at), _to_load(lake, facts, resume), facts)
     return years
 
 
@@ -85,19 +86,19 @@ def load_csv_bronze(
             "order": list(LINE_ORDER),
         }
     pending = _to_load(lake, facts, resume)
-    lake.quarantine(MALFORMED_LINES).replace(delivery.malformed_lines(), {year: {} for year in pending})
-    lake.bronze.replace(records, pending)
+    lake.quarantine(MALFORMED_LINES).replace(delivery.malformed_lines(), pending)
+    lake.bronze.replace(records, pending, facts)
     return list(facts)
 
 
-def _to_load(lake: Lake, facts: dict[int, dict[str, Any]], resume: bool) -> dict[int, dict[str, Any]]:
+def _to_load(lake: Lake, facts: dict[int, dict[str, Any]], resume: bool) -> list[int]:
     stored = {year: receipt.facts for year, receipt in lake.bronze.receipts(facts).items()} if resume else {}
-    return {year: facts[year] for year in facts if stored.get(year) != facts[year]}
+    return [year for year in facts if stored.get(year) != facts[year]]
 
 
 def outdated_years(upstream: YearTable, table: YearTable, years: Iterable[int] | None = None) -> dict[int, Receipt]:
     """The receipts of the upstream years that `table` lacks, or holds from an older version."""
-    current = upstream.receipts(years)
+    current = upstream.finished(years)
     built_from = {year: receipt.facts.get("built_from") for year, receipt in table.receipts(current).items()}
     return {year: receipt for year, receipt in current.items() if built_from.get(year) != receipt.version}
 
@@ -120,7 +121,7 @@ def build_silver(
         if "columns" in source.facts:
             rows = rows.selectExpr(*map(quoted, source.facts["columns"]))
         cleaned = silver.clean(rows, states, school_types, source.facts["order"])
-        lake.silver.replace(cleaned, {year: {"built_from": source.version}})
+        lake.silver.replace(cleaned, [year], {year: {"built_from": source.version}})
 
     run_each(lake.spark, build, sources)
 
@@ -129,24 +130,24 @@ def store_silver(lake: Lake, raw: DataFrame, states: DataFrame | None = None) ->
     """Clean raw rows that are kept elsewhere into Silver. Returns each year's rows before and after cleaning."""
     cleaned = silver.clean(raw, states)
     before = rows_per_year(raw)
-    receipts = lake.silver.replace(cleaned, {year: {"raw_rows": rows} for year, rows in before.items()})
+    receipts = lake.silver.replace(cleaned, before, {year: {"raw_rows": rows} for year, rows in before.items()})
     return {year: (before[year], receipt.rows) for year, receipt in receipts.items()}
 
 
 def merge_late_results(lake: Lake, late_raw: DataFrame, states: DataFrame | None = None) -> list[int]:
     """Apply late results to stored Silver, rewriting only the years they touch, and return those years.
 
-    The unusable rows of the delivery replace their years in a quarantine.
+    Unusable rows join those of earlier deliveries in a quarantine, each message once.
     """
-    unusable = late_results.unusable_results(late_raw)
-    lake.quarantine(UNUSABLE_LATE_RESULTS).replace(unusable, {year: {} for year in rows_per_year(late_raw)})
+    quarantine, delivered = lake.quarantine(UNUSABLE_LATE_RESULTS), rows_per_year(late_raw)
+    unusable = late_results.unusable_results(late_raw).unionByName(quarantine.read(delivered), allowMissingColumns=True)
+    quarantine.replace(keep_first(unusable, ["batch_year", "row_id"], ["released_at"]), delivered)
 
     latest = stage(late_results.latest_results(late_raw, states))
     years = list(rows_per_year(latest.frame))
     _require_current_silver(lake, years)
-    stored = lake.silver.receipts(years)
-    facts = {year: stored[year].facts if year in stored else {} for year in years}
-    return list(lake.silver.replace(late_results.merge(lake.silver.read(years), latest), facts))
+    facts = {year: receipt.facts for year, receipt in lake.silver.receipts(years).items()}
+    return list(lake.silver.replace(late_results.merge(lake.silver.read(years), latest), years, facts))
 
 
 def refresh_totals(lake: Lake, years: Collection[int] | None = None) -> DataFrame:
@@ -156,7 +157,7 @@ def refresh_totals(lake: Lake, years: Collection[int] | None = None) -> DataFram
     changed = outdated_years(lake.silver, lake.totals, years)
     if changed:
         facts = {year: {"built_from": receipt.version} for year, receipt in changed.items()}
-        lake.totals.replace(totals.roll_up(lake.silver.read(changed)), facts)
+        lake.totals.replace(totals.roll_up(lake.silver.read(changed)), changed, facts)
     return lake.totals.read(years)
 
 

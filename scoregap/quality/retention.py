@@ -67,6 +67,6 @@ def retention_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Quarantine the dropped rows of `candidates` with all their fields, and list them with the reasons."""
     raw, quarantine = read_table(spark, data_dir, "candidates"), Lake(spark, base).quarantine(REJECTED_ROWS)
-    years = quarantine.replace(rejected_rows(raw), {year: {} for year in rows_per_year(raw)})
+    years = quarantine.replace(rejected_rows(raw), rows_per_year(raw))
     listed = {"row_id": "bigint", "batch_year": "bigint"} | text_types("nu_inscricao", "reject_reason")
     return conform(quarantine.read(years), listed | {"kept_row_id": "bigint"})

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Yearly jobs and stream increments repeat the same generated code; the default keeps only 100 classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a longer method. Splitting CSV lines into some eighty columns would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No job adds artifacts to its session, and a class loader of its own slows every compilation down.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression costs several round trips to the JVM each.

@@ -82,6 +82,10 @@ class Layout:
             for place, name in enumerate(self.names, 1)
         ]
 
+    def place_of(self, column: str) -> int | None:
+        """Which field, counted from 0, holds the column."""
+        return self.columns.index(column) if column in self.columns else None
+
     @property
     def missing_columns(self) -> list[str]:
         """The exam columns that the file lacks."""
@@ -140,8 +144,8 @@ class Delivery:
         split = derive(self.lines.where(self.is_record), _fields=self._by_separator(_fields))
         columns = {}
         for name in columns_of(self.layouts):
-            places = (layout.columns.index(name) if name in layout.columns else None for layout in self.layouts)
-            columns[name] = _unquoted(f"get(_fields, {self.per_file(places, 'int')})")
+            place = self.per_file((layout.place_of(name) for layout in self.layouts), "int")
+            columns[name] = f"nullif(get(_fields, {place}), '')"
         return self._with_origin(project(split, *LINE_ORDER, **columns))
 
     def malformed_lines(self) -> DataFrame:
@@ -160,10 +164,6 @@ def _per_file_summary(lines: DataFrame, **measures: str) -> list[Row]:
     return collect_at_most(summary, MAX_FILES, "files in a delivery")
 
 
-def _pattern(separator: str) -> str:
-    return rf"\x{{{ord(separator):x}}}"
-
-
 def _field_count(separator: str) -> str:
     """The number of fields in `line_text`, or null if a quote stays open."""
 
@@ -179,21 +179,13 @@ def _field_count(separator: str) -> str:
 
 
 def _fields(separator: str) -> str:
-    """The fields of a record, still in their quotes. Most lines have none and take the plain split."""
-    pattern = _pattern(separator)
+    """The fields of a record, without their enclosing quotes. Most lines have none and take the plain split."""
+    pattern = rf"\x{{{ord(separator):x}}}"
     field = f'((?:[^"{pattern}]++|{_QUOTED_SPAN})*+){pattern}'
-    plain = separator if separator.isalnum() else f"\\{separator}"
-    return (
-        f"""if(contains(line_text, '"'), regexp_extract_all(line_text || {literal(separator)}, {literal(field)}),"""
-        f" split(line_text, {literal(plain)}))"
-    )
-
-
-def _unquoted(field: str) -> str:
-    return (
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') AND endswith({field}, '"')"""
-        f""" THEN replace(substr({field}, 2, length({field}) - 2), '""', '"') ELSE {field} END"""
-    )
+    as_written = f"regexp_extract_all(line_text || {literal(separator)}, {literal(field)})"
+    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    plain = literal(separator if separator.isalnum() else f"\\{separator}")
+    return f"""if(contains(line_text, '"'), transform({as_written}, field -> {unquoted}), split(line_text, {plain}))"""
 
 
 def read_files(spark: SparkSession, files: Sequence[CsvFile]) -> Delivery:
@@ -224,12 +216,13 @@ def read_files(spark: SparkSession, files: Sequence[CsvFile]) -> Delivery:
         "value",
         uri="_metadata.file_path",
         start="_metadata.file_block_start",
-        counter=f"monotonically_increasing_id() & {2**_COUNTER_BITS - 1}",
     )
     decoders = " ".join(f"WHEN {literal(charset)} THEN {decoder}" for charset, decoder in _DECODERS.items())
+    # The counter also keeps Spark from pushing filters through this step, which would decode each line many times.
+    counter = f"(monotonically_increasing_id() & {2**_COUNTER_BITS - 1})"
     lines = derive(
         scanned.join(F.broadcast(known), "uri"),
-        row_id=f"shiftleft(first_block + start DIV {step}, {_COUNTER_BITS}) + counter",
+        row_id=f"shiftleft(first_block + start DIV {step}, {_COUNTER_BITS}) + {counter}",
         line_text=f"CASE charset {decoders} END",
     )
     return _without_headers(layouts, lines)

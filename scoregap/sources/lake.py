@@ -10,12 +10,13 @@ One job at a time may write to a year.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoregap.functions.text import ddl, one_of
@@ -41,10 +42,17 @@ class UnfinishedYearsError(RuntimeError):
     """A job needs years that an earlier job has not finished."""
 
 
+def collect_years(yearly: DataFrame) -> list[Row]:
+    """Fetch a table of one row per batch year, in order."""
+    rows = collect_at_most(yearly, MAX_YEARS, "batch years")
+    if any(row.batch_year is None for row in rows):
+        raise ValueError("every row needs a batch_year")
+    return sorted(rows, key=lambda row: row.batch_year)
+
+
 def rows_per_year(frame: DataFrame) -> dict[int, int]:
     """The batch years that occur in a table, in order, with their row counts."""
-    counts = aggregate(frame, ["batch_year"], rows="count(*)")
-    return dict(sorted(collect_at_most(counts, MAX_YEARS, "batch years")))
+    return dict(collect_years(aggregate(frame, ["batch_year"], rows="count(*)")))
 
 
 @dataclass(frozen=True)
@@ -104,8 +112,10 @@ class YearTable:
         reader = self.spark.read.schema(ddl(merged)).option("basePath", self.folder)
         return reader.parquet(*map(self.year_folder, receipts))
 
-    def replace(self, frame: DataFrame, years: Mapping[int, dict[str, Any]]) -> dict[int, Receipt]:
-        """Make the frame's rows the whole content of `years`, whose values go on their receipts as facts.
+    def replace(
+        self, frame: DataFrame, years: Collection[int], facts: Mapping[int, dict[str, Any]] | None = None
+    ) -> dict[int, Receipt]:
+        """Make the frame's rows the whole content of `years`, and note each year's `facts` on its receipt.
 
         Other years are left alone, even if the frame has rows for them. A year without rows is emptied. The old
         rows stay in place until all new ones are written, so the frame may be derived from them.
@@ -119,11 +129,11 @@ class YearTable:
         writer.mode("overwrite").partitionBy("batch_year").parquet(self.folder)
 
         row_counts, types, receipts = written.get, dict(frame.dtypes), {}
-        for year, facts in years.items():
-            receipts[year] = Receipt(uuid.uuid4().hex, row_counts[str(year)], types, facts)
+        for year in years:
+            receipts[year] = Receipt(uuid.uuid4().hex, row_counts[str(year)], types, (facts or {}).get(year, {}))
             if receipts[year].rows == 0:
                 nothing = local_table(self.spark, [], types).drop("batch_year")
-                nothing.write.parquet(self.year_folder(year), "overwrite")
+                nothing.write.mode("overwrite").parquet(self.year_folder(year))
             self._files.write_note(f"{_YEAR_PREFIX}{year}/{_RECEIPT}", json.dumps(asdict(receipts[year])))
         return receipts
 
@@ -145,7 +155,9 @@ class NamedTables:
 
     def replace(self, name: str, frame: DataFrame) -> DataFrame:
         """Store the frame, in its order, and return the stored table."""
-        frame.write.parquet(f"{self.folder}/{name}", "overwrite")
+        if not re.fullmatch(r"[^\W_]\w*", name):
+            raise ValueError(f"a table name is letters, digits and underscores, not {name!r}")
+        frame.write.mode("overwrite").parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(frame.schema).parquet(f"{self.folder}/{name}")
 
     def register(self, *names: str) -> None:

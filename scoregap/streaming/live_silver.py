@@ -116,7 +116,7 @@ class LiveSilver:
         years = rows_per_year(self.changes(increments))
         earlier = {year: receipt.facts for year, receipt in self.lake.silver.receipts(years).items()}
         facts = {year: earlier.get(year, {}) | {self._folded_fact: increments[-1]} for year in years}
-        self.lake.silver.replace(self.read(), facts)
+        self.lake.silver.replace(self.read(), years, facts)
         # The receipts tell at once what has been folded; the note still tells after those years are reloaded.
         self._files.write_note(f"{_FOLDED}{increments[-1]}", "")
         return list(years)

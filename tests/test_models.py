@@ -141,7 +141,7 @@ def test_clusters_are_settled_and_tighter_than_score_quintiles(spark, folders, c
     [
         ([500.1] * 3, [1, 1, 1]),
         ([500.3, 500.1, 500.2, 500.1], [3, 1, 2, 1]),
-        ([500.1] * 300 + [500.2, 500.3, -7, 1e12], [2] * 300 + [3, 4, 1, 5]),
+        ([500.1] * 300 + [500.2, 500.3, -7, 1e308], [2] * 300 + [3, 4, 1, 5]),
     ],
 )
 def test_there_are_as_many_clusters_as_the_distinct_scores_allow(spark, scores, numbers):

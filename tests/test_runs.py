@@ -106,7 +106,7 @@ def test_a_failed_write_leaves_the_old_year_in_place(spark, lake):
     before = lake.bronze.receipts()
     poisoned = derive(lake.bronze.read(), q006="if(row_id = 5, raise_error('on purpose'), 'B')")
     with pytest.raises(Exception, match="on purpose"):
-        lake.bronze.replace(poisoned, {year: {} for year in before})
+        lake.bronze.replace(poisoned, list(before))
     assert lake.bronze.receipts() == before
     assert sorted_rows(lake.bronze.read(), "row_id", "q006") == [(row["row_id"], row["q006"]) for row in DELIVERY]
 
@@ -173,7 +173,7 @@ def test_late_results_merge_the_same_however_often_and_in_whatever_order(spark,
 
     load_years(lake, frame(spark, [row | {"released_at": datetime(2025, 1, 1)} for row in DELIVERY]), "first")
     untouched = stored_files(lake.silver.year_folder(2021))
-    for delivery in (newer, newer + newer, older):
+    for delivery in (newer, older + older, newer + newer):
         steps.merge_late_results(lake, frame(spark, delivery))
         merged = sorted_rows(lake.silver.read([2022, 2030]), "nota_matematica", "merge_action")
         assert merged == [(111, "updated"), (333, "inserted"), (444, "inserted"), (700, "kept")]
