@@ -10,7 +10,7 @@ from scoregap.codes import LEGACY_SCHOOL_TYPES
 from scoregap.layers.gold import MAIN_TABLES
 from scoregap.operators.frames import MissingColumnsError
 from scoregap.plans import runs, steps
-from scoregap.reports.catalog import REPORTS, publish_report
+from scoregap.reports.catalog import GOLD_REPORTS, REPORTS, publish_report
 from scoregap.session import build_session
 from scoregap.sources import synthetic
 from scoregap.sources.delimited import CsvFile
@@ -21,6 +21,7 @@ from scoregap.streaming.live_silver import LiveSilver
 log = logging.getLogger(__name__)
 
 _SYNTHETIC_YEARS = (2021, 2022, 2023)
+_SILVER_STREAMS = (jobs.CANDIDATES_STREAM, jobs.LATE_RESULTS_STREAM)
 _SHOWN_ROWS = 50
 _CSV_USAGE = "YEAR PATH [SEPARATOR [CHARSET]]"
 
@@ -43,7 +44,15 @@ def _states(lake: Lake, args: argparse.Namespace) -> DataFrame | None:
     return lake.spark.read.parquet(args.states) if args.states else None
 
 
+def _require_folded(lake: Lake, own_stream: str | None = None) -> None:
+    """Rows that a stream has taken in reach the lake's Silver only when folded, so other jobs would miss them."""
+    for stream in _SILVER_STREAMS:
+        if stream != own_stream and LiveSilver(lake, stream).increments():
+            raise UnfinishedYearsError(f"Silver lacks streamed rows: stop the stream and run 'fold {stream}' first")
+
+
 def _run(lake: Lake, args: argparse.Namespace) -> None:
+    _require_folded(lake)
     rules = runs.Rules(
         states=_states(lake, args),
         school_types=LEGACY_SCHOOL_TYPES if args.legacy_school_codes else None,
@@ -61,16 +70,20 @@ def _run(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _reload(lake: Lake, args: argparse.Namespace) -> None:
+    _require_folded(lake)
     runs.load_years(lake, lake.spark.read.parquet(args.table), args.table, _states(lake, args))
     _show_all(steps.refresh_gold(lake))
 
 
 def _merge_late(lake: Lake, args: argparse.Namespace) -> None:
+    _require_folded(lake)
     steps.merge_late_results(lake, lake.spark.read.parquet(args.table), _states(lake, args))
     _show_all(steps.refresh_gold(lake))
 
 
 def _follow(lake: Lake, args: argparse.Namespace) -> None:
+    if args.stream in _SILVER_STREAMS:
+        _require_folded(lake, args.stream)
     arriving = jobs.read_inbox(lake.spark, args.inbox, args.max_bytes)
     if args.stream == jobs.CANDIDATES_STREAM:
         writer = jobs.follow_candidates(arriving, lake, _states(lake, args), list(MAIN_TABLES))
@@ -89,6 +102,8 @@ def _fold(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _report(lake: Lake, args: argparse.Namespace) -> None:
+    if not set(args.names) <= set(GOLD_REPORTS):
+        _require_folded(lake)
     _show_all({name: publish_report(lake, name) for name in args.names})
 
 
@@ -96,6 +111,7 @@ def _sql(lake: Lake, args: argparse.Namespace) -> None:
     lake.gold.register()
     lake.reports.register()
     try:
+        _require_folded(lake)
         steps.complete_silver(lake).createOrReplaceTempView("silver")
     except UnfinishedYearsError as problem:
         log.warning("only Gold and the reports can be queried: %s", problem)
@@ -132,13 +148,12 @@ def _parser() -> argparse.ArgumentParser:
     command("reload", _reload, "replace reissued years and refresh Gold").add_argument("table", metavar="PARQUET")
     command("merge-late", _merge_late, "apply late results and refresh Gold").add_argument("table", metavar="PARQUET")
 
-    silver_streams = [jobs.CANDIDATES_STREAM, jobs.LATE_RESULTS_STREAM]
     follow = command("follow", _follow, "take in the files that have arrived in a folder")
-    follow.add_argument("stream", choices=[*silver_streams, jobs.BRONZE_STREAM, jobs.DAILY_INTAKE])
+    follow.add_argument("stream", choices=[*_SILVER_STREAMS, jobs.BRONZE_STREAM, jobs.DAILY_INTAKE])
     follow.add_argument("inbox")
     follow.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, as in '5 minutes'")
     follow.add_argument("--max-bytes", type=int, help="the size of an increment")
-    command("fold", _fold, "merge a stopped stream's rows into Silver").add_argument("stream", choices=silver_streams)
+    command("fold", _fold, "merge a stopped stream's rows into Silver").add_argument("stream", choices=_SILVER_STREAMS)
 
     report = command("report", _report, "draw reports from the stored layers and store them")
     report.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help=", ".join(REPORTS))

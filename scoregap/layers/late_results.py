@@ -11,7 +11,9 @@ from scoregap.schema import REGISTRATION
 
 # Which row stands for a registration: any late result before the first delivery, then the latest release, then
 # the highest message number. The order of arrival plays no part.
-PRECEDENCE = ("merge_action = 'kept'", "released_at DESC NULLS LAST", "row_id DESC")
+LATE_RESULTS_FIRST = "merge_action = 'kept'"
+NEWEST_FIRST = ("released_at DESC NULLS LAST", "row_id DESC")
+PRECEDENCE = (LATE_RESULTS_FIRST, *NEWEST_FIRST)
 
 SAME_REGISTRATION = per_key(REGISTRATION)
 
@@ -30,7 +32,7 @@ def unusable_results(late_raw: DataFrame) -> DataFrame:
 
 def latest_results(late_raw: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """Each registration's latest usable result as a Silver row, marked as 'inserted' until it meets another."""
-    latest = silver.clean(late_raw.where("nu_inscricao IS NOT NULL"), states, order=PRECEDENCE[1:])
+    latest = silver.clean(late_raw.where("nu_inscricao IS NOT NULL"), states, order=NEWEST_FIRST)
     return derive(latest, merge_action="'inserted'")
 
 

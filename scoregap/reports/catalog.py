@@ -29,7 +29,7 @@ def _of_gold(table: str, transform: Transform) -> Report:
     return lambda lake: transform(lake.gold.read(table))
 
 
-REPORTS: dict[str, Report] = {
+GOLD_REPORTS: dict[str, Report] = {
     "income_ranking": _of_gold(gold.INCOME_TABLE, rankings.rank_income_bands),
     "income_gap_by_subject": _of_gold(gold.INCOME_TABLE, rankings.subject_income_gaps),
     "state_gap_ranking": _of_gold(gold.STATE_TABLE, rankings.rank_states),
@@ -38,6 +38,10 @@ REPORTS: dict[str, Report] = {
     "chart_top_states": _of_gold(gold.STATE_TABLE, charts.top_states),
     "chart_gap_series": _of_gold(gold.YEARLY_TABLE, charts.gap_series),
     "income_headline_gap": _of_gold(gold.INCOME_TABLE, charts.headline_gap),
+}
+
+REPORTS: dict[str, Report] = {
+    **GOLD_REPORTS,
     "layer_summary": reconciliation.count_stored_rows,
     "control_totals": reconciliation.control_totals,
     "retention_stats": _of_bronze(retention.yearly_retention),

@@ -9,11 +9,19 @@ from scoregap.layers.gold import INCOME_TABLE, STATE_TABLE, YEARLY_TABLE
 from scoregap.operators.frames import derive, in_report_order, project, select_prefixed
 from scoregap.plans import builds
 
+# Column names of the state ranking in its earlier form.
+_EARLIER_NAMES = {
+    "ranking_nacional": "ranking_gap_nacional",
+    "ranking_regional": "ranking_gap_na_regiao",
+    "gap_medio_regiao": "gap_medio_da_regiao",
+}
 
-def rank_income_bands(income_table: DataFrame, alphabetical: bool = False) -> DataFrame:
+
+def rank_income_bands(income_table: DataFrame, alphabetical: bool = False, brief: bool = False) -> DataFrame:
     """Each band's rank, its step from the band before, its distance from the first, and its share of participants.
 
-    Bands follow each other by income, or by label if `alphabetical`. The unlabelled band comes last.
+    Bands follow each other by income, or by label if `alphabetical`. The unlabelled band comes last. The `brief`
+    form has no participants, and calls the distance `gap_vs_baixa_renda`.
     """
     order = "faixa_renda" if alphabetical else band_order("faixa_renda")
     everyone = windows.group_sum("qtd_participantes")
@@ -27,13 +35,17 @@ def rank_income_bands(income_table: DataFrame, alphabetical: bool = False) -> Da
         gap_vs_faixa_mais_baixa=round_half_away(windows.change_from_baseline("nota_media_geral", order), 2),
         pct_do_total_participantes=round_half_away("100 * qtd_participantes", divisor=everyone),
     )
+    if brief:
+        ranked = ranked.drop("qtd_participantes", "pct_do_total_participantes")
+        ranked = ranked.withColumnRenamed("gap_vs_faixa_mais_baixa", "gap_vs_baixa_renda")
     return in_report_order(ranked, order)
 
 
-def rank_states(state_table: DataFrame, digits: int = 1) -> DataFrame:
+def rank_states(state_table: DataFrame, digits: int = 1, brief: bool = False) -> DataFrame:
     """Each state's rank by gap, nationally and in its region, and how it compares with the mean gaps.
 
-    Means weigh all states with a gap equally, and are rounded to `digits` decimals, halves away from zero.
+    Means weigh all states with a gap equally, and are rounded to `digits` decimals, halves away from zero. The
+    `brief` form leaves out the comparison with the national mean.
     """
     gap = tenths("gap_privada_publica")
     regional_sum, regional_states = windows.group_sum(gap, ["regiao"]), windows.group_count(gap, ["regiao"])
@@ -50,7 +62,7 @@ def rank_states(state_table: DataFrame, digits: int = 1) -> DataFrame:
         gap_medio_regiao=round_half_away(regional_sum, digits, divisor=f"10 * {regional_states}"),
         desvio_vs_media_nacional=round_half_away(f"{gap} * {states} - {national_sum}", digits, f"10 * {states}"),
     )
-    return in_report_order(ranked, "ranking_nacional", "uf")
+    return in_report_order(ranked.drop("desvio_vs_media_nacional") if brief else ranked, "ranking_nacional", "uf")
 
 
 def gap_trend(yearly_table: DataFrame) -> DataFrame:
@@ -103,8 +115,9 @@ def state_gap_ranking(spark: SparkSession, data_dir: str, base: str | None = Non
 
 
 def state_gap_ranking_two_decimals(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Like `state_gap_ranking`, with the mean gaps to two decimals."""
-    return rank_states(_named(builds.gold_school_gap(spark, data_dir, base), STATE_TABLE), digits=2)
+    """`state_gap_ranking` in its earlier form, with the mean gaps to two decimals and longer column names."""
+    ranked = rank_states(_named(builds.gold_school_gap(spark, data_dir, base), STATE_TABLE), digits=2)
+    return ranked.withColumnsRenamed(_EARLIER_NAMES)
 
 
 def yearly_gap_trend(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:

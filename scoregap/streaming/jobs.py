@@ -88,10 +88,12 @@ def follow_candidates(
 ) -> DataStreamWriter:
     """Keep `LiveSilver(lake, CANDIDATES_STREAM)` and the named Gold tables current as candidates arrive.
 
-    A registration counts once, through its usable row with the lowest `row_id`, whenever that row comes.
+    A registration counts once, through its usable row with the lowest `row_id`, whenever that row comes. A late
+    result that has been merged into the lake stays in force.
     """
+    precedence = [late_results.LATE_RESULTS_FIRST, "row_id"]
     return _keep_current(
-        raw_stream, lake, CANDIDATES_STREAM, lambda raw: silver.clean(raw, states), ["row_id"], gold_tables
+        raw_stream, lake, CANDIDATES_STREAM, lambda raw: silver.clean(raw, states), precedence, gold_tables
     )
 
 

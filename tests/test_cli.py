@@ -47,8 +47,12 @@ def test_corrections_reach_gold(command, lake, tmp_path):
     assert public_means() == {2021: 400, 2022: 300}
     command("follow", "late_results", table("inbox", candidate(2, 2022, 500)))
     assert public_means() == {2021: 400, 2022: 400}
+    with pytest.raises(SystemExit, match="fold late_results"):
+        command("merge-late", tmp_path / "late")
     assert "[2022]" in command("fold", "late_results")
     assert lake.silver.read().count() == 3
+    command("follow", "candidates", table("stragglers", candidate(2, 2022, 1) | {"row_id": 0}, candidate(3, 2022, 700)))
+    assert public_means() == {2021: 400, 2022: 500}
 
 
 @pytest.mark.parametrize("values", [["2021"], ["a.csv", "2021"], ["2021", "a.csv", ";;"], ["2021", "a.csv", ";", "x"]])

@@ -102,6 +102,8 @@ def test_income_ranking_follows_the_bands_or_the_alphabet(raw):
     by_label = rows_of(rankings.rank_income_bands(table, alphabetical=True), "faixa_renda", "gap_vs_faixa_mais_baixa")
     assert by_label[:2] == [("Alta renda", 0.0), ("Baixa renda", -212.0)]
     assert by_label[-1] == (None, -435.6)
+    brief = rankings.rank_income_bands(table, brief=True)
+    assert (brief.columns[-1], rows_of(brief)[4]) == ("gap_vs_baixa_renda", ("Alta renda", 675.6, 1, 87.6, 212.0))
 
 
 @pytest.fixture
@@ -123,6 +125,7 @@ def test_state_ranking_ties_nulls_and_rounds_halves_away(state_table):
         ("RS", 5, 1, None, None),
     ]
     assert rows_of(rankings.rank_states(state_table, digits=2), *columns)[0] == ("PI", 1, 1, 10.25, 0.05)
+    assert rankings.rank_states(state_table, brief=True).columns[-1] == "gap_medio_regiao"
 
 
 def test_the_top_states_split_a_tie_at_the_edge(state_table):
