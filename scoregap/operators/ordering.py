@@ -97,9 +97,8 @@ def number_at_random(
     `max_group_rows` is an upper bound on a group's size, and sets the number of blocks. `limit`, an expression
     that may use `group_rows`, keeps only that many rows of each group.
     """
-    bits = (max_group_rows // limits.ROWS_PER_TASK.get(frame.sparkSession)).bit_length()
+    bits = max(4, (max_group_rows // limits.ROWS_PER_TASK.get(frame.sparkSession)).bit_length())
     # On a single 64-bit input this hash is one-to-one, so distinct ids never tie.
     lot = f"xxhash64({seed}L, bigint({row_id}))"
-    blocks = {"_block": f"shiftright({lot}, {64 - bits})"} if bits else {}
-    shuffled = derive(frame, _lot=lot, **blocks)
-    return _running_count(shuffled, keys, "_lot", "1L", list(blocks), limit).drop("_lot", *blocks)
+    shuffled = derive(frame, _lot=lot, _block=f"shiftright({lot}, {64 - bits})")
+    return _running_count(shuffled, keys, "_lot", "1L", ["_block"], limit).drop("_lot", "_block")

@@ -4,8 +4,10 @@ A year's receipt names the version of the year it was built from. That is how la
 """
 
 import logging
+import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,6 +29,8 @@ log = logging.getLogger(__name__)
 MALFORMED_LINES = "malformed_lines"
 UNUSABLE_LATE_RESULTS = "late_results"
 
+_ROWS_PER_SMALL_FILE = 30_000
+
 
 def load_bronze(
     lake: Lake,
@@ -51,14 +55,22 @@ def load_bronze(
     years = sorted(hashes) if years is None else years
 
     facts = {year: {"source": source, "fingerprint": hashes.get(year), "order": ["row_id"]} for year in years}
-    if len(found) > 1 and sum(batch.row_count for batch in found) <= limits.ROWS_PER_TASK.get(lake.spark):
-        # A small delivery often comes as one block. Dealt out by year, it is written side by side, a file a year.
-        tasks = {year: number for number, year in enumerate(hashes)}
-        rows = rows.repartitionById(len(tasks), F.expr(mapped("batch_year", tasks)))
+    rows = _spread_if_small(rows, {batch.batch_year: batch.row_count for batch in found})
     lake.bronze.replace(bronze.with_audit(rows, source, hashes, ingested_at), _to_load(lake, facts, resume), facts)
     return years
 
 
+def _spread_if_small(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """A small delivery often comes as a single block. Deal it out evenly, so that each task writes part of one year."""
+    spark, total = rows.sparkSession, sum(sizes.values())
+    if not _ROWS_PER_SMALL_FILE < total <= limits.ROWS_PER_TASK.get(spark):
+        return rows
+    parts = {year: math.ceil(size / _ROWS_PER_SMALL_FILE) for year, size in sizes.items()}
+    last_part = dict(zip(parts, accumulate(parts.values()), strict=True))
+    task = f"{mapped('batch_year', last_part)} - 1 - pmod(hash(row_id), {mapped('batch_year', parts)})"
+    return rows.repartitionById(sum(parts.values()), F.expr(task))
+
+
 def load_csv_bronze(
     lake: Lake, delivery: Delivery, ingested_at: datetime | None = None, resume: bool = False
 ) -> list[int]:

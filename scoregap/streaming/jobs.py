@@ -73,10 +73,11 @@ def _keep_current(
         live.apply(increment, raw, clean, precedence)
         if not gold_tables:
             return
-        unfolded = live.increments()
-        change = totals.as_totals(live.changes([increment] if increment in unfolded else []), sign="sign")
-        if increment - 1 in unfolded:
-            change = summed(change, running.read(f"after_{increment - 1}"))
+        unfolded, earlier = live.increments(), f"after_{increment - 1}"
+        if increment - 1 in unfolded and earlier in running.names():
+            change = summed(running.read(earlier), totals.as_totals(live.changes([increment]), sign="sign"))
+        else:
+            change = totals.as_totals(live.changes(unfolded), sign="sign")
         so_far = running.replace(f"after_{increment}", totals.roll_up(change))
         publish_gold(lake, summed(refresh_totals(lake), so_far), gold_tables)
 

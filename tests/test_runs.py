@@ -14,6 +14,7 @@ from scoregap.plans.runs import Retention, Rules, load_years, run_layers
 from scoregap.quality import changes, gate, retention
 from scoregap.reports import rankings
 from scoregap.schema import RAW_TYPES
+from scoregap.sources import synthetic
 from scoregap.sources.lake import Lake, UnfinishedYearsError
 from tests.comparing import rows_of, sorted_rows, stored_files
 from tests.samples import candidate, frame, silver_of, write_tables
@@ -37,9 +38,8 @@ def rebuilt_gold(spark, rows: list[dict]) -> dict[str, list]:
     return {name: rows_of(build(silver_of(spark, rows))) for name, build in gold.MAIN_TABLES.items()}
 
 
-def test_a_second_run_stores_nothing_twice(spark, lake, configure):
-    for rows_per_task in (100, 1):
-        configure({limits.ROWS_PER_TASK.name: rows_per_task})
+def test_a_second_run_stores_nothing_twice(spark, lake):
+    for _ in range(2):
         result = run_layers(lake, frame(spark, DELIVERY), "first")
     assert result.retention == {2021: Retention(3, 2), 2022: Retention(2, 2), 2023: Retention(2, 2)}
     assert (result.retention[2021].percent, Retention(0, 0).percent) == (66.7, 0)
@@ -59,6 +59,19 @@ def test_missing_columns_stop_a_run_before_anything_is_written(spark, lake):
     assert not Path(lake.base).exists()
 
 
+def test_a_delivery_in_one_block_is_written_by_several_tasks(spark, lake):
+    steps.load_bronze(lake, synthetic.generate(spark, {2021: 10, 2022: 40_000}).coalesce(1), synthetic.SOURCE)
+    assert {year: receipt.rows for year, receipt in lake.bronze.receipts().items()} == {2021: 10, 2022: 40_000}
+    assert [len(lake.bronze.read([year]).inputFiles()) for year in (2021, 2022)] == [1, 2]
+
+
+def test_rows_need_a_batch_year_and_tables_a_plain_name(spark, lake):
+    with pytest.raises(ValueError, match="needs a batch_year"):
+        steps.load_bronze(lake, frame(spark, [*DELIVERY, candidate(8, batch_year=None)]), "first")
+    with pytest.raises(ValueError, match="table name"):
+        lake.gold.replace("..", spark.range(1))
+
+
 def test_bronze_audit_columns(spark, lake):
     def audit(rows):
         noon = datetime(2024, 5, 1, 9, tzinfo=timezone(timedelta(hours=-3)))

@@ -54,6 +54,12 @@ def test_silver_and_gold_are_current_after_every_increment(spark, lake, take_in,
         assert rows_of(lake.gold.read(gold.INCOME_TABLE)) == rows_of(gold.income_scores(expected))
 
 
+def test_gold_can_be_asked_for_when_a_stream_is_restarted(spark, lake, take_in):
+    take_in(lambda stream: jobs.follow_candidates(stream, lake), ROWS[:200])
+    take_in(lambda stream: jobs.follow_candidates(stream, lake, gold_tables=[gold.STATE_TABLE]), ROWS[200:])
+    assert rows_of(lake.gold.read(gold.STATE_TABLE)) == rows_of(gold.state_gaps(silver_of(spark, ROWS)))
+
+
 def test_a_group_disappears_when_its_only_row_is_replaced_even_across_a_crash(spark, lake, take_in, monkeypatch):
     def job(stream):
         return jobs.follow_candidates(stream, lake, gold_tables=list(gold.MAIN_TABLES))
