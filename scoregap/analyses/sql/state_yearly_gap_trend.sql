@@ -1,6 +1,7 @@
 WITH scored AS (SELECT *, maths AS score, uf AS part FROM (${cleaned_candidates}) WHERE regiao IS NOT NULL),
 gaps AS (
-    SELECT part AS uf, ano, qtd_participantes, gap_escola_privada_publica AS school_gap, gap_renda_alta_baixa AS income_gap
+    SELECT part AS uf, ano, qtd_participantes,
+        gap_escola_privada_publica AS school_gap, gap_renda_alta_baixa AS income_gap
     FROM (${cohort_gaps})
 )
 SELECT *,

@@ -1,3 +1,4 @@
+-- Part of a select list: a group's participants and rounded means.
 count(numero_inscricao) AS qtd_participantes,
 round_even(10 * sum(sciences) / count(*), 0) / 10 AS nota_media_ciencias_natureza,
 round_even(10 * sum(humanities) / count(*), 0) / 10 AS nota_media_ciencias_humanas,

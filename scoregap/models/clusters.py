@@ -102,6 +102,7 @@ def _squared_distance(centre: np.ndarray) -> str:
 def _assign(points: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
     """Add the index of the nearest centre as `name`, and the squared distance to it as `<name>_distance`."""
     distances = {f"_to_{index}": _squared_distance(centre) for index, centre in enumerate(centres)}
+    # `least` needs two arguments even if there is a single centre, and NaN is never the least.
     least = f"least({', '.join(distances)}, double('nan'))"
     choice = " ".join(f"WHEN {column} THEN {index}" for index, column in enumerate(distances))
     chosen = derive(derive(points, **distances), **{name: f"CASE {least} {choice} END", f"{name}_distance": least})
@@ -112,6 +113,7 @@ def _refine(
     points: DataFrame, centres: np.ndarray, clusters: int, tolerance: float
 ) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """Run Lloyd's algorithm until few candidates would move. Returns centres, and their clusters' means by index."""
+    # The previous pass's assignment. This pass measures how many candidates its cluster means would move.
     settled: tuple[np.ndarray, dict[int, np.ndarray]] | None = None
     for _ in range(_MAX_PASSES):
         assigned = _assign(points, centres, "cluster")
@@ -125,6 +127,7 @@ def _refine(
         settled = (centres, means) if len(means) == len(centres) else None
         centres = np.stack(list(means.values()))
         if len(centres) < clusters:
+            # A missing cluster starts again at the point that is farthest from all centres, if there is one.
             strays = _assign(points, centres, "cluster").where(f"cluster_distance > {_SAME_POINT}")
             if farthest := strays.orderBy(F.desc("cluster_distance"), "row_id").select(*SCORES).first():
                 centres, settled = np.vstack([centres, farthest]), None

@@ -10,7 +10,8 @@ from scoregap import limits
 from scoregap.operators.frames import aggregate, derive, project
 from scoregap.operators.staging import run_each, stage
 
-# Only this many of the commonest keys are salted. Any other holds a tiny share and is joined as it is.
+# The list of salted keys is broadcast, so it holds only this many of the commonest. Any other key has a tiny share
+# of the rows and is joined as it is.
 _MAX_SALTED_KEYS = 100_000
 
 
@@ -36,15 +37,14 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     some column, such as a row id.
     """
     tables = run_each(rows.sparkSession, stage, [lookup.table for lookup in lookups])
-    joined = rows
     for lookup, table in zip(lookups, tables, strict=True):
         if table.fits_broadcast():
-            joined = _left_join(joined, F.broadcast(table.frame), lookup.keys, lookup.condition)
+            rows = _left_join(rows, F.broadcast(table.frame), lookup.keys, lookup.condition)
         else:
-            joined = _salted_join(joined, table.frame, _frequent_keys(rows, table.frame, lookup), lookup)
+            rows = _salted_join(rows, table.frame, lookup)
         if lookup.count_column:
-            joined = joined.drop(lookup.count_column)
-    return joined
+            rows = rows.drop(lookup.count_column)
+    return rows
 
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: str = "true") -> DataFrame:
@@ -57,19 +57,20 @@ def _has_key(lookup: Lookup) -> str:
     return " AND ".join(f"{key} IS NOT NULL" for key in lookup.keys)
 
 
-def _frequent_keys(rows: DataFrame, table: DataFrame, lookup: Lookup) -> DataFrame:
+def _frequent_keys(counts: DataFrame, count: str, lookup: Lookup) -> DataFrame:
     """The keys whose rows are too many for one task, with the number of `_salts` that each needs."""
-    if lookup.count_column:
-        counts = project(table, *lookup.keys, _rows=lookup.count_column)
-    else:
-        counts = aggregate(rows, lookup.keys, _rows="count(*)")
-    needs = project(counts, *lookup.keys, _salts=f"ceil(_rows / {limits.ROWS_PER_TASK.get(rows.sparkSession)})")
+    needs = project(counts, *lookup.keys, _salts=f"ceil({count} / {limits.ROWS_PER_TASK.get(counts.sparkSession)})")
     commonest = needs.where(f"_salts > 1 AND {_has_key(lookup)}").orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS)
     return F.broadcast(stage(commonest).frame)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, frequent: DataFrame, lookup: Lookup) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, lookup: Lookup) -> DataFrame:
     """Split the rows of each frequent key over its salts, and repeat its table rows for each of them."""
+    if lookup.count_column:
+        frequent = _frequent_keys(table, lookup.count_column, lookup)
+    else:
+        rows = stage(rows).frame
+        frequent = _frequent_keys(aggregate(rows, lookup.keys, _rows="count(*)"), "_rows", lookup)
     hashed = _left_join(derive(rows, _salt="xxhash64(*)"), frequent, lookup.keys)
     # Rows with a null key would all meet in one task, though they match nothing, so they are scattered.
     salted = derive(hashed, _salt=f"if({_has_key(lookup)}, pmod(_salt, coalesce(_salts, 1)), _salt)").drop("_salts")

@@ -50,6 +50,10 @@ class Staged:
             return False
         return Files(spark, self.folder).total_bytes() <= limits.BROADCAST_BYTES.get(spark)
 
+    def for_join(self) -> DataFrame:
+        """The table, marked for broadcast if it fits."""
+        return F.broadcast(self.frame) if self.fits_broadcast() else self.frame
+
 
 def stage(frame: DataFrame) -> Staged:
     """Compute a table once for several readers. Unlike a cache, the result survives the loss of executors."""

@@ -1,3 +1,4 @@
+-- The income table with each band's place.
 SELECT *,
     list_position(['Baixa renda', 'Média-baixa renda', 'Média renda', 'Média-alta renda', 'Alta renda'], faixa_renda)
         ::BIGINT AS ordem_renda

@@ -14,6 +14,7 @@ import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -76,7 +77,10 @@ class YearTable:
         self.spark = spark
         self.folder = folder
         self.types = {"batch_year": "bigint", **(types or {})}
-        self._files = Files(spark, folder)
+
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.folder)
 
     def year_folder(self, year: int) -> str:
         """Where a year's rows are stored."""

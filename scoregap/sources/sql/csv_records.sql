@@ -1,7 +1,8 @@
 -- The archived records as raw rows, numbered in their order of delivery.
 WITH records AS (
     SELECT *,
-        map(names, [nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '') FOR field IN fields]) AS cell
+        map(names, [nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '') FOR field IN fields])
+            AS cell
     FROM (${csv_fields})
     WHERE is_record
 )

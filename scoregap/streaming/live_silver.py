@@ -13,6 +13,7 @@ from scoregap import limits
 from scoregap.functions.text import ddl, one_of
 from scoregap.layers.late_results import OUTCOME, SAME_REGISTRATION, with_merge_action
 from scoregap.operators.frames import conform, derive, local_table, project
+from scoregap.operators.staging import stage
 from scoregap.schema import FULL_SILVER_TYPES, REGISTRATION, SCORES, TOTALS_GROUPS
 from scoregap.sources.files import Files
 from scoregap.sources.lake import PARQUET_OPTIONS, Lake, rows_per_year
@@ -67,7 +68,7 @@ class LiveSilver:
         identity = [*REGISTRATION, "added_in"]
         replaced = project(changes.where("sign = -1"), **{f"replaced_{name}": name for name in identity})
         same = " AND ".join(f"{name} <=> replaced_{name}" for name in identity)
-        return self._versions(changes).join(replaced, F.expr(same), "left_anti").drop("added_in")
+        return self._versions(changes).join(stage(replaced).for_join(), F.expr(same), "left_anti").drop("added_in")
 
     def _rivals(self, raw: DataFrame) -> DataFrame:
         """The stored versions that raw rows may compete with, in the columns that precedence and Gold need.
@@ -89,10 +90,13 @@ class LiveSilver:
         """Store the changes that raw rows make. `clean` turns them into one Silver row per registration.
 
         Such a row stands if it comes before the stored one by `precedence`; a tie leaves the stored one. Applying
-        a finished increment again changes nothing.
+        the latest increment again changes nothing.
         """
-        if increment in self._marked(_FINISHED):
+        latest = max(self._marked(_FINISHED), default=-1)
+        if increment == latest:
             return
+        if increment != latest + 1:
+            raise RuntimeError(f"{self.folder} ends with increment {latest}, but the checkpoint is at {increment}")
         fresh = derive(with_merge_action(clean(raw)), added_in=f"{increment}L")
         # Each stored version beat those before it, so the best of them is the one that stands.
         contest = f"OVER ({SAME_REGISTRATION} ORDER BY {', '.join(precedence)}, added_in)"

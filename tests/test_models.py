@@ -195,6 +195,16 @@ def test_every_private_candidate_gets_a_partner_from_the_closest_pool(spark, fol
             assert public_score == pytest.approx(rows.overall_score[public])
 
 
+@both_deliveries
+def test_the_matched_gap_is_the_mean_difference_within_pairs(spark, folders, delivery):
+    pairs = to_pandas(matching.matched_candidate_pairs(spark, folders[delivery]))
+    differences = (pairs.private_score - pairs.public_score).groupby(pairs.ano)
+    years = to_pandas(matching.matched_school_gap(spark, folders[delivery])).set_index("ano")
+    assert dict(years.private_rows) == dict(differences.size())
+    assert dict(years.matched_rows) == dict(differences.count())
+    assert dict(years.matched_gap) == pytest.approx(dict(differences.mean()), nan_ok=True)
+
+
 def test_matching_recovers_a_school_effect_that_income_hides(spark):
     random, rows = np.random.default_rng(1), []
     for row_id in range(3000):

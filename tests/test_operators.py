@@ -50,7 +50,7 @@ def test_lookups_keep_every_row_once(spark, either_join):
 
 @pytest.mark.parametrize("limit", [limits.BROADCAST_ROWS.name, limits.BROADCAST_BYTES.name])
 def test_a_hot_key_and_null_keys_are_spread_when_the_table_is_too_large_to_broadcast(spark, configure, limit):
-    configure({limit: 1, limits.ROWS_PER_TASK.name: 50, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({limit: 0, limits.ROWS_PER_TASK.name: 50, "spark.sql.autoBroadcastJoinThreshold": -1})
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(0, 30_000, 1, 1).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     joined = attach(rows, Lookup(spark.range(30_000).selectExpr("id AS key", "-id AS value"), ["key"]))

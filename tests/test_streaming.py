@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scoregap import limits
-from scoregap.layers import gold, late_results
+from scoregap.layers import gold, late_results, silver
 from scoregap.operators.staging import stage
 from scoregap.plans import steps
 from scoregap.plans.runs import load_years
@@ -60,6 +60,11 @@ def test_gold_can_be_asked_for_when_a_stream_is_restarted(spark, lake, take_in):
     assert rows_of(lake.gold.read(gold.STATE_TABLE)) == rows_of(gold.state_gaps(silver_of(spark, ROWS)))
 
 
+def test_increments_from_another_checkpoint_are_refused(spark, lake):
+    with pytest.raises(RuntimeError, match="checkpoint is at 5"):
+        LiveSilver(lake, jobs.CANDIDATES_STREAM).apply(5, frame(spark, ROWS), silver.clean, ["row_id"])
+
+
 def test_a_group_disappears_when_its_only_row_is_replaced_even_across_a_crash(spark, lake, take_in, monkeypatch):
     def job(stream):
         return jobs.follow_candidates(stream, lake, gold_tables=list(gold.MAIN_TABLES))
