@@ -6,14 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoregap.analyses.census import network_gaps
 from scoregap.codes import LEGACY_SCHOOL_TYPES
 from scoregap.layers.gold import MAIN_TABLES
 from scoregap.operators.frames import MissingColumnsError
 from scoregap.plans import runs, steps
+from scoregap.quality.profiles import audit_files
 from scoregap.reports.catalog import GOLD_REPORTS, REPORTS, publish_report
 from scoregap.session import build_session
 from scoregap.sources import synthetic
-from scoregap.sources.delimited import CsvFile
+from scoregap.sources.delimited import CsvFile, read_files
 from scoregap.sources.lake import Lake, UnfinishedYearsError
 from scoregap.streaming import jobs
 from scoregap.streaming.live_silver import LiveSilver
@@ -51,6 +53,10 @@ def _require_folded(lake: Lake, own_stream: str | None = None) -> None:
             raise UnfinishedYearsError(f"Silver lacks streamed rows: stop the stream and run 'fold {stream}' first")
 
 
+def _audit(lake: Lake, args: argparse.Namespace) -> None:
+    _store_and_show(lake, "csv_file_audit", audit_files(read_files(lake.spark, args.csv)))
+
+
 def _run(lake: Lake, args: argparse.Namespace) -> None:
     _require_folded(lake)
     rules = runs.Rules(
@@ -107,6 +113,12 @@ def _report(lake: Lake, args: argparse.Namespace) -> None:
     _show_all({name: publish_report(lake, name) for name in args.names})
 
 
+def _census(lake: Lake, args: argparse.Namespace) -> None:
+    _require_folded(lake)
+    gaps = network_gaps(steps.complete_silver(lake), lake.spark.read.parquet(args.table))
+    _store_and_show(lake, "census_network_gaps", gaps)
+
+
 def _sql(lake: Lake, args: argparse.Namespace) -> None:
     lake.gold.register()
     lake.reports.register()
@@ -118,6 +130,10 @@ def _sql(lake: Lake, args: argparse.Namespace) -> None:
     lake.spark.sql(args.query).show(_SHOWN_ROWS, truncate=False)
 
 
+def _store_and_show(lake: Lake, name: str, report: DataFrame) -> None:
+    _show_all({name: lake.reports.replace(name, report)})
+
+
 def _show_all(tables: dict[str, DataFrame]) -> None:
     for name, table in tables.items():
         print(name)
@@ -135,6 +151,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
+    audit = command("audit", _audit, "check CSV files for missing columns and malformed lines, without loading them")
+    audit.add_argument("--csv", nargs="+", action=_AddCsvFile, required=True, help=f"{_CSV_USAGE}, once per file")
+
     run = command("run", _run, "take a delivery through Bronze and Silver to Gold")
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--table", metavar="PARQUET", help="raw rows with row_id and batch_year")
@@ -157,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, "draw reports from the stored layers and store them")
     report.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    census = command("census", _census, "compare school networks by the returns of a school census")
+    census.add_argument("table", metavar="PARQUET")
     command("sql", _sql, "query Silver, Gold and the reports by name").add_argument("query")
     return parser
 

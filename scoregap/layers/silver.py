@@ -26,8 +26,8 @@ FLAW = (
 )
 
 
-def _with_types(raw: DataFrame, scores: Mapping[str, str]) -> DataFrame:
-    values = {name: parse_whole(name) for name in RAW_CODES} | dict(scores)
+def _with_types(raw: DataFrame, parsed: Mapping[str, str]) -> DataFrame:
+    values = {name: parse_whole(name) for name in RAW_CODES} | dict(parsed)
     columns = {SILVER_NAMES.get(name.lower(), name): values.get(name.lower(), quoted(name)) for name in raw.columns}
     return project(raw, **columns)
 
@@ -42,7 +42,8 @@ def usable_rows(raw: DataFrame) -> DataFrame:
     """The parsed rows that have five scores and a valid essay, repeats included. Scores get no range check."""
     require_columns(raw, EXAM_COLUMNS)
     # The filter has checked the text, so a bare cast is enough, and only for the scores that a query reads.
-    return _with_types(raw.where(IS_USABLE), {name: f"try_cast({name} AS DOUBLE)" for name in RAW_SCORES})
+    checked = {name: f"try_cast({name} AS DOUBLE)" for name in RAW_SCORES}
+    return _with_types(raw.where(IS_USABLE), checked | {"tp_status_redacao": f"{VALID_ESSAY_STATUS}L"})
 
 
 def label(

@@ -6,7 +6,7 @@ A year's receipt names the version of the year it was built from. That is how la
 import logging
 import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from itertools import accumulate
 from typing import Any
 
@@ -54,9 +54,14 @@ def load_bronze(
     hashes = {batch.batch_year: batch.content_hash for batch in found}
     years = sorted(hashes) if years is None else years
 
-    facts = {year: {"source": source, "fingerprint": hashes.get(year), "order": ["row_id"]} for year in years}
+    moment = ingested_at or datetime.now(UTC)
+    stamp = {"_source": source, "_ingested_at": bronze.ingestion_time(moment)}
+    facts = {
+        year: {"content": [source, digest], "order": ["row_id"], "audit": stamp | {"_file_hash": digest}}
+        for year, digest in ((year, hashes.get(year)) for year in years)
+    }
     rows = _spread_if_small(rows, {batch.batch_year: batch.row_count for batch in found})
-    lake.bronze.replace(bronze.with_audit(rows, source, hashes, ingested_at), _to_load(lake, facts, resume), facts)
+    lake.bronze.replace(bronze.with_audit(rows, source, hashes, moment), _to_load(lake, facts, resume), facts)
     return years
 
 
@@ -93,9 +98,10 @@ def load_csv_bronze(
         files = [file for file in zip(delivery.layouts, hashes, strict=True) if file[0].batch_year == year]
         own_columns = columns_of(layout for layout, _ in files if not layout.missing_columns)
         facts[year] = {
-            "files": [[layout.name, layout.separator, content_hash] for layout, content_hash in files],
+            "content": [[layout.name, layout.separator, content_hash] for layout, content_hash in files],
             "columns": ["batch_year", *LINE_ORDER, *own_columns, *AUDIT_COLUMNS],
             "order": list(LINE_ORDER),
+            "audit": {},
         }
     pending = _to_load(lake, facts, resume)
     lake.quarantine(MALFORMED_LINES).replace(delivery.malformed_lines(), pending)
@@ -104,8 +110,8 @@ def load_csv_bronze(
 
 
 def _to_load(lake: Lake, facts: dict[int, dict[str, Any]], resume: bool) -> list[int]:
-    stored = {year: receipt.facts for year, receipt in lake.bronze.receipts(facts).items()} if resume else {}
-    return [year for year in facts if stored.get(year) != facts[year]]
+    stored = lake.bronze.receipts(facts) if resume else {}
+    return [year for year in facts if year not in stored or stored[year].facts["content"] != facts[year]["content"]]
 
 
 def outdated_years(upstream: YearTable, table: YearTable, years: Iterable[int] | None = None) -> dict[int, Receipt]:
@@ -133,7 +139,9 @@ def build_silver(
         if "columns" in source.facts:
             rows = rows.selectExpr(*map(quoted, source.facts["columns"]))
         cleaned = silver.clean(rows, states, school_types, source.facts["order"])
-        lake.silver.replace(cleaned, [year], {year: {"built_from": source.version}})
+        # Audit values that hold for the whole year are set afresh, so they are neither read nor shuffled.
+        audit = {name: f"string({literal(value)})" for name, value in source.facts["audit"].items()}
+        lake.silver.replace(derive(cleaned, **audit), [year], {year: {"built_from": source.version}})
 
     run_each(lake.spark, build, sources)
 

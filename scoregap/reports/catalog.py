@@ -12,6 +12,7 @@ from scoregap.quality import gate, profiles, reconciliation, retention
 from scoregap.reports import charts, rankings
 from scoregap.schema import SCORES
 from scoregap.sources.lake import Lake
+from scoregap.sources.tables import built_in_states
 
 Transform = Callable[[DataFrame], DataFrame]
 Report = Callable[[Lake], DataFrame]
@@ -21,6 +22,10 @@ def _of_bronze(transform: Transform) -> Report:
     return lambda lake: transform(bronze.accepted(lake.bronze.read()))
 
 
+def _with_states(transform: Callable[[DataFrame, DataFrame], DataFrame]) -> Transform:
+    return lambda rows: transform(rows, built_in_states(rows.sparkSession))
+
+
 def _of_silver(transform: Transform) -> Report:
     return lambda lake: transform(complete_silver(lake))
 
@@ -48,6 +53,8 @@ REPORTS: dict[str, Report] = {
     "retention_by_group": _of_bronze(retention.group_retention),
     "silver_rejects": _of_bronze(retention.rejected_rows),
     "duplicate_registrations": _of_bronze(profiles.repeated_ids),
+    "code_drift": _of_bronze(_with_states(profiles.code_frequencies)),
+    "approx_distinct_counts": _of_bronze(_with_states(estimates.sketched_distinct_counts)),
     "raw_column_profile": _of_bronze(profiles.text_column_profile),
     gate.REPORT_TABLE: _of_silver(gate.rule_report),
     "regional_indicators": _of_silver(gold.regional_scores),

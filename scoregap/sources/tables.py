@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoregap.codes import REGIONS
+from scoregap.operators.frames import local_table
+from scoregap.schema import text_types
 from scoregap.sources.files import Files
 
 _SMALL_LIST_BYTES = 2**20
@@ -18,3 +21,9 @@ def read_states(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{data_dir}/states.parquet"
     states = spark.read.schema("uf string, regiao string").parquet(path)
     return F.broadcast(states) if Files(spark, path).total_bytes() <= _SMALL_LIST_BYTES else states
+
+
+def built_in_states(spark: SparkSession) -> DataFrame:
+    """The built-in list of 27 states, in the shape that `read_states` gives."""
+    pairs = [(state, region) for region, states in REGIONS.items() for state in states]
+    return F.broadcast(local_table(spark, pairs, text_types("uf", "regiao")))

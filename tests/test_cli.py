@@ -39,6 +39,8 @@ def test_corrections_reach_gold(command, lake, tmp_path):
 
     (tmp_path / "a.csv").write_text(as_csv([candidate(1, 2021, 100)]))
     (tmp_path / "b.csv").write_text(as_csv([candidate(1, 2022, 200)], separator=","))
+    command("audit", "--csv", 2021, tmp_path / "a.csv", "--csv", 2022, tmp_path / "b.csv")
+    assert dict(rows_of(lake.reports.read("csv_file_audit"), "batch_year", "is_usable")) == {2021: True, 2022: False}
     command("run", "--csv", 2021, tmp_path / "a.csv", "--csv", 2022, tmp_path / "b.csv", ",", "UTF-8")
     assert public_means() == {2021: 100, 2022: 200}
     command("reload", table("reissue", candidate(1, 2022, 300)))
@@ -76,3 +78,4 @@ def test_every_report_can_be_drawn_from_a_stored_lake(spark, command, lake, fold
     command("run", "--table", f"{folders['awkward']}/candidates.parquet")
     sizes = run_each(spark, lambda name: publish_report(lake, name).count(), REPORTS, at_once=4)
     assert all(sizes) and lake.reports.names() == sorted(REPORTS)
+    assert "gap_to_private" in command("census", f"{folders['awkward']}/school_census.parquet")

@@ -13,7 +13,7 @@ from scoregap.plans import steps
 from scoregap.plans.runs import Retention, Rules, load_years, run_layers
 from scoregap.quality import changes, gate, retention
 from scoregap.reports import rankings
-from scoregap.schema import RAW_TYPES
+from scoregap.schema import AUDIT_COLUMNS, RAW_TYPES
 from scoregap.sources import synthetic
 from scoregap.sources.lake import Lake, UnfinishedYearsError
 from tests.comparing import rows_of, sorted_rows, stored_files
@@ -44,6 +44,8 @@ def test_a_second_run_stores_nothing_twice(spark, lake):
     assert result.retention == {2021: Retention(3, 2), 2022: Retention(2, 2), 2023: Retention(2, 2)}
     assert (result.retention[2021].percent, Retention(0, 0).percent) == (66.7, 0)
     assert lake.bronze.read().count() == 7
+    audits = [set(rows_of(layer, "batch_year", *AUDIT_COLUMNS)) for layer in (lake.bronze.read(), result.silver)]
+    assert audits[0] == audits[1] and len(audits[0]) == 3
     assert sorted_rows(result.silver, "batch_year", "ano", "_source")[2:] == [
         (2022, 2021, "first"),
         (2022, 2022, "first"),
