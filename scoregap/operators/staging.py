@@ -1,18 +1,19 @@
 """Intermediate tables in shared storage, and Spark actions that run side by side."""
 
+import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass
-from tempfile import mkdtemp
-from typing import TypeVar
+from tempfile import gettempdir
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoregap import limits
-from scoregap.sources.files import Files
+from scoregap.sources.files import Files, OwnFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,48 +21,67 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach. It is removed when the application ends.
+def scratch_space(spark: SparkSession, purpose: str) -> OwnFolder:
+    """Make a new folder that every executor can reach. It is removed when the application ends, if not before.
 
-    It lies in the session's checkpoint folder. Only a local session may do without one.
+    It lies in the session's checkpoint folder. Only a session that runs in a single process may do without one.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(mkdtemp(prefix="scoregap-"))
-        root = context.getCheckpointDir()
-    return Files(spark, root).make_temporary(f"scoregap-{purpose}-{uuid.uuid4().hex}")
+        root = gettempdir()
+    return Files(spark, root).make_folder(f"scoregap-{purpose}-{uuid.uuid4().hex}", temporary=True)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new `scratch_space` that is needed until the application ends."""
+    return scratch_space(spark, purpose).path
+
+
+def fits_broadcast(spark: SparkSession, rows: int, folder: str) -> bool:
+    """Whether a stored table is small enough, in rows and in bytes, to be sent to every executor."""
+    if rows > limits.BROADCAST_ROWS.get(spark):
+        return False
+    return Files(spark, folder).total_bytes() <= limits.BROADCAST_BYTES.get(spark)
 
 
 @dataclass(frozen=True)
 class Staged:
-    """A table that has been computed once and written, with its measured size."""
+    """A table that has been computed once and written, with its size and whatever else was measured on the way."""
 
     frame: DataFrame
     rows: int
-    folder: str
+    measures: Mapping[str, Any]
+    folder: OwnFolder
 
     def fits_broadcast(self) -> bool:
-        """Whether the table is small enough, in rows and in bytes, to be sent to every executor."""
-        spark = self.frame.sparkSession
-        if self.rows > limits.BROADCAST_ROWS.get(spark):
-            return False
-        return Files(spark, self.folder).total_bytes() <= limits.BROADCAST_BYTES.get(spark)
+        """Whether the table may be sent to every executor."""
+        return fits_broadcast(self.frame.sparkSession, self.rows, self.folder.path)
 
     def for_join(self) -> DataFrame:
         """The table, marked for broadcast if it fits."""
         return F.broadcast(self.frame) if self.fits_broadcast() else self.frame
 
+    def release(self) -> None:
+        """Free the table's storage. Nothing may read it afterwards."""
+        self.folder.remove()
+
 
-def stage(frame: DataFrame) -> Staged:
-    """Compute a table once for several readers. Unlike a cache, the result survives the loss of executors."""
+def stage(frame: DataFrame, /, **measures: str) -> Staged:
+    """Compute a table once for several readers. Unlike a cache, the result survives the loss of executors.
+
+    `measures` are SQL aggregates over all rows. They are taken during the write and cost no further pass.
+    """
     spark = frame.sparkSession
-    folder = f"{scratch_folder(spark, 'stage')}/rows"
+    folder = scratch_space(spark, "stage")
+    path = f"{folder.path}/rows"
     written = Observation()
-    frame.observe(written, F.expr("count(*) AS rows")).write.parquet(folder)
-    return Staged(spark.read.schema(frame.schema).parquet(folder), written.get["rows"], folder)
+    aggregates = (F.expr(expression).alias(name) for name, expression in {"rows": "count(*)", **measures}.items())
+    frame.observe(written, *aggregates).write.parquet(path, compression="zstd")
+    found = written.get
+    return Staged(spark.read.schema(frame.schema).parquet(path), found["rows"], found, folder)
 
 
 def run_each(

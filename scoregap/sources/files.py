@@ -1,6 +1,7 @@
 """Listings and small notes on any file system that Spark can reach. Table rows never pass through here."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,14 @@ class DataFile:
     size: int
 
 
+@dataclass(frozen=True)
+class OwnFolder:
+    """A folder that this application has made, and the only means by which the library removes anything."""
+
+    path: str
+    remove: Callable[[], bool]
+
+
 def escape_glob(path: str) -> str:
     """Spell a path so that Spark's readers take it literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -92,11 +101,12 @@ class Files:
         if not self._system.rename(draft, self._path(name)):
             raise OSError(f"could not write {self.root}/{name}")
 
-    def make_temporary(self, name: str) -> str:
-        """Make a folder that doesn't exist yet, to be removed when the application ends."""
+    def make_folder(self, name: str, temporary: bool = False) -> OwnFolder:
+        """Make a folder that doesn't exist yet. A temporary one is removed when the application ends."""
         path = self._path(name)
         if self._system.exists(path):
             raise FileExistsError(f"{self.root}/{name}")
         self._system.mkdirs(path)
-        self._system.deleteOnExit(path)
-        return f"{self.root}/{name}"
+        if temporary:
+            self._system.deleteOnExit(path)
+        return OwnFolder(f"{self.root}/{name}", lambda: self._system.delete(path, True))

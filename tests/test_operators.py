@@ -135,7 +135,7 @@ def test_a_random_numbering_depends_on_the_seed_alone(spark, configure):
 def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     staged = stage(spark.range(10))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert staged.folder.startswith(shared)
+    assert staged.folder.path.startswith(shared)
     assert staged.rows == staged.frame.count() == 10
     assert scratch_folder(spark, "test") != scratch_folder(spark, "test")
 
