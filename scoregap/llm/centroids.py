@@ -36,7 +36,7 @@ class CentroidGraph:
 
     @classmethod
     def of(cls, centroids: np.ndarray, degree: int = 24, beam: int = 8) -> "CentroidGraph":
-        """Link each centroid to its `degree` nearest, and to those 1, 2, 4, … places on, so that all are reachable."""
+        """Link each centroid to its `degree` nearest, and to those 1, 2, 4, … places on, so all are reachable."""
         count, squares = len(centroids), (centroids**2).sum(axis=1)
         nearest = [
             np.argpartition(squares - 2 * centroids[part] @ centroids.T, min(degree, count - 1))[:, : degree + 1].copy()

@@ -1,5 +1,6 @@
 """A gap-weighted subsequence kernel on words, and a support vector machine in its Nyström approximation."""
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,6 +12,9 @@ from scoregap.llm.batches import code_points, offsets_of, ranges
 
 _MIXER = np.uint32(0x9E3779B1)
 
+# Longer words are scaled down further, so that one which repeats a subsequence endlessly resembles nothing.
+_LONG_WORD = 24
+
 
 def _blocks(words: pa.Array, size: int) -> Iterator[tuple[slice, pa.Array]]:
     return ((slice(start, start + size), words[start : start + size]) for start in range(0, len(words), size))
@@ -29,36 +33,41 @@ class SubsequenceKernel:
     longest: int = 5
     max_skipped: int = 2
     decay: float = 0.6
-    bits: int = 21
+    bits: int = 20
 
     def _extend(self, symbols: np.ndarray, hashes: np.ndarray, length: int, span: int) -> Iterator[tuple]:
         """For each pattern of taken and skipped characters: its slot at every position, its span and its weight."""
         skipped = span - length
         if length >= self.shortest:
-            yield hashes >> np.uint32(32 - self.bits), span, np.float32(self.decay**skipped)
+            yield (hashes >> np.uint32(32 - self.bits)).astype(np.intp), span, np.float32(self.decay**skipped)
         if length < self.longest:
             for offset in range(span, span + self.max_skipped - skipped + 1):
                 longer = (hashes ^ symbols[offset : offset + len(hashes)]) * _MIXER
                 yield from self._extend(symbols, longer, length + 1, offset + 1)
 
-    def _occurrences(self, words: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """The word of every position, and per pattern the slots and values there. Past a word's end a value is 0."""
+    def _spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, Iterator[tuple]]:
+        """The words' sizes with their ends, each position's word and the room left in it, and the patterns."""
         sizes = pc.utf8_length(words).to_numpy() + 2
         owners = np.repeat(np.arange(len(words)), sizes)
         room = np.cumsum(sizes)[owners] - np.arange(len(owners))
-        symbols = code_points("^" + "$^".join(words.to_pylist()) + "$" * (self.longest + self.max_skipped))
-        patterns = list(self._extend(symbols, symbols[: len(owners)] * _MIXER, 1, 1))
-        squares = sum(weight**2 * np.maximum(sizes - span + 1, 0) for _, span, weight in patterns)
-        scale = (np.maximum(squares, 1) ** -0.5).astype(np.float32)[owners]
-        values = {shape: scale * (room >= shape[0]) * shape[1] for shape in {pattern[1:] for pattern in patterns}}
-        return owners, [(slots, values[span, weight]) for slots, span, weight in patterns]
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "$^")[0].as_py()
+        symbols = code_points(f"^{joined}" + "$" * (self.longest + self.max_skipped))
+        return sizes, owners, room, self._extend(symbols, symbols[: len(owners)] * _MIXER, 1, 1)
+
+    def _scales(self, sizes: np.ndarray) -> np.ndarray:
+        nothing = np.zeros(0, np.uint32)
+        shapes = Counter(pattern[1:] for pattern in self._extend(nothing, nothing, 1, 1))
+        squares = sum(count * weight**2 * np.maximum(sizes - span + 1, 0) for (span, weight), count in shapes.items())
+        return (np.maximum(squares, 1) * np.maximum(sizes / _LONG_WORD, 1) ** 2) ** -0.5
 
     def _features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' sparse vectors as rows, slots and values."""
-        owners, patterns = self._occurrences(words)
-        slots, values = (np.concatenate(part) for part in zip(*patterns, strict=True))
-        inside = values > 0
-        return np.tile(owners, len(patterns))[inside], slots[inside], values[inside]
+        sizes, owners, room, patterns = self._spell(words)
+        scales, found = self._scales(sizes).astype(np.float32), []
+        for slots, span, weight in patterns:
+            rows = owners[room >= span]
+            found.append((rows, slots[room >= span], scales[rows] * weight))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def combine(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """A weighted sum of words, as one value per slot."""
@@ -71,25 +80,33 @@ class SubsequenceKernel:
     def project(self, words: pa.Array, table: np.ndarray) -> np.ndarray:
         """Each word's kernel value with a sum made by `combine`. The cost doesn't depend on how many were summed."""
         result = np.zeros(len(words))
-        for part, block in _blocks(words, 2048):
-            owners, patterns = self._occurrences(block)
-            result[part] = np.bincount(owners, sum(table.take(slots) * values for slots, values in patterns))
+        for part, block in _blocks(words, 4096):
+            sizes, owners, room, patterns = self._spell(block)
+            by_span = defaultdict(float)
+            for slots, span, weight in patterns:
+                by_span[span] += table.take(slots, mode="wrap") * weight
+            sums = sum(values * (room >= span) for span, values in by_span.items())
+            result[part] = np.bincount(owners, sums) * self._scales(sizes)
         return result
 
     def gram(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
-        """The kernel between every word and every landmark."""
-        marks, mark_slots, mark_values = self._features(landmarks)
-        by_slot = np.argsort(mark_slots)
-        marks, mark_values = marks[by_slot], mark_values[by_slot]
-        starts = offsets_of(np.bincount(mark_slots, minlength=2**self.bits)).astype(np.int32)
+        """The kernel between every word and every landmark, as dense products over the slots that both sides use."""
+
+        def dense(features: tuple[np.ndarray, ...], count: int, columns: np.ndarray) -> np.ndarray:
+            rows, slots, values = features
+            matrix = np.zeros((count, columns.max() + 1), np.float32)
+            np.add.at(matrix.ravel(), rows * matrix.shape[1] + columns[slots], values)
+            return matrix[:, 1:]
+
+        marks = self._features(landmarks)
+        marked = np.bincount(marks[1], minlength=2**self.bits) > 0
         result = np.zeros((len(words), len(landmarks)), np.float32)
         for part, block in _blocks(words, 128):
-            rows, slots, values = self._features(block)
-            matches = starts[slots + 1] - starts[slots]
-            found = ranges(starts[slots], matches)
-            cells = np.repeat(rows * len(landmarks), matches) + marks[found]
-            sums = np.bincount(cells, np.repeat(values, matches) * mark_values[found], len(block) * len(landmarks))
-            result[part] = sums.reshape(len(block), -1)
+            features = self._features(block)
+            shared = np.unique(features[1][marked[features[1]]])
+            columns = np.zeros(2**self.bits, np.int32)
+            columns[shared] = np.arange(1, len(shared) + 1)
+            result[part] = dense(features, len(block), columns) @ dense(marks, len(landmarks), columns).T
         return result
 
 

@@ -3,7 +3,8 @@
 A sentence is as toxic as its worst word, and a document as its worst sentence, so one insult counts as much in a
 book as in a remark. Labels say only that a text holds an insult somewhere. Training therefore alternates between
 choosing the words that explain the toxic labels and fitting the machine to them and to the clean words that it
-would otherwise mistake for insults.
+would otherwise mistake for insults. It also sees each insult with a character inserted, which is still one, and
+without its beginning, which isn't.
 """
 
 from dataclasses import dataclass
@@ -90,14 +91,15 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """How the machine is fitted. The first four values bound the sample; scoring has no bounds."""
+    """How the machine is fitted. The first five values bound what is drawn from the labels; scoring has no bounds."""
 
     max_toxic_texts: int = 2_000
     max_clean_texts: int = 10_000
     max_words: int = 500_000
     max_word_length: int = 64
+    compared_words: int = 80_000
     landmarks: int = 640
-    passes: int = 4
+    passes: int = 3
     clean_words_per_pass: int = 1_200
     cost: float = 20.0
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -138,59 +140,79 @@ def _gather(sample: DataFrame, settings: ToxicityTraining) -> _Evidence:
     return _Evidence(words, clean.to_numpy(), toxic, texts.flatten().to_numpy(), members)
 
 
-def _first_suspicion(evidence: _Evidence, kernel: SubsequenceKernel) -> np.ndarray:
-    """How much commoner each word's subsequences are in toxic than in clean texts."""
-    toxic, clean = (
-        kernel.combine(evidence.words.filter(counts > 0), counts[counts > 0])
-        for counts in (evidence.toxic, evidence.clean)
-    )
-    expected = clean * np.float32(max(evidence.toxic.sum() / evidence.clean.sum(), 1))
-    return kernel.project(evidence.words, np.maximum(np.log((toxic + 0.25) / (expected + 0.25)), 0) ** 2)
+def _top(candidates: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    return candidates[np.argsort(-values, kind="stable")[:count]]
+
+
+def _suspicion(evidence: _Evidence, settings: ToxicityTraining) -> np.ndarray:
+    """How much commoner a word, or on average its subsequences, are in toxic texts than in clean ones.
+
+    It is 0 for the words that clean texts use more than exceptionally.
+    """
+    kernel, words = settings.kernel, evidence.words
+    balance = np.float32(max(evidence.toxic.sum() / evidence.clean.sum(), 1))
+
+    def surprise(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        return np.maximum(np.log((toxic + 0.25) / (balance * clean + 0.25)), 0) ** 2
+
+    def subsequences(counts: np.ndarray) -> np.ndarray:
+        counted = _top(np.flatnonzero(counts), counts[counts > 0], settings.compared_words)
+        return kernel.combine(words.take(counted), counts[counted])
+
+    suspects = np.flatnonzero(evidence.toxic > 4 * evidence.clean)
+    table = surprise(subsequences(evidence.toxic), subsequences(evidence.clean))
+    shared, total = (kernel.project(words.take(suspects), values) for values in (table, np.ones_like(table)))
+    suspicion = np.zeros(len(words))
+    suspicion[suspects] = surprise(evidence.toxic, evidence.clean)[suspects] + 4 * shared / total
+    return suspicion
 
 
 def _insults(evidence: _Evidence, suspicion: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that explain the toxic labels, and the number of texts that each explains.
 
     A toxic text names its most suspicious word, and up to three more that come close and occur in other toxic
-    texts too. Words that clean texts use more than exceptionally are never named.
+    texts too. A text whose words are all far less suspicious than is usual may be mislabelled, and names none.
     """
-    possible = (evidence.toxic > 4 * evidence.clean)[evidence.members]
+    possible = (suspicion > 0)[evidence.members]
     texts, members = evidence.texts[possible], evidence.members[possible]
     order = np.lexsort((members, -suspicion[members], texts))
     places, members = place_in_run(texts[order]), members[order]
-    close = suspicion[members] >= 0.5 * suspicion[members[np.arange(len(members)) - places]]
-    named = (places == 0) | (places < 4) & close & (evidence.toxic[members] > 1)
+    close = suspicion[members] >= 0.25 * suspicion[members[np.arange(len(members)) - places]]
+    credible = suspicion[members] >= 0.3 * np.quantile(suspicion[members[places == 0]], 0.25)
+    named = credible & ((places == 0) | (places < 4) & close & (evidence.toxic[members] > 2))
     return np.unique(members[named], return_counts=True)
 
 
 def _fit(evidence: _Evidence, settings: ToxicityTraining) -> ToxicityModel:
     kernel, words = settings.kernel, evidence.words
     model = ToxicityModel(kernel, [], np.zeros(0), -1.0)
-    if not (evidence.toxic.any() and evidence.clean.any()):
+    if not (evidence.clean.any() and (suspicion := _suspicion(evidence, settings)).any()):
         return model
     random = np.random.default_rng(settings.seed)
-    harmless = np.flatnonzero(evidence.toxic <= 4 * evidence.clean)
-    negatives = harmless[np.argsort(-evidence.clean[harmless], kind="stable")[: settings.clean_words_per_pass // 2]]
-    suspicion = margins = _first_suspicion(evidence, kernel)
+    insults, explained = _insults(evidence, suspicion)
+    harmless = np.flatnonzero(suspicion == 0)
+    negatives = _top(harmless, evidence.clean[harmless], settings.clean_words_per_pass // 2)
+    margins = kernel.project(words, kernel.combine(words.take(insults), np.ones(len(insults))) ** 0.25)
+    watched = _top(np.arange(len(words)), margins, settings.compared_words)
+    harmless = np.intersect1d(harmless, watched)
     for _ in range(settings.passes):
-        insults, explained = _insults(evidence, suspicion * logistic(_STEEPNESS * margins))
-        if not len(insults):
-            break
-        hardest = harmless[np.argsort(-margins[harmless], kind="stable")[: settings.clean_words_per_pass]]
-        negatives = np.union1d(negatives, hardest)
+        negatives = np.union1d(negatives, _top(harmless, margins[harmless], settings.clean_words_per_pass))
         spelled = words.take(insults).to_pylist()
         cuts = random.integers(1, [max(len(word), 2) for word in spelled], (2, len(spelled))).ravel()
         disguised = [word[:cut] + _FILLER + word[cut:] for word, cut in zip(spelled * 2, cuts, strict=True)]
-        examples = pa.array(spelled + disguised + words.take(negatives).to_pylist())
-        signs = np.repeat([1.0, -1.0], [3 * len(spelled), len(negatives)])
-        support = np.concatenate([np.sqrt(explained), *[np.sqrt(explained) / 4] * 2, np.ones(len(negatives))])
-        commonest = insults[np.argsort(-explained, kind="stable")[: settings.landmarks // 2]]
+        fragments = [word[2:] for word in spelled if len(word) > 2]
+        examples = pa.array(spelled + disguised + fragments + words.take(negatives).to_pylist())
+        signs = np.where(np.arange(len(examples)) < 3 * len(spelled), 1.0, -1.0)
+        seen = [explained, explained / 16, explained / 16, np.ones(len(fragments)), evidence.clean[negatives] ** 2]
+        support = np.minimum(np.sqrt(np.concatenate(seen)), 20)
+        commonest = _top(insults, explained, settings.landmarks // 2)
         likeness = kernel.gram(words.take(negatives), words.take(commonest)).max(axis=1)
-        nearest = negatives[np.argsort(-likeness, kind="stable")[: settings.landmarks - len(commonest)]]
-        landmarks = words.take(np.concatenate([commonest, nearest]))
+        landmarks = words.take(np.append(commonest, _top(negatives, likeness, settings.landmarks - len(commonest))))
         coefficients, bias = fit_nystroem_svm(kernel, examples, signs, settings.cost * support, landmarks)
         model = ToxicityModel(kernel, landmarks.to_pylist(), coefficients, bias)
-        margins = kernel.project(words, kernel.combine(landmarks, coefficients)) + bias
+        margins = np.full(len(words), -1.0)
+        margins[watched] = kernel.project(words.take(watched), kernel.combine(landmarks, coefficients)) + bias
+        insults, explained = _insults(evidence, suspicion * logistic(margins))
     return model
 
 
