@@ -89,8 +89,8 @@ def _tally(hash_range: pa.Table) -> pa.Table:
 def count_shared_shingles(documents: DataFrame, width: int, text_bytes: int) -> DataFrame:
     """Per `doc_id`: `n_shingles`, and `n_shared`, which is at least the number that other documents have too.
 
-    This is the one step that shuffles every shingle, so it sends only 32 bits of each. Tags that agree by chance
-    make `n_shared` too high, never too low. The number of hash ranges grows with `text_bytes`, the corpus size.
+    This is the one step that shuffles every shingle, so it sends only 32 bits of each. Chance agreements and
+    repeated rows make `n_shared` too high, never too low. The hash ranges multiply with `text_bytes`, the corpus size.
     """
     range_count = max(text_bytes // _SCREENED_BYTES, _FEWEST_RANGES)
 
@@ -102,4 +102,4 @@ def count_shared_shingles(documents: DataFrame, width: int, text_bytes: int) ->
     layout = f"hash_range long, tags array<int>, holders array<long>, tallies array<struct<{_TALLY}>>"
     scattered = documents.select("doc_id", whole_text("text")).mapInArrow(scatter, layout)
     tallies = scattered.groupBy("hash_range").applyInArrow(_tally, _TALLY)
-    return tallies.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_shingles", "n_shared")))
+    return tallies.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("n_shared").alias("n_shared"))
