@@ -65,19 +65,26 @@ def _cuts(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _tree(slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> np.ndarray:
-    """The leaf value of every cell in a greedy tree over a grid of summed loss derivatives."""
-    slope, curvature = slopes.sum(), curvatures.sum()
-    best, split = slope**2 / (curvature + _RIDGE), None
-    for axis in (axis for axis, size in enumerate(slopes.shape) if depth and size > 1):
-        others = tuple(other for other in range(slopes.ndim) if other != axis)
-        left, weight = np.cumsum(slopes.sum(others))[:-1], np.cumsum(curvatures.sum(others))[:-1]
-        gains = left**2 / (weight + _RIDGE) + (slope - left) ** 2 / (curvature - weight + _RIDGE)
-        if gains.max() > best:
-            best, split = gains.max(), ([gains.argmax() + 1], axis)
-    if split is None:
-        return np.full(slopes.shape, slope / (curvature + _RIDGE))
-    halves = zip(np.split(slopes, *split), np.split(curvatures, *split), strict=True)
-    return np.concatenate([_tree(*half, depth - 1) for half in halves], split[1])
+    """The leaf value of every bin in a greedy tree over the bins' summed loss derivatives."""
+    left, weight = np.cumsum(slopes), np.cumsum(curvatures)
+    gains = left**2 / (weight + _RIDGE) + (left[-1] - left) ** 2 / (weight[-1] - weight + _RIDGE)
+    if not depth or gains.max() <= gains[-1]:
+        return np.full(len(slopes), left[-1] / (weight[-1] + _RIDGE))
+    halves = zip(*(np.split(sums, [gains.argmax() + 1]) for sums in (slopes, curvatures)), strict=True)
+    return np.concatenate([_tree(*half, depth - 1) for half in halves])
+
+
+def _quadrants(slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """Like `_tree`, with one cut on each of two axes. They are chosen together, as neither alone may gain anything."""
+
+    def corners(grid: np.ndarray) -> np.ndarray:
+        low = grid.cumsum(0).cumsum(1)
+        return np.stack([low, low[:, -1:] - low, low[-1:] - low, low[-1, -1] - low[:, -1:] - low[-1:] + low])
+
+    leaves = corners(slopes) / (corners(curvatures) + _RIDGE)
+    row, column = np.unravel_index((leaves * corners(slopes)).sum(0).argmax(), slopes.shape)
+    rows, columns = np.indices(slopes.shape)
+    return leaves[2 * (rows > row) + (columns > column), row, column]
 
 
 def _grow(term: Term, cells: np.ndarray, labels: np.ndarray, odds: np.ndarray, depth: int) -> tuple[np.ndarray, float]:
@@ -87,7 +94,7 @@ def _grow(term: Term, cells: np.ndarray, labels: np.ndarray, odds: np.ndarray, d
         np.bincount(cells, derivative, term.table.size).reshape(term.table.shape)
         for derivative in (labels - expected, expected * (1 - expected))
     )
-    leaves = _tree(slopes, curvatures, depth)
+    leaves = _quadrants(slopes, curvatures) if slopes.ndim == 2 else _tree(slopes, curvatures, depth)
     return leaves, float((leaves * slopes).sum())
 
 

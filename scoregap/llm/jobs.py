@@ -16,7 +16,7 @@ from scoregap.llm.quality import train_quality
 from scoregap.llm.style_tree import extract_main_text
 from scoregap.llm.toxicity import train_toxicity
 from scoregap.llm.url_rules import judge_urls
-from scoregap.operators.frames import derive, local_table, project
+from scoregap.operators.frames import local_table, project
 from scoregap.sources.tables import read_table
 
 # A classifier predicts label 1 from this score on.

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scoregap.llm.batches import code_points, offsets_of, ranges
+from scoregap.llm.batches import code_points
 
 _MIXER = np.uint32(0x9E3779B1)
 
