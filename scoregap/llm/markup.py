@@ -2,6 +2,7 @@
 
 A node is named by a hash of its host and of the elements that lead to it, so the same place in two pages of a site
 has the same name. Inline elements belong to their block, and plain paragraphs and headings to their container.
+So do lists and tables inside a declared article; elsewhere they may be the page's layout.
 """
 
 import re
@@ -19,11 +20,11 @@ from scoregap.llm.batches import text_chunks, whole_text
 _UNSHOWN = "script|style|title|textarea|noscript|template|iframe|select|noframes"
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote address caption figcaption summary legend".split())
+_LISTS_AND_TABLES = frozenset("dl figure ol table tbody td tfoot th thead tr ul".split())
 _CONTAINERS = frozenset(
-    "article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav ol section "
-    "table tbody td tfoot th thead tr ul".split()
+    "article aside center details dialog div fieldset footer form header hgroup main menu nav section".split()
 )
-_BLOCKS = _PROSE | _CONTAINERS
+_BLOCKS = _PROSE | _LISTS_AND_TABLES | _CONTAINERS
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav object svg".split())
 
 # A start tag on the left ends an open element on the right.
@@ -55,7 +56,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DEEPEST_PATH = 48
 
 _PATH = ("path", pa.list_(pa.int64()))
-_BLOCK = pa.struct([_PATH, ("text", pa.string()), ("marked", pa.bool_())])
+_BLOCK = pa.struct([_PATH, ("text", pa.string()), ("furniture", pa.bool_())])
 _OUTLINE = pa.struct([("blocks", pa.list_(_BLOCK)), ("styles", pa.list_(pa.struct([_PATH, ("style", pa.int64())])))])
 
 
@@ -94,6 +95,7 @@ class _Node:
     path: tuple[int, ...]
     in_main: bool = False
     furniture: int = 0
+    is_main: bool = False
     labels: list[str] = field(default_factory=list)
     seen: dict[str, int] = field(default_factory=dict)
 
@@ -101,7 +103,7 @@ class _Node:
         place = self.seen[tag.label] = self.seen.get(tag.label, 0) + 1
         path = (*self.path, _name(f"{tag.label} {place}", self.path[-1]))[:_DEEPEST_PATH]
         furniture = tag.furniture and not (tag.heading and self.in_main)
-        return _Node(path, self.in_main or tag.main and not furniture, self.furniture + furniture)
+        return _Node(path, self.in_main or tag.main and not furniture, self.furniture + furniture, tag.main)
 
 
 class _Page:
@@ -139,7 +141,8 @@ class _Page:
         _, node, block = self.open[-1]
         if is_block and node.labels[-1:] != [tag.label]:
             node.labels.append(tag.label)
-        if tag.furniture or tag.name in _CONTAINERS or is_block and tag.label != tag.name:
+        lays_out = not node.in_main if tag.name in _LISTS_AND_TABLES else is_block and tag.label != tag.name
+        if lays_out or tag.furniture or tag.name in _CONTAINERS:
             node = node.child(tag)
             self.nodes.append(node)
         self.open.append((tag.name, node, tag.name if is_block else block))
@@ -154,11 +157,12 @@ class _Page:
                 return
             self.open_counts[self.open.pop()[0]] -= 1
 
-    def marked_blocks(self) -> list[tuple[tuple[int, ...], str, bool]]:
-        """The blocks, `marked` where the page's own markup says that they aren't its article.
+    def marked_blocks(self) -> list[tuple[tuple[int, ...], str, bool | None]]:
+        """The blocks, each with whether the page's own markup calls it `furniture`; null if it doesn't say.
 
-        That is furniture, anything outside a declared article that holds a fair part of the text, and without such
-        an article any container of nothing but links. Furniture that wraps the whole page doesn't count.
+        That includes anything outside a declared article that holds a fair part of the text, and without such an
+        article any container of nothing but links. A mark that wraps the whole page doesn't count. The paragraphs
+        directly in a declared article are no furniture.
         """
         outermost = min((node.furniture for node, _, _ in self.blocks), default=0)
         if not any(node.in_main and node.furniture == outermost for node, _, _ in self.blocks):
@@ -167,10 +171,13 @@ class _Page:
         declared = sum(size for node, size in prose if node.in_main)
         only_main = 4 * declared > sum(size for _, size in prose)
         with_prose = set() if only_main else {node.path for node, _ in prose}
-        return [
-            (node.path, text, node.furniture > outermost or not (node.in_main or node.path in with_prose))
-            for node, text, _ in self.blocks
-        ]
+
+        def is_furniture(node: _Node) -> bool | None:
+            if node.furniture > outermost or not (node.in_main or node.path in with_prose):
+                return True
+            return False if node.is_main else None
+
+        return [(node.path, text, is_furniture(node)) for node, text, _ in self.blocks]
 
 
 def outline_page(host: str, html: str, tags: dict[tuple[str, str], _Tag]) -> tuple[list, list]:
@@ -198,8 +205,8 @@ def outline_page(host: str, html: str, tags: dict[tuple[str, str], _Tag]) -> tup
 
 
 def outline(host: Column | str, html: Column | str) -> Column:
-    """A struct of a page's `blocks` (path, text, marked) in page order, and its nodes' `styles` (path, style)."""
-    blocks, styles = "struct<path array<long>, text string, marked boolean>", "struct<path array<long>, style long>"
+    """A struct of a page's `blocks` (path, text, furniture) in page order, and its nodes' `styles` (path, style)."""
+    blocks, styles = "struct<path array<long>, text string, furniture boolean>", "struct<path array<long>, style long>"
 
     @F.arrow_udf(f"struct<blocks array<{blocks}>, styles array<{styles}>>")
     def outlines(hosts: pa.Array, pages: pa.Array) -> pa.Array:

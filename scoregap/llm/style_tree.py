@@ -1,14 +1,15 @@
 """Main-text extraction by a site style tree.
 
 The pages of a host are merged into one tree, a table with a row per node. What a site repeats is its template, and
-what varies is its content, so a node's importance comes from two entropies, both to the base of the host's pages:
+what varies is its content, so a node's importance comes from two entropies, each scaled to lie from 0 to 1:
 
 - presentation: the entropy of the styles, or sequences of children, that the node has on different pages;
 - content: one minus the entropy with which each of its text blocks is spread over the pages, averaged by length.
 
 A branch's importance is the mean over its nodes, and branches of low importance are removed from every page.
 Repetition can't expose reader comments, rotating adverts or the menus of a host with a single page. For those, a
-node's importance is also zero where the page's own markup marks it as furniture.
+node's importance is also zero where the page's own markup marks it as furniture, and what the markup
+declares to be the article's own paragraphs always stays.
 """
 
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ _PLACE = {"site": "path[0]", "node": "element_at(path, -1)"}
 class Pruning:
     """When a branch goes.
 
-    Its importance must be below `threshold` times that of the site's best node, where each level down counts
+    Its importance must be below `threshold` times that of the site's richest node, where each level down counts
     `attenuation` times less. Important nodes may make up only `tolerance` of its text, and of an average article.
     """
 
@@ -44,31 +45,33 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     return stage(project(parsed, "page_id", "url", "page.*", site="page.styles[0].path[0]")).frame
 
 
-def site_style_tree(outlines: DataFrame) -> DataFrame:
+def site_style_tree(outlines: DataFrame, template_pages: int = 32) -> DataFrame:
     """A row per `site` and `node`: its `path`, `pages`, `characters`, `presentation`, `content` and `importance`.
 
-    Equal styles and blocks are counted before anything else, so a host of any size is spread over all tasks.
+    A block has the full entropy of 1 if it is on all pages of its host, or on `template_pages` of them. Equal styles
+    and blocks are counted before anything else, so a host of any size is spread over all tasks.
     """
     styles = derive(outlines.selectExpr("inline(styles)"), **_PLACE)
     uses = aggregate(styles, ["site", "node", "path", "style"], pages="count(*)")
     presented = stage(aggregate(uses, ["site", "node", "path"], pages="sum(pages)", alike="sum(pages * ln(pages))"))
 
     blocks = derive(outlines.selectExpr("inline(array_distinct(blocks))"), **_PLACE)
-    features = project(blocks, "node", "marked", feature="xxhash64(text)", size="length(text)")
-    spread = aggregate(features, ["node", "feature", "size"], pages="count(*)", unmarked="count_if(NOT marked)")
+    features = project(blocks, "node", "furniture", feature="xxhash64(text)", size="length(text)")
+    counts = {"pages": "count(*)", "unmarked": "count_if(furniture IS NOT TRUE)"}
+    spread = aggregate(features, ["node", "feature", "size"], **counts)
     filled = aggregate(
         spread,
         ["node"],
         characters="sum(size * pages)",
         unmarked="sum(size * unmarked) / sum(size * pages)",
-        repetition="sum(size * pages * ln(pages)) / sum(size * pages)",
+        repetition=f"sum(size * pages * ln(least(pages, {template_pages}))) / sum(size * pages)",
     )
 
     sites = stage(project(presented.frame.where("node = site"), "site", site_pages="pages"))
     nodes = derive(
         presented.frame.join(sites.for_join(), "site").join(filled, "node", "left"),
         presentation="coalesce(try_divide(ln(pages) - alike / pages, ln(site_pages)), 1)",
-        content="greatest(1 - coalesce(try_divide(repetition, ln(site_pages)), 0), 0)",
+        content=f"greatest(1 - coalesce(try_divide(repetition, ln(least(site_pages, {template_pages}))), 0), 0)",
     )
     importance = "round(unmarked * (1 - (1 - presentation) * (1 - content)), 9)"
     return derive(nodes, importance=importance).drop("alike", "unmarked", "repetition")
@@ -77,7 +80,8 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
 def noisy_branches(tree: DataFrame, settings: Pruning = Pruning()) -> DataFrame:
     """Per `site`, the nodes that start its low-importance `branches` and occur on more than one page."""
     nodes = stage(tree.where("characters > 0")).frame
-    best = stage(aggregate(nodes, ["site"], bar=f"{settings.threshold}D * max(importance)"))
+    richest = "max(struct(importance * characters, importance)).importance"
+    best = stage(aggregate(nodes, ["site"], bar=f"{settings.threshold}D * {richest}"))
     judged = derive(nodes.join(best.for_join(), "site"), important="if(importance >= bar, characters, 0)")
     below = judged.selectExpr("*", "posexplode(reverse(path)) AS (levels, branch)")
     weight = f"characters * pow({settings.attenuation}D, levels)"
@@ -107,7 +111,7 @@ def extract_main_text(pages: DataFrame, settings: Pruning = Pruning()) -> DataFr
     """
     outlines = outline_pages(pages)
     noise = stage(noisy_branches(site_style_tree(outlines), settings))
-    kept = "filter(blocks, block -> NOT (block.marked OR coalesce(arrays_overlap(block.path, branches), false)))"
+    kept = "filter(blocks, block -> NOT coalesce(block.furniture, arrays_overlap(block.path, branches), false))"
     mapped = outlines.join(noise.for_join(), "site", "left")
     texts = project(mapped, "page_id", "url", text=f"array_join({kept}.text, ' ')")
     return derive(texts, n_chars="bigint(length(text))")

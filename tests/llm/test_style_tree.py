@@ -27,6 +27,12 @@ def test_a_template_without_telling_markup_is_removed_by_entropy_alone(spark):
     assert [row[2] for row in found] == [*expected, "Home News Shop"]
 
 
+def test_a_declared_article_keeps_its_repeated_tables_but_not_a_repeated_box(spark):
+    html = "<article><div>Story {} of many</div><p>As ever<table><tr><th>Yes</table><div>Pass it on</div></article>"
+    pages = table(spark, [(page, "x://site/", html.format(page)) for page in range(5)], PAGES)
+    assert sorted_rows(extract_main_text(pages), "text") == [(f"Story {n} of many As ever Yes",) for n in range(5)]
+
+
 def test_entropies_by_hand(spark):
     pages = [f"<div>same</div><div>{'ab'[page % 2]}</div><div><h{page % 2 + 1}>x{page}</div>" for page in range(4)]
     tree = site_style_tree(outline_pages(table(spark, [(1, "x://site/", html) for html in pages], PAGES)))
