@@ -1,17 +1,16 @@
 """How far the gaps can be trusted: analytic intervals per state, bootstrap intervals per year."""
 
-from collections.abc import Callable, Iterator
+from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from scoregap.analyses.gaps import by_school_type
+from scoregap.analyses.resampling import resample_totals
 from scoregap.codes import INCOME_SERIES, SCHOOL_SERIES
-from scoregap.functions.exact import mean, sum_totals, to_total
+from scoregap.functions.exact import TOTAL_PARTS, mean, sum_totals, to_total
 from scoregap.functions.labels import cohort_names
 from scoregap.functions.scores import plain_mean
-from scoregap.functions.text import literal
+from scoregap.functions.text import ddl, literal
 from scoregap.layers.silver import cleaned_candidates, with_exam_year
 from scoregap.operators.frames import aggregate, derive, project
 from scoregap.schema import ESSAY, MATHS
@@ -36,23 +35,6 @@ def state_intervals(silver: DataFrame) -> DataFrame:
     return derive(gaps, gap_low=f"gap - {_Z_95} * standard_error", gap_high=f"gap + {_Z_95} * standard_error")
 
 
-def _resampler(resamples: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A task that turns counted scores into each resample's row counts and totals. Resample 0 is the data itself."""
-
-    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (year, cohort), cells in batch.groupby(["ano", "cohort"]):
-                drawn = np.empty((len(cells), resamples + 1))
-                drawn[:, 0] = cells["rows"]
-                for counts, seed in zip(drawn, cells["seed"], strict=True):
-                    counts[1:] = np.random.default_rng(seed).poisson(counts[0], resamples)
-                sums = {part: np.einsum("c,cr->r", cells[part].to_numpy(), drawn) for part in ("tenths", "rest")}
-                numbers = np.arange(resamples + 1)
-                yield pd.DataFrame({"ano": year, "cohort": cohort, "resample": numbers, "rows": drawn.sum(0), **sums})
-
-    return resample
-
-
 def bootstrap_intervals(silver: DataFrame, resamples: int = 250, seed: int = 42) -> DataFrame:
     """Each year's school and income gap in maths, with the middle 95% of its Poisson bootstrap distribution.
 
@@ -68,24 +50,24 @@ def bootstrap_intervals(silver: DataFrame, resamples: int = 250, seed: int = 42)
         "ano",
         "cohort",
         "rows",
-        tenths=f"{to_total('score')}.tenths",
-        rest=f"{to_total('score')}.rest",
+        **{part: f"{to_total('score')}.{part}" for part in TOTAL_PARTS},
         seed=f"shiftrightunsigned(xxhash64({seed}L, ano, cohort, score), 1)",
     )
-    partial = cells.repartition(silver.sparkSession.sparkContext.defaultParallelism, "seed").mapInPandas(
-        _resampler(resamples), "ano bigint, cohort string, resample bigint, rows double, tenths double, rest double"
+    drawn = cells.repartition(silver.sparkSession.sparkContext.defaultParallelism, "seed").mapInPandas(
+        partial(resample_totals, parts=TOTAL_PARTS, resamples=resamples),
+        f"ano bigint, cohort string, resample bigint, {ddl(dict.fromkeys(['rows', *TOTAL_PARTS], 'double'))}",
     )
 
     measures = {}
     for name in (name for pair in _SERIES.values() for name in pair):
         member = f"cohort = '{name}'"
         measures[f"{name}_rows"] = f"coalesce(sum(rows) FILTER (WHERE {member}), 0)"
-        measures[name] = mean(sum_totals("struct(tenths, rest)", member), measures[f"{name}_rows"])
+        measures[name] = mean(sum_totals(f"struct({', '.join(TOTAL_PARTS)})", member), measures[f"{name}_rows"])
     series = ", ".join(
         f"struct({literal(name)} AS serie, {upper} - {lower} AS gap, least({upper}_rows, {lower}_rows) AS smaller)"
         for name, (upper, lower) in _SERIES.items()
     )
-    gaps = aggregate(partial, ["ano", "resample"], **measures).selectExpr("ano", "resample", f"inline(array({series}))")
+    gaps = aggregate(drawn, ["ano", "resample"], **measures).selectExpr("ano", "resample", f"inline(array({series}))")
 
     def bound(level: float) -> str:
         enough = f"max(smaller) FILTER (WHERE resample = 0) >= {_MIN_BOOTSTRAP_ROWS}"

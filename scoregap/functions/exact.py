@@ -1,20 +1,38 @@
 """Sums that don't depend on row order, and rounding that is right at halves.
 
 Means of one-decimal scores often land exactly on a half, where the last bit of a floating-point sum would
-decide the published figure. So scores are added as a *total*: a struct of whole `tenths` and of the `rest` in
-billionths of a point. Both parts are whole numbers held in doubles. They add exactly in any order up to 2**53
-(about 10**12 scores in a group), cost far less than wide decimals, and lose precision instead of failing when
-a score is absurdly large. Digits past the ninth decimal are rounded away.
+decide the published figure. So scores are added as a *total*: a struct of whole `tenths`, of the `rest` in
+billionths of a point, and of the `dust` below that in billionths of those. That covers all the digits that a score
+above 0.1 is printed with. Each part is a whole number held in a double. They add exactly in any order up to 2**53
+(about 10**12 scores in a group) and cost far less than wide decimals. The tenths are held scaled down by a power
+of two, which changes no digit and lets even the largest doubles be added.
 
 Spark's `round` and `bround` work on a double's printed form, so the helpers here scale first and round to a
 whole number. Adding `0D` turns a negative zero into zero.
 """
 
-_REST_PER_TENTH = "1e8"
+TOTAL_PARTS = ("tenths", "rest", "dust")
+TOTAL_TYPE = f"struct<{','.join(f'{part}:double' for part in TOTAL_PARTS)}>"
 
+TENTHS_SCALE = 2.0**-128
 
-def _total(tenths: str, rest: str) -> str:
-    return f"named_struct('tenths', {tenths}, 'rest', {rest})"
+
+class _Total(str):
+    """SQL for a total that remembers its parts, so that using one doesn't repeat the text of all."""
+
+    def __new__(cls, *parts: str):
+        named = dict(zip(TOTAL_PARTS, parts, strict=True))
+        total = super().__new__(cls, f"named_struct({', '.join(f'{name!r}, {part}' for name, part in named.items())})")
+        total.parts = named
+        return total
+
+
+def _part(total: str, name: str) -> str:
+    return f"({total.parts[name]})" if isinstance(total, _Total) else f"{total}.{name}"
+
+
+def _fine_parts(total: str) -> str:
+    return f"({_part(total, 'rest')} + {_part(total, 'dust')} / 1e9)"
 
 
 def tenths(value: str) -> str:
@@ -23,28 +41,36 @@ def tenths(value: str) -> str:
 
 
 def to_total(value: str) -> str:
-    """One score as a total."""
-    return _total(tenths(value), f"rint((({value}) * 10 - {tenths(value)}) * {_REST_PER_TENTH})")
+    """One score as a total. Only a score with more than nine decimals needs decimal arithmetic."""
+    is_whole, billionths = f"({value}) = rint({value})", f"rint(({value}) * 1e9)"
+    leftover = f"CAST({value} AS DECIMAL(36, 18)) - CAST({billionths} / 1e9 AS DECIMAL(36, 18))"
+    return _Total(
+        f"if({is_whole}, ({value}) * {10 * TENTHS_SCALE}, {tenths(value)} * {TENTHS_SCALE})",
+        f"if({is_whole}, 0D, {billionths} - {tenths(value)} * 1e8)",
+        f"if({is_whole} OR ({value}) = {billionths} / 1e9, 0D, rint(double({leftover}) * 1e18))",
+    )
 
 
 def add_totals(*totals: str) -> str:
     """The sum of several totals of one row."""
-    return _total(*(" + ".join(f"{total}.{part}" for total in totals) for part in ("tenths", "rest")))
+    return _Total(*(" + ".join(_part(total, part) for total in totals) for part in TOTAL_PARTS))
+
+
+def scale_total(total: str, times: str) -> str:
+    """A total taken a whole number of times."""
+    return _Total(*(f"{_part(total, part)} * ({times})" for part in TOTAL_PARTS))
 
 
 def sum_totals(total: str, where: str | None = None) -> str:
     """Aggregate: the sum of a group's totals, or of those that meet a condition."""
     only = f" FILTER (WHERE {where})" if where else ""
-    return _total(f"sum({total}.tenths){only}", f"sum({total}.rest){only}")
-
-
-def _mean_tenths(total: str, count: str) -> str:
-    return f"try_divide({total}.tenths + {total}.rest / {_REST_PER_TENTH}, {count})"
+    return _Total(*(f"sum({_part(total, part)}){only}" for part in TOTAL_PARTS))
 
 
 def mean(total: str, count: str) -> str:
     """The unrounded mean of `count` scores, null if there are none."""
-    return f"({_mean_tenths(total, count)} / 10)"
+    billionths = f"{_part(total, 'tenths')} * 1e8 + {_fine_parts(total)} * {TENTHS_SCALE}"
+    return f"try_divide({billionths}, ({count}) * {1e9 * TENTHS_SCALE})"
 
 
 def exact_avg(value: str) -> str:
@@ -52,9 +78,17 @@ def exact_avg(value: str) -> str:
     return mean(sum_totals(to_total(value)), f"count({value})")
 
 
+def _divide(total: str, count: str) -> tuple[str, str]:
+    """A mean as an even number of tenths, and what that leaves of the total in billionths. NaN if it is too large."""
+    summed = f"({_part(total, 'tenths')} * {1 / TENTHS_SCALE})"
+    even = f"(2 * rint(try_divide({summed}, 2 * ({count}))))"
+    return even, f"(({summed} - {even} * ({count})) * 1e8 + {_fine_parts(total)})"
+
+
 def rounded_mean(total: str, count: str) -> str:
     """The mean of `count` scores to one decimal, halves to even; null if there are none."""
-    return f"(rint({_mean_tenths(total, count)}) / 10 + 0D)"
+    even, left = _divide(total, count)
+    return f"nanvl(({even} + rint(try_divide({left}, 1e8 * ({count})))) / 10 + 0D, {mean(total, count)})"
 
 
 def rounded_gap(upper: str, upper_count: str, lower: str, lower_count: str) -> str:
@@ -63,25 +97,26 @@ def rounded_gap(upper: str, upper_count: str, lower: str, lower_count: str) -> s
     Each mean is taken apart into whole tenths and a remainder. The remainders are subtracted over a common
     denominator, so that 1/3 + 0.05 minus 1/3 is seen to be a half.
     """
-
-    def divide(total: str, count: str) -> tuple[str, str]:
-        whole = f"rint(try_divide({total}.tenths, {count}))"
-        return whole, f"(({total}.tenths - {whole} * ({count})) * {_REST_PER_TENTH} + {total}.rest)"
-
-    upper_whole, upper_left = divide(upper, upper_count)
-    lower_whole, lower_left = divide(lower, lower_count)
+    upper_even, upper_left = _divide(upper, upper_count)
+    lower_even, lower_left = _divide(lower, lower_count)
     fraction = (
         f"try_divide({upper_left} * ({lower_count}) - {lower_left} * ({upper_count}),"
-        f" {_REST_PER_TENTH} * ({upper_count}) * ({lower_count}))"
+        f" 1e8 * ({upper_count}) * ({lower_count}))"
     )
-    return f"(rint({upper_whole} - {lower_whole} + {fraction}) / 10 + 0D)"
+    too_large = f"{mean(upper, upper_count)} - {mean(lower, lower_count)}"
+    return f"nanvl(({upper_even} - {lower_even} + rint({fraction})) / 10 + 0D, {too_large})"
+
+
+def _rounded(function: str, value: str, digits: int, divisor: str) -> str:
+    rounded = f"{function}(try_divide(({value}) * 1e{digits}, {divisor})) / 1e{digits} + 0D"
+    return f"if(abs({value}) < 1e300, {rounded}, try_divide({value}, {divisor}))"
 
 
 def round_half_even(value: str, digits: int = 1, divisor: str = "1") -> str:
     """`value / divisor`, scaled and then rounded with halves to even. Exact when both are whole numbers."""
-    return f"(rint(try_divide(({value}) * 1e{digits}, {divisor})) / 1e{digits} + 0D)"
+    return _rounded("rint", value, digits, divisor)
 
 
 def round_half_away(value: str, digits: int = 1, divisor: str = "1") -> str:
     """Like `round_half_even`, with halves away from zero as in SQL reports."""
-    return f"(round(try_divide(({value}) * 1e{digits}, {divisor})) / 1e{digits} + 0D)"
+    return _rounded("round", value, digits, divisor)

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from scoregap.functions.text import literal
 
 # A plain ASCII decimal. Spark's cast alone would also accept 'NaN', 'inf', '5d' and hexadecimal.
-_DECIMAL = literal(r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z")
+_SPELLING = r"\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
+_DECIMAL = literal(rf"\A{_SPELLING}")
+_ZERO = literal(rf"\A(?![^eE1-9]*+[1-9]){_SPELLING}")
+_SHORT = literal(rf"\A(?=[^1-9]*+(?:\.?+[0-9]){{1,19}}+[0.]*+(?![0-9])){_SPELLING}")
 _INTEGER = literal(r"\A\s*+[+-]?+[0-9]++(?:\.0*+)?+\s*+\z")
 
 
@@ -36,11 +39,16 @@ def parse_number(text: str) -> str:
 
 
 def parse_whole(text: str) -> str:
-    """The text as a 64-bit integer if it is a whole number: '1.0' and '01' are 1, '1.5' is null."""
-    number = f"try_cast({text} AS DOUBLE)"
+    """The text as a 64-bit integer if its digits spell a whole number: '1.0', '01' and '10e-1' are 1, '1.5' is null.
+
+    Such a number has at most 19 significant digits and is 0 or at least 1, and then a decimal holds it exactly.
+    """
+    in_range = f"abs(try_cast({text} AS DOUBLE)) >= 1"
+    number = f"try_cast({text} AS DECIMAL(38, 19))"
     return (
         f"CASE WHEN {text} RLIKE {_INTEGER} THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)"
-        f" WHEN {text} RLIKE {_DECIMAL} AND {number} % 1 = 0 THEN try_cast({number} AS BIGINT) END"
+        f" WHEN {text} RLIKE {_ZERO} THEN 0L"
+        f" WHEN {text} RLIKE {_SHORT} AND {in_range} AND {number} % 1 = 0 THEN try_cast({number} AS BIGINT) END"
     )
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from scoregap.codes import HIGHEST_SCORE, LOWEST_SCORE
+from scoregap.functions.exact import add_totals, mean, to_total
 from scoregap.functions.parsing import is_finite
 from scoregap.functions.text import count_true
 from scoregap.schema import SCORES
@@ -14,9 +15,8 @@ def plain_mean(scores: Sequence[str] = SCORES) -> str:
 
 
 def overall_score(scores: Sequence[str] = SCORES) -> str:
-    """The mean of the scores, with the noise of binary addition removed so that equal decimal totals tie."""
-    total = " + ".join(scores)
-    return f"if(abs({total}) < 1e6, rint(({total}) * 1e9) / {len(scores)}e9 + 0D, {plain_mean(scores)})"
+    """The mean of the scores, added as decimals so that equal totals tie, whatever their size."""
+    return f"({mean(add_totals(*map(to_total, scores)), str(len(scores)))} + 0D)"
 
 
 def count_present(scores: Sequence[str]) -> str:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoregap.codes import HIGHEST_SCORE, NOT_STATED
 from scoregap.functions.labels import COHORTS
@@ -14,7 +14,7 @@ from scoregap.functions.scores import clip
 from scoregap.functions.text import literal
 from scoregap.layers.silver import HAS_ALL_SCORES, cleaned_candidates
 from scoregap.operators.frames import aggregate, derive, project
-from scoregap.operators.staging import stage
+from scoregap.operators.staging import scratch_space, stage
 from scoregap.schema import SCORES
 from scoregap.sources.tables import read_table
 
@@ -41,15 +41,12 @@ def _predict(
     learner = LogisticRegression(
         weightCol="weight", regParam=shrinkage / (seen.yes + seen.no), standardization=False, tol=1e-4
     )
-    model = learner.fit(hasher.transform(derive(examples, label="double(label)")))
-
-    # Scored with plain expressions: `model.transform` would ship the model's training summary to the executors,
-    # and with it the session, which can't be serialised once it has observed a write.
-    coefficients = f"CAST(split('{','.join(map(str, model.coefficients.toArray()))}', ',') AS ARRAY<DOUBLE>)"
-    terms = f"zip_with(features.indices, features.values, (slot, value) -> {coefficients}[slot] * value)"
-    margin = f"aggregate({terms}, {literal(model.intercept)}, (total, term) -> total + term)"
-    hashed = hasher.transform(rows).withColumn("features", F.unwrap_udt("features"))
-    return derive(hashed, probability=f"1 / (1 + exp(-{margin}))")
+    # A model that is read back has no training summary, which holds the session and can't be sent to executors.
+    folder = scratch_space(rows.sparkSession, "model")
+    learner.fit(hasher.transform(derive(examples, label="double(label)"))).save(f"{folder.path}/logistic")
+    model = LogisticRegressionModel.load(f"{folder.path}/logistic")
+    folder.remove()
+    return model.transform(hasher.transform(rows)).withColumn("probability", vector_to_array("probability")[1])
 
 
 def predict_absence(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ themselves. Sums are exact, so unlike with MLlib's k-means the partitioning does
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,9 @@ from scoregap.schema import SCORES
 _CELL_WIDTH = 80
 _STARTS = 6
 _GRID_STEPS = 40
-_MAX_PASSES = 300
 
-# Points nearer than this, in squared score points, count as the same point.
-_SAME_POINT = 1e-16
-
-# Scores have no range check. Beyond this size they count as this size, or their squares would overflow.
-_FARTHEST = 1e150
+# Scores have no range check. If any is beyond this size, all differences are scaled down so that squares stay finite.
+_SQUARABLE = 2.0**500
 
 
 @dataclass(frozen=True)
@@ -94,14 +91,17 @@ def _starting_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray
     return max(run_each(points.sparkSession, lambda way: way(), ways), key=lambda start: start.separation).means
 
 
-def _squared_distance(centre: np.ndarray) -> str:
-    offsets = [f"({score} - {literal(float(value))})" for score, value in zip(SCORES, centre, strict=True)]
-    return "(" + " + ".join(f"{offset} * {offset}" for offset in offsets) + ")"
+def _offsets(centre: np.ndarray, scale: float = 1.0) -> list[str]:
+    scaled = zip(SCORES, (centre * scale).tolist(), strict=True)
+    return [f"({score} * {literal(scale)} - {literal(value)})" for score, value in scaled]
 
 
-def _assign(points: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
-    """Add the index of the nearest centre as `name`, and the squared distance to it as `<name>_distance`."""
-    distances = {f"_to_{index}": _squared_distance(centre) for index, centre in enumerate(centres)}
+def _assign(points: DataFrame, centres: np.ndarray, name: str, scale: float) -> DataFrame:
+    """Add the index of the nearest centre as `name`, and the scaled squared distance to it as `<name>_distance`."""
+    distances = {
+        f"_to_{index}": " + ".join(f"{offset} * {offset}" for offset in _offsets(centre, scale))
+        for index, centre in enumerate(centres)
+    }
     # `least` needs two arguments even if there is a single centre, and NaN is never the least.
     least = f"least({', '.join(distances)}, double('nan'))"
     choice = " ".join(f"WHEN {column} THEN {index}" for index, column in enumerate(distances))
@@ -110,28 +110,36 @@ def _assign(points: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
 
 
 def _refine(
-    points: DataFrame, centres: np.ndarray, clusters: int, tolerance: float
+    points: DataFrame, centres: np.ndarray, clusters: int, tolerance: float, scale: float
 ) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-    """Run Lloyd's algorithm until few candidates would move. Returns centres, and their clusters' means by index."""
+    """Run Lloyd's algorithm until few candidates would move, or until centres recur.
+
+    Returns centres, and their clusters' means by index.
+    """
     # The previous pass's assignment. This pass measures how many candidates its cluster means would move.
     settled: tuple[np.ndarray, dict[int, np.ndarray]] | None = None
-    for _ in range(_MAX_PASSES):
-        assigned = _assign(points, centres, "cluster")
-        compared = _assign(assigned, settled[0], "earlier") if settled else derive(assigned, earlier="-1")
-        sizes = {"rows": "count(*)", "moved": "count_if(cluster <> earlier)"}
-        found = aggregate(compared, ["cluster"], **sizes, **{score: exact_avg(score) for score in SCORES}).collect()
+    seen = set()
+    # The mean of equal scores is that score to the last bit, or its candidates would seem to lie off their centre.
+    averages = {score: f"greatest(least({exact_avg(score)}, max({score})), min({score}))" for score in SCORES}
+    while True:
+        assigned = _assign(points, centres, "cluster", scale)
+        compared = _assign(assigned, settled[0], "earlier", scale) if settled else derive(assigned, earlier="-1")
+        found = aggregate(compared, ["cluster"], rows="count(*)", moved="count_if(cluster <> earlier)", **averages)
+        found = sorted(found.collect())
         if sum(row.moved for row in found) <= tolerance * sum(row.rows for row in found):
             return settled
 
-        means = {row.cluster: np.array([row[score] for score in SCORES]) for row in sorted(found)}
+        means = {row.cluster: np.array([row[score] for score in SCORES]) for row in found}
+        if centres.tobytes() in seen:
+            return centres, means
+        seen.add(centres.tobytes())
         settled = (centres, means) if len(means) == len(centres) else None
         centres = np.stack(list(means.values()))
         if len(centres) < clusters:
             # A missing cluster starts again at the point that is farthest from all centres, if there is one.
-            strays = _assign(points, centres, "cluster").where(f"cluster_distance > {_SAME_POINT}")
+            strays = _assign(points, centres, "cluster", scale).where("cluster_distance > 0")
             if farthest := strays.orderBy(F.desc("cluster_distance"), "row_id").select(*SCORES).first():
                 centres, settled = np.vstack([centres, farthest]), None
-    raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
 def cluster_profiles(silver: DataFrame, clusters: int = 5, seed: int = 42, tolerance: float = 0.009) -> DataFrame:
@@ -140,22 +148,23 @@ def cluster_profiles(silver: DataFrame, clusters: int = 5, seed: int = 42, toler
     At most a `tolerance` share of the candidates is nearer to another cluster's mean. There are fewer clusters
     only if there are fewer distinct score vectors.
     """
-    squarable = {score: f"greatest(least({score}, {_FARTHEST}), -{_FARTHEST})" for score in SCORES}
-    staged = stage(project(silver, "row_id", "faixa_renda", **squarable))
+    largest = f"max(greatest({', '.join(f'abs({score})' for score in SCORES)}))"
+    staged = stage(silver.select("row_id", "faixa_renda", *SCORES), largest=largest)
     points = staged.frame
     if not staged.rows:
         return project(points, "row_id", "faixa_renda", cluster_number="1L", centre_distance="0D")
 
-    centres, means = _refine(points, _starting_centres(points, clusters, seed), clusters, tolerance)
-    rising = sorted(means, key=lambda index: means[index].sum())
+    scale = _SQUARABLE / max(staged.measures["largest"], _SQUARABLE)
+    centres, means = _refine(points, _starting_centres(points, clusters, seed), clusters, tolerance, scale)
+    rising = sorted(means, key=lambda index: (means[index] * scale).sum())
     numbers = " ".join(f"WHEN {index} THEN {number}L" for number, index in enumerate(rising, 1))
-    distances = " ".join(f"WHEN {index} THEN {_squared_distance(centre)}" for index, centre in means.items())
+    distances = (f"WHEN {index} THEN {reduce('hypot({}, {})'.format, _offsets(means[index]))}" for index in means)
     return project(
-        _assign(points, centres, "cluster"),
+        _assign(points, centres, "cluster", scale),
         "row_id",
         "faixa_renda",
         cluster_number=f"CASE cluster {numbers} END",
-        centre_distance=f"sqrt(CASE cluster {distances} END)",
+        centre_distance=f"CASE cluster {' '.join(distances)} END",
     )
 
 

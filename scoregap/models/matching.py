@@ -22,6 +22,7 @@ MATCH_LEVELS = {
     "region": "regiao || faixa_renda",
 }
 _POOL = ["ano", "level", "pool"]
+_SEAT = [*_POOL, "seat"]
 
 
 def _eligible(silver: DataFrame) -> Staged:
@@ -38,12 +39,13 @@ def _pair(eligible: Staged, seed: int) -> DataFrame:
 
     offers = attach(entries.where("is_private"), Lookup(aggregate(public, _POOL, pool_size="count(*)"), _POOL))
     closest = keep_first(offers, ["row_id"], ["pool_size IS NULL", "level"])
-    seekers = derive(closest, seat=f"pmod(xxhash64({seed}L, 'seat', row_id), pool_size)")
+    seekers = stage(derive(closest, seat=f"pmod(xxhash64({seed}L, 'seat', row_id), pool_size)")).frame
 
-    numbered = number_at_random(public, _POOL, "row_id", seed, eligible.rows)
+    chosen = stage(seekers.where("seat IS NOT NULL").select(*_POOL, "pool_size").distinct())
+    numbered = number_at_random(public.join(chosen.for_join(), _POOL), _POOL, "row_id", seed, "pool_size")
     seated = project(numbered, *_POOL, seat="rows_below", public_row_id="row_id", public_score="overall_score")
     return project(
-        attach(seekers, Lookup(seated, [*_POOL, "seat"])),
+        attach(seekers, Lookup(seated.join(seekers, _SEAT, "left_semi"), _SEAT)),
         "ano",
         private_row_id="row_id",
         public_row_id="public_row_id",
@@ -56,7 +58,7 @@ def _pair(eligible: Staged, seed: int) -> DataFrame:
 def matched_pairs(silver: DataFrame, seed: int = 42) -> DataFrame:
     """Every eligible private candidate with a public partner, drawn at random from the closest pool that has one.
 
-    Partners are drawn with replacement, and are null if even the region has none. A pool's public candidates are
+    Partners are drawn with replacement, and are null if even the region has none. The chosen pools' candidates are
     numbered and each private one draws a number, so the work grows with the candidates, not with possible pairs.
     """
     return _pair(_eligible(silver), seed)

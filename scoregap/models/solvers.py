@@ -12,7 +12,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_NEWTON_STEPS = 200
+# A fit is given up once this many steps in a row have brought it no nearer.
+_PATIENCE = 50
 
 
 def fit_indicators(cells: pd.DataFrame, baselines: Mapping[str, str]) -> pd.Series:
@@ -38,10 +39,13 @@ def rake(cells: pd.DataFrame, factors: Sequence[str], tolerance: float = 1e-8) -
     design = np.hstack([pd.get_dummies(cells[factor]).to_numpy(float) for factor in factors])
     targets = np.concatenate([cells.groupby(factor)[f"{factor}_target"].first() for factor in factors])
     shares = cells["rows"].to_numpy(float) / cells["rows"].sum()
-    for _ in range(_MAX_NEWTON_STEPS):
-        excess = shares @ design - targets
-        if np.abs(excess).max() < tolerance * 1e-5:
-            break
+    # Shares of any sign must be able to meet the targets and add up to 1, which they can't if a label is absent.
+    conditions, wanted = np.vstack([design.T, np.ones(len(cells))]), np.append(targets, 1)
+    if np.abs(conditions @ np.linalg.lstsq(conditions, wanted)[0] - wanted).max() > tolerance * 1e-5:
+        return None
+    nearest, idle = np.inf, 0
+    while idle < _PATIENCE and (error := np.abs(excess := shares @ design - targets).max()) > tolerance * 1e-5:
+        nearest, idle = (error, 0) if error < nearest * 0.999 else (nearest, idle + 1)
         step = design @ np.linalg.lstsq(design.T * shares @ design, excess, rcond=1e-14)[0]
         # No weight changes by more than a factor of e at a time, which makes every step an improvement.
         shares = shares * np.exp(-step / max(1, np.abs(step).max()))

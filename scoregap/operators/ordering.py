@@ -37,6 +37,13 @@ def _running_count(
     return (counted.where(f"rows_below < {limit}") if limit else counted).drop("_part", "_start")
 
 
+def running_weights(frame: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """To one row per group and number `value`, add the `weight` of the `rows_below` and of all `group_rows`."""
+    # Blocks are a thousandth of their values wide, which suits any scale and bounds how many there can be.
+    blocked = derive(frame, _block=f"signum({value}) * floor(log1p(abs({value})) * 1024)")
+    return _running_count(blocked, keys, value, weight, ["_block"]).drop("_block")
+
+
 def distribution(frame: DataFrame, keys: Sequence[str], value: str, **measures: str) -> DataFrame:
     """One row per group and distinct non-null number in the column `value`.
 
@@ -47,9 +54,7 @@ def distribution(frame: DataFrame, keys: Sequence[str], value: str, **measures:
     if measures:
         # The counts are read twice. Spark shares their shuffle only if both readers need the same aggregates.
         counts = stage(counts).frame
-    # Blocks are a thousandth of their values wide, which suits any scale and bounds how many there can be.
-    blocked = derive(counts, _block=f"signum({value}) * floor(log1p(abs({value})) * 1024)")
-    return _running_count(blocked, keys, value, "row_count", ["_block"]).drop("_block")
+    return running_weights(counts, keys, value, "row_count")
 
 
 def rank_lookup(frame: DataFrame, keys: Sequence[str], value: str, name: str, **more: str) -> Lookup:
@@ -90,15 +95,15 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def number_at_random(
-    frame: DataFrame, keys: Sequence[str], row_id: str, seed: int, max_group_rows: int, limit: str | None = None
+    frame: DataFrame, keys: Sequence[str], row_id: str, seed: int, max_group_rows: int | str, limit: str | None = None
 ) -> DataFrame:
     """Like `number_rows`, in a random order that depends only on the seed and the 64-bit `row_id`.
 
-    `max_group_rows` is an upper bound on a group's size, and sets the number of blocks. `limit`, an expression
-    that may use `group_rows`, keeps only that many rows of each group.
+    `max_group_rows`, a number or an expression, bounds a group's size and sets its number of blocks. `limit`, an
+    expression that may use `group_rows`, keeps only that many rows of each group.
     """
-    bits = max(4, (max_group_rows // limits.ROWS_PER_TASK.get(frame.sparkSession)).bit_length())
+    bits = f"length(bin({max_group_rows} DIV {limits.ROWS_PER_TASK.get(frame.sparkSession)}))"
     # On a single 64-bit input this hash is one-to-one, so distinct ids never tie.
     lot = f"xxhash64({seed}L, bigint({row_id}))"
-    shuffled = derive(frame, _lot=lot, _block=f"shiftright({lot}, {64 - bits})")
+    shuffled = derive(frame, _lot=lot, _block=f"shiftright({lot}, 64 - {bits})")
     return _running_count(shuffled, keys, "_lot", "1L", ["_block"], limit).drop("_lot", "_block")

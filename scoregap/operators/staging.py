@@ -60,9 +60,10 @@ class Staged:
         """Whether the table may be sent to every executor."""
         return fits_broadcast(self.frame.sparkSession, self.rows, self.folder.path)
 
-    def for_join(self) -> DataFrame:
-        """The table, marked for broadcast if it fits."""
-        return F.broadcast(self.frame) if self.fits_broadcast() else self.frame
+    def for_join(self, extract: DataFrame | None = None) -> DataFrame:
+        """The table, or an `extract` of it that is no larger, marked for broadcast if the table fits."""
+        frame = self.frame if extract is None else extract
+        return F.broadcast(frame) if self.fits_broadcast() else frame
 
     def release(self) -> None:
         """Free the table's storage. Nothing may read it afterwards."""

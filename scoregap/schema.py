@@ -1,5 +1,7 @@
 """Column names and types of the layers. Names are Portuguese because the published data is."""
 
+from scoregap.functions.exact import TOTAL_TYPE
+
 # The eleven exam columns: name as delivered, and name in Silver.
 SILVER_NAMES = {
     "nu_inscricao": "numero_inscricao",
@@ -60,5 +62,5 @@ TOTALS_GROUPS = ("batch_year", "ano", "uf", "regiao", "tipo_escola", "faixa_rend
 TOTALS_TYPES = (
     {name: SILVER_TYPES[name] for name in TOTALS_GROUPS}
     | {"row_count": "bigint", "id_count": "bigint"}
-    | dict.fromkeys(SCORES, "struct<tenths:double,rest:double>")
+    | dict.fromkeys(SCORES, TOTAL_TYPE)
 )

@@ -117,18 +117,46 @@ def test_means_and_gaps_equal_those_of_exact_fractions(spark):
 
 def test_halves_are_still_seen_among_hundreds_of_billions_of_scores(spark):
     count = 600_000_000_000
-    third, half = count // 3, count // 2
+    third, half, scale = count // 3, count // 2, exact.TENTHS_SCALE
     cases = [(6000 * count + third + half + nudge, 5000 * count + third) for nudge in (0, 10, count)]
     sums = local_table(spark, [tuple(map(float, case)) for case in cases], {"a": "double", "b": "double"})
-    totals = project(sums, **{name: f"struct({name} AS tenths, 0D AS rest)" for name in "ab"})
+    totals = project(sums, **{name: f"struct({name} * {scale} AS tenths, 0D AS rest, 0D AS dust)" for name in "ab"})
     gaps = totals.selectExpr(exact.rounded_gap("a", str(count), "b", str(count)))
     assert rows_of(gaps) == [(100.0,), (100.1,), (100.2,)]
 
 
-def test_an_absurd_score_costs_precision_but_no_failure(spark):
-    table = local_table(spark, [(1e300,), (500.0,)], {"x": "double"})
+def test_means_count_every_digit_and_survive_the_largest_scores(spark):
+    expected = {
+        (500.0500000001,): 500.1,
+        (500.05000000000007,): 500.1,
+        (500.1499999999999,): 500.1,
+        (500.0500000001, 500.0499999999): 500.0,
+        (500.0500000001, *[500.05] * 9999): 500.1,
+        (1e300, 500.0): 5e299,
+        (1e308, 1e308, 1e308, 500.0): 7.5e307,
+        (-1.7e308, 1.7e308): 0.0,
+    }
+    rows = [(number, score) for number, group in enumerate(expected) for score in group]
     mean = exact.rounded_mean(exact.sum_totals(exact.to_total("x")), "count(*)")
-    assert aggregate(table, [], mean=mean).first().mean == pytest.approx(5e299)
+    found = aggregate(local_table(spark, rows, {"part": "int", "x": "double"}), ["part"], mean=mean)
+    assert [mean for _, mean in sorted(found.collect())] == pytest.approx(list(expected.values()), rel=1e-14)
+
+
+def test_large_totals_tie_and_tiny_differences_count(spark):
+    rows = [(4e6 + 0.1, 0.2, 0.4), (4e6 + 0.4, 0.1, 0.2), (1.0000000001, 2.0, 3.0), (1.0, 2.0, 3.0)]
+    found = rows_of(local_table(spark, rows, dict.fromkeys("abc", "double")).selectExpr(scores.overall_score("abc")))
+    assert found[0] == found[1] and found[2] > found[3]
+
+
+def test_wholeness_is_decided_by_the_digits(spark, either_mode):
+    draw = random.Random(3)
+    texts = ["0.99999999999999999999", "1e-400", "9.223372036854775808e18", "-9.223372036854775808e18", "-0e999"]
+    texts += ["9007199254740993e0", "1." + "0" * 60 + "1e0", "0" * 50 + "1" + "0" * 50 + "e-50", " 2.022E+3\t", "1e999"]
+    digits = ["".join(draw.choices("00019", k=draw.randrange(1, 14))) for _ in range(1000)]
+    texts += [f"{whole}.{fraction}e{draw.randrange(-9, 14)}" for whole, fraction in zip(digits, digits[::-1])]
+    numbers = {text: Fraction(text) for text in texts}
+    whole = {text: int(n) if n.denominator == 1 and -(2**63) <= n < 2**63 else None for text, n in numbers.items()}
+    assert_gives(spark, parsing.parse_whole("x"), whole | {"1e-99999999999": None, "1e99999999": None})
 
 
 def test_fingerprints_tell_multisets_apart(spark):

@@ -263,3 +263,16 @@ def test_school_types_are_imputed_and_checked_on_the_held_out_batch(spark, folde
         truth = held_out.is_private.astype(bool)
         assert area_under_curve(truth, held_out.private_probability) >= 0.78
         assert held_out.private_probability.mean() == pytest.approx(truth.mean(), abs=0.04)
+
+
+def test_years_that_share_no_label_cannot_be_reweighted(spark):
+    rows = [candidate(1, 2021, 400), candidate(2, 2022, 700, sg_uf_prova="RS", q006="Q", tp_escola="3")]
+    assert rows_of(adjustment.reweight_years(silver_of(spark, rows)), "weighted_mean") == [(None,), (None,)]
+
+
+def test_huge_scores_are_clustered_as_they_are(spark):
+    scores = [400, 500, 1e151, 1e152, 1e308, 1e308, 1e308]
+    rows = [candidate(row, 2021, score) for row, score in enumerate(scores)]
+    found = clusters.cluster_profiles(silver_of(spark, rows))
+    expected = [(row, min(row + 1, 5), 0) for row in range(7)]
+    assert sorted_rows(found, "row_id", "cluster_number", "centre_distance") == expected
