@@ -12,18 +12,19 @@ from scoregap.layers.gold import MAIN_TABLES
 from scoregap.operators.frames import MissingColumnsError
 from scoregap.plans import runs, steps
 from scoregap.quality.profiles import audit_files
-from scoregap.reports.catalog import GOLD_REPORTS, REPORTS, publish_report
+from scoregap.quality.reconciliation import check_gold
+from scoregap.reports.catalog import REPORTS, publish_report
+from scoregap.reports.exports import export_query
 from scoregap.session import build_session
-from scoregap.sources import synthetic
 from scoregap.sources.delimited import CsvFile, read_files
-from scoregap.sources.lake import Lake, UnfinishedYearsError
+from scoregap.sources.files import UnreadableFileError
+from scoregap.sources.lake import Lake
+from scoregap.sources.stored import UnfinishedYearsError
 from scoregap.streaming import jobs
-from scoregap.streaming.live_silver import LiveSilver
 
-log = logging.getLogger(__name__)
+_STREAMS = (jobs.CANDIDATES_STREAM, jobs.LATE_RESULTS_STREAM, jobs.BRONZE_STREAM, jobs.DAILY_INTAKE)
 
-_SYNTHETIC_YEARS = (2021, 2022, 2023)
-_SILVER_STREAMS = (jobs.CANDIDATES_STREAM, jobs.LATE_RESULTS_STREAM)
+# Results are stored whole; the terminal gets a preview.
 _SHOWN_ROWS = 50
 _CSV_USAGE = "YEAR PATH [SEPARATOR [CHARSET]]"
 
@@ -46,11 +47,13 @@ def _states(lake: Lake, args: argparse.Namespace) -> DataFrame | None:
     return lake.spark.read.parquet(args.states) if args.states else None
 
 
-def _require_folded(lake: Lake, own_stream: str | None = None) -> None:
-    """Rows that a stream has taken in reach the lake's Silver only when folded, so other jobs would miss them."""
-    for stream in _SILVER_STREAMS:
-        if stream != own_stream and LiveSilver(lake, stream).increments():
-            raise UnfinishedYearsError(f"Silver lacks streamed rows: stop the stream and run 'fold {stream}' first")
+def _rules(lake: Lake, args: argparse.Namespace) -> runs.Rules:
+    return runs.Rules(
+        states=_states(lake, args),
+        school_types=LEGACY_SCHOOL_TYPES if args.legacy_school_codes else None,
+        mean_score=args.mean_score,
+        max_failed_percent=args.max_failed_percent,
+    )
 
 
 def _audit(lake: Lake, args: argparse.Namespace) -> None:
@@ -58,43 +61,39 @@ def _audit(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _run(lake: Lake, args: argparse.Namespace) -> None:
-    _require_folded(lake)
-    rules = runs.Rules(
-        states=_states(lake, args),
-        school_types=LEGACY_SCHOOL_TYPES if args.legacy_school_codes else None,
-        max_failed_percent=args.max_failed_percent,
-    )
+    rules = _rules(lake, args)
     if args.csv:
         wanted = [file for file in args.csv if not args.years or file.batch_year in args.years]
         result = runs.run_csv_files(lake, wanted, rules, args.resume)
-    elif args.table:
-        result = runs.run_layers(lake, lake.spark.read.parquet(args.table), args.table, args.years, rules, args.resume)
     else:
-        raw = synthetic.generate(lake.spark, dict.fromkeys(args.years or _SYNTHETIC_YEARS, args.synthetic))
-        result = runs.run_layers(lake, raw, synthetic.SOURCE, args.years, rules, args.resume)
+        result = runs.run_layers(lake, lake.spark.read.parquet(args.table), args.table, args.years, rules, args.resume)
     _show_all(result.gold)
 
 
+def _rebuild(lake: Lake, args: argparse.Namespace) -> None:
+    _show_all(runs.rebuild(lake, _rules(lake, args)).gold)
+
+
+def _check_gold(lake: Lake, args: argparse.Namespace) -> None:
+    print("Gold tables that need a refresh:", ", ".join(check_gold(lake).outdated_tables) or "none")
+
+
 def _reload(lake: Lake, args: argparse.Namespace) -> None:
-    _require_folded(lake)
     runs.load_years(lake, lake.spark.read.parquet(args.table), args.table, _states(lake, args))
     _show_all(steps.refresh_gold(lake))
 
 
 def _merge_late(lake: Lake, args: argparse.Namespace) -> None:
-    _require_folded(lake)
-    steps.merge_late_results(lake, lake.spark.read.parquet(args.table), _states(lake, args))
+    steps.merge_late_results(lake, lake.spark.read.parquet(args.table), _states(lake, args), args.table)
     _show_all(steps.refresh_gold(lake))
 
 
 def _follow(lake: Lake, args: argparse.Namespace) -> None:
-    if args.stream in _SILVER_STREAMS:
-        _require_folded(lake, args.stream)
     arriving = jobs.read_inbox(lake.spark, args.inbox, args.max_bytes)
     if args.stream == jobs.CANDIDATES_STREAM:
-        writer = jobs.follow_candidates(arriving, lake, _states(lake, args), list(MAIN_TABLES))
+        writer = jobs.follow_candidates(arriving, lake, _states(lake, args), list(MAIN_TABLES), args.fold_after)
     elif args.stream == jobs.LATE_RESULTS_STREAM:
-        writer = jobs.follow_late_results(arriving, lake, _states(lake, args), list(MAIN_TABLES))
+        writer = jobs.follow_late_results(arriving, lake, _states(lake, args), list(MAIN_TABLES), args.fold_after)
     elif args.stream == jobs.DAILY_INTAKE:
         writer = jobs.monitor_intake(arriving, lake)
     else:
@@ -104,30 +103,20 @@ def _follow(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _fold(lake: Lake, args: argparse.Namespace) -> None:
-    print("rewrote batch years", LiveSilver(lake, args.stream).fold())
+    print("rewrote batch years", steps.fold_silver(lake))
 
 
 def _report(lake: Lake, args: argparse.Namespace) -> None:
-    if not set(args.names) <= set(GOLD_REPORTS):
-        _require_folded(lake)
     _show_all({name: publish_report(lake, name) for name in args.names})
 
 
 def _census(lake: Lake, args: argparse.Namespace) -> None:
-    _require_folded(lake)
     gaps = network_gaps(steps.complete_silver(lake), lake.spark.read.parquet(args.table))
     _store_and_show(lake, "census_network_gaps", gaps)
 
 
 def _sql(lake: Lake, args: argparse.Namespace) -> None:
-    lake.gold.register()
-    lake.reports.register()
-    try:
-        _require_folded(lake)
-        steps.complete_silver(lake).createOrReplaceTempView("silver")
-    except UnfinishedYearsError as problem:
-        log.warning("only Gold and the reports can be queried: %s", problem)
-    lake.spark.sql(args.query).show(_SHOWN_ROWS, truncate=False)
+    _show_all({args.into: export_query(lake, args.query, args.into)})
 
 
 def _store_and_show(lake: Lake, name: str, report: DataFrame) -> None:
@@ -158,27 +147,32 @@ def _parser() -> argparse.ArgumentParser:
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--table", metavar="PARQUET", help="raw rows with row_id and batch_year")
     source.add_argument("--csv", nargs="+", action=_AddCsvFile, help=f"{_CSV_USAGE}, once per file")
-    source.add_argument("--synthetic", type=int, nargs="?", const=50_000, metavar="ROWS", help="invented rows a year")
     run.add_argument("--years", type=int, nargs="+", help="the batch years to run; by default all")
     run.add_argument("--resume", action="store_true", help="build only what a stopped run left unfinished")
-    run.add_argument("--legacy-school-codes", action="store_true", help="count school code 1 as public")
-    run.add_argument("--max-failed-percent", type=float, help="keep years that fail the quality gate out of Gold")
+    for build in (run, command("rebuild", _rebuild, "make Silver and Gold anew from Bronze and the kept corrections")):
+        build.add_argument("--legacy-school-codes", action="store_true", help="count school code 1 as public")
+        build.add_argument("--mean-score", action="store_true", help="store each candidate's mean score in Silver")
+        build.add_argument("--max-failed-percent", type=float, help="keep years that fail the quality gate out of Gold")
 
     command("reload", _reload, "replace reissued years and refresh Gold").add_argument("table", metavar="PARQUET")
     command("merge-late", _merge_late, "apply late results and refresh Gold").add_argument("table", metavar="PARQUET")
 
     follow = command("follow", _follow, "take in the files that have arrived in a folder")
-    follow.add_argument("stream", choices=[*_SILVER_STREAMS, jobs.BRONZE_STREAM, jobs.DAILY_INTAKE])
+    follow.add_argument("stream", choices=_STREAMS)
     follow.add_argument("inbox")
     follow.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, as in '5 minutes'")
     follow.add_argument("--max-bytes", type=int, help="the size of an increment")
-    command("fold", _fold, "merge a stopped stream's rows into Silver").add_argument("stream", choices=_SILVER_STREAMS)
+    follow.add_argument("--fold-after", type=int, default=jobs.FOLD_AFTER, help="increments between two folds")
+    command("fold", _fold, "merge the streams' increments into Silver's yearly folders now")
+    command("check-gold", _check_gold, "compare every published figure with Silver")
 
     report = command("report", _report, "draw reports from the stored layers and store them")
     report.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     census = command("census", _census, "compare school networks by the returns of a school census")
     census.add_argument("table", metavar="PARQUET")
-    command("sql", _sql, "query Silver, Gold and the reports by name").add_argument("query")
+    sql = command("sql", _sql, "query Silver, Gold and the reports by name, and store the whole result")
+    sql.add_argument("query")
+    sql.add_argument("--into", default="sql_result", metavar="NAME", help="the report that the result replaces")
     return parser
 
 
@@ -189,5 +183,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("scoregap").setLevel(logging.INFO)
     try:
         args.action(Lake(spark or build_session(), args.base), args)
-    except (FileNotFoundError, MissingColumnsError, UnfinishedYearsError) as problem:
+    except (FileNotFoundError, MissingColumnsError, UnfinishedYearsError, UnreadableFileError) as problem:
         raise SystemExit(f"scoregap: {problem}") from problem

@@ -1,7 +1,8 @@
 """Plain SQL definitions of the jobs' results, for DuckDB over the delivered tables.
 
 Each package keeps them in its `sql` folder. They say what a job returns in the most direct way, with exact decimals
-and no regard for scale, and the tests hold the Spark jobs to them. `${name}` in a file stands for another file.
+and no regard for scale, and the tests hold the Spark jobs to them. `${name}` in a file stands for another file, and
+`${name old=new}` for that file with the file `new` wherever it would use `old`.
 """
 
 import re
@@ -10,10 +11,16 @@ from pathlib import Path
 _FOLDERS = sorted(Path(__file__).parent.glob("*/sql"))
 
 
-def definition(name: str, *more_folders: Path) -> str:
-    """The complete query in `<name>.sql`."""
+def definition(name: str, *more_folders: Path, **swaps: str) -> str:
+    """The complete query in `<name>.sql`. `swaps` name files to be used in place of others."""
+    if name in swaps:
+        return definition(swaps[name], *more_folders)
+
+    def expand(part: re.Match) -> str:
+        used, *more_swaps = part[1].split()
+        return definition(used, *more_folders, **swaps | dict(swap.split("=") for swap in more_swaps))
+
     for folder in (*more_folders, *_FOLDERS):
         if (file := folder / f"{name}.sql").exists():
-            text = file.read_text(encoding="utf-8")
-            return re.sub(r"\$\{(\w+)}", lambda part: definition(part[1], *more_folders), text)
+            return re.sub(r"\$\{([\w =]+)}", expand, file.read_text(encoding="utf-8"))
     raise KeyError(name)

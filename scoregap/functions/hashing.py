@@ -1,9 +1,6 @@
-"""Content fingerprints, and random draws that depend on a row's identity instead of its partition."""
+"""Content fingerprints."""
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
-
-from scoregap.functions.text import Scalar, literal
+from collections.abc import Sequence
 
 
 def fingerprint(columns: Sequence[str]) -> str:
@@ -16,27 +13,3 @@ def fingerprint(columns: Sequence[str]) -> str:
     cells = ", ".join(f"isnull({column}), {column}" for column in columns)
     sums = ", ".join(f"sum(CAST(xxhash64({lane}, {cells}) AS DECIMAL(28, 0)))" for lane in (1, 2))
     return f"md5(concat_ws(':', count(*), {sums}))"
-
-
-def uniform_draw(*identity: str) -> str:
-    """A number strictly between 0 and 1, fixed by the given expressions."""
-    return f"((shiftrightunsigned(xxhash64({', '.join(identity)}), 12) + 0.5D) / {2**52}D)"
-
-
-def normal_draw(mean: float, deviation: float, *identity: str) -> str:
-    """A normally distributed number, by the Box-Muller transform of two uniform draws."""
-    radius = f"sqrt(-2 * ln({uniform_draw(*identity, '1')}))"
-    return f"({mean} + {deviation} * {radius} * cos(2 * pi() * {uniform_draw(*identity, '2')}))"
-
-
-def even_draw(choices: Sequence[Scalar], *identity: str) -> str:
-    """One of the choices, each equally likely."""
-    return f"array({', '.join(map(literal, choices))})[int({uniform_draw(*identity)} * {len(choices)})]"
-
-
-def weighted_draw(weights: Mapping[Scalar, float], *identity: str) -> str:
-    """One of the keys, with chances in proportion to the weights."""
-    whole = sum(weights.values())
-    edges = [edge / whole for edge in accumulate(weights.values())][:-1]
-    passed = " + ".join(f"int({uniform_draw(*identity)} > {literal(edge)})" for edge in edges)
-    return f"array({', '.join(map(literal, weights))})[{passed or 0}]"

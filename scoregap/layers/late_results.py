@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from scoregap.layers import silver
 from scoregap.operators.dedup import per_key
-from scoregap.operators.frames import derive
+from scoregap.operators.frames import derive, project
 from scoregap.operators.staging import Staged
 from scoregap.schema import REGISTRATION
 
-# Which row stands for a registration: any late result before the first delivery, then the latest release, then
-# the highest message number. The order of arrival plays no part.
-LATE_RESULTS_FIRST = "merge_action = 'kept'"
+# Which row stands for a registration: any late result before the first delivery. Within that delivery the lowest
+# `row_id`, and among late results the latest release, then the highest message number. Arrival plays no part.
 NEWEST_FIRST = ("released_at DESC NULLS LAST", "row_id DESC")
-PRECEDENCE = (LATE_RESULTS_FIRST, *NEWEST_FIRST)
+PRECEDENCE = ("merge_action = 'kept'", "if(merge_action = 'kept', row_id, NULL)", *NEWEST_FIRST)
 
 SAME_REGISTRATION = per_key(REGISTRATION)
 
@@ -42,6 +41,12 @@ def with_merge_action(stored: DataFrame) -> DataFrame:
     return derive(stored, merge_action=f"coalesce({earlier}, 'kept')")
 
 
+def match_registrations(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """The rows whose registration is among the others (`left_semi`) or isn't (`left_anti`). Null ids are equal."""
+    keys = project(others, **{f"other_{name}": name for name in REGISTRATION})
+    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in REGISTRATION)), how)
+
+
 def _settle(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """Each registration's winner. Both sides have one row per registration, so no group has more than two."""
     place = f"row_number() OVER ({SAME_REGISTRATION} ORDER BY {', '.join(PRECEDENCE)})"
@@ -55,9 +60,9 @@ def merge(stored: DataFrame, latest: Staged) -> DataFrame:
     Few results are broadcast, and the rows they don't touch pass through unshuffled. Many results meet Silver in
     a single shuffle. Merging the same or older results again changes nothing.
     """
-    key, stored = list(REGISTRATION), with_merge_action(stored)
+    stored, results = with_merge_action(stored), silver.shaped_like(latest.frame, stored)
     if not latest.fits_broadcast():
-        return _settle(stored, latest.frame)
-    contested = F.broadcast(latest.frame.select(*key))
-    winners = _settle(stored.join(contested, key, "left_semi"), latest.frame)
-    return stored.join(contested, key, "left_anti").unionByName(winners, allowMissingColumns=True)
+        return _settle(stored, results)
+    contested = F.broadcast(latest.frame)
+    winners = _settle(match_registrations(stored, contested, "left_semi"), results)
+    return match_registrations(stored, contested, "left_anti").unionByName(winners, allowMissingColumns=True)

@@ -1,19 +1,23 @@
 """Silver: typed and labelled rows of candidates who sat the whole exam, one per registration and batch."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoregap.codes import SCHOOL_TYPES, VALID_ESSAY_STATUS
 from scoregap.functions import labels
+from scoregap.functions.hashing import fingerprint
 from scoregap.functions.parsing import all_numbers, equals_whole, parse_number, parse_whole
 from scoregap.functions.scores import overall_score, plain_mean
 from scoregap.functions.text import quoted
 from scoregap.operators.dedup import keep_first
-from scoregap.operators.frames import derive, project, require_columns
+from scoregap.operators.frames import aggregate, derive, project, require_columns
 from scoregap.schema import EXAM_COLUMNS, RAW_CODES, RAW_SCORES, REGISTRATION, SILVER_NAMES
 from scoregap.sources.tables import read_states, read_table
 
+MEAN_SCORE = "nota_media"
+
 # Conditions on raw rows. Like any SQL condition they can be null, which counts as not met.
 HAS_ALL_SCORES = all_numbers(RAW_SCORES)
 HAS_VALID_STATUS = equals_whole("tp_status_redacao", VALID_ESSAY_STATUS)
@@ -79,7 +83,31 @@ def clean(
 
 def with_mean_score(silver: DataFrame) -> DataFrame:
     """Add `nota_media`, the unrounded mean of the five scores."""
-    return derive(silver, nota_media=plain_mean())
+    return derive(silver, **{MEAN_SCORE: plain_mean()})
+
+
+def shaped_like(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give new Silver rows the mean score if the stored ones have it."""
+    return with_mean_score(rows) if MEAN_SCORE in stored.columns else rows
+
+
+@dataclass(frozen=True)
+class Labelling:
+    """What Silver adds to cleaned rows. `states` and `school_types` replace the built-in lists."""
+
+    states: DataFrame | None = None
+    school_types: Mapping[int, str] | None = None
+    mean_score: bool = False
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the labels to parsed rows, and with `mean_score` the mean of their scores."""
+        labelled = label(rows, self.states, self.school_types or SCHOOL_TYPES)
+        return with_mean_score(labelled) if self.mean_score else labelled
+
+    def digest(self) -> str:
+        """A text that differs between two labellings if their results can."""
+        states = self.states and aggregate(self.states, [], digest=fingerprint(["uf", "regiao"])).first().digest
+        return repr((states, sorted((self.school_types or SCHOOL_TYPES).items()), self.mean_score))
 
 
 def with_overall_score(silver: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scoregap import limits
 from scoregap.functions.text import ddl, quoted
 
 
@@ -57,16 +58,20 @@ def in_report_order(report: DataFrame, *order: str) -> DataFrame:
     return report.coalesce(1).sortWithinPartitions(*(F.expr(key).asc_nulls_last() for key in order))
 
 
-def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a table that is meant to be short, and fail instead of running out of memory if it isn't."""
-    rows = frame.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} {what}")
-    return rows
+def _as_arrow(rows: Iterable[Sequence], types: Mapping[str, str]) -> tuple[pa.Table, StructType]:
+    schema = StructType.fromDDL(ddl(types))
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema)), schema
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
     """A few Python rows as a table whose size the optimizer knows."""
-    schema = StructType.fromDDL(ddl(types))
-    records = [dict(zip(types, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(*_as_arrow(rows, types))
+
+
+def local_lookup(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
+    """Python rows as a table to join to, marked for broadcast if it is within the limits."""
+    arrow, schema = _as_arrow(rows, types)
+    table = spark.createDataFrame(arrow, schema)
+    fits = len(arrow) <= limits.BROADCAST_ROWS.get(spark) and arrow.nbytes <= limits.BROADCAST_BYTES.get(spark)
+    return F.broadcast(table) if fits else table

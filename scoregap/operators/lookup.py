@@ -10,10 +10,6 @@ from scoregap import limits
 from scoregap.operators.frames import aggregate, derive, project
 from scoregap.operators.staging import run_each, stage
 
-# The list of salted keys is broadcast, so it holds only this many of the commonest. Any other key has a tiny share
-# of the rows and is joined as it is.
-_MAX_SALTED_KEYS = 100_000
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -47,6 +43,20 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows
 
 
+def maybe_among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys `others` has, and a few more, without shuffling the rows. Null keys are equal.
+
+    The others' hashes are set in a bitmap that has a fixed size within the broadcast limits. The more there are,
+    the more rows pass in vain, so an exact join has to follow.
+    """
+    spark = rows.sparkSession
+    words = max(min(limits.BROADCAST_ROWS.get(spark), limits.BROADCAST_BYTES.get(spark) // 16), 1)
+    hashed = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod(shiftright({hashed}, 6), {words})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = aggregate(derive(others, _word=word), ["_word"], _bits=f"bit_or({bit})")
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND _bits & {bit} != 0"), "left_semi")
+
+
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: str = "true") -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     match = " AND ".join([*(f"{key} = {other}" for key, other in renamed.items()), f"({condition})"])
@@ -60,8 +70,7 @@ def _has_key(lookup: Lookup) -> str:
 def _frequent_keys(counts: DataFrame, count: str, lookup: Lookup) -> DataFrame:
     """The keys whose rows are too many for one task, with the number of `_salts` that each needs."""
     needs = project(counts, *lookup.keys, _salts=f"ceil({count} / {limits.ROWS_PER_TASK.get(counts.sparkSession)})")
-    commonest = needs.where(f"_salts > 1 AND {_has_key(lookup)}").orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS)
-    return F.broadcast(stage(commonest).frame)
+    return stage(needs.where(f"_salts > 1 AND {_has_key(lookup)}")).for_join()
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, lookup: Lookup) -> DataFrame:

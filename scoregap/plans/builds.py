@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoregap.layers import gold
-from scoregap.layers.silver import cleaned_candidates
+from scoregap.layers.silver import Labelling, cleaned_candidates
 from scoregap.operators.frames import conform
 from scoregap.plans import steps
-from scoregap.plans.runs import report_retention
+from scoregap.plans.run_reports import Retention, show, yearly_lines
 from scoregap.schema import BRONZE_TYPES, CSV_EXTRAS, FULL_SILVER_TYPES, SILVER_TYPES, text_types
-from scoregap.sources import synthetic
 from scoregap.sources.delimited import read_archive
 from scoregap.sources.lake import Lake
 from scoregap.sources.tables import read_states, read_table
 
 
 def bronze_ingest(
-    spark: SparkSession, data_dir: str, base: str | None = None, source: str = synthetic.SOURCE
+    spark: SparkSession, data_dir: str, base: str | None = None, source: str = "sintetico_dev"
 ) -> DataFrame:
     """Store `typed_candidates` as audited text, and return the rows as stored."""
     lake = Lake(spark, base)
@@ -24,10 +23,10 @@ def bronze_ingest(
 
 
 def silver_transform(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Clean `candidates` into Silver, log how many rows each year keeps, and return the rows as stored."""
+    """Clean `candidates` into Silver, show how many rows each year keeps, and return the rows as stored."""
     lake = Lake(spark, base)
     counts = steps.store_silver(lake, read_table(spark, data_dir, "candidates"), read_states(spark, data_dir))
-    report_retention(counts)
+    show("Rows before and after cleaning", yearly_lines({year: Retention(*rows) for year, rows in counts.items()}, {}))
     return conform(lake.silver.read(counts), FULL_SILVER_TYPES)
 
 
@@ -36,7 +35,7 @@ def union_years(spark: SparkSession, data_dir: str, base: str | None = None) ->
     lake = Lake(spark, base)
     delivery = read_archive(read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_lines"))
     years = steps.load_csv_bronze(lake, delivery)
-    steps.build_silver(lake, years, read_states(spark, data_dir))
+    steps.build_silver(lake, years, Labelling(read_states(spark, data_dir)))
     return conform(lake.silver.read(years), SILVER_TYPES | text_types(*CSV_EXTRAS))
 
 

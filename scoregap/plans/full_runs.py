@@ -1,4 +1,4 @@
-"""Jobs that take a folder's `candidates` through all three layers."""
+"""Jobs that take a folder's candidates through all three layers."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoregap.codes import LEGACY_SCHOOL_TYPES
 from scoregap.layers.gold import INCOME_TABLE, STATE_TABLE
+from scoregap.plans.run_reports import read_runs
 from scoregap.plans.runs import Rules, load_years, run_layers
 from scoregap.quality.reconciliation import count_stored_rows, gold_cells
 from scoregap.sources.lake import Lake
 from scoregap.sources.tables import read_states, read_table
 
 SOURCE = "candidates"
+SCREENED_SOURCE = "screened_candidates"
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -20,6 +22,21 @@ def end_to_end_run(spark: SparkSession, data_dir: str, base: str | None = None)
     return gold_cells(run_layers(Lake(spark, base), read_table(spark, data_dir, SOURCE), SOURCE, rules=rules).gold)
 
 
+def gated_run(spark: SparkSession, data_dir: str, base: str | None = None, max_failed_percent: float = 1) -> DataFrame:
+    """Store every year of `screened_candidates`, but publish Gold only from those that pass the quality gate."""
+    raw = read_table(spark, data_dir, SCREENED_SOURCE)
+    rules = Rules(read_states(spark, data_dir), max_failed_percent=max_failed_percent)
+    return gold_cells(run_layers(Lake(spark, base), raw, SCREENED_SOURCE, rules=rules).gold)
+
+
+def run_report(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Make a plain and then a gated run in one folder, and return the reports that its runs have left."""
+    lake = Lake(spark, base)
+    end_to_end_run(spark, data_dir, lake.base)
+    gated_run(spark, data_dir, lake.base)
+    return read_runs(lake)
+
+
 def layer_summary(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Run every delivered year, then count what each layer really holds."""
     lake = Lake(spark, base)

@@ -1,111 +1,95 @@
 """Whole runs from raw rows to Gold. A run stops at its first error, keeps what it finished and publishes no Gold."""
 
-import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from scoregap.codes import SCHOOL_TYPES
 from scoregap.layers.gold import MAIN_TABLES
+from scoregap.layers.silver import Labelling
 from scoregap.plans import steps
+from scoregap.plans.run_reports import CONSOLIDATED, Line, Retention, add_run, yearly_lines
 from scoregap.quality.gate import check_silver
 from scoregap.sources.delimited import CsvFile, read_files
 from scoregap.sources.lake import Lake
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
-class Rules:
-    """How a run labels Silver and what it publishes.
+class Rules(Labelling):
+    """How a run labels Silver, and what it publishes.
 
-    `states` replaces the built-in list of states and regions. With `max_failed_percent`, years that fail the
-    quality gate at that tolerance are left out of Gold.
+    With `max_failed_percent`, years that fail the quality gate at that tolerance are left out of Gold.
     """
 
-    states: DataFrame | None = None
-    school_types: Mapping[int, str] | None = None
     gold_tables: Sequence[str] = tuple(MAIN_TABLES)
     max_failed_percent: float | None = None
 
 
-@dataclass(frozen=True)
-class Retention:
-    """A year's rows before and after cleaning."""
-
-    raw_rows: int
-    silver_rows: int
-
-    @property
-    def percent(self) -> float:
-        """The share of rows kept, to one decimal; 0 for an empty year."""
-        return float(round(Fraction(100 * self.silver_rows, self.raw_rows or 1), 1))
-
-    def __str__(self) -> str:
-        return f"{self.silver_rows} of {self.raw_rows} rows kept ({self.percent}%)"
-
-
 @dataclass(frozen=True)
 class RunResult:
-    """What a run stored and what it held back: years that failed the gate, and CSV files that lack columns."""
+    """What a run stored, and what it held back: years with the rules they failed, and files with what they lack."""
 
+    number: int
     retention: dict[int, Retention]
     silver: DataFrame
     gold: dict[str, DataFrame]
-    blocked_years: list[int]
+    blocked_years: Mapping[int, Sequence[str]]
     refused_files: dict[str, list[str]] = field(default_factory=dict)
 
 
-def report_retention(counts: Mapping[int, tuple[int, int]]) -> dict[int, Retention]:
-    """Log and return each year's retention, given its rows before and after cleaning."""
-    retention = {year: Retention(*rows) for year, rows in counts.items()}
-    for year, kept in retention.items():
-        log.info("%s: %s", year, kept)
-    return retention
-
-
 def run_layers(
     lake: Lake,
     raw: DataFrame,
     source: str,
     years: Iterable[int] | None = None,
-    rules: Rules | None = None,
+    rules: Rules = Rules(),
     resume: bool = False,
 ) -> RunResult:
     """Take the requested batch years of `raw`, by default all, through Bronze and Silver to Gold.
 
-    Gold covers just those years; other stored years stay as they are. `resume` continues a run of the same input
-    and rules that stopped midway, and builds only what that run didn't finish.
+    Gold covers just those years; other stored years stay as they are. `resume` continues a run that stopped midway:
+    it builds only what is unfinished, or was built from other rows or under other rules.
     """
     years = steps.load_bronze(lake, raw, source, years, resume=resume)
-    return _run_from_bronze(lake, years, rules or Rules())
+    return _run_from_bronze(lake, years, rules, resume)
 
 
-def run_csv_files(lake: Lake, files: Sequence[CsvFile], rules: Rules | None = None, resume: bool = False) -> RunResult:
+def run_csv_files(lake: Lake, files: Sequence[CsvFile], rules: Rules = Rules(), resume: bool = False) -> RunResult:
     """Like `run_layers`, for CSV files in their order of delivery. A year's files together replace that year."""
     delivery = read_files(lake.spark, files)
     years = steps.load_csv_bronze(lake, delivery, resume=resume)
-    return replace(_run_from_bronze(lake, years, rules or Rules()), refused_files=delivery.incomplete_files)
+    return replace(_run_from_bronze(lake, years, rules, resume), refused_files=delivery.incomplete_files)
+
+
+def rebuild(lake: Lake, rules: Rules = Rules()) -> RunResult:
+    """Make Silver and Gold anew from Bronze and the kept corrections, without a delivery or their old folders."""
+    steps.keep_streamed_rows(lake, None)
+    years = {*lake.bronze.finished(), *lake.corrections.years(steps.NO_DELIVERY)}
+    return _run_from_bronze(lake, sorted(years), rules, resume=False)
 
 
 def load_years(lake: Lake, raw: DataFrame, source: str, states: DataFrame | None = None) -> list[int]:
     """Replace Bronze and Silver of every batch year in `raw`. Gold is left to `steps.refresh_gold`."""
     years = steps.load_bronze(lake, raw, source)
-    steps.build_silver(lake, years, states)
+    steps.build_silver(lake, years, Labelling(states))
     return years
 
 
-def _run_from_bronze(lake: Lake, years: list[int], rules: Rules) -> RunResult:
-    pending = steps.outdated_years(lake.bronze, lake.silver, years)
-    steps.build_silver(lake, pending, rules.states, rules.school_types or SCHOOL_TYPES)
-
-    bronze, silver = lake.bronze.receipts(years), lake.silver.receipts(years)
-    retention = report_retention({year: (bronze[year].rows, silver[year].rows) for year in years})
+def _run_from_bronze(lake: Lake, years: list[int], rules: Rules, resume: bool) -> RunResult:
+    steps.build_silver(lake, years, rules, resume)
+    if resume:
+        steps.fold_silver(lake)
+    raw_rows = {year: receipt.rows for year, receipt in lake.bronze.receipts(years).items()}
+    built = lake.silver.receipts(years)
+    retention = {year: Retention(raw_rows.get(year, 0), built[year].rows) for year in years}
 
-    stored, blocked = lake.silver.read(years), []
+    stored, failed_rules = lake.silver.read(years), {}
     if rules.max_failed_percent is not None:
-        blocked = check_silver(lake, stored, rules.max_failed_percent).blocked_years
-    gold = steps.refresh_gold(lake, [year for year in years if year not in blocked], rules.gold_tables)
-    return RunResult(retention, stored, gold, blocked)
+        failed_rules = check_silver(lake, stored, rules.max_failed_percent).failed_rules
+    passed = [year for year in years if not failed_rules.get(year)]
+    gold = steps.refresh_gold(lake, passed, rules.gold_tables)
+
+    consolidated = Line(CONSOLIDATED, None, sum(retention[year].silver_rows for year in passed))
+    published = [Line(name, None, receipt.rows) for name, receipt in lake.gold.receipts().items() if name in gold]
+    number = add_run(lake, [*yearly_lines(retention, failed_rules), consolidated, *published])
+    return RunResult(number, retention, stored, gold, {year: failed for year, failed in failed_rules.items() if failed})

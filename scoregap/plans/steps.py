@@ -1,35 +1,35 @@
-"""The steps that write a layer. Each replaces whole years and can be repeated safely.
+"""The steps that write a layer. Each replaces whole years, all of them or none, and can be repeated safely.
 
 A year's receipt names the version of the year it was built from. That is how later steps tell what is out of date.
 """
 
 import logging
-import math
-from collections.abc import Collection, Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Collection, Iterable, Sequence
 from datetime import UTC, datetime
-from itertools import accumulate
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scoregap import limits
-from scoregap.codes import SCHOOL_TYPES
-from scoregap.functions.text import literal, mapped, one_of, quoted
+from scoregap.functions.hashing import fingerprint
+from scoregap.functions.text import literal, one_of, quoted
 from scoregap.layers import bronze, gold, late_results, silver, totals
+from scoregap.layers.silver import Labelling
 from scoregap.operators.dedup import keep_first
-from scoregap.operators.frames import derive, require_columns
+from scoregap.operators.frames import aggregate, derive, require_columns
 from scoregap.operators.staging import run_each, stage
-from scoregap.schema import AUDIT_COLUMNS
+from scoregap.schema import AUDIT_COLUMNS, LABELS, REGISTRATION
 from scoregap.sources.delimited import LINE_ORDER, Delivery, columns_of
-from scoregap.sources.lake import Lake, Receipt, UnfinishedYearsError, YearTable, collect_years, rows_per_year
+from scoregap.sources.lake import Lake, collect_years, rows_per_year
+from scoregap.sources.stored import Receipt, UnfinishedYearsError, YearTable
 
 log = logging.getLogger(__name__)
 
 MALFORMED_LINES = "malformed_lines"
 UNUSABLE_LATE_RESULTS = "late_results"
 
-_ROWS_PER_SMALL_FILE = 30_000
+# What a year stands on that has only late or streamed rows.
+NO_DELIVERY = "none"
 
 
 def load_bronze(
@@ -42,38 +42,41 @@ def load_bronze(
 ) -> list[int]:
     """Store the requested years of `raw`, by default all it has, as Bronze, and return them.
 
-    The rows are read twice, for the fingerprints and to write them, and a large delivery is never shuffled. With
-    `resume`, a year that is already stored from the same source with the same fingerprint is not written again.
+    The rows are read twice, for the fingerprints and to write them, and never shuffled. With `resume`, a year is
+    not written again if it is stored from the same source with the very same rows, their `row_id` included.
     """
     require_columns(raw, ["row_id"])
     rows = bronze.to_text(raw)
     if years is not None:
         years = sorted(set(years))
         rows = rows.where(one_of("batch_year", years))
-    found = collect_years(bronze.fingerprints(rows))
-    hashes = {batch.batch_year: batch.content_hash for batch in found}
+    hashes = {batch.batch_year: batch.content_hash for batch in collect_years(bronze.fingerprints(rows))}
     years = sorted(hashes) if years is None else years
 
     moment = ingested_at or datetime.now(UTC)
     stamp = {"_source": source, "_ingested_at": bronze.ingestion_time(moment)}
     facts = {
-        year: {"content": [source, digest], "order": ["row_id"], "audit": stamp | {"_file_hash": digest}}
+        year: {"content": [source, digest, *rows.columns], "order": ["row_id"], "audit": stamp | {"_file_hash": digest}}
         for year, digest in ((year, hashes.get(year)) for year in years)
     }
-    rows = _spread_if_small(rows, {batch.batch_year: batch.row_count for batch in found})
-    lake.bronze.replace(bronze.with_audit(rows, source, hashes, moment), _to_load(lake, facts, resume), facts)
+    kept = _with_equal_rows(lake, rows, _with_equal_content(lake, facts)) if resume else []
+    pending = [year for year in years if year not in kept]
+    lake.bronze.replace(bronze.with_audit(rows, source, hashes, moment), pending, facts)
     return years
 
 
-def _spread_if_small(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-    """A small delivery often comes as a single block. Deal it out evenly, so that each task writes part of one year."""
-    spark, total = rows.sparkSession, sum(sizes.values())
-    if not _ROWS_PER_SMALL_FILE < total <= limits.ROWS_PER_TASK.get(spark):
-        return rows
-    parts = {year: math.ceil(size / _ROWS_PER_SMALL_FILE) for year, size in sizes.items()}
-    last_part = dict(zip(parts, accumulate(parts.values()), strict=True))
-    task = f"{mapped('batch_year', last_part)} - 1 - pmod(hash(row_id), {mapped('batch_year', parts)})"
-    return rows.repartitionById(sum(parts.values()), F.expr(task))
+def _with_equal_content(lake: Lake, facts: dict[int, dict]) -> list[int]:
+    stored = lake.bronze.receipts(facts)
+    return [year for year, receipt in stored.items() if receipt.facts["content"] == facts[year]["content"]]
+
+
+def _with_equal_rows(lake: Lake, rows: DataFrame, years: list[int]) -> list[int]:
+    if not years:
+        return []
+    everything = fingerprint([quoted(name) for name in rows.columns])
+    sides = rows.where(one_of("batch_year", years)), lake.bronze.read(years)
+    offered, stored = (dict(aggregate(side, ["batch_year"], digest=everything).collect()) for side in sides)
+    return [year for year in years if offered.get(year) == stored.get(year)]
 
 
 def load_csv_bronze(
@@ -82,38 +85,24 @@ def load_csv_bronze(
     """Store the records of CSV files as Bronze and their malformed lines in a quarantine; return their years.
 
     A file that lacks exam columns is stored too, but reported, and marked `_refused` so that it won't reach Silver.
+    With `resume`, a year is not written again if it is stored from the same files with their lines in the same order.
     """
     for name, missing in delivery.incomplete_files.items():
         log.warning("%s is kept out of Silver: it lacks %s", name, ", ".join(missing))
-    hashes = delivery.fingerprints()
-    records = derive(
-        delivery.records(),
-        _ingested_at=literal(bronze.ingestion_time(ingested_at)),
-        _file_hash=delivery.per_file(hashes, "string"),
-        _refused=delivery.per_file((bool(layout.missing_columns) for layout in delivery.layouts), "boolean"),
-    )
-
     facts = {}
-    for year in sorted({layout.batch_year for layout in delivery.layouts}):
-        files = [file for file in zip(delivery.layouts, hashes, strict=True) if file[0].batch_year == year]
-        own_columns = columns_of(layout for layout, _ in files if not layout.missing_columns)
-        facts[year] = {
-            "content": [[layout.name, layout.separator, content_hash] for layout, content_hash in files],
-            "columns": ["batch_year", *LINE_ORDER, *own_columns, *AUDIT_COLUMNS],
-            "order": list(LINE_ORDER),
-            "audit": {},
-        }
-    pending = _to_load(lake, facts, resume)
+    for year, digest in collect_years(delivery.yearly_digests()):
+        layouts = dict.fromkeys(file.layout for file in delivery.files if file.batch_year == year)
+        own_columns = columns_of(layout for layout in layouts if not layout.missing_columns)
+        columns = ["batch_year", *LINE_ORDER, *own_columns, *AUDIT_COLUMNS]
+        facts[year] = {"content": digest, "columns": columns, "order": list(LINE_ORDER), "audit": {}}
+    kept = _with_equal_content(lake, facts) if resume else []
+    pending = [year for year in facts if year not in kept]
     lake.quarantine(MALFORMED_LINES).replace(delivery.malformed_lines(), pending)
+    records = derive(delivery.records(), _ingested_at=literal(bronze.ingestion_time(ingested_at)))
     lake.bronze.replace(records, pending, facts)
     return list(facts)
 
 
-def _to_load(lake: Lake, facts: dict[int, dict[str, Any]], resume: bool) -> list[int]:
-    stored = lake.bronze.receipts(facts) if resume else {}
-    return [year for year in facts if year not in stored or stored[year].facts["content"] != facts[year]["content"]]
-
-
 def outdated_years(upstream: YearTable, table: YearTable, years: Iterable[int] | None = None) -> dict[int, Receipt]:
     """The receipts of the upstream years that `table` lacks, or holds from an older version."""
     current = upstream.finished(years)
@@ -121,87 +110,123 @@ def outdated_years(upstream: YearTable, table: YearTable, years: Iterable[int] |
     return {year: receipt for year, receipt in current.items() if built_from.get(year) != receipt.version}
 
 
-def build_silver(
-    lake: Lake,
-    years: Collection[int],
-    states: DataFrame | None = None,
-    school_types: Mapping[int, str] = SCHOOL_TYPES,
-) -> None:
-    """Clean stored Bronze years into Silver.
+def build_silver(lake: Lake, years: Collection[int], labelling: Labelling = Labelling(), resume: bool = False) -> None:
+    """Clean stored Bronze years into Silver, and apply the corrections that those deliveries have had.
 
     Each year is a Spark job of its own that reads only its folder and keeps only its own columns. The jobs run
-    side by side, and a year that fails doesn't undo the others.
+    side by side, and a year that fails doesn't undo the others. With `resume`, a year is skipped if it has been
+    built from the same Bronze with the same labelling.
     """
-    sources = lake.bronze.finished(years)
+    sources, rules = lake.bronze.finished(years), labelling.digest()
+    built = lake.silver.receipts(years) if resume else {}
+    keep_streamed_rows(lake, years)
 
     def build(year: int) -> None:
-        source, rows = sources[year], bronze.accepted(lake.bronze.read([year]))
-        if "columns" in source.facts:
-            rows = rows.selectExpr(*map(quoted, source.facts["columns"]))
-        cleaned = silver.clean(rows, states, school_types, source.facts["order"])
-        # Audit values that hold for the whole year are set afresh, so they are neither read nor shuffled.
-        audit = {name: f"string({literal(value)})" for name, value in source.facts["audit"].items()}
-        lake.silver.replace(derive(cleaned, **audit), [year], {year: {"built_from": source.version}})
+        source = sources.get(year)
+        facts = {"built_from": source.version if source else NO_DELIVERY, "labelling": rules}
+        if year in built and facts.items() <= built[year].facts.items():
+            return
+        rows = _cleaned(lake, year, source) if source else silver.usable_rows(lake.bronze.read([]))
+        if year in lake.corrections.years(facts["built_from"]):
+            corrections = lake.corrections.read(facts["built_from"], year).drop(*LABELS, silver.MEAN_SCORE)
+            rows = late_results.merge(rows, stage(keep_first(corrections, REGISTRATION, late_results.PRECEDENCE)))
+        lake.silver.replace(labelling.apply(rows), [year], {year: facts})
 
-    run_each(lake.spark, build, sources)
+    run_each(lake.spark, build, years)
+
+
+def _cleaned(lake: Lake, year: int, source: Receipt) -> DataFrame:
+    rows = bronze.accepted(lake.bronze.read([year]))
+    if "columns" in source.facts:
+        rows = rows.selectExpr(*map(quoted, source.facts["columns"]))
+    # Audit values that hold for the whole year are set afresh, so they are neither read nor shuffled.
+    audit = {name: f"string({literal(value)})" for name, value in source.facts["audit"].items()}
+    return derive(keep_first(silver.usable_rows(rows), REGISTRATION, source.facts["order"]), **audit)
 
 
 def store_silver(lake: Lake, raw: DataFrame, states: DataFrame | None = None) -> dict[int, tuple[int, int]]:
     """Clean raw rows that are kept elsewhere into Silver. Returns each year's rows before and after cleaning."""
     cleaned = silver.clean(raw, states)
     before = rows_per_year(raw)
-    receipts = lake.silver.replace(cleaned, before, {year: {"raw_rows": rows} for year, rows in before.items()})
+    receipts = lake.silver.replace(cleaned, before, dict.fromkeys(before, {"built_from": uuid.uuid4().hex}))
     return {year: (before[year], receipt.rows) for year, receipt in receipts.items()}
 
 
-def merge_late_results(lake: Lake, late_raw: DataFrame, states: DataFrame | None = None) -> list[int]:
+def _keep_corrections(lake: Lake, rows: DataFrame, years: Collection[int]) -> None:
+    built_from = {year: receipt.facts.get("built_from") for year, receipt in lake.silver.receipts(years).items()}
+    lake.corrections.add(rows, {year: built_from.get(year) or NO_DELIVERY for year in years})
+
+
+def keep_streamed_rows(lake: Lake, years: Collection[int] | None) -> list[int]:
+    """Add the years' unfolded rows to the corrections, before their increments end. Returns the years that have any."""
+    backlog = lake.silver.backlog()
+    if behind := backlog.years(years):
+        _keep_corrections(lake, lake.silver.added(backlog, behind).drop("increment"), behind)
+    return behind
+
+
+def _rewrite_silver(lake: Lake, rows: DataFrame, streams: dict[int, str | None]) -> None:
+    earlier = {year: receipt.facts for year, receipt in lake.silver.receipts(streams).items()}
+    lake.silver.replace(rows, streams, {year: earlier.get(year, {}) | {"stream": streams[year]} for year in streams})
+
+
+def fold_silver(lake: Lake) -> list[int]:
+    """Merge all increments into the yearly folders and retire them; return the years. Readers see no change."""
+    if years := keep_streamed_rows(lake, None):
+        _rewrite_silver(lake, lake.silver.read(years), lake.silver.sole_streams(years))
+    return years
+
+
+def merge_late_results(
+    lake: Lake, late_raw: DataFrame, states: DataFrame | None = None, source: str = "late_results"
+) -> list[int]:
     """Apply late results to stored Silver, rewriting only the years they touch, and return those years.
 
-    Unusable rows join those of earlier deliveries in a quarantine, each message once.
+    Accepted results are first kept with the lake's corrections, so a rebuild applies them again. Unusable rows join
+    those of earlier deliveries in a quarantine, each message once.
     """
     quarantine, delivered = lake.quarantine(UNUSABLE_LATE_RESULTS), rows_per_year(late_raw)
     unusable = late_results.unusable_results(late_raw).unionByName(quarantine.read(delivered), allowMissingColumns=True)
     quarantine.replace(keep_first(unusable, ["batch_year", "row_id"], ["released_at"]), delivered)
 
-    latest = stage(late_results.latest_results(late_raw, states))
-    years = list(rows_per_year(latest.frame))
-    _require_current_silver(lake, years)
-    facts = {year: receipt.facts for year, receipt in lake.silver.receipts(years).items()}
-    return list(lake.silver.replace(late_results.merge(lake.silver.read(years), latest), years, facts))
+    latest = stage(derive(late_results.latest_results(late_raw, states), _source=literal(source)))
+    if years := list(rows_per_year(latest.frame)):
+        require_current_silver(lake, years)
+        _keep_corrections(lake, latest.frame, years)
+        keep_streamed_rows(lake, years)
+        _rewrite_silver(lake, late_results.merge(lake.silver.read(years), latest), dict.fromkeys(years))
+    latest.release()
+    return years
 
 
 def refresh_totals(lake: Lake, years: Collection[int] | None = None) -> DataFrame:
-    """The totals of the given Silver years, or of all. Only years that changed since the last call are read."""
-    _require_current_silver(lake, years)
-    years = list(lake.silver.finished(years))
-    changed = outdated_years(lake.silver, lake.totals, years)
-    if changed:
+    """The totals of the given Silver years, or of all. Only folders that changed since the last call are read."""
+    require_current_silver(lake, years)
+    folded = list(lake.silver.finished(years))
+    if changed := outdated_years(lake.silver, lake.totals, folded):
         facts = {year: {"built_from": receipt.version} for year, receipt in changed.items()}
-        lake.totals.replace(totals.roll_up(lake.silver.read(changed)), changed, facts)
-    return lake.totals.read(years)
-
-
-def publish_gold(
-    lake: Lake, summed: DataFrame, tables: Sequence[str] = tuple(gold.MAIN_TABLES)
-) -> dict[str, DataFrame]:
-    """Replace the named Gold tables from totals, and return them as stored."""
-    stored = run_each(lake.spark, lambda name: lake.gold.replace(name, gold.MAIN_TABLES[name](summed)), tables)
-    return dict(zip(tables, stored, strict=True))
+        lake.totals.replace(totals.roll_up(lake.silver.folded(changed)), changed, facts)
+    summed, backlog = lake.totals.read(folded), lake.silver.backlog()
+    if behind := backlog.years(years):
+        summed = summed.unionByName(lake.silver.pending_totals(backlog, behind))
+    return summed
 
 
 def refresh_gold(
     lake: Lake, years: Collection[int] | None = None, tables: Sequence[str] = tuple(gold.MAIN_TABLES)
 ) -> dict[str, DataFrame]:
-    """Make Gold cover the given batch years of stored Silver, or all of them."""
-    return publish_gold(lake, refresh_totals(lake, years), tables)
+    """Make the named Gold tables, all at once, cover the given batch years of Silver, or all of them."""
+    summed = refresh_totals(lake, years)
+    return lake.gold.replace_all({name: partial(gold.MAIN_TABLES[name], summed) for name in tables})
 
 
 def complete_silver(lake: Lake) -> DataFrame:
-    """All stored Silver, provided that no stopped run has left it behind Bronze."""
-    _require_current_silver(lake, None)
+    """All of Silver, streamed rows included, provided that no stopped run has left it behind Bronze."""
+    require_current_silver(lake, None)
     return lake.silver.read()
 
 
-def _require_current_silver(lake: Lake, years: Collection[int] | None) -> None:
+def require_current_silver(lake: Lake, years: Collection[int] | None) -> None:
+    """Fail if one of the years, or any, has Bronze that Silver has not been built from."""
     if behind := list(outdated_years(lake.bronze, lake.silver, years)):
         raise UnfinishedYearsError(f"Silver has not been built from the stored Bronze of {behind}")

@@ -7,11 +7,14 @@ from scoregap.layers.late_results import with_merge_action
 from scoregap.operators.frames import conform, project
 from scoregap.operators.staging import stage
 from scoregap.plans import steps
-from scoregap.plans.runs import load_years
+from scoregap.plans.runs import Rules, load_years, rebuild, run_layers
+from scoregap.quality.reconciliation import check_gold
 from scoregap.schema import SILVER_TYPES, text_types
 from scoregap.sources.lake import Lake
 from scoregap.sources.tables import read_states, read_table
 
+_TRACED_TYPES = {"batch_year": "bigint", "row_id": "bigint"} | SILVER_TYPES | text_types("_source")
+
 
 def _load(lake: Lake, data_dir: str, table: str) -> None:
     load_years(lake, read_table(lake.spark, data_dir, table), table, read_states(lake.spark, data_dir))
@@ -22,8 +25,7 @@ def year_reload(spark: SparkSession, data_dir: str, base: str | None = None) ->
     lake = Lake(spark, base)
     _load(lake, data_dir, "candidates")
     _load(lake, data_dir, "candidate_reissues")
-    columns = {"batch_year": "bigint", "row_id": "bigint"} | SILVER_TYPES | text_types("_source")
-    return conform(lake.silver.read(), columns)
+    return conform(lake.silver.read(), _TRACED_TYPES)
 
 
 def gold_refresh_after_reload(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -42,3 +44,20 @@ def late_results_upsert(spark: SparkSession, data_dir: str, base: str | None = N
     steps.store_silver(lake, read_table(spark, data_dir, "candidates"), states)
     steps.merge_late_results(lake, read_table(spark, data_dir, "late_results"), states)
     return conform(with_merge_action(lake.silver.read()), SILVER_TYPES | text_types("merge_action"))
+
+
+def rebuild_from_bronze(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """After a reissue and late results, make Silver and Gold anew from what else is stored, and return Silver."""
+    lake, rules = Lake(spark, base), Rules(read_states(spark, data_dir))
+    run_layers(lake, read_table(spark, data_dir, "candidates"), "candidates", rules=rules)
+    _load(lake, data_dir, "candidate_reissues")
+    steps.merge_late_results(lake, read_table(spark, data_dir, "late_results"), rules.states)
+    return conform(rebuild(lake, rules).silver, _TRACED_TYPES)
+
+
+def gold_reconciliation(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Publish Gold, merge `late_results` into Silver alone, and report which published figures still hold."""
+    lake, rules = Lake(spark, base), Rules(read_states(spark, data_dir))
+    run_layers(lake, read_table(spark, data_dir, "candidates"), "candidates", rules=rules)
+    steps.merge_late_results(lake, read_table(spark, data_dir, "late_results"), rules.states)
+    return check_gold(lake).report

@@ -13,7 +13,7 @@ from scoregap.functions.text import one_of
 from scoregap.layers.silver import cleaned_candidates
 from scoregap.operators.frames import aggregate, project
 from scoregap.schema import SCORES
-from scoregap.sources.lake import Lake, rows_per_year
+from scoregap.sources.lake import Lake, collect_years
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +32,10 @@ RULES = {
 
 @dataclass(frozen=True)
 class GateResult:
-    """The stored report, and the batch years that must not go on to Gold."""
+    """The stored report, and the rules that each checked year fails. A year that fails any must not go on to Gold."""
 
     report: DataFrame
-    blocked_years: list[int]
+    failed_rules: dict[int, list[str]]
 
 
 def rule_report(silver: DataFrame, max_failed_percent: float = 1) -> DataFrame:
@@ -55,12 +55,14 @@ def rule_report(silver: DataFrame, max_failed_percent: float = 1) -> DataFrame:
 
 
 def check_silver(lake: Lake, silver: DataFrame, max_failed_percent: float = 1) -> GateResult:
-    """Store the `rule_report` of Silver rows, and tell which years fail a rule."""
+    """Store the `rule_report` of Silver rows, and tell which rules each year fails."""
     report = lake.reports.replace(REPORT_TABLE, rule_report(silver, max_failed_percent))
-    blocked = list(rows_per_year(report.where("NOT passed")))
-    if blocked:
-        log.warning("batch years %s fail the quality gate and must not go on to Gold", blocked)
-    return GateResult(report, blocked)
+    listed = aggregate(report, ["batch_year"], failed="sort_array(collect_list(rule_name) FILTER (WHERE NOT passed))")
+    failed_rules = dict(collect_years(listed))
+    for year, failed in failed_rules.items():
+        if failed:
+            log.warning("batch year %s must not go on to Gold: it fails %s", year, ", ".join(failed))
+    return GateResult(report, failed_rules)
 
 
 def silver_quality_gate(

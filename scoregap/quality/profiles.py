@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scoregap import codes
 from scoregap.functions.parsing import parse_whole
 from scoregap.functions.text import one_of, quoted
-from scoregap.operators.frames import aggregate, local_table, project
+from scoregap.operators.frames import aggregate, project
 from scoregap.operators.lookup import Lookup, attach
 from scoregap.operators.staging import stage
-from scoregap.schema import EXAM_COLUMNS, text_types
+from scoregap.schema import EXAM_COLUMNS
 from scoregap.sources.delimited import Delivery, read_archive
 from scoregap.sources.tables import read_states, read_table
 
@@ -71,22 +71,13 @@ def text_column_profile(raw: DataFrame) -> DataFrame:
 
 def audit_files(delivery: Delivery) -> DataFrame:
     """Per CSV file: its records and malformed lines, and the columns that its header lacks or adds."""
-    headers = local_table(
-        delivery.lines.sparkSession,
-        [
-            (number, file.batch_year, file.name, ",".join(file.missing_columns), ",".join(file.extra_columns))
-            for number, file in enumerate(delivery.layouts)
-        ],
-        {"_file_number": "int", "batch_year": "bigint"} | text_types("file_name", "missing_columns", "extra_columns"),
-    )
-    counts = aggregate(delivery.lines, ["_file_number"], lines="count(*)", records=f"count_if({delivery.is_record})")
     return project(
-        headers.join(counts, "_file_number", "left"),
-        "file_name",
+        delivery.summary.frame,
+        "_source AS file_name",
         "batch_year",
-        line_count="coalesce(lines, 0)",
-        record_count="coalesce(records, 0)",
-        bad_line_count="coalesce(lines - records, 0)",
+        "line_count",
+        "record_count",
+        bad_line_count="line_count - record_count",
         missing_columns="missing_columns",
         extra_columns="extra_columns",
         is_usable="missing_columns = ''",

@@ -1,17 +1,25 @@
 """Views of what a lake really holds, for comparing layers with each other and runs with earlier runs."""
 
+import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from scoregap.functions.exact import exact_avg
 from scoregap.functions.text import literal
-from scoregap.layers.gold import INCOME_TABLE, STATE_TABLE, YEARLY_TABLE
+from scoregap.layers.gold import INCOME_TABLE, MAIN_TABLES, STATE_TABLE, YEARLY_TABLE
+from scoregap.layers.totals import roll_up
 from scoregap.operators.frames import aggregate, derive, local_table, project
+from scoregap.operators.staging import stage
 from scoregap.schema import ESSAY
 from scoregap.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
+VALIDATION_REPORT = "gold_reconciliation"
+
 _ROW_KEYS = {INCOME_TABLE: "faixa_renda", STATE_TABLE: "uf", YEARLY_TABLE: "ano"}
 
 
@@ -27,6 +35,42 @@ def gold_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (cells(name, table) for name, table in tables.items()))
 
 
+@dataclass(frozen=True)
+class GoldCheck:
+    """The stored comparison, and the Gold tables that need a refresh."""
+
+    report: DataFrame
+    outdated_tables: list[str]
+
+
+def check_gold(lake: Lake) -> GoldCheck:
+    """Compare every published figure with what all of Silver now calls for, and store that report. No layer changes.
+
+    A cell is 'current', 'stale', 'missing' from Gold or 'left_over' in it. The expected figures come from one scan
+    of Silver's rows, not from the stored totals, so a fault in those is found too.
+    """
+    summed = stage(roll_up(lake.silver.read()))
+    cells = derive(gold_cells({name: build(summed.frame) for name, build in MAIN_TABLES.items()}), stored="false")
+    if published := {name: lake.gold.read(name) for name in lake.gold.names() if name in MAIN_TABLES}:
+        cells = cells.unionByName(derive(gold_cells(published), stored="true"))
+    stored, expected = "max(if(stored, measure_value, NULL))", "max(if(stored, NULL, measure_value))"
+    compared = aggregate(
+        cells,
+        ["gold_table", "row_key", "measure_name"],
+        stored_value=stored,
+        expected_value=expected,
+        cell_state=f"""
+            CASE WHEN every(stored) THEN 'left_over' WHEN NOT any(stored) THEN 'missing'
+                 WHEN {stored} <=> {expected} THEN 'current' ELSE 'stale' END""",
+    )
+    report = lake.reports.replace(VALIDATION_REPORT, compared)
+    summed.release()
+    outdated = aggregate(report.where("cell_state <> 'current'"), [], names="collect_set(gold_table)").first().names
+    if outdated:
+        log.warning("these Gold tables need a refresh: %s", ", ".join(sorted(outdated)))
+    return GoldCheck(report, sorted(outdated))
+
+
 def count_stored_rows(lake: Lake) -> DataFrame:
     """Rows per layer and batch year, with totals, and the exam years that Silver holds.
 

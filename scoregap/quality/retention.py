@@ -1,18 +1,23 @@
 """What cleaning drops: how much, from which groups, and why. Uneven losses bias the gaps."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoregap.functions.exact import round_half_even
 from scoregap.layers import silver
 from scoregap.operators.frames import aggregate, conform, derive, project
-from scoregap.operators.lookup import Lookup, attach
+from scoregap.operators.lookup import Lookup, attach, maybe_among
+from scoregap.operators.staging import Staged, stage
 from scoregap.schema import text_types
-from scoregap.sources.lake import Lake, rows_per_year
+from scoregap.sources.lake import Lake
 from scoregap.sources.tables import read_states, read_table
 
 REJECTED_ROWS = "rejected_rows"
 
 _DIMENSIONS = ["faixa_renda", "tipo_escola", "regiao"]
+_ROW = ["row_id", "batch_year"]
 
 
 def _before_and_after(raw: DataFrame, states: DataFrame | None, groups: list[str]) -> DataFrame:
@@ -41,17 +46,33 @@ def group_retention(raw: DataFrame, states: DataFrame | None = None) -> DataFram
     return derive(counts, pct_retido="100D * linhas_depois / linhas_antes")
 
 
+def _losing_copies(raw: DataFrame) -> tuple[Staged, list[int]]:
+    """`row_id` and `kept_row_id` of the usable rows that lose to an earlier one, and all batch years, in one scan."""
+    # Spelled this way, a null id can be looked up like any other.
+    registration = f"if({silver.IS_USABLE}, concat_ws(':', batch_year, nu_inscricao), NULL)"
+    narrow = stage(project(raw, "row_id", "batch_year", id=registration), years="to_json(collect_set(batch_year))")
+    usable = narrow.frame.where("id IS NOT NULL")
+    repeated = aggregate(usable, ["id"], kept_row_id="min(row_id)", copies="count(*)").where("copies > 1")
+    matched = attach(usable, Lookup(repeated, ["id"], count_column="copies"))
+    losers = stage(matched.where("row_id <> kept_row_id").select(*_ROW, "kept_row_id"))
+    narrow.release()
+    return losers, sorted(json.loads(narrow.measures["years"]))
+
+
+def _with_reasons(raw: DataFrame, losers: Staged) -> DataFrame:
+    """Few losers are broadcast. Of many, a bitmap is, and only the usable rows that it may hold are shuffled."""
+    if losers.fits_broadcast():
+        marked = raw.join(F.broadcast(losers.frame), _ROW, "left")
+    else:
+        duplicates = maybe_among(raw.where(silver.IS_USABLE), losers.frame, "row_id").join(losers.frame, _ROW)
+        marked = raw.where(f"{silver.IS_USABLE} IS NOT TRUE").unionByName(duplicates, allowMissingColumns=True)
+    reason = f"if(kept_row_id IS NULL, {silver.FLAW}, 'duplicate')"
+    return derive(marked, reject_reason=reason).where("reject_reason IS NOT NULL")
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that don't reach Silver, with `reject_reason` and, for a duplicate, the `kept_row_id`."""
-    flawed = derive(raw.where(f"{silver.IS_USABLE} IS NOT TRUE"), reject_reason=silver.FLAW, kept_row_id="bigint(NULL)")
-
-    # Spelled this way, a null id can be looked up like any other.
-    key = {"_id": "coalesce(nu_inscricao, '')", "_no_id": "nu_inscricao IS NULL"}
-    usable, registration = derive(raw.where(silver.IS_USABLE), **key), [*key, "batch_year"]
-    repeated = aggregate(usable, registration, kept_row_id="min(row_id)", _copies="count(*)").where("_copies > 1")
-    matched = attach(usable, Lookup(repeated, registration, count_column="_copies"))
-    duplicates = derive(matched.where("row_id <> kept_row_id").drop(*key), reject_reason="'duplicate'")
-    return flawed.unionByName(duplicates)
+    return _with_reasons(raw, _losing_copies(raw)[0])
 
 
 def retention_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +88,8 @@ def retention_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Quarantine the dropped rows of `candidates` with all their fields, and list them with the reasons."""
     raw, quarantine = read_table(spark, data_dir, "candidates"), Lake(spark, base).quarantine(REJECTED_ROWS)
-    years = quarantine.replace(rejected_rows(raw), rows_per_year(raw))
+    losers, years = _losing_copies(raw)
+    quarantine.replace(_with_reasons(raw, losers), years)
+    losers.release()
     listed = {"row_id": "bigint", "batch_year": "bigint"} | text_types("nu_inscricao", "reject_reason")
     return conform(quarantine.read(years), listed | {"kept_row_id": "bigint"})

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from scoregap.analyses import distributions, estimates, gaps, places, standings, uncertainty
 from scoregap.layers import bronze, gold
 from scoregap.models import adjustment, classifiers, clusters, components, matching, value_added
+from scoregap.plans.run_reports import read_runs
 from scoregap.plans.steps import complete_silver
-from scoregap.quality import gate, profiles, reconciliation, retention
+from scoregap.quality import drift, gate, profiles, reconciliation, retention
 from scoregap.reports import charts, rankings
 from scoregap.schema import SCORES
 from scoregap.sources.lake import Lake
@@ -34,7 +35,7 @@ def _of_gold(table: str, transform: Transform) -> Report:
     return lambda lake: transform(lake.gold.read(table))
 
 
-GOLD_REPORTS: dict[str, Report] = {
+REPORTS: dict[str, Report] = {
     "income_ranking": _of_gold(gold.INCOME_TABLE, rankings.rank_income_bands),
     "income_gap_by_subject": _of_gold(gold.INCOME_TABLE, rankings.subject_income_gaps),
     "state_gap_ranking": _of_gold(gold.STATE_TABLE, rankings.rank_states),
@@ -43,10 +44,7 @@ GOLD_REPORTS: dict[str, Report] = {
     "chart_top_states": _of_gold(gold.STATE_TABLE, charts.top_states),
     "chart_gap_series": _of_gold(gold.YEARLY_TABLE, charts.gap_series),
     "income_headline_gap": _of_gold(gold.INCOME_TABLE, charts.headline_gap),
-}
-
-REPORTS: dict[str, Report] = {
-    **GOLD_REPORTS,
+    "run_report": read_runs,
     "layer_summary": reconciliation.count_stored_rows,
     "control_totals": reconciliation.control_totals,
     "retention_stats": _of_bronze(retention.yearly_retention),
@@ -57,6 +55,7 @@ REPORTS: dict[str, Report] = {
     "approx_distinct_counts": _of_bronze(_with_states(estimates.sketched_distinct_counts)),
     "raw_column_profile": _of_bronze(profiles.text_column_profile),
     gate.REPORT_TABLE: _of_silver(gate.rule_report),
+    "score_drift": _of_silver(drift.drift_between_batches),
     "regional_indicators": _of_silver(gold.regional_scores),
     "means_by_state_school": _of_silver(gold.state_school_scores),
     "state_yearly_gap_trend": _of_silver(places.state_trends),

@@ -4,12 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The stream of candidates keeps a few columns of every registration, more than executors' heaps would hold.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Yearly jobs and stream increments repeat the same generated code; the default keeps only 100 classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM never compiles a longer method. Splitting CSV lines into some eighty columns would generate one.

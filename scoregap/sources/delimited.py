@@ -9,28 +9,25 @@ field holds a line break. A line is a record if its quotes close and it has as m
 
 import codecs
 import csv
-import hashlib
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
+from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from scoregap.functions.hashing import fingerprint
-from scoregap.functions.text import Scalar, literal
-from scoregap.operators.frames import aggregate, collect_at_most, derive, local_table, project
-from scoregap.schema import DELIVERY_TYPES, EXAM_COLUMNS, SILVER_TYPES
-from scoregap.sources.files import Files, escape_glob
-
-# The list of a delivery's files and their pieces is broadcast, so its length is limited.
-MAX_FILES = 10_000
-MAX_PIECES = 1_000_000
+from scoregap.functions.text import literal, mapped
+from scoregap.operators.frames import aggregate, derive, local_lookup, local_table, project
+from scoregap.operators.staging import Staged, stage
+from scoregap.schema import DELIVERY_TYPES, EXAM_COLUMNS, SILVER_TYPES, text_types
+from scoregap.sources.files import DataFile, Files, escape_glob
 
 # A line's place in the delivery: its file, then a unique number that rises through the file.
 LINE_ORDER = ("_file_number", "row_id")
-_LINE_TYPES = {"_file_number": "int", "row_id": "bigint", "line_text": "string"}
+_LINE_TYPES = {"_file_number": "int", "row_id": "bigint", "_layout": "int", "line_text": "string"}
 
 # A `row_id` is a block's number followed by the row counter of the task that reads it, from front to back.
 _COUNTER_BITS = 33
@@ -41,6 +38,12 @@ _DECODERS = {"utf-8": "make_valid_utf8(value)", "iso8859-1": "decode(binary(valu
 
 _QUOTED_SPAN = '"[^"]*+"'
 
+# The hash of a file's line order is computed modulo this prime.
+_PRIME = 2**31 - 1
+
+# This many files are opened at a time to read their headers.
+_OPEN_FILES = 16
+
 
 @dataclass(frozen=True)
 class CsvFile:
@@ -61,10 +64,8 @@ class CsvFile:
 
 @dataclass(frozen=True)
 class Layout:
-    """What a file is called, which batch it belongs to and what its header says."""
+    """What a header says. Any number of files may share a layout."""
 
-    name: str
-    batch_year: int
     separator: str
     header: str
 
@@ -102,66 +103,137 @@ def columns_of(layouts: Iterable[Layout]) -> list[str]:
     return list(dict.fromkeys([*EXAM_COLUMNS, *(name for layout in layouts for name in layout.columns)]))
 
 
+@dataclass(frozen=True)
+class DeliveredFile:
+    """What a file is called, which batch it belongs to and how it is laid out."""
+
+    name: str
+    batch_year: int
+    layout: Layout
+
+
+def _number_layouts(files: Sequence[DeliveredFile]) -> dict[Layout, int]:
+    return {layout: number for number, layout in enumerate(dict.fromkeys(file.layout for file in files))}
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """Files in their order of delivery, and all their lines but the headers, placed by `LINE_ORDER`."""
+    """Files in their order of delivery, and their lines, placed by `LINE_ORDER` and marked with their `_layout`.
+
+    A file's first line that is `like_header` is its header. The lines are scanned twice: once to count, hash and set
+    aside, and once for the records. Plans grow with the distinct layouts; what differs by file is joined on.
+    """
 
-    layouts: Sequence[Layout]
+    files: Sequence[DeliveredFile]
     lines: DataFrame
-    line_hashes: Mapping[int, str] | None = None
+
+    @cached_property
+    def _layouts(self) -> dict[Layout, int]:
+        return _number_layouts(self.files)
 
     @property
     def incomplete_files(self) -> dict[str, list[str]]:
         """The names of the files that lack exam columns, with those columns."""
-        return {layout.name: layout.missing_columns for layout in self.layouts if layout.missing_columns}
+        return {file.name: file.layout.missing_columns for file in self.files if file.layout.missing_columns}
 
-    def per_file(self, values: Iterable[Scalar], kind: str) -> str:
-        """An expression that gives each line its file's entry in `values`."""
-        return f"CAST(get(array({', '.join(map(literal, values))}), _file_number) AS {kind})"
+    def _per_layout(self, value: Callable[[Layout], int | str | None]) -> str:
+        return mapped("_layout", {number: value(layout) for layout, number in self._layouts.items()})
 
     def _by_separator(self, expression: Callable[[str], str]) -> str:
         """Apply each file's separator as a constant, so that patterns are compiled only once."""
-        *others, last = sorted({layout.separator for layout in self.layouts}) or [","]
-        own = self.per_file((layout.separator for layout in self.layouts), "string")
+        *others, last = sorted({layout.separator for layout in self._layouts}) or [","]
+        own = self._per_layout(lambda layout: layout.separator)
         branches = " ".join(f"WHEN {literal(separator)} THEN {expression(separator)}" for separator in others)
         return f"CASE {own} {branches} ELSE {expression(last)} END" if others else expression(last)
 
     @property
-    def is_record(self) -> str:
-        """A condition on `lines`: not blank, all quotes closed, and as many fields as the header."""
-        expected = self.per_file((len(layout.names) for layout in self.layouts), "int")
+    def _is_record(self) -> str:
+        expected = self._per_layout(lambda layout: len(layout.names))
         return f"(line_text <> '' AND {self._by_separator(_field_count)} <=> {expected})"
 
-    def _with_origin(self, lines: DataFrame) -> DataFrame:
-        return derive(
-            lines,
-            batch_year=self.per_file((layout.batch_year for layout in self.layouts), "bigint"),
-            _source=self.per_file((layout.name for layout in self.layouts), "string"),
+    @cached_property
+    def _tallies(self) -> DataFrame:
+        """Counts and hash sums: a row for the records of each block, and one for each malformed or header-like line."""
+        judged = derive(self.lines, is_record=self._is_record, content="xxhash64(line_text)", check="hash(line_text)")
+        apart = {"line_id": "row_id", "line_text": "line_text"}
+        keys = {name: f"if(is_record AND NOT like_header, NULL, {column})" for name, column in apart.items()}
+        place = f"(row_id & {2**_COUNTER_BITS - 1}) % {_PRIME}"
+        sums = aggregate(
+            derive(judged, **keys, block=f"shiftright(row_id, {_COUNTER_BITS})"),
+            ["_file_number", "_layout", "block", "is_record", "like_header", *keys],
+            lines="count(*)",
+            high="sum(shiftright(content, 32))",
+            low=f"sum(content & {2**32 - 1})",
+            check="sum(check)",
+            first=f"min({place})",
+            placed=f"sum({place} * check % {_PRIME})",
         )
+        return stage(sums).frame
 
-    def records(self) -> DataFrame:
-        """One row per record, with `batch_year` and `_source`. Empty fields and absent columns are null."""
-        split = derive(self.lines.where(self.is_record), _fields=self._by_separator(_fields))
-        columns = {}
-        for name in columns_of(self.layouts):
-            place = self.per_file((layout.place_of(name) for layout in self.layouts), "int")
-            columns[name] = f"nullif(get(_fields, {place}), '')"
-        return self._with_origin(project(split, *LINE_ORDER, **columns))
+    @cached_property
+    def summary(self) -> Staged:
+        """Per `_file_number`: `line_count` and `record_count` without the header, `_file_hash` and the file's origin.
+
+        `_file_hash` is 32 hex digits that depend only on which lines the file has. `order_hash` also depends on
+        their order, and on where Spark splits a large file.
+        """
+        counts = {name: f"sum({name})" for name in ("lines", "records", "high", "low", "check")}
+        tallies = derive(self._tallies, records="if(is_record, lines, 0)", header_id="if(like_header, line_id, NULL)")
+        from_start = f"pmod(sum(placed) - min(first) * (sum(check) % {_PRIME}), {_PRIME})"
+        blocks = aggregate(tallies, ["_file_number", "block"], **counts, header_id="min(header_id)", order=from_start)
+        numbered = derive(blocks, block="row_number() OVER (PARTITION BY _file_number ORDER BY block)")
+        in_order = "bit_xor(xxhash64(block, order))"
+        found = aggregate(numbered, ["_file_number"], **counts, header_id="min(header_id)", order_hash=in_order)
+        about = ((file.batch_year, file.name, file.layout.header, self._layouts[file.layout]) for file in self.files)
+        listed = local_table(
+            self.lines.sparkSession,
+            [(number, *file) for number, file in enumerate(about)],
+            {"_file_number": "int", "batch_year": "bigint", "_source": "string", "header": "string", "_layout": "int"},
+        )
+        files = project(
+            listed.join(found, "_file_number", "left"),
+            *("_file_number", "batch_year", "_source", "header_id", "order_hash"),
+            separator=f"string({self._per_layout(lambda layout: layout.separator)})",
+            missing_columns=f"string({self._per_layout(lambda layout: ','.join(layout.missing_columns))})",
+            extra_columns=f"string({self._per_layout(lambda layout: ','.join(layout.extra_columns))})",
+            line_count="coalesce(lines - int(header_id IS NOT NULL), 0)",
+            record_count="greatest(records - int(header_id IS NOT NULL), 0)",
+            _file_hash="md5(concat_ws(':', header, lines, high, low, check))",
+        )
+        return stage(files)
 
-    def malformed_lines(self) -> DataFrame:
-        """The lines that are not records, with `batch_year` and `_source`."""
-        return self._with_origin(self.lines.where(f"NOT {self.is_record}"))
+    def yearly_digests(self) -> DataFrame:
+        """Per batch year, a `digest` of its files, their lines and the order of both."""
+        placed = derive(self.summary.frame, place="row_number() OVER (PARTITION BY batch_year ORDER BY _file_number)")
+        described = ["place", "_source", "separator", "_file_hash", "order_hash"]
+        return aggregate(placed, ["batch_year"], digest=fingerprint(described))
 
-    def fingerprints(self) -> list[str]:
-        """For each file, 32 hex digits that depend only on its content."""
-        line_hashes = self.line_hashes or {row[0]: row.line_hash for row in _per_file_summary(self.lines)}
-        contents = (f"{layout.header}\n{line_hashes.get(number)}" for number, layout in enumerate(self.layouts))
-        return [hashlib.md5(content.encode(), usedforsecurity=False).hexdigest() for content in contents]
+    def _with_origin(self, lines: DataFrame) -> DataFrame:
+        """The lines but for the headers, each with its file's summary."""
+        return lines.join(self.summary.for_join(), "_file_number").where("NOT (like_header AND row_id = header_id)")
 
+    def _set_apart(self) -> DataFrame:
+        return derive(self._tallies.where("line_id IS NOT NULL"), row_id="line_id")
 
-def _per_file_summary(lines: DataFrame, **measures: str) -> list[Row]:
-    summary = aggregate(lines, ["_file_number"], line_hash=fingerprint(["line_text"]), **measures)
-    return collect_at_most(summary, MAX_FILES, "files in a delivery")
+    def records(self) -> DataFrame:
+        """One row per record, with `batch_year`, `_source`, `_file_hash` and whether its file is `_refused`.
+
+        Empty fields and absent columns are null.
+        """
+        plain = self.lines.where(f"NOT like_header AND {self._is_record}")
+        lines = plain.unionByName(self._set_apart().where("is_record").select(*plain.columns))
+        columns = {
+            name: f"nullif(get(_fields, {self._per_layout(lambda layout: layout.place_of(name))}), '')"
+            for name in columns_of(self._layouts)
+        }
+        split = derive(self._with_origin(lines), _fields=self._by_separator(_fields))
+        origin = {name: name for name in ("batch_year", "_source", "_file_hash")}
+        return project(split, *LINE_ORDER, **columns, **origin, _refused="missing_columns <> ''")
+
+    def malformed_lines(self) -> DataFrame:
+        """The lines that are not records, with `batch_year` and `_source`."""
+        malformed = self._with_origin(self._set_apart().where("NOT is_record"))
+        return malformed.select(*LINE_ORDER, "line_text", "batch_year", "_source")
 
 
 def _field_count(separator: str) -> str:
@@ -188,58 +260,57 @@ def _fields(separator: str) -> str:
     return f"""if(contains(line_text, '"'), transform({as_written}, field -> {unquoted}), split(line_text, {plain}))"""
 
 
+def _open(spark: SparkSession, files: Sequence[CsvFile]) -> list[tuple[DeliveredFile, list[DataFile]]]:
+    """List the files' pieces and read their first lines, many at a time."""
+    paths = [file.path.rstrip("/") for file in files]
+    folders = {folder: Files(spark, folder or ".") for folder in set(map(dirname, paths))}
+
+    def open_one(file: CsvFile, path: str) -> tuple[DeliveredFile, list[DataFile]]:
+        folder = folders[dirname(path)]
+        pieces = [piece for piece in folder.data_files(basename(path)) if piece.size]
+        header = folder.first_line(pieces[0]).removeprefix(codecs.BOM_UTF8).decode(file.charset) if pieces else ""
+        return DeliveredFile(file.name or basename(path), file.batch_year, Layout(file.separator, header)), pieces
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return list(pool.map(open_one, files, paths))
+
+
 def read_files(spark: SparkSession, files: Sequence[CsvFile]) -> Delivery:
-    """Open CSV files, given in their order of delivery. Only their header lines are read outside the cluster."""
-    layouts, pieces = [], []
-    for number, file in enumerate(files):
-        location = Files(spark, file.path)
-        parts = [part for part in location.data_files() if part.size]
-        header = location.first_line(parts[0]).removeprefix(codecs.BOM_UTF8).decode(file.charset) if parts else ""
-        layouts.append(Layout(file.name or location.root.rpartition("/")[2], file.batch_year, file.separator, header))
-        charset = codecs.lookup(file.charset).name
-        pieces += [(part, number, charset, header if part is parts[0] else None) for part in parts]
-    if len(files) > MAX_FILES or len(pieces) > MAX_PIECES:
-        raise ValueError(f"load at most {MAX_FILES} files in {MAX_PIECES} pieces at a time")
+    """Open any number of CSV files, given in their order of delivery. Only headers are read outside the cluster."""
+    opened = _open(spark, files)
+    delivered = [file for file, _ in opened]
+    layouts = _number_layouts(delivered)
+    pieces = [
+        (piece, number, layouts[file.layout], codecs.lookup(given.charset).name, None if place else file.layout.header)
+        for number, (given, (file, parts)) in enumerate(zip(files, opened, strict=True))
+        for place, piece in enumerate(parts)
+    ]
     if not pieces:
-        return Delivery(layouts, local_table(spark, [], _LINE_TYPES))
+        return Delivery(delivered, local_table(spark, [], _LINE_TYPES | {"like_header": "boolean"}))
 
     # Blocks are numbered by where they start, in steps that are far smaller than any block.
-    step = sum(part.size for part, *_ in pieces) // _BLOCK_NUMBERS + 1
-    first_blocks = accumulate((part.size // step + 1 for part, *_ in pieces[:-1]), initial=0)
-    known = local_table(
+    step = sum(piece.size for piece, *_ in pieces) // _BLOCK_NUMBERS + 1
+    first_blocks = accumulate((piece.size // step + 1 for piece, *_ in pieces[:-1]), initial=0)
+    known = local_lookup(
         spark,
-        [(part.uri, first, *about) for (part, *about), first in zip(pieces, first_blocks, strict=True)],
-        {"uri": "string", "first_block": "bigint", "_file_number": "int", "charset": "string", "header": "string"},
+        [(first, *about, piece.uri) for (piece, *about), first in zip(pieces, first_blocks, strict=True)],
+        {"first_block": "bigint", "_file_number": "int", "_layout": "int"} | text_types("charset", "header", "uri"),
     )
     scanned = project(
-        spark.read.text(sorted({escape_glob(part.path) for part, *_ in pieces})),
+        spark.read.text(sorted({escape_glob(piece.path) for piece, *_ in pieces})),
         "value",
         uri="_metadata.file_path",
         start="_metadata.file_block_start",
+        counter=f"monotonically_increasing_id() & {2**_COUNTER_BITS - 1}",
     )
     decoders = " ".join(f"WHEN {literal(charset)} THEN {decoder}" for charset, decoder in _DECODERS.items())
-    # The counter also keeps Spark from pushing filters through this step, which would decode each line many times.
-    counter = f"(monotonically_increasing_id() & {2**_COUNTER_BITS - 1})"
+    # Spark pushes no filter through a generator, so each line is decoded once and not for every condition on it.
     lines = derive(
-        scanned.join(F.broadcast(known), "uri"),
-        row_id=f"shiftleft(first_block + start DIV {step}, {_COUNTER_BITS}) + {counter}",
-        line_text=f"CASE charset {decoders} END",
+        scanned.join(known, "uri"),
+        row_id=f"shiftleft(first_block + start DIV {step}, {_COUNTER_BITS}) + counter",
+        line_text=f"stack(1, CASE charset {decoders} END)",
     )
-    return _without_headers(layouts, lines)
-
-
-def _without_headers(layouts: Sequence[Layout], lines: DataFrame) -> Delivery:
-    """Drop each file's first line, but not a later one that reads the same.
-
-    Such repeats take an extra scan, so the pass that fingerprints the files also finds out if there are any.
-    """
-    like_header = "start = 0 AND line_text <=> header"
-    summary = _per_file_summary(lines, like_header=f"count_if({like_header})")
-    body = lines.where(f"NOT ({like_header})").select(*_LINE_TYPES)
-    if any(file.like_header > 1 for file in summary):
-        alike = derive(lines.where(like_header), place="row_number() OVER (PARTITION BY _file_number ORDER BY row_id)")
-        body = body.unionByName(alike.where("place > 1").select(*_LINE_TYPES))
-    return Delivery(layouts, body, {file[0]: file.line_hash for file in summary})
+    return Delivery(delivered, project(lines, *_LINE_TYPES, like_header="start = 0 AND line_text <=> header"))
 
 
 def read_archive(file_table: DataFrame, line_table: DataFrame) -> Delivery:
@@ -248,9 +319,10 @@ def read_archive(file_table: DataFrame, line_table: DataFrame) -> Delivery:
     `file_table` has file_id, file_name, batch_year, field_sep and header_line; `line_table` has line_id, file_id
     and line_text. Lines of unlisted files are ignored.
     """
-    listed = file_table.select("file_id", "file_name", "batch_year", "field_sep", "header_line")
-    files = sorted(collect_at_most(listed, MAX_FILES, "files in a delivery"))
-    numbers = [(file.file_id, number) for number, file in enumerate(files)]
-    known = local_table(file_table.sparkSession, numbers, {"file_id": "bigint", "_file_number": "int"})
-    lines = project(line_table.join(F.broadcast(known), "file_id"), "_file_number", "line_text", row_id="line_id")
-    return Delivery([Layout(*file[1:]) for file in files], lines)
+    listed = sorted(file_table.select("file_id", "file_name", "batch_year", "field_sep", "header_line").collect())
+    files = [DeliveredFile(row.file_name, row.batch_year, Layout(row.field_sep, row.header_line)) for row in listed]
+    layouts = _number_layouts(files)
+    numbers = [(row.file_id, number, layouts[files[number].layout]) for number, row in enumerate(listed)]
+    types = {"file_id": "bigint", "_file_number": "int", "_layout": "int"}
+    lines = derive(line_table.join(local_lookup(file_table.sparkSession, numbers, types), "file_id"), row_id="line_id")
+    return Delivery(files, project(lines, *_LINE_TYPES, like_header="false"))

@@ -3,9 +3,17 @@
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# The folders that this application has made. The library removes no others.
+_MADE: set[str] = set()
+
+
+class UnreadableFileError(ValueError):
+    """A file was named that Spark's readers would silently skip."""
+
 
 @dataclass(frozen=True)
 class DataFile:
@@ -18,7 +26,7 @@ class DataFile:
 
 @dataclass(frozen=True)
 class OwnFolder:
-    """A folder that this application has made, and the only means by which the library removes anything."""
+    """A folder that this application has made, and may therefore remove."""
 
     path: str
     remove: Callable[[], bool]
@@ -29,8 +37,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 class Files:
-    """The files at and below `root`."""
+    """The files at and below `root`. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
@@ -45,20 +58,28 @@ class Files:
     def _path(self, name: str = ""):
         return self._new_path(f"{self.root}/{name}")
 
-    def names(self) -> list[str]:
-        """The entries of the root folder, sorted; none if it doesn't exist."""
-        if not self._system.exists(self._path()):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path()))
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(name))
 
-    def data_files(self) -> list[DataFile]:
-        """The root if it is a file, or else the visible files directly in it, by name."""
-        if not self._system.exists(self._path()):
-            raise FileNotFoundError(f"{self.root} does not exist")
+    def names(self, folder: str = "") -> list[str]:
+        """The entries of a folder, sorted; none if it doesn't exist."""
+        path = self._path(folder)
+        if not self._system.exists(path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
+
+    def data_files(self, name: str) -> list[DataFile]:
+        """The named file, or the visible files directly in the named folder, by name."""
+        location = self._path(name)
+        if not self._system.exists(location):
+            raise FileNotFoundError(f"{self.root}/{name} does not exist")
+        if is_hidden(name) and self._system.getFileStatus(location).isFile():
+            raise UnreadableFileError(f"{self.root}/{name} has the name of a hidden file, which Spark can't read")
         found = []
-        for entry in self._system.listStatus(self._path()):
+        for entry in self._system.listStatus(location):
             path = entry.getPath().toString()
-            if entry.isFile() and not path.rpartition("/")[2].startswith(("_", ".")):
+            if entry.isFile() and not is_hidden(path.rpartition("/")[2]):
                 found.append(DataFile(path, self._new_path(path).toUri().toString(), entry.getLen()))
         return sorted(found, key=lambda file: file.path)
 
@@ -66,14 +87,19 @@ class Files:
         """The size of everything below the root."""
         return self._system.getContentSummary(self._path()).getLength()
 
+    @cached_property
+    def _line_tools(self) -> tuple:
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        return codecs, self._java("org.apache.hadoop.util.LineReader"), self._java("org.apache.hadoop.io.Text")
+
     def first_line(self, file: DataFile) -> bytes:
         """A text file's first line, without its line end. Compressed files are unpacked as Spark would."""
+        codecs, new_reader, new_text = self._line_tools
         path = self._new_path(file.path)
-        codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings).getCodec(path)
-        stream = self._system.open(path)
-        reader = self._java("org.apache.hadoop.util.LineReader")(codec.createInputStream(stream) if codec else stream)
+        codec, stream = codecs.getCodec(path), self._system.open(path)
+        reader = new_reader(codec.createInputStream(stream) if codec else stream)
         try:
-            line = self._java("org.apache.hadoop.io.Text")()
+            line = new_text()
             reader.readLine(line)
             return bytes(line.copyBytes())
         finally:
@@ -92,14 +118,19 @@ class Files:
 
     def write_note(self, name: str, text: str) -> None:
         """Write a new small file, which appears whole or not at all."""
-        draft = self._path(f"{name}.draft")
-        stream = self._system.create(draft)
+        stream = self._system.create(self._path(f"{name}.draft"))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(name)):
-            raise OSError(f"could not write {self.root}/{name}")
+        self.move(f"{name}.draft", name)
+
+    def move(self, name: str, target: str) -> None:
+        """Give a file or folder a name that is free. What leaves a folder made here still counts as made here."""
+        if not self._system.rename(self._path(name), self._path(target)):
+            raise OSError(f"could not write {self.root}/{target}")
+        if f"{self.root}/{name}".rpartition("/")[0] in _MADE:
+            _MADE.add(f"{self.root}/{target}")
 
     def make_folder(self, name: str, temporary: bool = False) -> OwnFolder:
         """Make a folder that doesn't exist yet. A temporary one is removed when the application ends."""
@@ -107,6 +138,14 @@ class Files:
         if self._system.exists(path):
             raise FileExistsError(f"{self.root}/{name}")
         self._system.mkdirs(path)
+        _MADE.add(f"{self.root}/{name}")
         if temporary:
             self._system.deleteOnExit(path)
-        return OwnFolder(f"{self.root}/{name}", lambda: self._system.delete(path, True))
+        return OwnFolder(f"{self.root}/{name}", lambda: self.retire(name))
+
+    def retire(self, name: str) -> bool:
+        """Remove a folder if this application has made it, and tell whether it did."""
+        if f"{self.root}/{name}" not in _MADE:
+            return False
+        _MADE.discard(f"{self.root}/{name}")
+        return self._system.delete(self._path(name), True)

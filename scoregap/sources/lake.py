@@ -1,51 +1,32 @@
 """The stored layers: plain Parquet folders below one base folder.
 
     bronze/batch_year=2023/           raw rows as text, with audit columns
+    corrections/                      late results and streamed rows that Silver has accepted
     silver/batch_year=2023/           typed, cleaned and labelled rows
     totals/batch_year=2023/           additive sums of Silver, from which Gold is rebuilt
     quarantine/<name>/batch_year=.../ rows that were set aside
     gold/<name>/, reports/<name>/     published tables
+    runs/                             a report of every run
 
-One job at a time may write to a year.
+One job at a time may write to a lake.
 """
 
-import json
-import re
-import uuid
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass
-from functools import cached_property
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from scoregap.functions.text import ddl, one_of
-from scoregap.operators.frames import aggregate, collect_at_most, local_table
+from scoregap.functions.text import mapped
+from scoregap.operators.frames import aggregate, derive
 from scoregap.operators.staging import scratch_folder
-from scoregap.schema import BRONZE_TYPES, SILVER_TYPES, TOTALS_TYPES
+from scoregap.schema import BRONZE_TYPES, TOTALS_TYPES
 from scoregap.sources.files import Files
-
-# Each batch year is a folder, so a delivery with more of them than this is taken to be corrupt.
-MAX_YEARS = 1000
-
-# Nearly all values of these columns differ, so Parquet would build a dictionary for them only to throw it away.
-PARQUET_OPTIONS = {
-    f"parquet.enable.dictionary#{column}": "false"
-    for column in ("row_id", "released_at", "nu_inscricao", "numero_inscricao", "tx_observacao")
-}
-
-_RECEIPT = "_receipt.json"
-_YEAR_PREFIX = "batch_year="
-
-
-class UnfinishedYearsError(RuntimeError):
-    """A job needs years that an earlier job has not finished."""
+from scoregap.sources.live_silver import LiveSilver
+from scoregap.sources.stored import PARQUET_OPTIONS, YEAR_PREFIX, NamedTables, YearTable
 
 
 def collect_years(yearly: DataFrame) -> list[Row]:
     """Fetch a table of one row per batch year, in order."""
-    rows = collect_at_most(yearly, MAX_YEARS, "batch years")
+    rows = yearly.collect()
     if any(row.batch_year is None for row in rows):
         raise ValueError("every row needs a batch_year")
     return sorted(rows, key=lambda row: row.batch_year)
@@ -56,118 +37,30 @@ def rows_per_year(frame: DataFrame) -> dict[int, int]:
     return dict(collect_years(aggregate(frame, ["batch_year"], rows="count(*)")))
 
 
-@dataclass(frozen=True)
-class Receipt:
-    """Proof that a year was stored completely: which write it was, what it holds and how it came about."""
-
-    version: str
-    rows: int
-    types: dict[str, str]
-    facts: dict[str, Any]
+class Corrections:
+    """Silver rows that are not in Bronze, each kept under the version of the delivery that it corrects.
 
-
-class YearTable:
-    """A table with one folder per batch year, each replaced as a whole.
-
-    A year's receipt is written after its rows and goes when they are replaced. A folder without one can't be
-    read, so a job that dies midway never leaves a half-written year that passes for finished.
+    Rows are only ever added. Repeats and outdated ones do no harm, because readers choose by precedence.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, types: Mapping[str, str] | None = None):
-        self.spark = spark
-        self.folder = folder
-        self.types = {"batch_year": "bigint", **(types or {})}
-
-    @cached_property
-    def _files(self) -> Files:
-        return Files(self.spark, self.folder)
-
-    def year_folder(self, year: int) -> str:
-        """Where a year's rows are stored."""
-        return f"{self.folder}/{_YEAR_PREFIX}{year}"
-
-    def _stored(self, years: Iterable[int] | None) -> dict[int, Receipt | None]:
-        present = {int(name[len(_YEAR_PREFIX) :]) for name in self._files.names() if name.startswith(_YEAR_PREFIX)}
-        wanted = sorted(present if years is None else present.intersection(years))
-        notes = {year: self._files.read_note(f"{_YEAR_PREFIX}{year}/{_RECEIPT}") for year in wanted}
-        return {year: Receipt(**json.loads(note)) if note else None for year, note in notes.items()}
-
-    def receipts(self, years: Iterable[int] | None = None) -> dict[int, Receipt]:
-        """The receipts of the finished years among `years`, or of all finished years."""
-        return {year: receipt for year, receipt in self._stored(years).items() if receipt}
-
-    def finished(self, years: Iterable[int] | None = None) -> dict[int, Receipt]:
-        """Like `receipts`, but a half-written year is an error."""
-        receipts = self._stored(years)
-        if unfinished := [year for year, receipt in receipts.items() if not receipt]:
-            raise UnfinishedYearsError(f"{self.folder} holds half-written batches for {unfinished}")
-        return receipts
-
-    def read(self, years: Iterable[int] | None = None) -> DataFrame:
-        """The stored years among `years`, or all, as one table. A column is null in the years that lack it."""
-        receipts = self.finished(years)
-        columns: dict[str, tuple[str, str]] = {}
-        for types in (*(receipt.types for receipt in receipts.values()), self.types):
-            for name, kind in types.items():
-                columns.setdefault(name.lower(), (name, kind))
-        merged = dict(columns.values())
-        if not receipts:
-            return local_table(self.spark, [], merged)
-        reader = self.spark.read.schema(ddl(merged)).option("basePath", self.folder)
-        return reader.parquet(*map(self.year_folder, receipts))
-
-    def replace(
-        self, frame: DataFrame, years: Collection[int], facts: Mapping[int, dict[str, Any]] | None = None
-    ) -> dict[int, Receipt]:
-        """Make the frame's rows the whole content of `years`, and note each year's `facts` on its receipt.
-
-        Other years are left alone, even if the frame has rows for them. A year without rows is emptied. The old
-        rows stay in place until all new ones are written, so the frame may be derived from them.
-        """
-        if not years:
-            return {}
-        written = Observation()
-        counts = (F.expr(f"count_if(batch_year = {year}) AS `{year}`") for year in years)
-        rows = frame.where(one_of("batch_year", years)).observe(written, *counts)
-        writer = rows.write.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
-        writer.mode("overwrite").partitionBy("batch_year").parquet(self.folder)
-
-        row_counts, types, receipts = written.get, dict(frame.dtypes), {}
-        for year in years:
-            receipts[year] = Receipt(uuid.uuid4().hex, row_counts[str(year)], types, (facts or {}).get(year, {}))
-            if receipts[year].rows == 0:
-                nothing = local_table(self.spark, [], types).drop("batch_year")
-                nothing.write.mode("overwrite").parquet(self.year_folder(year))
-            self._files.write_note(f"{_YEAR_PREFIX}{year}/{_RECEIPT}", json.dumps(asdict(receipts[year])))
-        return receipts
-
-
-class NamedTables:
-    """A folder of unpartitioned tables, each replaced as a whole."""
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def names(self) -> list[str]:
-        """The stored tables."""
-        return Files(self.spark, self.folder).names()
-
-    def read(self, name: str) -> DataFrame:
-        """A stored table."""
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+    def add(self, rows: DataFrame, deliveries: Mapping[int, str]) -> None:
+        """Keep rows, given the delivery that each batch year stands on."""
+        writer = derive(rows, delivery=mapped("batch_year", deliveries)).write.options(**PARQUET_OPTIONS)
+        writer.mode("append").partitionBy("delivery", "batch_year").parquet(self.folder)
 
-    def replace(self, name: str, frame: DataFrame) -> DataFrame:
-        """Store the frame, in its order, and return the stored table."""
-        if not re.fullmatch(r"[^\W_]\w*", name):
-            raise ValueError(f"a table name is letters, digits and underscores, not {name!r}")
-        frame.write.mode("overwrite").parquet(f"{self.folder}/{name}")
-        return self.spark.read.schema(frame.schema).parquet(f"{self.folder}/{name}")
+    def years(self, delivery: str) -> list[int]:
+        """The batch years that have corrections to a delivery."""
+        names = Files(self.spark, self.folder).names(f"delivery={delivery}")
+        return sorted(int(name.removeprefix(YEAR_PREFIX)) for name in names if name.startswith(YEAR_PREFIX))
 
-    def register(self, *names: str) -> None:
-        """Make the named tables, or all of them, available to `spark.sql` as they are now stored."""
-        for name in names or self.names():
-            self.read(name).createOrReplaceTempView(name)
+    def read(self, delivery: str, year: int) -> DataFrame:
+        """One year's corrections to a delivery."""
+        folder = f"{self.folder}/delivery={delivery}/{YEAR_PREFIX}{year}"
+        return derive(self.spark.read.parquet(folder, mergeSchema=True), batch_year=f"{year}L")
 
 
 class Lake:
@@ -177,7 +70,8 @@ class Lake:
         self.spark = spark
         self.base = base.rstrip("/") if base else scratch_folder(spark, "lake")
         self.bronze = YearTable(spark, f"{self.base}/bronze", BRONZE_TYPES)
-        self.silver = YearTable(spark, f"{self.base}/silver", SILVER_TYPES)
+        self.corrections = Corrections(spark, f"{self.base}/corrections")
+        self.silver = LiveSilver(spark, f"{self.base}/silver")
         self.totals = YearTable(spark, f"{self.base}/totals", TOTALS_TYPES)
         self.gold = NamedTables(spark, f"{self.base}/gold")
         self.reports = NamedTables(spark, f"{self.base}/reports")

@@ -4,24 +4,29 @@ A job keeps its checkpoint and its state in `<lake>/streams/<name>`.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from scoregap.functions.text import count_true, ddl, literal
-from scoregap.layers import late_results, silver, totals
+from scoregap.layers import late_results, silver
+from scoregap.operators.dedup import keep_first
 from scoregap.operators.frames import aggregate, derive, in_report_order, project
-from scoregap.plans.steps import publish_gold, refresh_totals
-from scoregap.schema import RAW_TYPES, TOTALS_TYPES, text_types
-from scoregap.sources.lake import Lake, NamedTables
-from scoregap.streaming.live_silver import LiveSilver
+from scoregap.plans.steps import fold_silver, refresh_gold
+from scoregap.schema import RAW_TYPES, REGISTRATION, text_types
+from scoregap.sources.lake import Lake
+from scoregap.sources.stored import NamedTables
+from scoregap.streaming.increments import apply_increment, with_earlier_versions
 
 BRONZE_STREAM = "bronze"
 CANDIDATES_STREAM = "candidates"
 LATE_RESULTS_STREAM = "late_results"
 DAILY_INTAKE = "daily_intake"
 
+# A fold rewrites the years that have increments, and every unfolded increment adds files for readers to open.
+FOLD_AFTER = 50
+
 
 def read_inbox(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """Stream the raw Parquet files that arrive anywhere below `folder`, about `max_bytes` per increment."""
@@ -55,64 +60,55 @@ def _keep_current(
     stream: DataFrame,
     lake: Lake,
     name: str,
-    clean: Callable[[DataFrame], DataFrame],
-    precedence: Sequence[str],
+    to_silver: Callable[[DataFrame], DataFrame],
     gold_tables: Sequence[str],
+    fold_after: int,
 ) -> DataStreamWriter:
-    """Apply each increment to `LiveSilver`, and publish Gold from the lake's totals plus the running change to them.
-
-    Everything an increment writes depends only on the increments before it, so repeating one does no harm.
-    """
-    live = LiveSilver(lake, name)
-    running = NamedTables(lake.spark, f"{lake.base}/streams/{name}/totals")
+    """Apply each increment to Silver, fold once `fold_after` are pending, and publish Gold. All can be repeated."""
 
-    def summed(*parts: DataFrame) -> DataFrame:
-        return reduce(DataFrame.union, (part.selectExpr(*TOTALS_TYPES) for part in parts))
+    def take_in(rows: DataFrame, batch: int) -> None:
+        apply_increment(lake, name, batch, to_silver(rows))
+        if len(lake.silver.backlog().pending) >= fold_after:
+            fold_silver(lake)
+        if gold_tables:
+            refresh_gold(lake, tables=gold_tables)
 
-    def take_in(raw: DataFrame, increment: int) -> None:
-        live.apply(increment, raw, clean, precedence)
-        if not gold_tables:
-            return
-        unfolded, earlier = live.increments(), f"after_{increment - 1}"
-        if increment - 1 in unfolded and earlier in running.names():
-            change = summed(running.read(earlier), totals.as_totals(live.changes([increment]), sign="sign"))
-        else:
-            change = totals.as_totals(live.changes(unfolded), sign="sign")
-        so_far = running.replace(f"after_{increment}", totals.roll_up(change))
-        publish_gold(lake, summed(refresh_totals(lake), so_far), gold_tables)
-
-    return _writer(stream, lake, name).foreachBatch(take_in)
+    return _writer(stream, lake, name).outputMode("update").foreachBatch(take_in)
 
 
 def follow_candidates(
-    raw_stream: DataFrame, lake: Lake, states: DataFrame | None = None, gold_tables: Sequence[str] = ()
+    raw_stream: DataFrame,
+    lake: Lake,
+    states: DataFrame | None = None,
+    gold_tables: Sequence[str] = (),
+    fold_after: int = FOLD_AFTER,
 ) -> DataStreamWriter:
-    """Keep `LiveSilver(lake, CANDIDATES_STREAM)` and the named Gold tables current as candidates arrive.
+    """Keep the lake's Silver and the named Gold tables current as candidates arrive.
 
     A registration counts once, through its usable row with the lowest `row_id`, whenever that row comes. A late
-    result that has been merged into the lake stays in force.
+    result stays in force.
     """
-    precedence = [late_results.LATE_RESULTS_FIRST, "row_id"]
-    return _keep_current(
-        raw_stream, lake, CANDIDATES_STREAM, lambda raw: silver.clean(raw, states), precedence, gold_tables
-    )
+
+    def to_silver(rows: DataFrame) -> DataFrame:
+        return silver.label(keep_first(rows, [*REGISTRATION, "earlier"], ["row_id"]), states)
+
+    versions = with_earlier_versions(silver.usable_rows(raw_stream))
+    return _keep_current(versions, lake, CANDIDATES_STREAM, to_silver, gold_tables, fold_after)
 
 
 def follow_late_results(
-    late_stream: DataFrame, lake: Lake, states: DataFrame | None = None, gold_tables: Sequence[str] = ()
+    late_stream: DataFrame,
+    lake: Lake,
+    states: DataFrame | None = None,
+    gold_tables: Sequence[str] = (),
+    fold_after: int = FOLD_AFTER,
 ) -> DataStreamWriter:
-    """Keep `LiveSilver(lake, LATE_RESULTS_STREAM)` and the named Gold tables current as late results arrive.
+    """Keep the lake's Silver and the named Gold tables current as late results arrive.
 
     An older version that arrives afterwards changes nothing, nor does a repeated message.
     """
-    return _keep_current(
-        late_stream,
-        lake,
-        LATE_RESULTS_STREAM,
-        lambda raw: late_results.latest_results(raw, states),
-        late_results.PRECEDENCE,
-        gold_tables,
-    )
+    to_silver = partial(late_results.latest_results, states=states)
+    return _keep_current(late_stream, lake, LATE_RESULTS_STREAM, to_silver, gold_tables, fold_after)
 
 
 def daily_intake(raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -129,13 +125,13 @@ def daily_intake(raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
 def monitor_intake(raw_stream: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep the report `daily_intake` current. The state is one row per day, so no day ever has to be closed.
 
-    It is kept as a small table, because a state store would open one partition per shuffle partition of the session.
+    It is kept in two small tables that take turns, so that an increment which is repeated still finds its start.
     """
     running = NamedTables(lake.spark, f"{lake.base}/streams/{DAILY_INTAKE}/totals")
 
     def take_in(raw: DataFrame, increment: int) -> None:
-        earlier = running.read(f"after_{increment - 1}") if increment else None
-        so_far = running.replace(f"after_{increment}", daily_intake(raw, earlier))
+        earlier = running.read(f"turn_{(increment - 1) % 2}") if increment else None
+        so_far = running.replace(f"turn_{increment % 2}", daily_intake(raw, earlier))
         lake.reports.replace(DAILY_INTAKE, in_report_order(so_far, "batch_year", "release_day"))
 
     return _writer(raw_stream, lake, DAILY_INTAKE).foreachBatch(take_in)

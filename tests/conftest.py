@@ -18,20 +18,35 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        # Tiny jobs spend their time compiling and creating files, so the quick compiler and no checksums suit them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+class _OnDemand(dict):
+    def __init__(self, make, **known):
+        super().__init__(known)
+        self.make = make
+
+    def __missing__(self, name):
+        return self.setdefault(name, self.make(name))
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
-    """Folders of delivered tables: a typical delivery, one full of edge cases, and one without rows."""
-    return {
-        "typical": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables()),
-        "empty": samples.write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    """Folders of delivered tables: a typical delivery, one full of edge cases, and one without rows.
+
+    Only the typical one needs `TEST_DATA_DIR`.
+    """
+    return _OnDemand(
+        lambda _: str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        awkward=samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables()),
+        empty=samples.write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture
@@ -60,4 +75,4 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def cleaned(folders) -> dict[str, pd.DataFrame]:
     """Each delivery's Silver by its SQL definition, for checks by brute force."""
-    return {name: run_sql(definition("cleaned_candidates"), folder).to_pandas() for name, folder in folders.items()}
+    return _OnDemand(lambda name: run_sql(definition("cleaned_candidates"), folders[name]).to_pandas())

@@ -25,6 +25,7 @@ TABLES = {
     "candidates": RAW_TYPES,
     "candidate_reissues": RAW_TYPES,
     "late_results": RAW_TYPES,
+    "screened_candidates": RAW_TYPES,
     "typed_candidates": {"row_id": "bigint", "batch_year": "bigint"}
     | {raw: PARSED_TYPES[name] for raw, name in SILVER_NAMES.items()},
     "csv_files": {"file_id": "bigint", "batch_year": "bigint"}
@@ -165,6 +166,12 @@ def awkward_tables() -> dict[str, list[dict]]:
         ],
         "candidate_reissues": [*awkward_rows(2, 500, [2021, 2024]), candidate(5000, 2019, score="nan")],
         "late_results": late + late[:40],
+        # Batches that fail many rules, pass at exactly 1%, just fail, and have no survivors.
+        "screened_candidates": [
+            *awkward_rows(4, 150, [2019]),
+            *(candidate(5000 + n, 2021 + n // 100, 400 + n, q006="A" if n % 100 else "?") for n in range(199)),
+            candidate(6000, 2024, "nan"),
+        ],
         "typed_candidates": [
             {"row_id": row_id, "batch_year": 2021 + row_id % 2, "nu_inscricao": draw.choice([None, " 01", "nan"])}
             | {name: draw.choice([None, -1, 2021]) for name in ("nu_ano", "tp_escola", "tp_status_redacao")}

@@ -21,11 +21,15 @@ def command(spark, lake, capsys):
     return run
 
 
-def test_a_synthetic_run_can_be_reported_on_and_queried(command):
-    assert YEARLY_TABLE in command("run", "--synthetic", 300)
+def test_a_run_can_be_reported_on_and_queried(command, lake, tmp_path):
+    rows = [candidate(number, 2021 + number % 3, q006="ADHLO"[number % 5]) for number in range(300)]
+    pq.write_table(arrow_table(rows), tmp_path / "rows.parquet")
+    assert YEARLY_TABLE in command("run", "--table", tmp_path / "rows.parquet", "--mean-score")
     assert "Alta renda" in command("report", "income_ranking")
     answer = command("sql", f"SELECT (SELECT count(*) FROM income_ranking) * 1000 + count(*) FROM {YEARLY_TABLE}")
     assert "|5003 " in answer
+    command("sql", "SELECT nota_media FROM silver", "--into", "means")
+    assert lake.reports.read("means").count() == 300
 
 
 def test_corrections_reach_gold(command, lake, tmp_path):
@@ -49,12 +53,15 @@ def test_corrections_reach_gold(command, lake, tmp_path):
     assert public_means() == {2021: 400, 2022: 300}
     command("follow", "late_results", table("inbox", candidate(2, 2022, 500)))
     assert public_means() == {2021: 400, 2022: 400}
-    with pytest.raises(SystemExit, match="fold late_results"):
-        command("merge-late", tmp_path / "late")
-    assert "[2022]" in command("fold", "late_results")
+    command("merge-late", tmp_path / "late")
+    assert public_means() == {2021: 400, 2022: 400}
+    assert "[2022]" in command("fold")
     assert lake.silver.read().count() == 3
     command("follow", "candidates", table("stragglers", candidate(2, 2022, 1) | {"row_id": 0}, candidate(3, 2022, 700)))
     assert public_means() == {2021: 400, 2022: 500}
+    assert "refresh: none" in command("check-gold")
+    command("rebuild")
+    assert public_means() == {2021: 400, 2022: 500}
 
 
 @pytest.mark.parametrize("values", [["2021"], ["a.csv", "2021"], ["2021", "a.csv", ";;"], ["2021", "a.csv", ";", "x"]])

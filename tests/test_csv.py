@@ -11,6 +11,7 @@ from scoregap.plans.runs import run_csv_files
 from scoregap.quality.profiles import audit_files
 from scoregap.schema import EXAM_COLUMNS
 from scoregap.sources.delimited import LINE_ORDER, CsvFile, read_files
+from scoregap.sources.files import UnreadableFileError
 from tests.comparing import rows_of, sorted_rows, stored_files
 from tests.samples import as_csv, candidate
 
@@ -88,10 +89,33 @@ def test_clashing_header_names_lose_no_field(spark, deliver):
 def test_a_file_hash_depends_only_on_the_content(spark, deliver):
     texts = {"a.csv": "A\n1\n2\n", "b.csv": "A\n1\n2\n", "c.csv": "A\n1\n3\n", "d.csv": "B\n1\n2\n"}
     files = [deliver(name, text, 2021 + number) for number, (name, text) in enumerate(texts.items())]
-    hashes = read_files(spark, files).fingerprints()
+    hashes = rows_of(read_files(spark, files).summary.frame.orderBy("_file_number"), "_file_hash")
     assert hashes[0] == hashes[1] and len(set(hashes)) == 3
 
 
+def test_the_plan_is_the_same_for_two_files_and_for_over_ten_thousand(spark, deliver, configure):
+    configure({"spark.sql.files.openCostInBytes": 1, "spark.sql.sources.parallelPartitionDiscovery.parallelism": 8})
+    files = [deliver(f"{number}.csv", f"A;B\n{number};x\nshort") for number in range(10_001)]
+    few, many = read_files(spark, files[:2]), read_files(spark, files)
+    plans = [delivery.records()._jdf.queryExecution().optimizedPlan().toString() for delivery in (few, many)]
+    assert len(plans[1]) < 1.2 * len(plans[0]) and plans[1].count("] text") == 1
+    assert many.records().where("_source = a || '.csv'").select("_file_hash").distinct().count() == 10_001
+    assert many.malformed_lines().count() == 10_001
+    assert not any(file.endswith(".csv") for file in many.malformed_lines().inputFiles())
+
+
+def test_a_file_with_a_hidden_name_stops_the_run_and_a_reordered_one_is_loaded_again(spark, deliver, lake):
+    rows = [candidate(1, 2021, 400), candidate(1, 2021, 900)]
+    run_csv_files(lake, [deliver("a.csv", as_csv(rows))])
+    stored = stored_files(lake.base)
+    for name in ("_a.csv", ".a.csv"):
+        with pytest.raises(UnreadableFileError, match=name):
+            run_csv_files(lake, [deliver(name, as_csv(rows))])
+    assert stored_files(lake.base) == stored
+    resumed = run_csv_files(lake, [deliver("a.csv", as_csv(rows[::-1]))], resume=True)
+    assert rows_of(resumed.silver, "nota_matematica") == [(900,)]
+
+
 def test_an_unsupported_charset_is_refused():
     with pytest.raises(ValueError, match="UTF-16"):
         CsvFile("any.csv", 2021, charset="UTF-16")

@@ -7,9 +7,8 @@ import pandas as pd
 import pytest
 
 from scoregap.analyses import estimates, uncertainty
+from scoregap.analyses.resampling import poisson_draws
 from scoregap.codes import STATES
-from scoregap.schema import RAW_SCORES
-from scoregap.sources import synthetic
 from tests.comparing import rows_of, sorted_rows, to_pandas
 from tests.samples import awkward_rows, silver_of
 
@@ -91,24 +90,9 @@ def test_draws_depend_on_the_seed_and_not_on_storage_order(spark, configure, dra
     assert sorted_rows(draw(silver_of(spark, rows[::-1]))) == first
 
 
-def test_synthetic_rows_follow_their_distributions(spark):
-    rows = to_pandas(synthetic.generate(spark, {2021: 20_000, 2022: 20_000}))
-    assert rows.row_id.is_unique and rows.nu_inscricao.is_unique and not rows.isna().any(axis=None)
-    assert rows.nu_inscricao.iloc[20_007] == "2022000000000007"
-    assert (rows.sg_uf_prova.nunique(), rows.q006.nunique()) == (27, 17)
-    assert dict(rows.tp_escola.value_counts(normalize=True)) == pytest.approx(synthetic.SCHOOL_SHARES, abs=0.01)
-    assert dict(rows.tp_status_redacao.value_counts(normalize=True)) == pytest.approx(synthetic.STATUS_SHARES, abs=0.01)
-    for name, curve in synthetic.SCORE_CURVES.items():
-        assert (rows[name].mean(), rows[name].std()) == pytest.approx(curve, abs=3)
-        assert rows[name].between(0, 1000).all() and rows[name].equals(rows[name].round(1))
-    assert np.abs(rows[[*RAW_SCORES, "tp_escola"]].corr() - np.eye(6)).max(axis=None) < 0.03
-
-
-def test_a_synthetic_row_does_not_depend_on_the_others(spark, folders):
-    stand_in = synthetic.synthetic_candidates(spark, folders["awkward"])
-    real_sizes = pd.read_parquet(f"{folders['awkward']}/candidates.parquet").batch_year.value_counts()
-    assert dict(rows_of(stand_in.groupBy("batch_year").count())) == dict(real_sizes)
-    few = sorted_rows(synthetic.generate(spark, {2022: 5}).drop("row_id"))
-    assert few == sorted_rows(stand_in.where("batch_year = 2022").drop("row_id"))[:5]
-    assert few != sorted_rows(synthetic.generate(spark, {2022: 5}, seed=1).drop("row_id"))
-    assert synthetic.synthetic_candidates(spark, folders["empty"]).count() == 0
+def test_poisson_draws_have_the_right_moments_and_depend_only_on_their_seed():
+    means, seeds = np.array([1, 7, 10**7, 1]), np.array([2**60, 2**61, 2**62, 2**60])
+    draws = poisson_draws(means, seeds, 40_000)
+    assert draws.mean(axis=1) == pytest.approx(means, rel=0.02) and draws.var(axis=1) == pytest.approx(means, rel=0.04)
+    assert (draws[0] == 0).mean() == pytest.approx(np.exp(-1), abs=0.01)
+    assert (draws[0] == draws[3]).all() and (draws[1] == poisson_draws(means[1:2], seeds[1:2], 40_000)).all()

@@ -11,15 +11,10 @@ from scoregap import limits
 from scoregap.operators import ordering
 from scoregap.operators.asof import attach_as_of
 from scoregap.operators.dedup import first_rows, keep_first
-from scoregap.operators.frames import (
-    MissingColumnsError,
-    collect_at_most,
-    local_table,
-    require_columns,
-    select_prefixed,
-)
-from scoregap.operators.lookup import Lookup, attach
+from scoregap.operators.frames import MissingColumnsError, local_table, require_columns, select_prefixed
+from scoregap.operators.lookup import Lookup, _frequent_keys, attach, maybe_among
 from scoregap.operators.staging import run_each, scratch_folder, stage
+from scoregap.sources.files import Files
 from tests.comparing import rows_of, sorted_rows
 
 
@@ -160,5 +155,21 @@ def test_column_helpers(spark):
     assert select_prefixed(table, "nota_", "UF").columns == ["UF", "nota_a", "nota_b"]
     with pytest.raises(MissingColumnsError, match="columns: ano$"):
         require_columns(table, ["uf", "ano"])
-    with pytest.raises(ValueError, match="at most 2 rows"):
-        collect_at_most(table, 2, "rows")
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    counts = spark.range(150_000).selectExpr("id", "250001 AS rows")
+    assert _frequent_keys(counts, "rows", Lookup(counts, ["id"])).where("_salts = 2").count() == 150_000
+
+
+def test_the_bitmap_passes_every_match_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 7) AS id")
+    passed = {row.id for row in maybe_among(rows, rows.where("id % 100 = 0 OR id IS NULL"), "id").collect()}
+    assert passed >= {None, *range(0, 50_000, 100)} and len(passed) < 520
+
+
+def test_only_folders_made_by_this_application_are_removed(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    files = Files(spark, str(tmp_path))
+    files.make_folder("ours")
+    assert (files.retire("theirs"), files.retire("ours"), files.names()) == (False, True, ["theirs"])

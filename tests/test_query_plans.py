@@ -8,7 +8,7 @@ from scoregap.analyses import distributions, estimates, gaps, places, standings,
 from scoregap.layers import gold
 from scoregap.layers.silver import cleaned_candidates
 from scoregap.plans import steps
-from scoregap.quality import changes
+from scoregap.quality import changes, retention
 from scoregap.reports import charts, extracts
 from tests.samples import candidate, frame
 
@@ -75,6 +75,11 @@ def test_a_reissue_is_compared_in_one_shuffle_of_its_own_years(spark, folders, f
     assert "In(batch_year, [2019,2021,2024])" in plan
 
 
+def test_rejected_rows_are_picked_in_one_unshuffled_scan(spark, folders, final_plan):
+    plan = final_plan(retention.rejected_rows(spark.read.parquet(f"{folders['awkward']}/candidates.parquet")))
+    assert len(re.findall(r"FileScan .*candidates\.parquet", plan)) == 1 and not re.search(r"\bExchange", plan)
+
+
 def test_stored_years_are_pruned(spark, lake, final_plan):
     steps.load_bronze(lake, frame(spark, [candidate(1, 2021), candidate(2, 2022)]), "first")
     assert all("batch_year=2022" in file for file in lake.bronze.read([2022]).inputFiles())

@@ -1,22 +1,27 @@
 """What the jobs store, replace and leave alone, also when they are repeated or stop midway."""
 
 import re
+import shutil
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 
 from scoregap import limits
+from scoregap.codes import LEGACY_SCHOOL_TYPES
 from scoregap.layers import gold, silver
 from scoregap.operators.frames import MissingColumnsError, derive
 from scoregap.plans import steps
-from scoregap.plans.runs import Retention, Rules, load_years, run_layers
-from scoregap.quality import changes, gate, retention
-from scoregap.reports import rankings
-from scoregap.schema import AUDIT_COLUMNS, RAW_TYPES
-from scoregap.sources import synthetic
-from scoregap.sources.lake import Lake, UnfinishedYearsError
+from scoregap.plans.run_reports import Retention, read_runs
+from scoregap.plans.runs import Rules, load_years, rebuild, run_layers
+from scoregap.quality import changes, gate, reconciliation, retention
+from scoregap.reports import exports, rankings
+from scoregap.schema import AUDIT_COLUMNS, EXAM_COLUMNS, RAW_TYPES
+from scoregap.sources import files
+from scoregap.sources.lake import Lake
+from scoregap.sources.stored import UnfinishedYearsError
 from tests.comparing import rows_of, sorted_rows, stored_files
+from tests.crashes import crash_at
 from tests.samples import candidate, frame, silver_of, write_tables
 
 DELIVERY = [
@@ -61,10 +66,12 @@ def test_missing_columns_stop_a_run_before_anything_is_written(spark, lake):
     assert not Path(lake.base).exists()
 
 
-def test_a_delivery_in_one_block_is_written_by_several_tasks(spark, lake):
-    steps.load_bronze(lake, synthetic.generate(spark, {2021: 10, 2022: 40_000}).coalesce(1), synthetic.SOURCE)
-    assert {year: receipt.rows for year, receipt in lake.bronze.receipts().items()} == {2021: 10, 2022: 40_000}
-    assert [len(lake.bronze.read([year]).inputFiles()) for year in (2021, 2022)] == [1, 2]
+@pytest.mark.parametrize("rows", [1_000, 200_000, 300_000])
+def test_bronze_is_written_by_the_tasks_that_read_it_at_every_size(spark, lake, rows):
+    one = candidate(0)
+    raw = spark.range(0, rows, numPartitions=2).selectExpr("id AS row_id", "2021L AS batch_year")
+    steps.load_bronze(lake, derive(raw, **{name: f"'{one[name]}'" for name in EXAM_COLUMNS}), "first")
+    assert (lake.bronze.receipts()[2021].rows, len(lake.bronze.read().inputFiles())) == (rows, 2)
 
 
 def test_rows_need_a_batch_year_and_tables_a_plain_name(spark, lake):
@@ -126,34 +133,111 @@ def test_a_failed_write_leaves_the_old_year_in_place(spark, lake):
     assert sorted_rows(lake.bronze.read(), "row_id", "q006") == [(row["row_id"], row["q006"]) for row in DELIVERY]
 
 
-@pytest.mark.parametrize("layer", ["bronze", "silver", "totals"])
-def test_a_restart_builds_only_what_is_unfinished(spark, lake, monkeypatch, layer):
-    files = getattr(lake, layer)._files
-    write_note = files.write_note
-
-    def die_before_the_last_receipt(name, text):
-        if "2023" in name:
-            raise OSError("on purpose")
-        write_note(name, text)
-
-    monkeypatch.setattr(files, "write_note", die_before_the_last_receipt)
-    with pytest.raises(OSError, match="on purpose"):
+@pytest.mark.parametrize("layer, finished", [("bronze", []), ("silver", [2021, 2022]), ("totals", [])])
+def test_a_restart_builds_only_what_is_unfinished(spark, lake, layer, finished):
+    with crash_at(f"{layer}/.*2023/_receipt"):
         run_layers(lake, frame(spark, DELIVERY), "first")
 
     restarted = Lake(spark, lake.base)
-    table = getattr(restarted, layer)
     assert restarted.gold.names() == []
-    assert list(table.receipts()) == [2021, 2022]
-    with pytest.raises(UnfinishedYearsError, match="2023"):
-        table.read()
-
-    finished = [stored_files(table.year_folder(year)) for year in (2021, 2022)]
+    assert list(getattr(restarted, layer).receipts()) == finished
+    done = [table.year_folder(year) for table in (restarted.bronze, restarted.silver) for year in table.receipts()]
+    before = list(map(stored_files, done))
     run_layers(restarted, frame(spark, DELIVERY), "first", resume=True)
-    assert [stored_files(table.year_folder(year)) for year in (2021, 2022)] == finished
+    assert list(map(stored_files, done)) == before
     assert (restarted.bronze.read().count(), restarted.silver.read().count()) == (7, 6)
     assert gold_of(restarted) == rebuilt_gold(spark, DELIVERY)
 
 
+def test_a_year_without_a_receipt_is_never_read(spark, lake):
+    frame(spark, DELIVERY).drop("batch_year").write.parquet(lake.bronze.year_folder(2023))
+    with pytest.raises(UnfinishedYearsError, match="2023"):
+        lake.bronze.read()
+
+
+@pytest.mark.parametrize("written_earlier", [False, True], ids=["by this application", "by an earlier one"])
+@pytest.mark.parametrize("point, seen", [("_committed", 1), ("gold/b", 2), ("_in_place", 2)])
+def test_tables_are_replaced_together_wherever_the_crash_comes(spark, lake, monkeypatch, written_earlier, point, seen):
+    def publish(rows: int):
+        Lake(spark, lake.base).gold.replace_all(dict.fromkeys("abc", lambda: spark.range(rows).coalesce(1)))
+
+    publish(1)
+    if written_earlier:
+        monkeypatch.setattr(files, "_MADE", set())
+    with crash_at(point):
+        publish(2)
+    assert [lake.gold.read(name).count() for name in lake.gold.names()] == [seen] * 3
+    publish(3)
+    assert [lake.gold.read(name).count() for name in "abc"] == [3] * 3
+    assert spark.read.parquet(*(f"{lake.gold.folder}/{name}" for name in "abc")).count() == 9
+
+
+def test_one_failing_table_leaves_all_of_gold_as_it_was(spark, lake):
+    lake.gold.replace_all(dict.fromkeys("ab", lambda: spark.range(1)))
+    before = stored_files(lake.gold.folder)
+    with pytest.raises(Exception, match="on purpose"):
+        poisoned = spark.range(2).where("if(id = 1, raise_error('on purpose'), true)")
+        lake.gold.replace_all({"a": lambda: spark.range(2), "b": lambda: poisoned})
+    assert stored_files(lake.gold.folder) == before
+
+
+@pytest.mark.parametrize("point", ["quarantine/.*_receipt", "silver/.*_committed", "silver/batch_year"])
+def test_earlier_regrades_survive_a_crash_in_a_later_merge(spark, lake, point):
+    load_years(lake, frame(spark, DELIVERY[:2]), "first")
+    steps.merge_late_results(lake, frame(spark, [candidate(1, 2021, 900)]))
+    with crash_at(point):
+        steps.merge_late_results(lake, frame(spark, [candidate(2, 2021, 800)]))
+    steps.build_silver(lake, [2021], resume=True)
+    assert sorted_rows(lake.silver.read(), "row_id", "nota_matematica")[0] == (1, 900)
+    steps.merge_late_results(lake, frame(spark, [candidate(2, 2021, 800)]))
+    assert sorted_rows(lake.silver.read(), "row_id", "nota_matematica") == [(1, 900), (2, 800)]
+
+
+def test_lost_layers_are_rebuilt_with_the_corrections_that_no_reissue_has_replaced(spark, lake):
+    late, reissue = [candidate(1, 2021, 900), candidate(4, 2022, 1), candidate(9, 2030, 2)], [candidate(4, 2022, 333)]
+    run_layers(lake, frame(spark, DELIVERY[:4]), "first", rules=Rules(mean_score=True))
+    steps.merge_late_results(lake, frame(spark, late))
+    assert sorted_rows(lake.silver.read([2021]), "nota_media") == [(600,), (900,)]
+    load_years(lake, frame(spark, reissue), "reissue")
+    for table in (lake.silver, lake.gold):
+        shutil.rmtree(table.folder)
+    bronze = stored_files(lake.bronze.folder)
+    rebuilt = sorted_rows(rebuild(lake).silver, "row_id", "nota_matematica", "_source")
+    assert rebuilt == [(1, 900, "late_results"), (2, 600, "first"), (4, 333, "reissue"), (9, 2, "late_results")]
+    assert stored_files(lake.bronze.folder) == bronze
+    assert gold_of(lake) == rebuilt_gold(spark, [DELIVERY[1], *late[::2], *reissue])
+
+
+def test_resuming_notices_another_order_and_other_rules(spark, lake):
+    def resumed(scores, **rules) -> list:
+        rows = [candidate(place, 2021, score, nu_inscricao="7", tp_escola="1") for place, score in enumerate(scores)]
+        result = run_layers(lake, frame(spark, rows), "first", rules=Rules(gold_tables=(), **rules), resume=True)
+        return rows_of(result.silver, "nota_matematica", "tipo_escola")
+
+    assert resumed([400, 900]) == [(400, "Não informado")]
+    assert resumed([900, 400]) == [(900, "Não informado")]
+    assert resumed([900, 400], school_types=LEGACY_SCHOOL_TYPES) == [(900, "Pública")]
+
+
+def test_a_run_shows_its_report_and_checks_and_exports_change_no_layer(spark, lake, capsys):
+    run_layers(lake, frame(spark, DELIVERY[:4]), "first")
+    assert re.search(r"silver +2021 +2 rows +66.7% kept", capsys.readouterr().err)
+    assert rows_of(read_runs(lake).where(f"layer_name = '{gold.YEARLY_TABLE}'"), "run_number", "row_count") == [(1, 2)]
+    assert reconciliation.check_gold(lake).outdated_tables == []
+
+    steps.merge_late_results(lake, frame(spark, [DELIVERY[3] | {"nu_ano": "2020"}]))
+    layers = [stored_files(table.folder) for table in (lake.bronze, lake.silver, lake.totals, lake.gold)]
+    check = reconciliation.check_gold(lake)
+    states = set(rows_of(check.report.where(f"gold_table = '{gold.YEARLY_TABLE}'"), "row_key", "cell_state"))
+    assert states == {("2020", "missing"), ("2021", "current"), ("2022", "left_over")}
+    assert check.outdated_tables == [gold.YEARLY_TABLE]
+    statement = "WITH ids AS (SELECT row_id, '{}' AS x FROM silver) SELECT *, explode(sequence(1, 99)) FROM ids;"
+    assert exports.export_query(lake, statement, "many").count() == 297
+    with pytest.raises(Exception, match="PARSE_SYNTAX_ERROR"):
+        exports.query_lake(lake, "INSERT OVERWRITE silver SELECT * FROM silver")
+    assert [stored_files(table.folder) for table in (lake.bronze, lake.silver, lake.totals, lake.gold)] == layers
+
+
 def test_silver_from_older_bronze_counts_as_unfinished(spark, lake):
     load_years(lake, frame(spark, DELIVERY), "first")
     changed = [*DELIVERY[:6], candidate(7, 2023, 999)]
@@ -168,7 +252,7 @@ def test_the_gate_keeps_failing_years_out_of_gold(spark, lake):
     rows = [candidate(number, 2021, q006="A" if number else "?") for number in range(100)]
     rows += [candidate(100 + number, 2022, q006="A" if number else "?") for number in range(99)]
     result = run_layers(lake, frame(spark, rows), "first", rules=Rules(max_failed_percent=1))
-    assert result.blocked_years == [2022]
+    assert result.blocked_years == {2022: ["known_income"]}
     assert rows_of(result.gold[gold.YEARLY_TABLE], "ano") == [(2021,)]
     assert rows_of(lake.reports.read(gate.REPORT_TABLE).where("NOT passed")) == [(2022, "known_income", 99, 1, False)]
 
@@ -200,7 +284,9 @@ def test_late_results_merge_the_same_however_often_and_in_whatever_order(spark,
     assert gold_of(lake) == rebuilt_gold(spark, DELIVERY[:3] + DELIVERY[4:] + newer)
 
 
-def test_every_row_is_either_in_silver_or_in_the_quarantine(spark, folders, lake):
+@pytest.mark.parametrize("broadcast_rows", [10_000, 3], ids=["few duplicates", "many duplicates"])
+def test_every_row_is_either_in_silver_or_in_the_quarantine(spark, folders, lake, configure, broadcast_rows):
+    configure({limits.BROADCAST_ROWS.name: broadcast_rows})
     retention.silver_rejects(spark, folders["awkward"], lake.base)
     raw = spark.read.parquet(f"{folders['awkward']}/candidates.parquet")
     dropped = raw.join(silver.clean(raw), "row_id", "left_anti")

@@ -1,20 +1,21 @@
 """The streaming jobs equal the batch jobs after every increment, through stops, crashes and folds."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from scoregap import limits
-from scoregap.layers import gold, late_results, silver
+from scoregap.layers import gold, late_results
 from scoregap.operators.staging import stage
 from scoregap.plans import steps
-from scoregap.plans.runs import load_years
+from scoregap.plans.runs import load_years, rebuild
 from scoregap.schema import FULL_SILVER_TYPES, RAW_TYPES
-from scoregap.streaming import jobs
-from scoregap.streaming.live_silver import LiveSilver
+from scoregap.streaming import increments, jobs
 from tests.comparing import rows_of, sorted_rows, stored_files
+from tests.crashes import crash_at
 from tests.samples import arrow_table, awkward_rows, candidate, frame, silver_of
 
 
@@ -49,11 +50,46 @@ def test_silver_and_gold_are_current_after_every_increment(spark, lake, take_in,
     for start, end in ((0, 150), (150, 150), (150, 250), (250, 450)):
         take_in(lambda stream: jobs.follow_candidates(stream, lake, gold_tables=[gold.INCOME_TABLE]), ROWS[start:end])
         expected = silver_of(spark, ROWS[:end])
-        stored = LiveSilver(lake, jobs.CANDIDATES_STREAM).read()
+        stored = steps.complete_silver(lake)
         assert sorted_rows(stored, *FULL_SILVER_TYPES) == sorted_rows(expected, *FULL_SILVER_TYPES)
         assert rows_of(lake.gold.read(gold.INCOME_TABLE)) == rows_of(gold.income_scores(expected))
 
 
+def test_a_long_stream_never_scans_silver_and_retires_what_it_folds(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "_stored_versions", lambda *_: 1 / 0)
+    (tmp_path / "inbox").mkdir()
+    for number in range(20):
+        pq.write_table(arrow_table(ROWS[number::20]), tmp_path / "inbox" / f"{number}.parquet")
+    job = jobs.follow_candidates(jobs.read_inbox(spark, str(tmp_path / "inbox"), max_bytes=1), lake, fold_after=9)
+    job.trigger(availableNow=True).start().awaitTermination()
+
+    assert [increment.number for increment in lake.silver.backlog().pending] == [18, 19]
+    kept = Path(lake.silver.folder, "_increments").glob("*/*")
+    assert sorted(f"{path.parent.name}/{path.name}" for path in kept) == ["log/19", "slots/0", "slots/1"]
+    expected = silver_of(spark, ROWS)
+    for name, table in steps.refresh_gold(lake).items():
+        assert rows_of(table) == rows_of(gold.MAIN_TABLES[name](expected))
+
+    rows = sorted_rows(expected, *FULL_SILVER_TYPES)
+    for point in ("silver/.*_committed", "silver/batch_year=2022"):
+        with crash_at(point):
+            steps.fold_silver(lake)
+        assert sorted_rows(lake.silver.read(), *FULL_SILVER_TYPES) == rows
+    assert sorted_rows(rebuild(lake).silver, *FULL_SILVER_TYPES) == rows
+
+
+def test_a_reloaded_year_replaces_streamed_rows_and_the_stream_goes_on(spark, lake, take_in):
+    def job(stream):
+        return jobs.follow_candidates(stream, lake, gold_tables=[gold.YEARLY_TABLE])
+
+    take_in(job, [candidate(1, 2021, 100, nu_inscricao="a"), candidate(2, 2022, 200, nu_inscricao="a")])
+    load_years(lake, frame(spark, [candidate(9, 2021, 300, nu_inscricao="a")]), "reissue")
+    take_in(job, [candidate(5, 2021, 400, nu_inscricao="a"), candidate(6, 2022, 500, nu_inscricao="a")])
+    assert sorted_rows(lake.silver.read(), "row_id") == [(2,), (5,)]
+    published = rows_of(lake.gold.read(gold.YEARLY_TABLE), "qtd_participantes", "nota_media_publica")
+    assert published == [(1, 400), (1, 200)]
+
+
 def test_gold_can_be_asked_for_when_a_stream_is_restarted(spark, lake, take_in):
     take_in(lambda stream: jobs.follow_candidates(stream, lake), ROWS[:200])
     take_in(lambda stream: jobs.follow_candidates(stream, lake, gold_tables=[gold.STATE_TABLE]), ROWS[200:])
@@ -62,7 +98,7 @@ def test_gold_can_be_asked_for_when_a_stream_is_restarted(spark, lake, take_in):
 
 def test_increments_from_another_checkpoint_are_refused(spark, lake):
     with pytest.raises(RuntimeError, match="checkpoint is at 5"):
-        LiveSilver(lake, jobs.CANDIDATES_STREAM).apply(5, frame(spark, ROWS), silver.clean, ["row_id"])
+        increments.apply_increment(lake, jobs.CANDIDATES_STREAM, 5, silver_of(spark, ROWS))
 
 
 def test_a_group_disappears_when_its_only_row_is_replaced_even_across_a_crash(spark, lake, take_in, monkeypatch):
@@ -76,7 +112,7 @@ def test_a_group_disappears_when_its_only_row_is_replaced_even_across_a_crash(sp
     earlier = candidate(1, 2021, 100, nu_inscricao=None)
     take_in(job, [replaced])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="on purpose"):
-        patched.setattr(jobs, "publish_gold", crash)
+        patched.setattr(jobs, "refresh_gold", crash)
         take_in(job, [earlier, candidate(0, 2021, "nan", nu_inscricao=None)])
     take_in(job)
     for name, build in gold.MAIN_TABLES.items():
@@ -84,23 +120,23 @@ def test_a_group_disappears_when_its_only_row_is_replaced_even_across_a_crash(sp
 
 
 def test_late_results_apply_on_top_of_stored_silver_and_fold_into_it(spark, lake, take_in):
-    late, live = awkward_rows(12, 240, [2022, 2023]), LiveSilver(lake, jobs.LATE_RESULTS_STREAM)
+    late = awkward_rows(12, 240, [2022, 2023])
     columns = [*FULL_SILVER_TYPES, "merge_action"]
 
     def check_after(arrived: list[dict], so_far: list[dict]):
         take_in(lambda stream: jobs.follow_late_results(stream, lake, gold_tables=[gold.YEARLY_TABLE]), arrived)
         merged = late_results.merge(silver_of(spark, ROWS), stage(late_results.latest_results(frame(spark, so_far))))
-        assert sorted_rows(live.read(), *columns) == sorted_rows(merged, *columns)
+        assert sorted_rows(lake.silver.read(), *columns) == sorted_rows(merged, *columns)
         assert rows_of(lake.gold.read(gold.YEARLY_TABLE)) == rows_of(gold.yearly_gaps(merged))
         return merged
 
     load_years(lake, frame(spark, ROWS), "first")
-    loaded = stored_files(lake.silver.folder)
+    loaded = stored_files(lake.silver.year_folder(2022))
     check_after(late[:80], late[:80])
     merged = check_after(late[60:160], late[:160])
-    assert stored_files(lake.silver.folder) == loaded
+    assert stored_files(lake.silver.year_folder(2022)) == loaded
 
-    assert (live.fold(), live.fold(), live.increments()) == ([2022, 2023], [], [])
+    assert (steps.fold_silver(lake), steps.fold_silver(lake), lake.silver.backlog().pending) == ([2022, 2023], [], [])
     assert sorted_rows(late_results.with_merge_action(lake.silver.read()), *columns) == sorted_rows(merged, *columns)
     assert rows_of(steps.refresh_gold(lake)[gold.YEARLY_TABLE]) == rows_of(gold.yearly_gaps(merged))
     check_after(late[:20] + late[160:], late)
