@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoregap.llm.batches import as_lists, chunks_of, place_in_run
@@ -67,17 +67,19 @@ class _Router:
     def probes(self, queries: pa.Array | pa.ChunkedArray, ratio: float) -> np.ndarray:
         return self.graph.near(self.graph.search(self.directions(queries), ratio), ratio)
 
-    def send(self, rows: DataFrame, choose: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """Repeat each row with every `list_id` that `choose` gives its vector."""
+    def lists(self, choose: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Column:
+        """The ids of the lists that `choose` pairs each row's `embedding` with."""
         working_bytes = 32 * len(self.graph.centroids)
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in chunks_of(np.full(len(batch), working_bytes)):
-                    chosen, lists = choose(batch[part]["embedding"])
-                    yield batch[part].take(chosen).append_column("list_id", pa.array(lists, pa.int32()))
+        @F.arrow_udf("array<int>")
+        def route(vectors: pa.Array) -> pa.Array:
+            found = []
+            for part in chunks_of(np.full(len(vectors), working_bytes)):
+                rows, lists = choose(vectors[part])
+                found.append(as_lists(lists.astype(np.int32), np.bincount(rows, minlength=len(vectors[part]))))
+            return pa.concat_arrays(found)
 
-        return rows.mapInArrow(route, rows.withColumn("list_id", F.lit(None).cast("int")).schema)
+        return route("embedding")
 
 
 def _best_hits(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, width: int, count: int) -> pa.Table:
@@ -125,14 +127,14 @@ class PostingIndex:
     postings: Staged
     shards: Staged
 
-    def _prepared(self, queries: DataFrame) -> Staged:
+    def _usable(self, queries: DataFrame) -> DataFrame:
         cut = project(queries, "vec_id", embedding=f"slice(embedding, 1, {self.router.width})")
-        return stage(usable_vectors(cut).dropDuplicates(["vec_id"]))
+        return usable_vectors(cut).dropDuplicates(["vec_id"])
 
     def recall_curve(self, queries: DataFrame, count: int, max_queries: int = 300) -> Callable[[float], float]:
         """Recall as a function of the ratio, for up to `max_queries` queries, by brute force over all vectors."""
         router, width = self.router, self.router.width
-        sample = _sample(self._prepared(queries), max_queries, router.settings.seed)
+        sample = self._usable(queries).orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -165,22 +167,18 @@ class PostingIndex:
         """
         router, width, rows = self.router, self.router.width, self.router.settings.shard_rows
         ratio = ratio or self.ratio_for(queries, count)
-        asked = self._prepared(queries)
-        blocks = asked.rows // rows + 1
-        shards = self.shards.for_join()
-        probes = router.send(asked.frame, lambda vectors: np.nonzero(router.probes(vectors, ratio)))
-        readers = project(
-            probes.join(shards, "list_id"),
-            *("vec_id", "embedding", "list_id"),
-            shard="explode(sequence(0, shards - 1))",
-            block=f"pmod(xxhash64(vec_id), {blocks})",
-        )
-        stored = project(
-            self.postings.frame.join(shards, "list_id"),
-            *("vec_id", "embedding", "list_id"),
-            shard="pmod(xxhash64(vec_id), shards)",
-            block=f"explode(sequence(0L, {blocks - 1}))",
-        )
+        chosen = router.lists(lambda vectors: np.nonzero(router.probes(vectors, ratio)))
+        asked = stage(self._usable(queries).withColumn("lists", chosen))
+        probes = project(asked.frame, "vec_id", "embedding", list_id="explode(lists)")
+        demand = aggregate(probes, ["list_id"], blocks=f"ceil(count(*) / {rows})")
+        # A task takes one shard of a list and one block of the queries that read it.
+        cuts = stage(demand.join(self.shards.for_join(), "list_id")).for_join()
+
+        def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+            places = {own: f"pmod(xxhash64(vec_id), {own}s)", other: f"explode(sequence(0, {other}s - 1))"}
+            return project(side.join(cuts, "list_id"), "vec_id", "embedding", "list_id", **places)
+
+        readers, stored = dealt(probes, "block", "shard"), dealt(self.postings.frame, "shard", "block")
         tasks = readers.groupBy("list_id", "shard", "block").cogroup(stored.groupBy("list_id", "shard", "block"))
         return _ranked(tasks.applyInArrow(lambda some, shard: _best_hits(some, shard, width, count), _HITS), count)
 
@@ -203,6 +201,6 @@ def build_index(embeddings: DataFrame, settings: Indexing = Indexing()) -> Posti
     lists = min(vectors.rows // settings.list_rows + 1, settings.max_lists, len(points))
     centroids = balanced_centroids(points, lists, np.random.default_rng(settings.seed))
     router = replace(router, graph=CentroidGraph.of(centroids))
-    postings = stage(router.send(vectors.frame, router.homes))
+    postings = stage(vectors.frame.withColumn("list_id", F.explode(router.lists(router.homes))))
     shards = stage(aggregate(postings.frame, ["list_id"], shards=f"ceil(count(*) / {settings.shard_rows})"))
     return PostingIndex(router, vectors, postings, shards)
