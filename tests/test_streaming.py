@@ -105,7 +105,7 @@ def test_a_group_disappears_when_its_only_row_is_replaced_even_across_a_crash(sp
     def job(stream):
         return jobs.follow_candidates(stream, lake, gold_tables=list(gold.MAIN_TABLES))
 
-    def crash(*_):
+    def crash(*_, **__):
         raise OSError("on purpose")
 
     replaced = candidate(9, 2021, 900, nu_inscricao=None, q006="Q", sg_uf_prova="BA", nu_ano="2019")
