@@ -170,16 +170,18 @@ def _suspicion(evidence: _Evidence, settings: ToxicityTraining) -> np.ndarray:
 def _insults(evidence: _Evidence, suspicion: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that explain the toxic labels, and the number of texts that each explains.
 
-    A toxic text names its most suspicious word, and up to three more that come close and occur in other toxic
-    texts too. A text whose words are all far less suspicious than is usual may be mislabelled, and names none.
+    A toxic text names its most suspicious word, and up to three more that come close and occur in more toxic texts
+    than any word would by chance. A text whose words are all far less suspicious than is usual may be mislabelled,
+    and names none.
     """
+    by_chance = np.log(len(evidence.words)) / np.log1p(evidence.clean.sum() / evidence.toxic.sum())
     possible = (suspicion > 0)[evidence.members]
     texts, members = evidence.texts[possible], evidence.members[possible]
     order = np.lexsort((members, -suspicion[members], texts))
     places, members = place_in_run(texts[order]), members[order]
     close = suspicion[members] >= 0.25 * suspicion[members[np.arange(len(members)) - places]]
     credible = suspicion[members] >= 0.3 * np.quantile(suspicion[members[places == 0]], 0.25)
-    named = credible & ((places == 0) | (places < 4) & close & (evidence.toxic[members] > 2))
+    named = credible & ((places == 0) | (places < 4) & close & (evidence.toxic[members] > by_chance))
     return np.unique(members[named], return_counts=True)
 
 
