@@ -39,9 +39,10 @@ def _running_count(
 
 def running_weights(frame: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """To one row per group and number `value`, add the `weight` of the `rows_below` and of all `group_rows`."""
-    # Blocks are a thousandth of their values wide, which suits any scale and bounds how many there can be.
-    blocked = derive(frame, _block=f"signum({value}) * floor(log1p(abs({value})) * 1024)")
-    return _running_count(blocked, keys, value, weight, ["_block"]).drop("_block")
+    # Blocks are about 1e-8 of their values wide, and blocks of blocks 1e-3. That suits any scale, and also splits
+    # many-decimal scores that lie close together.
+    blocks = {f"_block_{bits}": f"signum({value}) * floor(log1p(abs({value})) * {2**bits})" for bits in (26, 10)}
+    return _running_count(derive(frame, **blocks), keys, value, weight, list(blocks)).drop(*blocks)
 
 
 def distribution(frame: DataFrame, keys: Sequence[str], value: str, **measures: str) -> DataFrame:

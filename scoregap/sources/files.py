@@ -145,7 +145,8 @@ class Files:
 
     def retire(self, name: str) -> bool:
         """Remove a folder if this application has made it, and tell whether it did."""
-        if f"{self.root}/{name}" not in _MADE:
+        folder = f"{self.root}/{name}"
+        if folder not in _MADE:
             return False
-        _MADE.discard(f"{self.root}/{name}")
+        _MADE.difference_update([path for path in _MADE.copy() if f"{path}/".startswith(f"{folder}/")])
         return self._system.delete(self._path(name), True)
