@@ -6,12 +6,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from scoregap.llm.hot_keys import summary_to_join
 from scoregap.operators.frames import aggregate, project
 from scoregap.operators.staging import stage
 
 # A task contracts at most about this many edges at a time.
 _EDGES_AT_ONCE = 1_000_000
 
+_LINKS = "node long, parent long"
+
 
 def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the nodes `0 .. count - 1` of a graph in memory, the lowest node of its component."""
@@ -46,6 +49,12 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stars(held)
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
+    roles = links.selectExpr("stack(2, node, parent, parent, parent) AS (id, root)")
+    return not aggregate(roles, ["id"], torn="min(root) < max(root)").where("torn").count()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component_id`, the lowest node it can reach, for every node that isn't that lowest one itself.
 
@@ -53,18 +62,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges within tasks, hangs every node on its lowest neighbour, and moves all edges one step towards the
     roots, which halves the paths. Neighbours are only ever aggregated or joined, so no task gathers a component.
     """
-    previous = ()
-    while True:
-        links = stage(edges.mapInArrow(_contract, "node long, parent long"))
-        for table in previous:
-            table.release()
-        parents = aggregate(links.frame, ["node"], lowest="min(parent)", forks="min(parent) < max(parent)")
-        lowest = stage(parents, forks="count_if(forks)")
-        lookup = lowest.for_join()
-        steps = links.frame.join(project(lookup, parent="node", above="lowest"), "parent", "left")
-        if not lowest.measures["forks"] and not steps.where("above IS NOT NULL").count():
-            links.release()
-            return project(lookup, "node", component_id="lowest")
-        moved = {"node": "if(parent = lowest, node, lowest)", "parent": "coalesce(above, parent)"}
-        edges = project(steps.join(lookup, "node"), **moved).hint("rebalance", "node")
-        previous = links, lowest
+    links = stage(edges.mapInArrow(_contract, _LINKS))
+    while not _are_stars(links.frame):
+        lowest = links.for_join(summary_to_join(links.frame, ["node"], lowest="min(parent)"))
+        steps = links.frame.join(project(lowest, parent="node", above="lowest"), "parent", "left").join(lowest, "node")
+        moved = project(steps, node="if(parent = lowest, node, lowest)", parent="coalesce(above, parent)")
+        previous, links = links, stage(moved.hint("rebalance", "node").mapInArrow(_contract, _LINKS))
+        previous.release()
+    components = summary_to_join(links.frame, ["node"], component_id="min(parent)").select("node", "component_id")
+    return links.for_join(components)

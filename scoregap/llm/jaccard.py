@@ -18,10 +18,10 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scoregap.functions.text import quoted
 from scoregap.llm.components import connected_components
+from scoregap.llm.hot_keys import summary_to_join
 from scoregap.llm.shingles import count_shared_shingles, shingle_set
 from scoregap.operators.frames import aggregate, derive, project
 from scoregap.operators.staging import Staged, stage
@@ -63,7 +63,7 @@ class ShingleIndex:
     meetings: Staged
 
     def _segments(self, pairs: Staged, side: str) -> DataFrame:
-        wanted = project(pairs.for_join(), doc_id=side)
+        wanted = pairs.for_join(project(pairs.frame, doc_id=side).distinct())
         bounds = pairwise([-(2**63), *self.pivots, 2**63 - 1])
         cut = ", ".join(f"filter(ranks, rank -> rank >= {low}L AND rank < {high}L)" for low, high in bounds)
         documents = self.ordered.frame.join(wanted, "doc_id", "left_semi")
@@ -72,13 +72,13 @@ class ShingleIndex:
 
     def _count_overlaps(self, candidates: DataFrame) -> DataFrame:
         """The candidate pairs that link: partial overlaps per fragment, summed per pair."""
-        pairs = stage(candidates.select("doc_id", "other_id").distinct())
+        pairs = stage(candidates.distinct())
         segments = pairs.frame.join(self._segments(pairs, "doc_id"), "doc_id")
         both = segments.join(self._segments(pairs, "other_id"), ["other_id", "fragment"])
-        keys = ["doc_id", "other_id", "doc_id_size", "other_id_size"]
+        keys = [*candidates.columns, "doc_id_size", "other_id_size"]
         summed = aggregate(both, keys, overlap="sum(size(array_intersect(doc_id_ranks, other_id_ranks)))")
         linked = summed.where(self.similarity.reached("overlap", "doc_id_size", "other_id_size"))
-        return project(linked, "doc_id", "other_id", "overlap", union_size="doc_id_size + other_id_size - overlap")
+        return project(linked, *candidates.columns, "overlap", union_size="doc_id_size + other_id_size - overlap")
 
     def _candidates_between(self, grouped: DataFrame) -> DataFrame:
         """Every pair that could link and whose documents differ in `group_id`; `other_id` is the smaller set.
@@ -94,8 +94,8 @@ class ShingleIndex:
             other_size="size",
             other_left="left",
         )
-        groups = stage(aggregate(smaller, ["rank", "other_group"], least="min(other_size)", most="max(other_left)"))
-        hopeful = grouped.join(groups.frame, "rank").where(
+        groups = summary_to_join(smaller, ["rank", "other_group"], least="min(other_size)", most="max(other_left)")
+        hopeful = grouped.join(groups, "rank").where(
             f"group_id != other_group AND least <= size AND {reached('least(left, most)', 'size', 'least')}"
         )
         return hopeful.join(smaller, ["rank", "other_group"]).where(
@@ -109,7 +109,8 @@ class ShingleIndex:
         Ids are those of originals; `members` gives their copies. A group of near copies has a link per pair, so
         prefer `classes` unless the pairs themselves are wanted.
         """
-        return self._count_overlaps(self._candidates_between(derive(self.meetings.frame, group_id="doc_id")))
+        candidates = self._candidates_between(derive(self.meetings.frame, group_id="doc_id"))
+        return self._count_overlaps(candidates.select("doc_id", "other_id"))
 
     def classes(self) -> DataFrame:
         """Per document: `doc_id`, `n_shingles` and `component_id`, the lowest id that links lead to.
@@ -118,26 +119,30 @@ class ShingleIndex:
         with one comparison per member. Then all pairs that could still link two classes are compared.
         """
         meetings = self.meetings.frame
-        near_hub = self.similarity.reached("least(left, hub.left)", "size", "hub.size")
-        spokes = project(meetings.where(f"doc_id != hub.doc_id AND {near_hub}"), "doc_id", other_id="hub.doc_id")
-        first = connected_components(self._count_overlaps(spokes).select("doc_id", "other_id"))
-        grouped = meetings.join(project(first, doc_id="node", group_id="component_id"), "doc_id", "left")
-        rest = self._count_overlaps(self._candidates_between(derive(grouped, group_id="coalesce(group_id, doc_id)")))
-        final = connected_components(first.union(rest.select("doc_id", "other_id")).hint("rebalance", "node"))
-        labelled = self.members.join(final, F.expr("original_id = node"), "left")
-        return project(labelled, "doc_id", "n_shingles", component_id="coalesce(component_id, original_id)")
+        near_hub = self.similarity.reached("least(left, hub_left)", "size", "hub_size")
+        spokes = project(meetings.where(f"doc_id != hub_doc_id AND {near_hub}"), "doc_id", other_id="hub_doc_id")
+        groups = connected_components(self._count_overlaps(spokes).select("doc_id", "other_id"))
+        candidates = self._candidates_between(_follow(meetings, "doc_id", groups, "group_id"))
+        bridges = self._count_overlaps(candidates.select("doc_id", "other_id", "group_id", "other_group"))
+        merged = connected_components(bridges.select("group_id", "other_group"))
+        labelled = _follow(_follow(self.members, "original_id", groups, "group_id"), "group_id", merged, "component_id")
+        return labelled.select("doc_id", "n_shingles", "component_id")
+
+
+def _follow(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
+    """Add the component of the column `node` as `name`."""
+    joined = rows.join(project(components, **{node: "node", name: "component_id"}), node, "left")
+    return derive(joined, **{name: f"coalesce({name}, {node})"})
 
 
 def _copies(documents: DataFrame) -> tuple[Staged, int]:
     """`doc_id` and `original_id` of the texts that a lower id has too, and the bytes of all texts."""
-    digests = project(documents, "doc_id", digest="unhex(md5(coalesce(text, '')))", bytes="octet_length(text)")
-    texts = stage(digests, bytes="coalesce(sum(bytes), 0)")
-    repeated = aggregate(texts.frame, ["digest"], original_id="min(doc_id)", last_id="max(doc_id)")
-    originals = stage(repeated.where("original_id < last_id").drop("last_id"))
-    joined = texts.frame.join(originals.frame, "digest")
+    digest = {"digest": "xxhash64(1, text)", "check": "xxhash64(2, text)"}
+    texts = stage(project(documents, "doc_id", **digest, bytes="octet_length(text)"), bytes="coalesce(sum(bytes), 0)")
+    originals = summary_to_join(texts.frame, [*digest], original_id="min(doc_id)", last_id="max(doc_id)")
+    joined = texts.frame.join(originals.where("original_id < last_id"), [*digest])
     copies = stage(joined.where("doc_id > original_id").select("doc_id", "original_id").distinct())
     texts.release()
-    originals.release()
     return copies, texts.measures["bytes"]
 
 
@@ -145,36 +150,33 @@ def _in_global_order(documents: DataFrame, similarity: Similarity) -> tuple[Stag
     """Each document's `size` and the sorted `ranks` of its shared shingles, and pivots that cut the order evenly."""
     sets = stage(documents.select("doc_id", shingle_set("text", similarity.width).alias("shingles")))
     postings = project(sets.frame, "doc_id", size="size(shingles)", shingle="explode(shingles)")
+    frequencies = summary_to_join(postings, ["shingle"], holders="count(*)").where("holders > 1")
+    ranked = project(postings.join(frequencies, "shingle"), "doc_id", "size", rank=_RANK).repartition("doc_id")
+    lists = aggregate(ranked, ["doc_id", "size"], ranks="sort_array(array_distinct(collect_list(rank)))")
     shares = ", ".join(f"{fragment / similarity.fragments}D" for fragment in range(similarity.fragments))
-    frequencies = stage(
-        aggregate(postings, ["shingle"], holders="count(*)").where("holders > 1"),
-        pivots=f"to_json(approx_percentile({_RANK}, array({shares}), 100))",
+    ordered = stage(
+        lists.where(f"size(ranks) * 100L >= size * {similarity.percent}L"),
+        pivots=f"to_json(approx_percentile(ranks[pmod(hash(doc_id), size(ranks))], array({shares}), 100))",
     )
-    ranked = postings.join(frequencies.frame, "shingle")
-    lists = aggregate(ranked.repartition("doc_id"), ["doc_id", "size"], ranks=f"sort_array(collect_set({_RANK}))")
-    ordered = stage(lists.where(f"size(ranks) * 100L >= size * {similarity.percent}L"))
     sets.release()
-    frequencies.release()
-    return ordered, sorted(set(json.loads(frequencies.measures["pivots"] or "[]")[1:]))
+    return ordered, sorted(set(json.loads(ordered.measures["pivots"] or "[]")[1:]))
 
 
 def _meetings(ordered: DataFrame, similarity: Similarity) -> Staged:
     """The documents that have a shingle early enough in their order for it to be the first they share with a partner.
 
-    Of shingles that the very same documents have, only the first is kept. Each names a `hub`: the holder with
-    the fewest rarer shingles, which is the likeliest to resemble the others.
+    Of shingles that the very same documents have, only the first is kept. Each names a hub: the holder with the
+    fewest rarer shingles, which is the likeliest to resemble the others.
     """
     early = f"slice(ranks, 1, int(size(ranks) - (size * {similarity.percent}L + 99) DIV 100 + 1))"
     places = ordered.selectExpr("doc_id", "size", "size(ranks) AS shared", f"posexplode({early}) AS (place, rank)")
     postings = project(places, "rank", "doc_id", "size", left="shared - place")
-    by_shingle = aggregate(postings, ["rank"], holders="count(*)", company="bit_xor(xxhash64(doc_id))")
-    first = stage(aggregate(by_shingle.where("holders > 1"), ["holders", "company"], rank="min(rank)").select("rank"))
-    kept = stage(postings.join(first.for_join(), "rank"))
-    hubs = stage(aggregate(kept.frame, ["rank"], hub="min(struct(size - left AS rarer, size, doc_id, left))"))
-    meetings = stage(kept.frame.join(hubs.frame, "rank"))
-    for table in (first, kept, hubs):
-        table.release()
-    return meetings
+    oddness = "shiftleft(bigint(size - left), 32) + hash(doc_id)"
+    hub = {f"hub_{name}": f"min_by({name}, {oddness})" for name in ("doc_id", "size", "left")}
+    shingles = aggregate(postings, ["rank"], holders="count(*)", company="bit_xor(xxhash64(doc_id))", **hub)
+    first = {name: f"min_by({name}, rank)" for name in ("rank", *hub)}
+    telling = aggregate(shingles.where("holders > 1"), ["company", "holders"], **first)
+    return stage(postings.join(telling.select(*first), "rank"))
 
 
 def index_shingles(documents: DataFrame, similarity: Similarity = Similarity()) -> ShingleIndex:
