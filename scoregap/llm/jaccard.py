@@ -199,7 +199,12 @@ def index_shingles(documents: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the document with the lowest id of every class, with all its columns. Rows without an id stay."""
+    """Keep the document with the lowest id of every class, once, with all its columns. Rows without an id stay."""
     classes = index_shingles(documents, similarity).classes()
     surplus = stage(classes.where("doc_id != component_id").select("doc_id"))
-    return documents.join(surplus.for_join(), "doc_id", "left_anti").select(*map(quoted, documents.columns))
+    kept = documents.join(surplus.for_join(), "doc_id", "left_anti")
+    repeated = stage(aggregate(documents, ["doc_id"], rows="count(doc_id)").where("rows > 1").select("doc_id"))
+    if repeated.rows:
+        single, several = (kept.join(repeated.for_join(), "doc_id", how) for how in ("left_anti", "left_semi"))
+        kept = single.unionByName(several.dropDuplicates(["doc_id"]))
+    return kept.select(*map(quoted, documents.columns))

@@ -74,9 +74,9 @@ def test_a_large_group_of_near_copies_is_joined_without_forming_its_pairs(spark,
     assert sum(compared) < 50 * len(texts)
 
 
-def test_dropping_keeps_the_lowest_id_and_every_column(spark):
+def test_dropping_keeps_the_lowest_id_once_and_every_column(spark):
     rows = [("a b c d e f", 5), ("A B C D E F", 2), (None, 3), (None, 4), ("a b c d e f", None)]
-    given = with_clashes(table(spark, rows, "text string, doc_id long"), "component_id", "odd.name")
+    given = with_clashes(table(spark, rows + rows[:3], "text string, doc_id long"), "component_id", "odd.name")
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
     assert sorted_rows(kept, "doc_id") == [(2,), (3,), (4,), (None,)]
