@@ -28,18 +28,45 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NO_PAIR = np.iinfo(np.int64).max
 _DEAD = -1
 
+# Trees with about this many leaves in all advance together, which bounds their memory.
+_LEAVES_AT_ONCE = 2**16
+
+# The bytes that start a character, but no white space character, in UTF-8.
+_STARTS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+
+
+def _stretches(texts: pa.Array) -> pa.ListArray:
+    """Cut texts before the spaces that lead a word. The pattern always starts a piece there, whatever came before.
+
+    Most stretches repeat, so the pattern has to see only a fraction of the text.
+    """
+    content = b"".join(texts.cast(pa.binary()).to_pylist())
+    octets, starts = np.frombuffer(content, np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
+    is_cut = np.zeros(len(octets) + 1, bool)
+    is_cut[:-2] = (octets[:-1] == ord(" ")) & _STARTS_WORD[octets[1:]]
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return as_lists(stretches, np.diff(np.searchsorted(cuts, starts)))
+
+
+def _joined(lists: pa.ListArray, owners: np.ndarray, count: int) -> pa.ListArray:
+    """Concatenate consecutive lists into one for each of the owners `0 .. count - 1`."""
+    ends = lists.offsets.to_numpy()[offsets_of(np.bincount(owners, minlength=count))]
+    return as_lists(lists.values, np.diff(ends))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank, which is also the id, of every token, and the token that each pair `left << 32 | right` merges to."""
+    """Tokens by spelling and by rank, which is also their id, and what each pair `left << 32 | right` merges to."""
 
     ranks: dict[bytes, int]
+    spellings: pa.Array
     pairs: pd.Index
     merged: np.ndarray
-    pattern: str
 
     @classmethod
-    def of(cls, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def of(cls, ranks: dict[bytes, int]) -> "Vocabulary":
         """A vocabulary from ranks, which must cover all single bytes."""
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
@@ -49,7 +76,9 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        return cls(ranks, pd.Index(list(merges), dtype=np.int64), np.array([*merges.values(), _DEAD]), pattern)
+        by_rank = {rank: token for token, rank in ranks.items()}
+        spellings = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+        return cls(ranks, spellings, pd.Index(list(merges), dtype=np.int64), np.array([*merges.values(), _DEAD]))
 
     @classmethod
     def load(cls, name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> "Vocabulary":
@@ -61,38 +90,41 @@ class Vocabulary:
         ranks = self.merged[self.pairs.get_indexer(left << 32 | right)]
         return np.where(ranks == _DEAD, _NO_PAIR, ranks << 32 | positions)
 
-    def _merge(self, single_bytes: np.ndarray, lengths: np.ndarray, height: int) -> np.ndarray:
-        """Merge pieces of at most `2 ** height` bytes. Returns a row per piece with each token at its first byte.
+    def _merge(self, single_bytes: np.ndarray, lengths: np.ndarray, height: int) -> pa.ListArray:
+        """The ids of pieces of at most `2 ** height` bytes.
 
-        A last, dead column stands for "no neighbour" on either side.
+        Each piece has a row of cells, with every token at its first byte and dead cells after the last, and a tree
+        of the same size. So cell `c` has the leaf `c + width`, and a dead cell stands for "no neighbour".
         """
         width = 2**height
-        rows, positions = np.repeat(np.arange(len(lengths)), lengths), ranges(np.zeros_like(lengths), lengths)
-        tokens = np.full((len(lengths), width + 1), _DEAD)
-        tokens[rows, positions] = single_bytes
-        after = np.tile(np.arange(1, width + 2, dtype=np.int32), (len(lengths), 1))
-        before = after - 2
-        tree = np.full((len(lengths), 2 * width), _NO_PAIR)
-        tree[rows, width + positions] = self._leaves(single_bytes, tokens[rows, positions + 1], positions)
+        rows = np.arange(len(lengths)) * 2 * width
+        cells = ranges(rows, lengths)
+        tokens, nodes = np.full(len(rows) * 2 * width, _DEAD), np.full(len(rows) * 2 * width, _NO_PAIR)
+        tokens[cells] = single_bytes
+        nodes[cells + width] = self._leaves(single_bytes, tokens[cells + 1], cells)
+        before, after = np.arange(-1, len(tokens) - 1), np.arange(1, len(tokens) + 1)
+        before[rows] = rows
+        trees = nodes.reshape(len(rows), -1)
         for size in 2 ** np.arange(height)[::-1]:
-            children = tree[:, 2 * size : 4 * size]
-            tree[:, size : 2 * size] = np.minimum(children[:, ::2], children[:, 1::2])
-
-        nodes, rows = tree.ravel(), np.arange(len(lengths))
-        while len(rows := rows[tree[rows, 1] != _NO_PAIR]):
-            token, at = np.divmod(tree[rows, 1], 2**32)
-            left, absorbed = before[rows, at], after[rows, at]
-            right = after[rows, absorbed]
-            tokens[rows, at], tokens[rows, absorbed] = token, _DEAD
-            after[rows, at], before[rows, right] = right, at
-            owners, changed = np.concatenate([rows, rows, rows]), np.concatenate([np.maximum(left, 0), at, absorbed])
-            roots, node = owners * 2 * width, width + changed
-            nodes[roots + node] = self._leaves(tokens[owners, changed], tokens[owners, after[owners, changed]], changed)
+            children = trees[:, 2 * size : 4 * size]
+            trees[:, size : 2 * size] = np.minimum(children[:, ::2], children[:, 1::2])
+
+        while len(rows := rows[nodes[rows + 1] != _NO_PAIR]):
+            lowest = nodes[rows + 1]
+            at = lowest & 0xFFFFFFFF
+            absorbed = after[at]
+            right = after[absorbed]
+            tokens[at], tokens[absorbed] = lowest >> 32, _DEAD
+            after[at], before[right] = right, at
+            changed = np.concatenate([before[at], at, absorbed])
+            nodes[changed + width] = self._leaves(tokens[changed], tokens[after[changed]], changed)
+            roots, node = changed & -2 * width, changed + width
             for _ in range(height):
-                child = roots + node
-                node >>= 1
-                nodes[roots + node] = np.minimum(nodes[child], nodes[child ^ 1])
-        return tokens
+                least = np.minimum(nodes[node], nodes[node ^ 1])
+                node = (node + roots) >> 1
+                nodes[node] = least
+        live = tokens != _DEAD
+        return as_lists(tokens[live].astype(np.int32), live.reshape(trees.shape).sum(axis=1))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece. A piece that is a token as a whole needs no merging."""
@@ -103,36 +135,52 @@ class Vocabulary:
         byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)])
         groups = [as_lists(whole[heights == 0], np.ones_like(whole[heights == 0]))]
         for height in np.unique(heights[heights > 0]):
-            chosen = heights == height
-            single_bytes = byte_ids[np.frombuffer(b"".join(spellings[chosen]), np.uint8)]
-            tokens = self._merge(single_bytes, lengths[chosen], height)
-            groups.append(as_lists(tokens[tokens != _DEAD].astype(np.int32), (tokens != _DEAD).sum(axis=1)))
+            chosen = np.flatnonzero(heights == height)
+            for some in np.array_split(chosen, min(len(chosen), (len(chosen) << height) // _LEAVES_AT_ONCE + 1)):
+                single_bytes = byte_ids[np.frombuffer(b"".join(spellings[some]), np.uint8)]
+                groups.append(self._merge(single_bytes, lengths[some], height))
         return pa.concat_arrays(groups).take(np.argsort(np.argsort(heights, kind="stable")))
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text in memory."""
-        split = regex.compile(self.pattern).findall
-        rows, codes, pieces = encode_items(pa.array(map(split, texts.to_pylist()), pa.list_(pa.string())))
-        ids = self._encode_pieces(pieces).take(codes)
-        ends = ids.offsets.to_numpy()[offsets_of(np.bincount(rows, minlength=len(texts)))]
-        return as_lists(ids.values, np.diff(ends))
+        rows, codes, stretches = encode_items(_stretches(texts))
+        split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, stretches.to_numpy(False)), pa.list_(pa.string()))
+        owners, piece_codes, pieces = encode_items(split)
+        stretch_ids = _joined(self._encode_pieces(pieces).take(piece_codes), owners, len(stretches))
+        return _joined(stretch_ids.take(codes), rows, len(texts))
+
+    def decode_ids(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids in memory."""
+        ids = lists.flatten().fill_null(_DEAD).to_numpy()
+        tokens = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings))))
+        offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of the whole text; none if it is null or empty. Special tokens are ordinary text."""
-        return map_texts(self.encode_texts, text, "array<int>")
+
+        def wrapped(texts: pa.Array) -> pa.StructArray:
+            return pa.StructArray.from_arrays([self.encode_texts(texts)], ["ids"])
+
+        # Handed over bare, the ids would be computed again for every Python function that takes them.
+        return map_texts(wrapped, text, "struct<ids array<int>>")["ids"]
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for. They are null if the list is null or holds a null or an unknown id."""
-        known, spellings = pd.Index(self.ranks.values()), pa.array(self.ranks, pa.binary())
 
         @F.arrow_udf("binary")
-        def decode(lists: pa.Array) -> pa.Array:
-            decoded = []
-            for part in (lists[chunk] for chunk in chunks_of(lists.value_lengths().fill_null(0).to_numpy() * 8)):
-                places = known.get_indexer(part.flatten().fill_null(_DEAD).to_numpy())
-                offsets = pa.array(offsets_of(part.value_lengths().fill_null(0).to_numpy()), pa.int32())
-                tokens = spellings.take(pa.array(places, mask=places < 0))
-                decoded.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=part.is_null()), b""))
-            return pa.concat_arrays(decoded)
-
-        return decode(ids)
+        def in_chunks(lists: pa.Array) -> pa.Array:
+            sizes = lists.value_lengths().fill_null(0).to_numpy() * 8
+            return pa.concat_arrays([self.decode_ids(lists[chunk]) for chunk in chunks_of(sizes)])
+
+        return in_chunks(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's `token_ids`, as `encode` gives them, and whether decoding them is `lossless`."""
+
+        def both_ways(texts: pa.Array) -> pa.StructArray:
+            ids = self.encode_texts(texts)
+            lossless = pc.equal(self.decode_ids(ids), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
+
+        return map_texts(both_ways, text, "struct<token_ids array<int>, lossless boolean>")

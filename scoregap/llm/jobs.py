@@ -1,12 +1,14 @@
 """Each operator applied to its whole table, as a job that takes a session and a folder of Parquet tables."""
 
 import hashlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from scoregap.functions.text import ddl
+from scoregap.llm.batches import map_texts
 from scoregap.llm.bpe import Vocabulary
 from scoregap.llm.embedding_dedup import embedding_classes
 from scoregap.llm.jaccard import index_shingles
@@ -32,6 +34,8 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
+_DIGEST_TYPES = {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}
+
 
 def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """`doc_id` and one column of the table of labels as `label`."""
@@ -78,21 +82,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
-def _ids_digests(lists: pa.Array) -> pa.Array:
-    rows = np.split(lists.flatten().to_numpy().astype("<u4"), np.cumsum(lists.value_lengths().to_numpy()))[:-1]
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in rows], pa.string())
+def _digests(vocabulary: Vocabulary, texts: pa.Array) -> pa.StructArray:
+    ids = vocabulary.encode_texts(texts)
+    counts = ids.value_lengths().to_numpy().astype(np.int64)
+    packed = np.split(ids.flatten().to_numpy().astype("<u4"), np.cumsum(counts))[:-1]
+    outputs = packed, vocabulary.decode_ids(ids).to_pylist()
+    digests = (pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string()) for rows in outputs)
+    return pa.StructArray.from_arrays([counts, *digests], list(_DIGEST_TYPES))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", vocabulary.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    digests = map_texts(partial(_digests, Vocabulary.load()), "text", f"struct<{ddl(_DIGEST_TYPES)}>")
+    documents = read_table(spark, data_dir, "documents")
+    return documents.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def encoders(request):
     return vocabulary, library.encode_ordinary
 
 
-ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aab  \n\x1c\x85's1")
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aab   \n\x1c\x85\u2003é's1")
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -40,6 +40,14 @@ def test_odd_and_long_texts_make_a_round_trip(spark, encoders):
     assert found["bytes"].to_pylist() == [(text or "").encode() for text in texts]
 
 
+def test_ids_that_are_also_decoded_are_computed_once(spark):
+    vocabulary = Vocabulary.of(BYTES)
+    ids = vocabulary.encode("text")
+    both = documents(spark, ["hi", None]).select(ids, vocabulary.decode(ids), vocabulary.round_trip("text"))
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("makeValid") == 2
+    assert sorted_rows(both) == [([], b"", ([], True)), ([104, 105], b"hi", ([104, 105], True))]
+
+
 def test_the_lowest_rank_merges_first_and_of_equals_the_leftmost():
     vocabulary = Vocabulary.of(BYTES | {b"bc": 256, b"aa": 257, b"ab": 258})
     assert vocabulary.encode_texts(pa.array(["aaa", "abc", "aaab"])).to_pylist() == [[257, 97], [97, 256], [257, 258]]
