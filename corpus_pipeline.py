@@ -4,7 +4,6 @@ Each stage takes what its predecessor kept. All but the last return the columns
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoregap.llm.bpe import Vocabulary
 from scoregap.llm.jaccard import drop_near_duplicates
@@ -44,10 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: `doc_id`, `source`, `token_ids`, `n_tokens`, and whether they decode to the text (null: empty)."""
-    vocabulary = Vocabulary.load()
-    encoded = docs.select("doc_id", "source", "text", vocabulary.encode("text").alias("token_ids"))
-    lossless = vocabulary.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "lossless": lossless}).drop("text")
+    encoded = docs.select("doc_id", "source", Vocabulary.load().round_trip("text").alias("encoded"))
+    return encoded.selectExpr("doc_id", "source", "encoded.*", "bigint(size(encoded.token_ids)) AS n_tokens")
 
 
 STAGES = [
