@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from scoregap.codes import NOT_STATED
 from scoregap.functions.text import literal, quoted
 from scoregap.layers.gold import INCOME_TABLE, STATE_TABLE
+from scoregap.layers.silver import MEAN_SCORE, with_mean_score
+from scoregap.operators.frames import derive
 from scoregap.plans.runs import Rules, run_layers
 from scoregap.plans.steps import complete_silver
+from scoregap.schema import FULL_SILVER_TYPES
 from scoregap.sources.lake import Lake
 from scoregap.sources.stored import UnfinishedYearsError
 from scoregap.sources.tables import read_states, read_table
@@ -24,6 +27,12 @@ CANDIDATES_BESIDE_GOLD = f"""
     LEFT JOIN {STATE_TABLE} AS states ON silver.uf = states.uf"""
 
 
+def _with_usual_columns(silver: DataFrame) -> DataFrame:
+    """Let one statement serve every lake: columns that no stored year has are null, and the mean is computed."""
+    absent = {name: f"CAST(NULL AS {kind})" for name, kind in FULL_SILVER_TYPES.items() if name not in silver.columns}
+    return derive(silver if MEAN_SCORE in silver.columns else with_mean_score(silver), **absent)
+
+
 def query_lake(lake: Lake, statement: str) -> DataFrame:
     """Run a query in which `silver`, the Gold tables and the stored reports go by their names.
 
@@ -32,7 +41,7 @@ def query_lake(lake: Lake, statement: str) -> DataFrame:
     stored = {name: shelf for shelf in (lake.reports, lake.gold) for name in shelf.names()}
     tables = {name: shelf.read(name) for name, shelf in stored.items() if name.lower() in statement.lower()}
     try:
-        tables["silver"] = complete_silver(lake)
+        tables["silver"] = _with_usual_columns(complete_silver(lake))
     except UnfinishedYearsError as problem:
         log.warning("only Gold and the reports can be queried: %s", problem)
     named = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{name}}})" for name in tables)
