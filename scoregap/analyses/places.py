@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoregap.codes import MUNICIPALITY_DIGITS, SCHOOL_DIGITS
 from scoregap.functions import windows
-from scoregap.functions.exact import exact_avg, rounded_mean, sum_totals, to_total
+from scoregap.functions.exact import add_totals, exact_avg, rounded_mean, sum_totals, to_total
 from scoregap.functions.parsing import is_digits
 from scoregap.layers import gold
 from scoregap.layers.silver import cleaned_candidates, with_exam_year
 from scoregap.layers.totals import as_totals
 from scoregap.operators.frames import aggregate, derive, project
-from scoregap.operators.lookup import Lookup, attach
+from scoregap.operators.lookup import Lookup, attach_summaries
 from scoregap.operators.ordering import rank_lookup
 from scoregap.operators.staging import stage
 from scoregap.schema import SCORES
@@ -41,9 +41,10 @@ def rank_municipalities(silver: DataFrame) -> DataFrame:
     place = ["uf", "co_municipio_prova"]
     figures = ["public_rows", "private_rows", "nota_media_publica", "nota_media_privada", "gap_privada_publica"]
     compared = gold.school_type_gaps(placed, place).where("public_rows > 0 AND private_rows > 0")
-    gaps = stage(compared.select(*place, *figures)).frame
-    return attach(
-        gaps,
+    staged = stage(compared.select(*place, *figures))
+    gaps = staged.frame
+    return attach_summaries(
+        staged,
         rank_lookup(gaps, [], "gap_privada_publica", "national_rank"),
         rank_lookup(gaps, ["uf"], "gap_privada_publica", "state_rank"),
         Lookup(aggregate(gaps, ["uf"], state_mean_gap=exact_avg("gap_privada_publica")), ["uf"]),
@@ -56,10 +57,10 @@ def rank_schools(silver: DataFrame, min_rows: int = 10) -> DataFrame:
         with_exam_year(silver).where(is_digits("co_escola", SCHOOL_DIGITS)),
         ["ano", "co_escola"],
         row_count="count(*)",
-        mean_score=rounded_mean(sum_totals(to_total(" + ".join(SCORES))), f"{len(SCORES)} * count(*)"),
+        mean_score=rounded_mean(sum_totals(add_totals(*map(to_total, SCORES))), f"{len(SCORES)} * count(*)"),
     )
-    listed = stage(sums.where(f"row_count >= {min_rows}")).frame
-    ranked = attach(listed, rank_lookup(listed, ["ano"], "mean_score", "year_rank"))
+    listed = stage(sums.where(f"row_count >= {min_rows}"))
+    ranked = attach_summaries(listed, rank_lookup(listed.frame, ["ano"], "mean_score", "year_rank"))
     return derive(ranked, score_change=windows.change_from_previous("mean_score", "ano", ["co_escola"]))
 
 

@@ -9,7 +9,7 @@ from scoregap.analyses.resampling import resample_totals
 from scoregap.codes import INCOME_SERIES, SCHOOL_SERIES
 from scoregap.functions.exact import TOTAL_PARTS, mean, sum_totals, to_total
 from scoregap.functions.labels import cohort_names
-from scoregap.functions.scores import plain_mean
+from scoregap.functions.scores import overall_score
 from scoregap.functions.text import ddl, literal
 from scoregap.layers.silver import cleaned_candidates, with_exam_year
 from scoregap.operators.frames import aggregate, derive, project
@@ -22,7 +22,7 @@ _SERIES = {SCHOOL_SERIES: ("private", "public"), INCOME_SERIES: ("high_income",
 
 def state_intervals(silver: DataFrame) -> DataFrame:
     """Each state's private-public gap in the mean of maths and essay, with standard error and 95% interval."""
-    scored = derive(silver.where("regiao IS NOT NULL"), score=plain_mean((MATHS, ESSAY)))
+    scored = derive(silver.where("regiao IS NOT NULL"), score=overall_score((MATHS, ESSAY)))
     states = by_school_type(scored, ["uf"], "score", variance="var_samp(score)")
     gaps = project(
         states.where("public_rows > 1 AND private_rows > 1"),

@@ -43,7 +43,7 @@ def tenths(value: str) -> str:
 def to_total(value: str) -> str:
     """One score as a total. Only a score with more than nine decimals needs decimal arithmetic."""
     is_whole, billionths = f"({value}) = rint({value})", f"rint(({value}) * 1e9)"
-    leftover = f"CAST({value} AS DECIMAL(36, 18)) - CAST({billionths} / 1e9 AS DECIMAL(36, 18))"
+    leftover = f"try_cast({value} AS DECIMAL(36, 18)) - try_cast({billionths} / 1e9 AS DECIMAL(36, 18))"
     return _Total(
         f"if({is_whole}, ({value}) * {10 * TENTHS_SCALE}, {tenths(value)} * {TENTHS_SCALE})",
         f"if({is_whole}, 0D, {billionths} - {tenths(value)} * 1e8)",

@@ -75,8 +75,8 @@ def matched_gaps(silver: DataFrame, seed: int = 42) -> DataFrame:
         **{f"matched_in_{level}": f"count_if(match_level = '{level}')" for level in MATCH_LEVELS},
         private_mean=exact_avg("if(public_row_id IS NULL, NULL, private_score)"),
         matched_public_mean=exact_avg("public_score"),
-        matched_gap=exact_avg("private_score - public_score"),
     )
+    matched = derive(matched, matched_gap="private_mean - matched_public_mean")
     private, public = (exact_avg(f"if({side}, overall_score, NULL)") for side in ("is_private", "NOT is_private"))
     return matched.join(aggregate(eligible.frame, ["ano"], unmatched_gap=f"{private} - {public}"), "ano")
 

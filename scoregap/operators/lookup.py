@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scoregap import limits
 from scoregap.operators.frames import aggregate, derive, project
-from scoregap.operators.staging import run_each, stage
+from scoregap.operators.staging import Staged, run_each, stage
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,17 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows
 
 
+def attach_summaries(rows: Staged, *lookups: Lookup) -> DataFrame:
+    """Like `attach`, for tables aggregated from staged rows. If those fit a broadcast, nothing more is written."""
+    if not rows.fits_broadcast():
+        return attach(rows.frame, *lookups)
+    joined = rows.frame
+    for lookup in lookups:
+        table = lookup.table.drop(lookup.count_column) if lookup.count_column else lookup.table
+        joined = _left_join(joined, F.broadcast(table), lookup.keys, lookup.condition)
+    return joined
+
+
 def maybe_among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys `others` has, and a few more, without shuffling the rows. Null keys are equal.
 

@@ -59,8 +59,8 @@ def apply_increment(lake: Lake, stream: str, batch: int, rows: DataFrame) -> Non
     """Store the changes that a stream's batch of Silver rows, one per registration, makes.
 
     A row stands if it has precedence over the stored one; a tie leaves the stored one. Applying a stream's latest
-    batch again changes nothing. If the rows bring their `earlier` versions, Silver is consulted only for the years
-    that also have rows from elsewhere. Then the years' narrow columns are scanned, and only likely rivals shuffled.
+    batch again changes nothing. Silver's narrow columns are scanned for rivals, and only likely ones are shuffled.
+    If the rows bring their `earlier` versions, that is needed only for the years that also have rows from elsewhere.
     """
     remembers = "earlier" in rows.columns
     offered = stage(rows if remembers else derive(rows, earlier="false"), years="to_json(collect_set(batch_year))")

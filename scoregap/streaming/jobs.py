@@ -3,6 +3,7 @@
 A job keeps its checkpoint and its state in `<lake>/streams/<name>`.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -15,6 +16,7 @@ from scoregap.operators.dedup import keep_first
 from scoregap.operators.frames import aggregate, derive, in_report_order, project
 from scoregap.plans.steps import fold_silver, refresh_gold
 from scoregap.schema import RAW_TYPES, REGISTRATION, text_types
+from scoregap.sources.files import Files
 from scoregap.sources.lake import Lake
 from scoregap.sources.stored import NamedTables
 from scoregap.streaming.increments import apply_increment, with_earlier_versions
@@ -34,8 +36,12 @@ def read_inbox(spark: SparkSession, folder: str, max_bytes: int | None = None) -
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
 
 
+def _checkpoint(lake: Lake, name: str) -> str:
+    return f"{lake.base}/streams/{name}/checkpoint"
+
+
 def _writer(stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{lake.base}/streams/{name}/checkpoint")
+    return stream.writeStream.option("checkpointLocation", _checkpoint(lake, name))
 
 
 def _bronze_folder(lake: Lake) -> str:
@@ -67,7 +73,9 @@ def _keep_current(
     """Apply each increment to Silver, fold once `fold_after` are pending, and publish Gold. All can be repeated."""
 
     def take_in(rows: DataFrame, batch: int) -> None:
-        apply_increment(lake, name, batch, to_silver(rows))
+        # A job that starts over with a new checkpoint is another stream: its state knows nothing of the old rows.
+        identity = json.loads(Files(lake.spark, _checkpoint(lake, name)).read_note("metadata"))["id"]
+        apply_increment(lake, f"{name} {identity}", batch, to_silver(rows))
         if len(lake.silver.backlog().pending) >= fold_after:
             fold_silver(lake)
         if gold_tables:

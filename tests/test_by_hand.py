@@ -8,6 +8,7 @@ from scoregap.analyses import census, distributions, gaps, places, standings, un
 from scoregap.layers import gold
 from scoregap.quality import changes, drift, profiles
 from scoregap.reports import rankings
+from scoregap.schema import RAW_SCORES
 from scoregap.sources.tables import built_in_states
 from tests.comparing import sorted_rows
 from tests.samples import candidate, frame, silver_of
@@ -156,6 +157,14 @@ def test_a_school_moves_from_its_last_listed_year(silver):
     )
 
 
+def test_a_school_mean_on_a_half_goes_to_even_despite_binary_noise(silver):
+    # Both add up to 2500.25, a mean of 500.05, though a little more and a little less in floating point.
+    noisy = (491.2, 454.5, 547.7, 564.2, 442.65), (458.1, 520.3, 599.3, 580.7, 341.85)
+    marks = [dict(zip(RAW_SCORES, map(str, scores))) for scores in noisy]
+    people = [public(0, co_escola=f"{school:08}", **scores) for school, scores in enumerate(marks)]
+    assert_rows(places.rank_schools(silver(*people), min_rows=1).select("mean_score"), (500,), (500,))
+
+
 def test_a_null_code_or_equal_scores_give_no_deviation(silver):
     rows = silver(public(400, co_municipio_prova="x"), public(600, sg_uf_prova=None), *[public(700.7, 2022)] * 3)
     equal = [(row, 2022, 700.7, None, 0, 0, None) for row in (2, 3, 4)]

@@ -1,5 +1,6 @@
 """The streaming jobs equal the batch jobs after every increment, through stops, crashes and folds."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -90,6 +91,13 @@ def test_a_reloaded_year_replaces_streamed_rows_and_the_stream_goes_on(spark, la
     assert published == [(1, 400), (1, 200)]
 
 
+def test_a_stream_that_lost_its_checkpoint_neither_loses_nor_doubles_rows(spark, lake, take_in):
+    take_in(lambda stream: jobs.follow_candidates(stream, lake), [candidate(1)])
+    shutil.rmtree(f"{lake.base}/streams")
+    take_in(lambda stream: jobs.follow_candidates(stream, lake, gold_tables=[gold.YEARLY_TABLE]), [candidate(2)])
+    assert rows_of(lake.gold.read(gold.YEARLY_TABLE), "qtd_participantes") == [(lake.silver.read().count(),)] == [(2,)]
+
+
 def test_gold_can_be_asked_for_when_a_stream_is_restarted(spark, lake, take_in):
     take_in(lambda stream: jobs.follow_candidates(stream, lake), ROWS[:200])
     take_in(lambda stream: jobs.follow_candidates(stream, lake, gold_tables=[gold.STATE_TABLE]), ROWS[200:])
