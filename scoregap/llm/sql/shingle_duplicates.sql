@@ -1,25 +1,30 @@
 WITH RECURSIVE split AS (
     SELECT doc_id,
-           regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                              '[^\x20\x09-\x0D]+') AS words
+        regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+        ) AS words
     FROM documents
-), sets AS (
-    SELECT doc_id,
-           list_distinct([array_to_string(words[start:start + 4], ' ')
-                          FOR start IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)]) AS shingles
-    FROM split
+), placed AS (
+    SELECT doc_id, len(words) AS length, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text,
+                  lead(word, 4) OVER text) AS shingle
+    FROM placed
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 0 OR place + 5 <= length
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
+), links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other_id
-    FROM postings a JOIN postings b USING (shingle)
-    GROUP BY a.doc_id, b.doc_id, a.size, b.size
-    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+    FROM postings AS a JOIN postings AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))
 ), reached(doc_id, other_id) AS (
-    SELECT doc_id, doc_id FROM sets
+    SELECT doc_id, doc_id FROM sizes
     UNION
-    SELECT r.doc_id, l.other_id FROM reached r JOIN links l ON r.other_id = l.doc_id
+    SELECT r.doc_id, l.other_id FROM reached AS r JOIN links AS l ON r.other_id = l.doc_id
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(other_id) AS component_id
-FROM sets JOIN reached USING (doc_id)
-GROUP BY ALL
+SELECT doc_id, n_shingles, min(other_id) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
