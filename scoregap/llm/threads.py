@@ -21,9 +21,9 @@ def _numbered(messages: DataFrame) -> DataFrame:
     """The distinct messages, parsed, and numbered without gaps by conversation and turn."""
     columns = "conv_id", "turn", "role", "text"
     order = "conv_id", F.asc_nulls_last("turn"), "role", "digest"
-    distinct = derive(messages.select(*columns).distinct(), digest="xxhash64(text, text IS NULL)")
+    ranged = derive(messages.select(*columns), digest="xxhash64(text, text IS NULL)").repartitionByRange(*order)
     placed = derive(
-        distinct.repartitionByRange(*order).sortWithinPartitions(*order),
+        ranged.dropDuplicates([*columns[:3], "digest"]).sortWithinPartitions(*order),
         part="spark_partition_id()",
         place="monotonically_increasing_id()",
     )
@@ -45,6 +45,14 @@ def _quoted_parents(numbered: DataFrame) -> DataFrame:
     return aggregate(votes, ["number"], quoted_number="max(struct(-level, length, original)).original")
 
 
+def _parents(numbered: DataFrame) -> DataFrame:
+    quoting = numbered.select("conv_id", "number").join(_quoted_parents(numbered), "number", "left")
+    parents = project(numbered, parent_conv="conv_id", parent_number="number", parent_turn="turn")
+    is_parent = F.expr("parent_number = coalesce(quoted_number, number - 1) AND parent_conv = conv_id")
+    linked = quoting.join(parents, is_parent, "left")
+    return project(linked, "number", "parent_number", "parent_turn", by_quote="quoted_number IS NOT NULL")
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Per distinct message: `conv_id`, `turn`, `role`, its `body` without quotes, its `number` and its parent.
 
@@ -52,11 +60,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     quotes, if `by_quote`, and otherwise the one before it. Of several that wrote a passage, the first is its author.
     """
     numbered = _numbered(messages)
-    quoting = numbered.drop("own", "quoted").join(_quoted_parents(numbered), "number", "left")
-    parents = project(numbered, parent_conv="conv_id", parent_number="number", parent_turn="turn")
-    is_parent = F.expr("parent_number = coalesce(quoted_number, number - 1) AND parent_conv = conv_id")
-    linked = derive(quoting.join(parents, is_parent, "left"), by_quote="quoted_number IS NOT NULL")
-    return linked.drop("quoted_number", "parent_conv")
+    return numbered.drop("own", "quoted").join(_parents(numbered), "number")
 
 
 def _climb_block(block: pa.Table) -> pa.Table:
@@ -99,8 +103,9 @@ def format_dialogues(messages: DataFrame, part_messages: int = 512, block_rows:
     same turn are ordered by role and a hash of the text; repeated rows count once. A message without a conversation
     stands alone. Quotes of unknown origin are removed too. Other columns are ignored; no messages give no rows.
     """
-    linked = stage(link_replies(messages)).frame
-    placed = linked.join(_branches(linked, block_rows), "number")
+    numbered = _numbered(messages)
+    parents = stage(_parents(numbered)).frame
+    placed = numbered.join(parents, "number").join(_branches(parents, block_rows), "number")
     dialogues = aggregate(
         derive(placed, branch_id="head", part=f"depth DIV {part_messages}"),
         ["conv_id", "branch_id", "part"],
