@@ -3,6 +3,9 @@
 Centroids are fitted to a bounded sample and held in memory as a graph. Every vector is stored in the list of its
 nearest centroid, and one near a boundary in several. A query walks the graph and reads the lists whose centroids
 are at most a given ratio farther than the nearest. That ratio is set by measuring recall against brute force.
+
+Lists with neighbouring ids lie close together and are stored as a bundle. A query or a boundary vector travels once
+per bundle, with the ids of its lists there, and not once per list.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,25 +14,22 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from scoregap.llm.batches import as_lists, chunks_of, place_in_run
+from scoregap.llm.batches import as_lists, chunks_of, run_starts
 from scoregap.llm.centroids import CentroidGraph, balanced_centroids
+from scoregap.llm.shard_search import HITS, best_hits
 from scoregap.llm.vectors import as_matrix, unit_rows, usable_vectors
-from scoregap.operators.dedup import first_rows
-from scoregap.operators.frames import aggregate, project
+from scoregap.operators.frames import aggregate, derive, project
 from scoregap.operators.staging import Staged, stage
 
-# A hit sorts by its `cost`, the negated inner product, and then by id.
-_HITS = "query_id long, hits array<struct<cost: double, vec_id: long>>"
-
 
 @dataclass(frozen=True)
 class Indexing:
     """The shape of the index. `max_sample_rows` and `max_lists` bound what is held in memory; every row is indexed.
 
-    A list that outgrows `shard_rows`, as one full of copies may, is split, and a query reads all its shards.
+    A bundle that outgrows `shard_rows`, as one full of copies may, is split, and a query reads all its shards.
     """
 
     list_rows: int = 256
@@ -53,6 +53,7 @@ class _Router:
     width: int
     radius: float
     settings: Indexing
+    bundle_lists: int = 1
 
     def lift(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         scaled = as_matrix(vectors, self.width) / self.radius
@@ -67,49 +68,35 @@ class _Router:
     def probes(self, queries: pa.Array | pa.ChunkedArray, ratio: float) -> np.ndarray:
         return self.graph.near(self.graph.search(self.directions(queries), ratio), ratio)
 
-    def lists(self, choose: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Column:
-        """The ids of the lists that `choose` pairs each row's `embedding` with."""
+    def bundles(self, choose: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Column:
+        """The ids of the lists that `choose` pairs each row's `embedding` with, in one array per bundle."""
         working_bytes = 32 * len(self.graph.centroids)
 
-        @F.arrow_udf("array<int>")
+        def bundled(vectors: pa.Array) -> pa.ListArray:
+            rows, lists = choose(vectors)
+            order = np.lexsort((lists, rows))
+            rows, lists = rows[order], lists[order].astype(np.int32)
+            starts = np.flatnonzero(run_starts(rows, lists // self.bundle_lists))
+            bundles = as_lists(lists, np.diff(starts, append=len(lists)))
+            return as_lists(bundles, np.bincount(rows[starts], minlength=len(vectors)))
+
+        @F.arrow_udf("array<array<int>>")
         def route(vectors: pa.Array) -> pa.Array:
-            found = []
-            for part in chunks_of(np.full(len(vectors), working_bytes)):
-                rows, lists = choose(vectors[part])
-                found.append(as_lists(lists.astype(np.int32), np.bincount(rows, minlength=len(vectors[part]))))
-            return pa.concat_arrays(found)
+            parts = chunks_of(np.full(len(vectors), working_bytes))
+            return pa.concat_arrays([bundled(vectors[part]) for part in parts])
 
         return route("embedding")
 
-
-def _best_hits(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, width: int, count: int) -> pa.Table:
-    """Each query's `count` best among some vectors, its own row apart.
-
-    A matrix product finds the contenders. Their scores are then summed in the order of the dimensions, so that
-    equal vectors tie, and a vector scores the same in every list that holds it.
-    """
-    query_ids, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
-    asked, stored = as_matrix(queries["embedding"], width), as_matrix(vectors["embedding"], width)
-    errors = 1e-12 * np.abs(asked).sum(axis=1) * np.abs(stored).max(initial=0)
-    hits = []
-    for part in chunks_of(np.full(len(asked), 8 * len(stored))):
-        rough = np.where(query_ids[part, None] == ids, np.inf, -asked[part] @ stored.T)
-        last = np.partition(rough, count - 1)[:, count - 1] if len(ids) >= count else np.inf
-        rows, columns = np.nonzero((rough <= (last + errors[part])[:, None]) & (query_ids[part, None] != ids))
-        costs = -sum((asked[part, axis][rows] * stored[columns, axis] for axis in range(width)), np.zeros(len(rows)))
-        order = np.lexsort((ids[columns], costs, rows))
-        best = order[place_in_run(rows[order]) < count]
-        found = pa.StructArray.from_arrays([costs[best], ids[columns[best]]], ["cost", "vec_id"])
-        hits.append(as_lists(found, np.bincount(rows[best], minlength=len(rough))))
-    return pa.table({"query_id": query_ids, "hits": pa.concat_arrays(hits)})
+    def per_bundle(self, routed: DataFrame) -> DataFrame:
+        """A row for each of a vector's `bundles`: its `vec_id` and `embedding`, the `lists` and the `bundle`."""
+        rows = project(routed, "vec_id", "embedding", lists="explode(bundles)")
+        return derive(rows, bundle=f"lists[0] DIV {self.bundle_lists}")
 
 
 def _ranked(hits: DataFrame, count: int) -> DataFrame:
-    merged = "sort_array(flatten(collect_list(hits)))"
-    distinct = "filter(hits, (hit, place) -> place = 0 OR hit.vec_id != hits[place - 1].vec_id)"
-    best = f"posexplode(slice({distinct}, 1, {count})) AS (place, hit)"
-    places = aggregate(hits, ["query_id"], hits=merged).selectExpr("query_id", best)
-    return project(places, "query_id", rank="place + 1", vec_id="hit.vec_id", score="0D - hit.cost")
+    """Each query's `count` best distinct hits. Spark cuts every task's hits to those before it shuffles them."""
+    ranked = derive(hits, rank="dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
+    return ranked.where(f"rank <= {count}").select("query_id", "rank", "vec_id", "score").distinct()
 
 
 def _sample(rows: Staged, bound: int, seed: int) -> pa.Table:
@@ -120,13 +107,16 @@ def _sample(rows: Staged, bound: int, seed: int) -> pa.Table:
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """All usable `vectors`, their `postings` by `list_id`, and the number of `shards` of every list."""
+    """All usable `vectors`, each stored once with the lists that hold it, and every bundle's number of `shards`."""
 
     router: _Router
     vectors: Staged
-    postings: Staged
     shards: Staged
 
+    def postings(self) -> DataFrame:
+        """What the lists hold: a row per `vec_id` and `list_id`."""
+        return project(self.vectors.frame, "vec_id", list_id="explode(flatten(bundles))")
+
     def _usable(self, queries: DataFrame) -> DataFrame:
         cut = project(queries, "vec_id", embedding=f"slice(embedding, 1, {self.router.width})")
         return usable_vectors(cut).dropDuplicates(["vec_id"])
@@ -134,17 +124,17 @@ class PostingIndex:
     def recall_curve(self, queries: DataFrame, count: int, max_queries: int = 300) -> Callable[[float], float]:
         """Recall as a function of the ratio, for up to `max_queries` queries, by brute force over all vectors."""
         router, width = self.router, self.router.width
-        sample = self._usable(queries).orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
+        one_list = {"lists": "array(0)"}
+        sample = derive(self._usable(queries), **one_list).orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _best_hits(sample, batch, width, count).to_batches()
+                yield from best_hits(sample, pa.table(batch), width, count).to_batches()
 
-        each = self.vectors.frame.mapInArrow(scan, _HITS).selectExpr("query_id", "inline(hits)")
-        truth = first_rows(each, ["query_id"], ["cost", "vec_id"], count, "place")
-        stored = self.postings.frame.select("vec_id", "list_id").join(F.broadcast(truth), "vec_id").toArrow()
+        truth = _ranked(project(self.vectors.frame, "vec_id", "embedding", **one_list).mapInArrow(scan, HITS), count)
+        stored = self.postings().join(F.broadcast(truth), "vec_id").toArrow()
         rows = pc.index_in(stored["query_id"], sample["vec_id"]).to_numpy()
-        wanted = rows * count + stored["place"].to_numpy()
+        wanted = rows * count + stored["rank"].to_numpy()
 
         def recall(ratio: float) -> float:
             read = router.probes(sample["embedding"], ratio)[rows, stored["list_id"].to_numpy()]
@@ -167,20 +157,19 @@ class PostingIndex:
         """
         router, width, rows = self.router, self.router.width, self.router.settings.shard_rows
         ratio = ratio or self.ratio_for(queries, count)
-        chosen = router.lists(lambda vectors: np.nonzero(router.probes(vectors, ratio)))
-        asked = stage(self._usable(queries).withColumn("lists", chosen))
-        probes = project(asked.frame, "vec_id", "embedding", list_id="explode(lists)")
-        demand = aggregate(probes, ["list_id"], blocks=f"ceil(count(*) / {rows})")
-        # A task takes one shard of a list and one block of the queries that read it.
-        cuts = stage(demand.join(self.shards.for_join(), "list_id")).for_join()
-
-        def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        chosen = router.bundles(lambda vectors: np.nonzero(router.probes(vectors, ratio)))
+        probes = router.per_bundle(stage(self._usable(queries).withColumn("bundles", chosen)).frame)
+        demand = aggregate(probes, ["bundle"], blocks=f"ceil(count(*) / {rows})")
+        # A task takes one shard of a bundle and one block of the queries that read from it.
+        cuts = stage(demand.join(self.shards.for_join(), "bundle")).for_join()
+
+        def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
             places = {own: f"pmod(xxhash64(vec_id), {own}s)", other: f"explode(sequence(0, {other}s - 1))"}
-            return project(side.join(cuts, "list_id"), "vec_id", "embedding", "list_id", **places)
+            placed = project(side.join(cuts, "bundle"), "vec_id", "embedding", "lists", "bundle", **places)
+            return placed.groupBy("bundle", "shard", "block")
 
-        readers, stored = dealt(probes, "block", "shard"), dealt(self.postings.frame, "shard", "block")
-        tasks = readers.groupBy("list_id", "shard", "block").cogroup(stored.groupBy("list_id", "shard", "block"))
-        return _ranked(tasks.applyInArrow(lambda some, shard: _best_hits(some, shard, width, count), _HITS), count)
+        tasks = dealt(probes, "block", "shard").cogroup(dealt(router.per_bundle(self.vectors.frame), "shard", "block"))
+        return _ranked(tasks.applyInArrow(lambda some, shard: best_hits(some, shard, width, count), HITS), count)
 
 
 def build_index(embeddings: DataFrame, settings: Indexing = Indexing()) -> PostingIndex:
@@ -200,7 +189,9 @@ def build_index(embeddings: DataFrame, settings: Indexing = Indexing()) -> Posti
     points = np.vstack([*map(router.lift, sample.chunks)]) if len(sample) else router.lift(pa.array([[0.0]]))
     lists = min(vectors.rows // settings.list_rows + 1, settings.max_lists, len(points))
     centroids = balanced_centroids(points, lists, np.random.default_rng(settings.seed))
-    router = replace(router, graph=CentroidGraph.of(centroids))
-    postings = stage(vectors.frame.withColumn("list_id", F.explode(router.lists(router.homes))))
-    shards = stage(aggregate(postings.frame, ["list_id"], shards=f"ceil(count(*) / {settings.shard_rows})"))
-    return PostingIndex(router, vectors, postings, shards)
+    bundle_lists = max(settings.shard_rows * lists // max(vectors.rows, 1), 1)
+    router = replace(router, graph=CentroidGraph.of(centroids), bundle_lists=bundle_lists)
+    routed = stage(vectors.frame.withColumn("bundles", router.bundles(router.homes)))
+    vectors.release()
+    sizes = aggregate(router.per_bundle(routed.frame), ["bundle"], shards=f"ceil(count(*) / {settings.shard_rows})")
+    return PostingIndex(router, routed, stage(sizes))

@@ -1,11 +1,13 @@
 """Embedding duplicates and nearest neighbours against full matrix products."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scoregap.llm.centroids import CentroidGraph, balanced_centroids
 from scoregap.llm.embedding_dedup import TiledComparison, embedding_classes
 from scoregap.llm.neighbours import Indexing, build_index
+from scoregap.llm.shard_search import best_hits
 from scoregap.llm.vectors import unit_rows
 from tests.comparing import rows_of, sorted_rows, to_pandas
 from tests.llm.corpora import lowest_linked, table, with_clashes
@@ -52,7 +54,7 @@ def test_recall_against_brute_force(spark, noise):
     rows = [(vec, point.tolist(), None) for vec, point in enumerate(points)]
     given = with_clashes(table(spark, rows, EMBEDDINGS), "rank", "list_id")
     index = build_index(given, Indexing(list_rows=40, max_sample_rows=2000, shard_rows=150))
-    assert index.postings.frame.select("vec_id").distinct().count() == 4000 < index.postings.rows
+    assert index.postings().select("vec_id").distinct().count() == 4000 < index.postings().count()
     found = to_pandas(index.search(given.where("vec_id % 8 = 0"), count=10).orderBy("query_id", "rank"))
     products = points @ points.T
     np.fill_diagonal(products, -np.inf)
@@ -72,6 +74,15 @@ def test_ties_go_to_the_lower_id_and_unusable_vectors_take_no_part(spark):
     assert index.search(given.where("vec_id = 1"), count=1000).count() == 300
 
 
+def test_a_query_finds_only_what_its_own_lists_of_a_bundle_hold():
+    columns = ["vec_id", "embedding", "lists"]
+    stored = pa.table([[1, 2, 3, 4], [[1.0], [2.0], [3.0], [4.0]], [[0], [0, 1], [1], [2]]], columns)
+    queries = pa.table([[3, 8, 9], [[1.0], [-1.0], [1.0]], [[0, 1], [2], [5]]], columns)
+    found = best_hits(queries, stored, width=1, count=3).to_pydict()
+    assert found == {"query_id": [3, 3, 8], "vec_id": [2, 1, 4], "score": [2.0, 1.0, -4.0]}
+    assert len(best_hits(queries[:0], stored, 1, 3)) == len(best_hits(queries, stored[:0], 1, 3)) == 0
+
+
 def test_the_graph_finds_the_nearest_centroid_without_visiting_most():
     points = clustered(20_000, 8, 300, 0.5).astype(np.float32)
     graph = CentroidGraph.of(balanced_centroids(points, 2000, np.random.default_rng(0)))
