@@ -4,8 +4,9 @@ Unit vectors are rotated so that their leading dimensions carry most of their le
 few dimensions at a time. What the other dimensions can still add is at most the product of the two suffix norms,
 so a pair is given up as soon as even that would leave it below the threshold.
 
-Each label is dealt into blocks, and a task compares two blocks tile by tile. It returns one row per vector, with a
-count of links and the lowest id that they reach, so even a huge group of copies never becomes a list of pairs.
+Equal vectors are represented by one of them, weighted by their number. Each label is then dealt into blocks, and a
+task compares two blocks tile by tile. It returns one row per vector, with a count of links and the lowest id that
+they reach, so even a huge group of near copies never becomes a list of pairs.
 """
 
 from collections.abc import Iterator
@@ -15,12 +16,12 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scoregap.llm.components import connected_components, lowest_reachable
+from scoregap.llm.hot_keys import summary_to_join
 from scoregap.llm.vectors import as_matrix, unit_rows, usable_vectors
 from scoregap.operators.frames import aggregate, derive, project
-from scoregap.operators.staging import stage
+from scoregap.operators.staging import Staged, stage
 
 # More than rotation and summation can err by. Pairs within it of the threshold are decided without the rotation.
 _SLACK = 1e-9
@@ -53,7 +54,7 @@ class TiledComparison:
     def compare(self, blocks: pa.Table) -> pa.Table:
         """For the linked vectors of two blocks, or of one block with itself: their links and the lowest id reached."""
         blocks = blocks.sort_by([("block", "ascending"), ("vec_id", "ascending")])
-        ids, block = blocks["vec_id"].to_numpy(), blocks["block"].to_numpy()
+        ids, block, weights = (blocks[name].to_numpy() for name in ("vec_id", "block", "weight"))
         units = unit_rows(as_matrix(blocks["embedding"], len(self.axes)))
         rotated = units @ self.axes
         sides = [np.flatnonzero(block == block[end]) for end in (0, -1)]
@@ -64,8 +65,8 @@ class TiledComparison:
             rows, columns = self.survivors(rotated[left], rotated[right])
             left, right = left[rows], right[columns]
             linked = (units[left] @ units[right].T >= self.threshold) & (left[:, None] < right)
-            links[left] += linked.sum(axis=1)
-            links[right] += linked.sum(axis=0)
+            links[left] += linked @ weights[right]
+            links[right] += weights[left] @ linked
             rows, columns = np.nonzero(linked & (roots[left][:, None] != roots[right]))
             if len(rows):
                 roots = lowest_reachable(len(ids), roots[left[rows]], roots[right[columns]])[roots]
@@ -90,34 +91,56 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.ascontiguousarray(np.linalg.eigh(matrix).eigenvectors[:, ::-1])
 
 
+def _copies(vectors: DataFrame) -> Staged:
+    """Each `vec_id` whose label and vector recur, with their lowest id, `original_id`, and their number, `weight`."""
+    digest = {"digest": "xxhash64(1, label, embedding)", "check": "xxhash64(2, label, embedding)"}
+    digests = project(vectors, "vec_id", **digest)
+    groups = summary_to_join(digests, [*digest], original_id="min(vec_id)", weight="count(*)")
+    return stage(digests.join(groups.where("weight > 1"), [*digest]).drop(*digest))
+
+
+def _with_originals(rows: DataFrame, copies: Staged) -> DataFrame:
+    joined = rows.join(copies.for_join(), "vec_id", "left")
+    return derive(joined, original_id="coalesce(original_id, vec_id)", weight="coalesce(weight, 1L)")
+
+
+def _compare_blocks(vectors: DataFrame, comparison: TiledComparison, block_rows: int) -> DataFrame:
+    """What `comparison` finds in every pair of a label's blocks."""
+    labels = stage(aggregate(vectors, ["label"], blocks=f"ceil(count(*) / {block_rows})"))
+    dealt = derive(vectors.join(labels.for_join(), "label"), block="pmod(xxhash64(vec_id), blocks)")
+    paired = derive(dealt, partner="explode(sequence(0, blocks - 1))")
+    tasks = derive(paired, low="least(block, partner)", high="greatest(block, partner)").drop("blocks", "partner")
+    layout = "vec_id long, n_links long, reached long"
+    return tasks.groupBy("label", "low", "high").applyInArrow(lambda both: comparison.compare(both), layout)
+
+
 def embedding_classes(embeddings: DataFrame, threshold: float = 0.93, block_rows: int = 8192) -> DataFrame:
     """Link vectors of the same `label` whose cosine, in double precision, is `threshold` or more.
 
     Returns a row per `vec_id`: `n_links`, the `component_id`, which is the lowest id that links lead to, and
     whether the vector is that one and so `kept`. A vector links with nothing if its label or id is null, or if it is
-    null, empty, zero or has a null or non-finite component. Equal vectors link like any others, shorter ones are
-    padded with zeros, and repeated rows count once. Other columns are ignored; an empty table gives an empty result.
+    null, empty, zero or has a null or non-finite component. Equal vectors, told by 128 bits of a hash, always link.
+    Shorter ones are padded with zeros, and repeated rows count once. Other columns are ignored; an empty table gives
+    an empty result.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError("the threshold is a cosine, from -1 to 1")
     usable = usable_vectors(embeddings, "label").where("label IS NOT NULL").dropDuplicates(["vec_id"])
     vectors = stage(usable, width="coalesce(max(size(embedding)), 1)")
-    width = vectors.measures["width"]
-    comparison = TiledComparison(principal_axes(vectors.frame, width), threshold, step=max(width // 8, 16))
-
-    labels = stage(aggregate(vectors.frame, ["label"], blocks=f"ceil(count(*) / {block_rows})"))
-    dealt = derive(vectors.frame.join(labels.for_join(), "label"), block="pmod(xxhash64(vec_id), blocks)")
-    paired = derive(dealt, partner="explode(sequence(0, blocks - 1))")
-    tasks = derive(paired, low="least(block, partner)", high="greatest(block, partner)").drop("blocks", "partner")
-    layout = "vec_id long, n_links long, reached long"
-    found = stage(tasks.groupBy("label", "low", "high").applyInArrow(lambda both: comparison.compare(both), layout))
+    width, copies = vectors.measures["width"], _copies(vectors.frame)
+    originals = _with_originals(vectors.frame, copies).where("vec_id = original_id").drop("original_id")
+    comparison = TiledComparison(principal_axes(originals, width), threshold, step=max(width // 8, 16))
+    found = stage(_compare_blocks(originals, comparison, block_rows)).frame.withColumnRenamed("vec_id", "node")
     vectors.release()
 
-    components = connected_components(found.frame.select("vec_id", "reached"))
-    counts = aggregate(found.frame, ["vec_id"], n_links="sum(n_links)")
+    components = connected_components(found.select("node", "reached"))
+    linked = stage(aggregate(found, ["node"], n_links="sum(n_links)").join(components, "node", "left"))
     ids = project(embeddings, vec_id="bigint(vec_id)").distinct()
+    members = _with_originals(ids, copies).withColumnRenamed("original_id", "node")
     return project(
-        ids.join(counts, "vec_id", "left").join(components, F.expr("vec_id = node"), "left"),
+        members.join(linked.for_join(), "node", "left"),
         "vec_id",
-        n_links="coalesce(n_links, 0L)",
-        component_id="coalesce(component_id, vec_id)",
-        kept="component_id IS NULL",
+        n_links="coalesce(n_links, 0L) + weight - 1",
+        component_id="coalesce(component_id, node)",
+        kept="vec_id <=> coalesce(component_id, node)",
     )
