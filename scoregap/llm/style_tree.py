@@ -23,6 +23,9 @@ from scoregap.operators.staging import stage
 
 _PLACE = {"site": "path[0]", "node": "element_at(path, -1)"}
 
+# A page's layout: the nodes that lead to those of its blocks which the markup leaves undecided.
+_LAYOUT = "array_distinct(flatten(filter(blocks, block -> block.furniture IS NULL).path))"
+
 
 @dataclass(frozen=True)
 class Pruning:
@@ -38,11 +41,11 @@ class Pruning:
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
-    """Parse every page once: its `page_id`, `url`, `site`, text `blocks` and `styles`."""
+    """Parse every page once: its `page_id`, `url`, text `blocks` and `styles`."""
     host = F.lower(F.regexp_extract("url", "://([^/?#]*)", 1))
     site = F.coalesce(F.nullif(host, F.lit("")), F.concat(F.lit("/"), F.hex(F.xxhash64("page_id", "html"))))
     parsed = pages.select("page_id", "url", outline(site, "html").alias("page"))
-    return stage(project(parsed, "page_id", "url", "page.*", site="page.styles[0].path[0]")).frame
+    return stage(parsed.select("page_id", "url", "page.*")).frame
 
 
 def site_style_tree(outlines: DataFrame, template_pages: int = 32) -> DataFrame:
@@ -78,7 +81,7 @@ def site_style_tree(outlines: DataFrame, template_pages: int = 32) -> DataFrame:
 
 
 def noisy_branches(tree: DataFrame, settings: Pruning = Pruning()) -> DataFrame:
-    """Per `site`, the nodes that start its low-importance `branches` and occur on more than one page."""
+    """A row per `site` and low-importance `branch`, named by its top node, that occurs on more than one page."""
     nodes = stage(tree.where("characters > 0")).frame
     richest = "max(struct(importance * characters, importance)).importance"
     best = stage(aggregate(nodes, ["site"], bar=f"{settings.threshold}D * {richest}"))
@@ -97,8 +100,19 @@ def noisy_branches(tree: DataFrame, settings: Pruning = Pruning()) -> DataFrame:
     measured = stage(branches.where("pages > 1 AND importance < bar OR branch = site")).frame
     low = measured.where(f"branch != site AND important_share <= {settings.tolerance}").drop("article")
     noisy = low.join(measured.where("branch = site").select("site", "article"), "site")
-    noisy = noisy.where(f"important_per_page <= {settings.tolerance} * article")
-    return aggregate(noisy, ["site"], branches="collect_list(branch)")
+    return noisy.where(f"important_per_page <= {settings.tolerance} * article").select("site", "branch")
+
+
+def with_own_branches(outlines: DataFrame, branches: DataFrame) -> DataFrame:
+    """Add to each page those of the `branches` that hold its undecided blocks; null if there are none.
+
+    They are gathered once per layout. So a list is never longer than a page, however many branches its host has.
+    """
+    pages = derive(outlines, layout=f"xxhash64({_LAYOUT})")
+    nodes = project(pages, "layout", branch=f"explode({_LAYOUT})").distinct()
+    found = nodes.join(stage(branches.select("branch")).for_join(), "branch", "left_semi")
+    layouts = stage(aggregate(found, ["layout"], branches="collect_list(branch)"))
+    return pages.join(layouts.for_join(), "layout", "left").drop("layout")
 
 
 def extract_main_text(pages: DataFrame, settings: Pruning = Pruning()) -> DataFrame:
@@ -110,8 +124,7 @@ def extract_main_text(pages: DataFrame, settings: Pruning = Pruning()) -> DataFr
     empty table gives an empty result.
     """
     outlines = outline_pages(pages)
-    noise = stage(noisy_branches(site_style_tree(outlines), settings))
+    mapped = with_own_branches(outlines, noisy_branches(site_style_tree(outlines), settings))
     kept = "filter(blocks, block -> NOT coalesce(block.furniture, arrays_overlap(block.path, branches), false))"
-    mapped = outlines.join(noise.for_join(), "site", "left")
     texts = project(mapped, "page_id", "url", text=f"array_join({kept}.text, ' ')")
     return derive(texts, n_chars="bigint(length(text))")

@@ -5,9 +5,9 @@ import random
 import pytest
 
 from scoregap.llm.markup import outline_page
-from scoregap.llm.style_tree import extract_main_text, outline_pages, site_style_tree
+from scoregap.llm.style_tree import extract_main_text, noisy_branches, outline_pages, site_style_tree, with_own_branches
 from tests.comparing import sorted_rows
-from tests.llm.corpora import prose, table, with_clashes
+from tests.llm.corpora import SYLLABLES, prose, table, with_clashes
 
 PAGES = "page_id long, url string, html string"
 
@@ -33,6 +33,16 @@ def test_a_declared_article_keeps_its_repeated_tables_but_not_a_repeated_box(spa
     assert sorted_rows(extract_main_text(pages), "text") == [(f"Story {n} of many As ever Yes",) for n in range(5)]
 
 
+def test_a_page_meets_only_its_own_branches_however_many_its_host_has(spark):
+    draw = random.Random(2)
+    html = "<div class={}>Sign up today</div><div>{}</div>"
+    rows = [(page, "x://site/", html.format(SYLLABLES[page % 16], prose(draw, 9))) for page in range(16 * 32)]
+    outlines = outline_pages(table(spark, rows, PAGES))
+    branches = noisy_branches(site_style_tree(outlines))
+    assert branches.count() == 16
+    assert sorted_rows(with_own_branches(outlines, branches).selectExpr("size(branches)")) == [(1,)] * len(rows)
+
+
 def test_entropies_by_hand(spark):
     pages = [f"<div>same</div><div>{'ab'[page % 2]}</div><div><h{page % 2 + 1}>x{page}</div>" for page in range(4)]
     tree = site_style_tree(outline_pages(table(spark, [(1, "x://site/", html) for html in pages], PAGES)))
