@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoregap.functions.text import quoted
+from scoregap.llm.numbering import number_sorted
 from scoregap.operators.frames import aggregate, derive, project
 from scoregap.operators.staging import stage
 
@@ -40,9 +41,10 @@ def document_sizes(documents: DataFrame) -> DataFrame:
 
 def repeating_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source` and `weight`: the sources by code point, null last, take the weights of `cycle` in turn."""
-    place = "row_number() OVER (ORDER BY source NULLS LAST) - 1"
+    order = F.asc_nulls_last("source")
+    sources = number_sorted(sizes.select("source").distinct().repartitionByRange(order).sortWithinPartitions(order))
     weights = ", ".join(f"{float(weight)}D" for weight in cycle)
-    return derive(sizes.select("source").distinct(), weight=f"array({weights})[({place}) % {len(cycle)}]")
+    return project(sources, "source", weight=f"array({weights})[int(number % {len(cycle)})]")
 
 
 def _fill(sources: DataFrame, budget: float) -> str:

@@ -5,15 +5,14 @@ The tree of replies is then cut into branches, each a dialogue in which every me
 No step gathers a whole conversation, so one of any length is spread over tasks.
 """
 
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoregap.llm.numbering import number_sorted
 from scoregap.llm.quotes import parsed
-from scoregap.operators.frames import aggregate, derive, local_table, project
+from scoregap.operators.frames import aggregate, derive, project
 from scoregap.operators.staging import stage
 
 
@@ -22,17 +21,9 @@ def _numbered(messages: DataFrame) -> DataFrame:
     columns = "conv_id", "turn", "role", "text"
     order = "conv_id", F.asc_nulls_last("turn"), "role", "digest"
     ranged = derive(messages.select(*columns), digest="xxhash64(text, text IS NULL)").repartitionByRange(*order)
-    placed = derive(
-        ranged.dropDuplicates([*columns[:3], "digest"]).sortWithinPartitions(*order),
-        part="spark_partition_id()",
-        place="monotonically_increasing_id()",
-    )
-    rows = stage(placed.select(*columns[:3], "part", "place", parsed("text").alias("parsed"))).frame
-    parts = sorted(aggregate(rows, ["part"], first="min(place)", size="count(*)").collect())
-    starts = accumulate((part.size for part in parts), initial=0)
-    shifts = [(part.part, start - part.first) for part, start in zip(parts, starts)]
-    shifted = rows.join(F.broadcast(local_table(rows.sparkSession, shifts, {"part": "int", "shift": "long"})), "part")
-    return project(shifted, *columns[:3], "parsed.*", number="place + shift")
+    in_order = ranged.dropDuplicates([*columns[:3], "digest"]).sortWithinPartitions(*order)
+    numbered = number_sorted(in_order.select(*columns[:3], parsed("text").alias("parsed")))
+    return numbered.select(*columns[:3], "parsed.*", "number")
 
 
 def _quoted_parents(numbered: DataFrame) -> DataFrame:

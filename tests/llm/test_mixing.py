@@ -23,6 +23,14 @@ def test_the_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     assert targets == pytest.approx({"a": 30, "b": 240, "c": 730 / 3, None: 1460 / 3, "empty": 0})
 
 
+def test_weights_go_in_turn_over_sources_that_many_tasks_sort(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sources = [*sorted(["", "Z", "é", "\uffff", "🙂", *(f"host{number}" for number in range(2000))]), None]
+    sizes = table(spark, [(source,) for source in sources[::-1] * 2], "source string")
+    expected = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sources)}
+    assert dict(rows_of(repeating_weights(sizes, (5, 2, 1)))) == expected
+
+
 def test_each_source_meets_its_target_and_reruns_agree(spark):
     draw = random.Random(1)
     sources = draw.choices(["Z", "a", "é", "hot", None], [1, 8, 12, 30, 10], k=3000)
