@@ -8,6 +8,7 @@ climbs the tree once, so a piece of n bytes costs n log n. The trees of a chunk'
 
 import base64
 import os
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,11 +16,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scoregap.llm.batches import as_lists, chunks_of, encode_items, map_texts, offsets_of, ranges
+from scoregap.llm.unicode_patterns import compile_with_classes
 
 # The split pattern that goes with the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,6 +65,7 @@ class Vocabulary:
     spellings: pa.Array
     pairs: pd.Index
     merged: np.ndarray
+    splitter: re.Pattern
 
     @classmethod
     def of(cls, ranks: dict[bytes, int]) -> "Vocabulary":
@@ -78,7 +80,8 @@ class Vocabulary:
         }
         by_rank = {rank: token for token, rank in ranks.items()}
         spellings = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-        return cls(ranks, spellings, pd.Index(list(merges), dtype=np.int64), np.array([*merges.values(), _DEAD]))
+        pairs, merged = pd.Index(list(merges), dtype=np.int64), np.array([*merges.values(), _DEAD])
+        return cls(ranks, spellings, pairs, merged, compile_with_classes(SPLIT_PATTERN))
 
     @classmethod
     def load(cls, name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> "Vocabulary":
@@ -144,7 +147,7 @@ class Vocabulary:
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text in memory."""
         rows, codes, stretches = encode_items(_stretches(texts))
-        split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, stretches.to_numpy(False)), pa.list_(pa.string()))
+        split = pa.array(map(self.splitter.findall, stretches.to_numpy(False)), pa.list_(pa.string()))
         owners, piece_codes, pieces = encode_items(split)
         stretch_ids = _joined(self._encode_pieces(pieces).take(piece_codes), owners, len(stretches))
         return _joined(stretch_ids.take(codes), rows, len(texts))

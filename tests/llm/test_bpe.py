@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scoregap.llm.bpe import SPLIT_PATTERN, Vocabulary
+from scoregap.llm.unicode_patterns import compile_with_classes
 from tests.comparing import sorted_rows
 from tests.llm.corpora import documents, table, with_clashes
 
@@ -20,7 +21,7 @@ def encoders(request):
     return vocabulary, library.encode_ordinary
 
 
-ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aab   \n\x1c\x85\u2003é's1")
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cs"])) | st.text("aab   \n\x1c\x85\u2003é's1\u0558")
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -30,6 +31,14 @@ def test_any_texts_encode_as_the_library_does(encoders, texts):
     assert vocabulary.encode_texts(pa.array(texts, pa.string())).to_pylist() == list(map(expected, texts))
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s", r"\S", r"[^\s\p{L}\p{N}]"])
+def test_every_code_point_is_in_the_same_classes_as_for_the_library(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    library = tiktoken.Encoding("one class", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
+    expected = set(library.decode(library.encode_ordinary(everything)))
+    assert not expected.symmetric_difference(compile_with_classes(pattern).findall(everything))
+
+
 def test_odd_and_long_texts_make_a_round_trip(spark, encoders):
     vocabulary, expected = encoders
     texts = [None, "", "same", "same", "<|endoftext|>", "🙂\x00中文"]
