@@ -4,18 +4,18 @@ import json
 import sys
 from collections.abc import Collection, Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from scoregap.functions.text import one_of
 from scoregap.layers.late_results import OUTCOME, PRECEDENCE, SAME_REGISTRATION, with_merge_action
-from scoregap.operators.frames import aggregate, derive
+from scoregap.operators.frames import aggregate, conform, derive, project
 from scoregap.operators.lookup import maybe_among
 from scoregap.operators.staging import stage
-from scoregap.plans.steps import require_current_silver
-from scoregap.schema import PARSED_TYPES, REGISTRATION, SCORES, TOTALS_GROUPS
+from scoregap.plans.steps import outdated_years, require_current_silver
+from scoregap.schema import FULL_SILVER_TYPES, LABELS, REGISTRATION, SCORES, TOTALS_GROUPS
 from scoregap.sources.lake import Lake
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,28 +23,58 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # What precedence and Gold need to know of a row that may be replaced.
 _RIVAL_COLUMNS = (*TOTALS_GROUPS, *SCORES, "numero_inscricao", "row_id", "released_at", "merge_action")
 
+# A Silver row before it is labelled. `row_id` comes first, so versions compare by it.
+_VERSION_TYPES = {name: kind for name, kind in FULL_SILVER_TYPES.items() if name not in LABELS}
+
+# How much of its input a task holds at once to find repeats.
+_CHUNK_BYTES = 32 * 2**20
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _CHUNK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
 
 def _earliest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each registration's rows in a batch, the one with the lowest `row_id`. Streams allow no such window."""
-    for batch in (batch.sort_by("row_id") for batch in batches):
-        places = pa.table(batch.select(REGISTRATION)).append_column("place", pa.array(np.arange(len(batch))))
-        yield batch.take(places.group_by(REGISTRATION).aggregate([("place", "min")])["place_min"].combine_chunks())
+    """Of each registration's rows in a chunk, the one with the lowest `row_id`. Streams allow no such window."""
+    for chunk in _chunks(batches):
+        order = pc.sort_indices(chunk["row_id"])
+        places = chunk.select(REGISTRATION).take(order).append_column("place", order)
+        earliest = places.group_by(REGISTRATION, use_threads=False).aggregate([("place", "first")])
+        yield from chunk.take(earliest["place_first"]).to_batches(10_000)
 
 
 def with_earlier_versions(usable_stream: DataFrame) -> DataFrame:
-    """Each increment's rows, and as `earlier` the versions in which its registrations came in earlier increments.
+    """Each registration's first row by `row_id` in an increment, and as `earlier` its first in all increments before.
 
-    Those are kept in keyed state, without their remarks and other extras, so finding them costs as much as the
-    increment is large. Repeats are cut before and after the shuffle, so a hot id adds few versions per increment.
+    `sign` is 1 for a row that now comes first, -1 for the row that it replaces, and otherwise null. The versions are
+    kept in keyed state, so this costs one shuffle of the increment. Repeats are cut before it, so a hot id adds one
+    version per chunk of a task's input.
     """
-    narrow = usable_stream.select("batch_year", "row_id", *PARSED_TYPES)
-    gathered = narrow.mapInArrow(_earliest_rows, narrow.schema).repartition(*REGISTRATION)
-    arrivals = derive(gathered.mapInArrow(_earliest_rows, narrow.schema), arrived="current_timestamp()")
-    version = ", ".join(name for name in arrivals.columns if name not in REGISTRATION)
-    known = aggregate(arrivals, REGISTRATION, versions=f"collect_list(struct({version}))", now="max(arrived)")
-    earlier = known.selectExpr(*REGISTRATION, "inline(filter(versions, version -> version.arrived < now))")
-    both = derive(usable_stream, earlier="false"), derive(earlier.drop("arrived"), earlier="true")
-    return both[0].unionByName(both[1], allowMissingColumns=True)
+    rows = conform(usable_stream, _VERSION_TYPES)
+    # Collecting lists sorts by the keys, which is quick only if the first of them tells the rows apart.
+    key_hash = f"xxhash64({', '.join(REGISTRATION)})"
+    arrivals = derive(rows.mapInArrow(_earliest_rows, rows.schema), key_hash=key_hash, arrived="current_timestamp()")
+    version = ", ".join(name for name in rows.columns if name not in REGISTRATION)
+    known = aggregate(arrivals, ["key_hash", *REGISTRATION], versions=f"collect_list(struct({version}, arrived))")
+
+    first = "array_min(filter(versions, version -> version.arrived {} current_timestamp()))"
+    rivals = derive(
+        known,
+        offered=f"if(size(versions) = 1, versions[0], {first.format('=')})",
+        standing=f"if(size(versions) = 1, NULL, {first.format('!=')})",
+    )
+    decided = derive(rivals, wins="standing IS NULL OR offered.row_id < standing.row_id")
+    both = decided.selectExpr(*REGISTRATION, "wins", "posexplode(array(offered, standing)) AS (side, version)")
+    sign = "if(wins, if(side = 0, 1, -1), NULL)"
+    return project(both.where("version IS NOT NULL"), *REGISTRATION, "version.*", earlier="side = 1", sign=sign)
 
 
 def _stored_versions(lake: Lake, years: Collection[int]) -> DataFrame:
@@ -55,18 +85,29 @@ def _stored_versions(lake: Lake, years: Collection[int]) -> DataFrame:
     return derive(versions.select([name for name in _RIVAL_COLUMNS if name in versions.columns]), earlier="true")
 
 
+def _is_only_source(lake: Lake, stream: str) -> bool:
+    """Whether all of Silver came from the stream, and no Bronze is waiting to join it."""
+    origins = lake.silver.sole_streams({*lake.silver.receipts(), *lake.silver.backlog().years()})
+    return set(origins.values()) <= {stream} and not outdated_years(lake.bronze, lake.silver)
+
+
 def apply_increment(lake: Lake, stream: str, batch: int, rows: DataFrame) -> None:
     """Store the changes that a stream's batch of Silver rows, one per registration, makes.
 
     A row stands if it has precedence over the stored one; a tie leaves the stored one. Applying a stream's latest
     batch again changes nothing. Silver's narrow columns are scanned for rivals, and only likely ones are shuffled.
     If the rows bring their `earlier` versions, that is needed only for the years that also have rows from elsewhere.
+    If no year has any, the signs from `with_earlier_versions` are final and the rows are stored as they come.
     """
     remembers = "earlier" in rows.columns
-    offered = stage(rows if remembers else derive(rows, earlier="false"), years="to_json(collect_set(batch_year))")
     latest = lake.silver.backlog().batches.get(stream, -1)
     if batch not in (latest, latest + 1):
         raise RuntimeError(f"Silver ends with batch {latest} of the stream {stream}, but the checkpoint is at {batch}")
+    if remembers and batch > latest and _is_only_source(lake, stream):
+        lake.silver.append(with_merge_action(rows).where("sign IS NOT NULL"), stream, batch)
+        return
+    # A repeated batch is computed too, since that is what saves the stream's state.
+    offered = stage(rows if remembers else derive(rows, earlier="false"), years="to_json(collect_set(batch_year))")
     if batch > latest:
         years = json.loads(offered.measures["years"])
         require_current_silver(lake, years)

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scoregap.functions.text import count_true, ddl, literal
 from scoregap.layers import late_results, silver
-from scoregap.operators.dedup import keep_first
 from scoregap.operators.frames import aggregate, derive, in_report_order, project
 from scoregap.plans.steps import fold_silver, refresh_gold
-from scoregap.schema import RAW_TYPES, REGISTRATION, text_types
+from scoregap.schema import RAW_TYPES, text_types
+from scoregap.session import keep_state_on_disk
 from scoregap.sources.files import Files
 from scoregap.sources.lake import Lake
 from scoregap.sources.stored import NamedTables
@@ -94,12 +94,10 @@ def follow_candidates(
     """Keep the lake's Silver and the named Gold tables current as candidates arrive.
 
     A registration counts once, through its usable row with the lowest `row_id`, whenever that row comes. A late
-    result stays in force.
+    result stays in force. A session that names no state store is set to RocksDB, for its later streams too.
     """
-
-    def to_silver(rows: DataFrame) -> DataFrame:
-        return silver.label(keep_first(rows, [*REGISTRATION, "earlier"], ["row_id"]), states)
-
+    keep_state_on_disk(raw_stream.sparkSession)
+    to_silver = partial(silver.label, states=states)
     versions = with_earlier_versions(silver.usable_rows(raw_stream))
     return _keep_current(versions, lake, CANDIDATES_STREAM, to_silver, gold_tables, fold_after)
 

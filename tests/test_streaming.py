@@ -10,10 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from scoregap import limits
 from scoregap.layers import gold, late_results
+from scoregap.operators.dedup import keep_first
 from scoregap.operators.staging import stage
 from scoregap.plans import steps
 from scoregap.plans.runs import load_years, rebuild
 from scoregap.schema import FULL_SILVER_TYPES, RAW_TYPES
+from scoregap.sources import live_silver
+from scoregap.sources.stored import UnfinishedYearsError
 from scoregap.streaming import increments, jobs
 from tests.comparing import rows_of, sorted_rows, stored_files
 from tests.crashes import crash_at
@@ -79,6 +82,69 @@ def test_a_long_stream_never_scans_silver_and_retires_what_it_folds(spark, lake,
     assert sorted_rows(rebuild(lake).silver, *FULL_SILVER_TYPES) == rows
 
 
+def test_state_stays_off_the_heap_unless_the_session_names_a_store(spark, lake, tmp_path, take_in, configure):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    configure({provider: on_heap})
+    jobs.follow_candidates(jobs.read_inbox(spark, str(tmp_path / "inbox")), lake)
+    assert spark.conf.get(provider) == on_heap
+
+    spark.conf.unset(provider)
+    take_in(lambda stream: jobs.follow_candidates(stream, lake), [candidate(1)])
+    assert "RocksDBStateStoreProvider" in Path(lake.base, "streams/candidates/checkpoint/offsets/0").read_text()
+
+
+def test_an_increment_is_read_shuffled_and_written_once(spark, lake, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(increments, "stage", lambda *_, **__: 1 / 0)
+    (tmp_path / "inbox").mkdir()
+    for row_ids, changes in (((7, 5, 6), [(5, 1)]), ((4, 3, 8), [(3, 1), (5, -1)]), ((3, 9), [])):
+        slot = len(lake.silver.backlog().pending)
+        for row_id in row_ids:
+            rows = [candidate(number, nu_inscricao=None) for number in (row_id + 10, row_id)]
+            pq.write_table(arrow_table(rows), tmp_path / "inbox" / f"{slot}-{row_id}.parquet")
+        job = jobs.follow_candidates(jobs.read_inbox(spark, str(tmp_path / "inbox")), lake)
+        query = job.trigger(availableNow=True).start()
+        query.awaitTermination()
+        stored = spark.read.parquet(f"{lake.silver.folder}/_increments/slots/{slot}/changes")
+        assert sorted_rows(stored, "row_id", "sign") == changes
+
+    query.explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("FileScan", "MapInArrow", "Exchange")] == [1, 1, 1]
+
+
+def test_readers_shuffle_only_the_registrations_that_were_replaced(spark, lake, take_in, monkeypatch):
+    shuffled = []
+
+    def recording(rows, *arguments):
+        shuffled.extend(sorted_rows(rows, "row_id"))
+        return keep_first(rows, *arguments)
+
+    for rows in ([candidate(9, nu_inscricao=None), candidate(2)], [candidate(1, nu_inscricao=None), candidate(3)]):
+        take_in(lambda stream: jobs.follow_candidates(stream, lake), rows)
+    monkeypatch.setattr(live_silver, "keep_first", recording)
+    assert sorted_rows(lake.silver.read(), "row_id") == [(1,), (2,), (3,)]
+    assert shuffled == [(1,), (9,)]
+
+
+def test_a_hot_id_leaves_one_row_per_chunk(monkeypatch):
+    rows = arrow_table([candidate(row_id, nu_inscricao=None) for row_id in range(40, 0, -1)])
+    batches = rows.rename_columns({"nu_inscricao": "numero_inscricao"}).to_batches(8)
+
+    def kept() -> list[int]:
+        return [row_id for batch in increments._earliest_rows(iter(batches)) for row_id in batch["row_id"].to_pylist()]
+
+    assert kept() == [1]
+    monkeypatch.setattr(increments, "_CHUNK_BYTES", 1.5 * batches[0].nbytes)
+    assert kept() == [25, 9, 1]
+
+
+def test_a_stream_refuses_a_year_whose_bronze_is_not_yet_cleaned(spark, lake, take_in):
+    steps.load_bronze(lake, frame(spark, [candidate(1)]), "first")
+    with pytest.raises(StreamingQueryException, match=UnfinishedYearsError.__name__):
+        take_in(lambda stream: jobs.follow_candidates(stream, lake), [candidate(2)])
+
+
 def test_a_reloaded_year_replaces_streamed_rows_and_the_stream_goes_on(spark, lake, take_in):
     def job(stream):
         return jobs.follow_candidates(stream, lake, gold_tables=[gold.YEARLY_TABLE])
